@@ -1,0 +1,171 @@
+"""Keyed Parquet tables that change atomically and never overwrite or remove a file.
+
+Each write is a plain Spark write into a new folder ``commit=N``. It counts only once an empty
+marker file in ``_commits`` names it, so a job that dies midway leaves the table as it was. An
+upsert writes the changed rows alone, and reading hides their older versions with an anti-join.
+A table takes one writer at a time.
+"""
+
+from collections.abc import Mapping, Sequence
+from enum import StrEnum
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from hypsotile.folders import Folder
+
+_FOLDER_PREFIX = "commit="
+_MAX_LIVE_COMMITS = 32
+
+
+class Kind(StrEnum):
+    """What a commit does to the rows before it."""
+
+    CREATE = "create"
+    COMPACT = "compact"
+    APPEND = "append"
+    UPSERT = "upsert"
+
+
+class Commit(NamedTuple):
+    """A finished write. The label is the writer's own note of what the write completed."""
+
+    number: int
+    kind: Kind
+    label: str
+
+
+class CommittedTable:
+    """A Parquet table with a fixed schema, whose rows are replaced and deleted by key."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        partition_by: Sequence[str] = (),
+        options: Mapping[str, object] | None = None,
+    ) -> None:
+        self.spark = spark
+        self.key = list(key)
+        self._schema = schema
+        self._partition_by = list(partition_by)
+        self._options = {"compression": "zstd", **(options or {})}
+        self._root = Folder(spark.sparkContext, path)
+        self._markers = Folder(spark.sparkContext, f"{self._root.uri}/_commits")
+
+    def history(self) -> list[Commit]:
+        """The commits since the table was last created, oldest first."""
+        markers = (name.split(".", 2) for name in self._markers.names())
+        commits = sorted(Commit(int(number), Kind(kind), label) for number, kind, label in markers)
+        return _since_last(commits, {Kind.CREATE})
+
+    def version(self) -> int:
+        """The number of the last commit, 0 if the table does not exist."""
+        return max((commit.number for commit in self.history()), default=0)
+
+    def progress(self, name: str) -> int | None:
+        """The number in the last label of the form ``<name>-<number>``, if there is one."""
+        labels = (commit.label.rpartition("-") for commit in reversed(self.history()))
+        return next((int(number) for prefix, _, number in labels if prefix == name), None)
+
+    def read(self) -> DataFrame:
+        """The rows as of now, with the ``commit`` that wrote each. Later writes do not show."""
+        live = self._live()
+        rows = self._scan(live)
+        if upserts := [commit for commit in live[1:] if commit.kind is Kind.UPSERT]:
+            newer = self._scan(upserts).select(*self.key, "commit")
+            same_key = [rows[name].eqNullSafe(newer[name]) for name in self.key]
+            rows = rows.join(newer, [*same_key, newer["commit"] > rows["commit"]], "left_anti")
+        return rows.where("deleted is not true").drop("deleted")
+
+    def changed_keys(self, since: int) -> DataFrame:
+        """The keys that were appended, upserted or deleted after a version, possibly repeated."""
+        later = (commit for commit in self.history() if commit.number > since)
+        changes = [commit for commit in later if commit.kind is not Kind.COMPACT]
+        return self._scan(changes).select(*self.key)
+
+    def side_table(self, name: str, schema: str, key: Sequence[str]) -> "CommittedTable":
+        """A table that lives in a subfolder of this one, such as its quarantine."""
+        return CommittedTable(self.spark, f"{self._root.uri}/{name}", schema, key)
+
+    def create(self, rows: DataFrame | None = None, label: str = "") -> None:
+        """Drop whatever the table holds and start again, empty or with the given rows."""
+        self._commit(Kind.CREATE, rows, label)
+
+    def append(self, rows: DataFrame, label: str = "") -> None:
+        """Add rows whose keys are not in the table yet."""
+        self._commit(Kind.APPEND, rows, label)
+
+    def upsert(self, rows: DataFrame, label: str = "") -> None:
+        """Replace all rows of the given rows' keys. A row with a true ``deleted`` only removes."""
+        self._commit(Kind.UPSERT, rows, label)
+
+    def delete(self, rows: DataFrame) -> None:
+        """Remove the keys of the given rows."""
+        self.upsert(rows.select(*self.key, F.lit(True).alias("deleted")))
+
+    def compact(self) -> None:
+        """Rewrite the rows as a single commit, so that reading needs no join."""
+        self._commit(Kind.COMPACT, self._cluster(self.read()), "")
+
+    def compact_if_fragmented(self) -> None:
+        """Compact once enough small commits have piled up to slow readers down."""
+        if len(self._live()) > _MAX_LIVE_COMMITS:
+            self.compact()
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that no new reader needs, for a retention job to remove."""
+        live = self._live()
+        last = live[-1].number if live else 0
+        unused = self._folder_numbers() - {commit.number for commit in live}
+        return [self._folder(number) for number in sorted(unused) if number < last]
+
+    def _complete(self, rows: DataFrame) -> DataFrame:
+        """Derive columns and order rows before any write."""
+        return rows
+
+    def _cluster(self, rows: DataFrame) -> DataFrame:
+        """Distribute rows over files when the table is compacted."""
+        return rows
+
+    def _commit(self, kind: Kind, rows: DataFrame | None, label: str) -> None:
+        number = max(self._folder_numbers(), default=0) + 1
+        if rows is None:
+            Folder(self.spark.sparkContext, self._folder(number)).create()
+        else:
+            writer = self._conform(self._complete(rows)).write.options(**self._options)
+            writer.partitionBy(*self._partition_by).parquet(self._folder(number))
+        self._markers.create_file(f"{number:08d}.{kind}.{label or 'done'}")
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        given = set(rows.columns)
+        fields = StructType.fromDDL(f"{self._schema}, deleted boolean")
+        sources = {field.name: field.name if field.name in given else "null" for field in fields}
+        return rows.selectExpr(
+            *(f"cast({sources[f.name]} as {f.dataType.simpleString()}) {f.name}" for f in fields)
+        )
+
+    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self._schema}, deleted boolean, commit int")
+        if commits:
+            reader = reader.option("basePath", self._root.uri)
+        return reader.parquet(*(self._folder(commit.number) for commit in commits))
+
+    def _live(self) -> list[Commit]:
+        return _since_last(self.history(), {Kind.CREATE, Kind.COMPACT})
+
+    def _folder(self, number: int) -> str:
+        return f"{self._root.uri}/{_FOLDER_PREFIX}{number}"
+
+    def _folder_numbers(self) -> set[int]:
+        names = (name for name in self._root.names() if name.startswith(_FOLDER_PREFIX))
+        return {int(name.removeprefix(_FOLDER_PREFIX)) for name in names}
+
+
+def _since_last(commits: list[Commit], kinds: set[Kind]) -> list[Commit]:
+    starts = [index for index, commit in enumerate(commits) if commit.kind in kinds]
+    return commits[max(starts, default=0) :]
