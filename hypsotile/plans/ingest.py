@@ -34,31 +34,27 @@ def ingest(
         clamp: Bring all heights into the range of a byte.
         strict: Turn away files of the wrong size, instead of padding or cutting them.
     """
-    fault = F.when(F.isnull("lat"), "bad_name")
-    if strict:
-        fault = fault.when(F.col("length") != grid.granule_bytes, "wrong_size")
-    listing = granules.locate(landing.list_files(spark, landing_folder))
-    listing = materialize(listing.withColumn("fault", fault))
-
-    order = [*granules.SQUARE, "path"]
-    wanted = listing.where("fault is null").repartitionByRange(shuffle_width(spark), *order)
-    files = landing.with_contents(wanted.sortWithinPartitions(*order), landing_folder)
-    decoded = granules.from_files(files, grid)
     staging = Staging(spark, staging_path, grid)
-    staging.create(granules.clamp(decoded, grid) if clamp else decoded)
-
-    left_out = listing.join(staging.read(), "path", "left_anti")
-    reason = F.coalesce("fault", F.lit("unreadable")).alias("reason")
-    staging.quarantine.create(left_out.select("path", reason))
+    listing = materialize(_screened_listing(spark, landing_folder, grid, strict))
+    staging.create(_read_granules(listing, landing_folder, grid, clamp))
+    _quarantine_the_rest(listing, staging)
     log.info("staged %s in %s", landing_folder, staging_path)
     return staging
 
 
+def ingest_changes(
+    landing_folder: str, staging: Staging, clamp: bool = False, strict: bool = False
+) -> None:
+    """Like `ingest`, but keep what is staged and read only the files that are new or newer."""
+    listing = materialize(_screened_listing(staging.spark, landing_folder, staging.grid, strict))
+    changed = _not_yet_staged(listing, staging, "modified_at")
+    staging.upsert(_read_granules(changed, landing_folder, staging.grid, clamp))
+    _quarantine_the_rest(listing, staging)
+
+
 def merge_granules(staging: Staging, offered: DataFrame) -> None:
     """Stage the granules whose path is new or whose version is later than the staged one."""
-    held = staging.read().selectExpr("path as held_path", "version_at as held_at")
-    known = F.expr("path = held_path and version_at <= held_at")
-    staging.upsert(offered.join(held, known, "left_anti"))
+    staging.upsert(_not_yet_staged(offered, staging, "version_at"))
 
 
 def screen_files(files: DataFrame, grid: Grid, accepted_path: str, quarantine_path: str) -> DataFrame:
@@ -87,3 +83,28 @@ def rebalance(staged: DataFrame, path: str, files: int = STAGING_FILES) -> DataF
     written = save(staged.repartition(files, "path"), path)
     file_no = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int")
     return written.withColumn("file_no", file_no)
+
+
+def _screened_listing(spark: SparkSession, folder: str, grid: Grid, strict: bool) -> DataFrame:
+    fault = F.when(F.isnull("lat"), "bad_name")
+    if strict:
+        fault = fault.when(F.col("length") != grid.granule_bytes, "wrong_size")
+    return granules.locate(landing.list_files(spark, folder)).withColumn("fault", fault)
+
+
+def _read_granules(listing: DataFrame, folder: str, grid: Grid, clamp: bool) -> DataFrame:
+    order, tasks = [*granules.SQUARE, "path"], shuffle_width(listing.sparkSession)
+    wanted = listing.where("fault is null").repartitionByRange(tasks, *order)
+    files = landing.with_contents(wanted.sortWithinPartitions(*order), folder)
+    decoded = granules.from_files(files, grid)
+    return granules.clamp(decoded, grid) if clamp else decoded
+
+
+def _not_yet_staged(offered: DataFrame, staging: Staging, version: str) -> DataFrame:
+    held = staging.read().selectExpr("path as held_path", "version_at as held_at")
+    return offered.join(held, F.expr(f"path = held_path and {version} <= held_at"), "left_anti")
+
+
+def _quarantine_the_rest(listing: DataFrame, staging: Staging) -> None:
+    left_out = _not_yet_staged(listing, staging, "modified_at")
+    staging.quarantine.create(left_out.selectExpr("path", "nvl(fault, 'unreadable') as reason"))
