@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from hypsotile.grid import FULL_GRID, Grid
 from hypsotile.layers import STANDARD_LAYERS, TERRAIN, Layer
 from hypsotile.operators import granules
+from hypsotile.operators.pyramid import ZOOMS_PER_SHUFFLE
 from hypsotile.plans import exports, ingest, maintenance, maps
 from hypsotile.queries.catalog import all_queries
 from hypsotile.session import build_session
@@ -149,7 +150,8 @@ def _parser() -> argparse.ArgumentParser:
         run: Callable, locations: str, *parents: argparse.ArgumentParser
     ) -> argparse.ArgumentParser:
         name = run.__name__.strip("_").replace("_", "-")
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
+        about = run.__doc__
+        added = commands.add_parser(name, help=about, description=about, parents=parents)
         added.set_defaults(run=run)
         for location in locations.split():
             added.add_argument(location)
@@ -159,12 +161,13 @@ def _parser() -> argparse.ArgumentParser:
     staging.add_argument("--clamp", action="store_true", help="bring heights into 0..255")
     staging.add_argument("--strict", action="store_true", help="turn away wrong-sized files")
     render = command(_render, "staging store", sizes, drawing)
-    render.add_argument("--zooms-per-commit", type=int, default=1)
+    render.add_argument("--zooms-per-commit", type=int, default=ZOOMS_PER_SHUFFLE)
     command(_rerender, "staging store", sizes, drawing)
     command(_files_to_map, "landing staging store", sizes, drawing)
     command(_update, "landing staging store", sizes, drawing)
     command(_withdraw, "paths staging store", sizes, drawing)
-    command(_create_store, "store", sizes).add_argument("--images", help="a table of images to load")
+    create = command(_create_store, "store", sizes)
+    create.add_argument("--images", help="a table of rendered images to load")
     command(_repair, "store", sizes, drawing)
     command(_roll_back, "log store moment", sizes)
     command(_compact, "store", sizes)

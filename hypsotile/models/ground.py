@@ -45,7 +45,11 @@ def predict_cover(points: DataFrame) -> DataFrame:
     label = (F.array_position(F.lit(labels), F.col("cover")) - 1.0).alias("label", metadata=classes)
     counts = labelled.where(F.col("cover").isin(labels)).groupBy("bins", "cover").count()
     tree = DecisionTreeClassifier(
-        maxDepth=_TREE_DEPTH, maxBins=1024, minWeightFractionPerNode=0.002, weightCol="count", seed=0
+        maxDepth=_TREE_DEPTH,
+        maxBins=1024,
+        minWeightFractionPerNode=0.002,
+        weightCol="count",
+        seed=0,
     ).fit(counts.select(features, label, "count"))
     predicted = tree.transform(points.select("*", features))
     cover = F.lit(labels)[F.col("prediction").cast("int")].alias("predicted_cover")

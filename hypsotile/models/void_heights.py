@@ -19,7 +19,7 @@ _SCHEMA = (
 
 
 def is_test_cell(gx: np.ndarray, gy: np.ndarray) -> np.ndarray:
-    """An even lattice of cells that the model never learns from, so that its error can be judged."""
+    """An even lattice of cells that the model never learns from, to judge its error on."""
     return (gx + 10 * gy) % 101 == 0
 
 

@@ -7,7 +7,6 @@ draw many areas onto the same block, so those joins are salted.
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +18,8 @@ from hypsotile.layers import TERRAIN, Layer
 from hypsotile.operators.granules import cover
 from hypsotile.operators.pyramid import lineage
 from hypsotile.operators.skew import add_salts, broadcast_if_small, salted_join
-from hypsotile.operators.surface import BLOCK, Surface, cogroup_blocks, wide_side
-from hypsotile.operators.tasks import Output, Record, map_groups, records
+from hypsotile.operators.surface import BLOCK, Surface, map_visited, wide_side
+from hypsotile.operators.tasks import Output, Record, map_groups
 from hypsotile.operators.tiles import checksum, decoded
 from hypsotile.rasters import png
 from hypsotile.rasters.block import Block
@@ -44,16 +43,14 @@ def boxed(areas: DataFrame, grid: Grid) -> DataFrame:
 def height_stats(areas: DataFrame, granules: DataFrame, grid: Grid) -> DataFrame:
     """Covered cells, land cells and land heights inside each valid area, by the even-odd rule."""
 
-    def measure(block: Block, visitors: pa.Table) -> Output:
-        if not visitors.num_rows:
-            return
+    def measure(block: Block, visitors: Iterator[Record]) -> Output:
         lats = grid.centre_lat(block.north + np.arange(block.side))
         lngs = grid.centre_lng(block.west + np.arange(block.side))
         heights = np.append(block.heights, np.int16(0))
         land_heights = np.where(heights > 0, heights, MAX_HEIGHT)
         counted = dict(covered_cells=block.covered, land_cells=heights > 0, elev_sum=heights)
         running = {name: np.append(0, cells.cumsum()) for name, cells in counted.items()}
-        for area in records(visitors):
+        for area in visitors:
             if (spans := inside_spans(area.lats, area.lngs, lats, lngs)).size:
                 yield dict(
                     {name: np.diff(total[spans]).sum() for name, total in running.items()},
@@ -75,7 +72,7 @@ def height_stats(areas: DataFrame, granules: DataFrame, grid: Grid) -> DataFrame
         "area_id bigint, covered_cells bigint, land_cells bigint, elev_sum bigint, "
         "min_elev int, max_elev int"
     )
-    parts = cogroup_blocks(fragments, visits, [*BLOCK, "salt"], side, 0, measure, schema)
+    parts = map_visited(fragments, side, visits, measure, schema, [*BLOCK, "salt"])
     nothing = valid.selectExpr("area_id", "0L as covered_cells", "0L as land_cells")
     has_land = F.sum("land_cells") > 0
     return (
@@ -119,7 +116,7 @@ def snapshots(
     layer: Layer = TERRAIN,
     max_pixels: int = SNAPSHOT_PIXELS,
 ) -> DataFrame:
-    """A picture of each area's box, from the finest zoom of a map at which it fits ``max_pixels``."""
+    """A picture of each area's box, from the finest zoom at which it fits ``max_pixels``."""
     side = grid.image_side
 
     def pixel(edge: str, zoom: ColumnLike) -> Column:
@@ -147,7 +144,8 @@ def snapshots(
     zoomed = boxed(areas, grid).withColumn("z", F.array_max(F.filter(_zooms(grid), fits)))
     frames = zoomed.select("area_id", "z", *(pixel(edge, "z").alias(edge) for edge in _EDGES))
     images = tiles.select(*ADDRESS, "png")
-    parts = salted_join(_per_block(frames, side), images, ADDRESS, "area_id", "left", AREAS_PER_SALT)
+    wanted = _per_block(frames, side)
+    parts = salted_join(wanted, images, ADDRESS, "area_id", "left", AREAS_PER_SALT)
     schema = "area_id bigint, z int, width int, height int, rgb_md5 string, png binary"
     return map_groups(parts, ["area_id"], stitch, schema)
 

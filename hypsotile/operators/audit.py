@@ -48,7 +48,7 @@ def put_faults(puts: DataFrame, grid: Grid) -> DataFrame:
 
 
 def parent_states(tiles: DataFrame, grid: Grid, layer: Layer = TERRAIN) -> DataFrame:
-    """Compare each parent with the image that its stored children make. Unsound tiles are absent."""
+    """Compare each parent with the image that its children make. Unsound tiles count as absent."""
 
     def judge(address: tuple[int, int, int], family: Iterator[Version]) -> dict:
         z, x, y = address

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from hypsotile.grid import MAX_HEIGHT, Grid
 from hypsotile.operators import seams
-from hypsotile.operators.surface import Surface
 from hypsotile.operators.tasks import Columns, Output, Record, RowsFunction, map_runs
 from hypsotile.rasters import spanning
 from hypsotile.rasters.block import Block
@@ -30,17 +29,17 @@ Steps = Sequence[tuple[int, int]]
 def land_masses(granules: DataFrame, grid: Grid) -> DataFrame:
     """One row per set of land cells joined by their sides, named by its first cell."""
 
-    def basins(tile: Block) -> spanning.Basins:
-        return _basins(tile, np.zeros_like, SIDE_NEIGHBOURS)
+    def basins(block: Block) -> spanning.Basins:
+        return _basins(block, np.zeros_like, SIDE_NEIGHBOURS)
 
-    def list_pieces(tile: Block, border: np.ndarray) -> Output:
-        found, land = basins(tile), tile.core() > 0
+    def list_pieces(block: Block, border: np.ndarray) -> Output:
+        found, land = basins(block), block.core() > 0
         masses = _per_cell(found, spanning.components(np.vstack([found.land_edges, border])), 1)
-        gx, gy, heights = tile.cells(land).values()
+        gx, gy, heights = block.cells(land).values()
         squares = gy // grid.granule_side * 360 + gx // grid.granule_side
-        coast = np.count_nonzero(tile.neighbours(SIDE_NEIGHBOURS) == 0, axis=0)[land]
+        coast = np.count_nonzero(block.neighbours(SIDE_NEIGHBOURS) == 0, axis=0)[land]
 
-        # A piece is the part of one mass in one square of this tile.
+        # A piece is the part of one mass in one square of this block.
         order = np.lexsort((squares, masses[land]))
         keys = np.stack([masses[land], squares])[:, order]
         starts = np.flatnonzero(np.diff(keys, prepend=-1).any(axis=0))
@@ -53,8 +52,9 @@ def land_masses(granules: DataFrame, grid: Grid) -> DataFrame:
         )
 
     schema = "gx int, gy int, square int, cells int, coast_edges int, max_elev int"
-    tiles = Surface(granules, grid, halo=1)
-    pieces = seams.solve(tiles, _COMPONENTS, lambda t: basins(t).land_edges, list_pieces, schema)
+    pieces = seams.solve(
+        granules, grid, _COMPONENTS, lambda block: basins(block).land_edges, list_pieces, schema
+    )
     return pieces.groupBy("gx", "gy").agg(
         F.sum("cells").alias("cells"),
         F.size(F.collect_set("square")).alias("n_squares"),
@@ -69,28 +69,27 @@ def floods(granules: DataFrame, grid: Grid, rises: Sequence[int] = (5, 20, 100))
     A cell costs the number of rises that it stands above, so one solution serves all rises.
     """
     rises = sorted(set(rises))
-    outlasted = np.searchsorted(rises, np.arange(MAX_HEIGHT + 1))
+    outlasted = np.searchsorted(rises, np.arange(MAX_HEIGHT + 1)).astype(np.int16)
 
-    def count(tile: Block, levels: np.ndarray) -> Output:
-        land = tile.core() > 0
-        heights, levels = tile.core()[land], levels[land]
+    def count(x: int, y: int, heights: np.ndarray, levels: np.ndarray) -> Output:
+        heights, levels = heights[heights > 0], levels[heights > 0]
         for rank, rise in enumerate(rises):
             if low := np.count_nonzero(heights <= rise):
                 flooded = np.count_nonzero(levels <= rank)
-                yield dict(rise=rise, x=tile.x, y=tile.y, low_cells=low, flooded_cells=flooded)
+                yield dict(rise=rise, x=x, y=y, low_cells=low, flooded_cells=flooded)
 
     schema = "rise int, x int, y int, low_cells int, flooded_cells int"
     return _map_spill_levels(granules, grid, outlasted.take, SIDE_NEIGHBOURS, count, schema)
 
 
 def filled_tiles(granules: DataFrame, grid: Grid) -> DataFrame:
-    """Base tiles with land, with packed ``heights`` in which hollows are filled until they spill."""
+    """Base tiles with land, and packed ``heights`` in which hollows are filled until they spill."""
 
-    def describe(tile: Block, levels: np.ndarray) -> Output:
-        depths = levels - tile.core()
+    def describe(x: int, y: int, heights: np.ndarray, levels: np.ndarray) -> Output:
+        depths = levels - heights
         yield dict(
-            x=tile.x,
-            y=tile.y,
+            x=x,
+            y=y,
             land_cells=np.count_nonzero(levels),
             lake_cells=np.count_nonzero(depths),
             depth_sum=depths.sum(),
@@ -109,8 +108,8 @@ def prominent_peaks(granules: DataFrame, grid: Grid, min_prominence: int = 150)
     """Peaks from which every way to higher ground descends at least ``min_prominence`` metres.
 
     A cell costs its depth below the greatest possible height, so the cheapest way to a higher
-    cell leads over the highest saddle. Most peaks are decided within their tile. The others move
-    up through ever larger groups of tiles, and nothing has to travel back down.
+    cell leads over the highest saddle. Most peaks are decided within their block. The others move
+    up through ever larger groups of blocks, and nothing has to travel back down.
     """
     if min_prominence < 1:
         raise ValueError("min_prominence must be positive")
@@ -121,11 +120,11 @@ def prominent_peaks(granules: DataFrame, grid: Grid, min_prominence: int = 150)
         peaks = [*place_of(nodes).values(), MAX_HEIGHT - tag_of(nodes), MAX_HEIGHT - costs]
         return dict(zip(_PEAK_COLUMNS, np.array(peaks, np.int32)), x=x, y=y, graph=rest.tobytes())
 
-    def decide_tiles(tiles: Iterator[Block]) -> Output:
-        for tile in tiles:
-            if tile.heights[:-1, :-1].any():
-                hills = _basins(tile, lambda heights: MAX_HEIGHT - heights, NEIGHBOURS, True)
-                yield decide(hills.land_edges, tile.x, tile.y, tile.side)
+    def decide_blocks(blocks: Iterator[Block]) -> Output:
+        for block in blocks:
+            if block.heights[:-1, :-1].any():
+                hills = _basins(block, lambda heights: MAX_HEIGHT - heights, NEIGHBOURS, True)
+                yield decide(hills.land_edges, block.x, block.y, block.side)
 
     def decide_groups(side: int) -> RowsFunction:
         def run(rows: Iterator[Record]) -> Output:
@@ -134,7 +133,7 @@ def prominent_peaks(granules: DataFrame, grid: Grid, min_prominence: int = 150)
 
         return run
 
-    levels = [materialize(Surface(granules, grid, halo=1).scan(decide_tiles, _PEAKS_SCHEMA))]
+    levels = [materialize(seams.blocks_of(granules, grid).scan(decide_blocks, _PEAKS_SCHEMA))]
     for part_side, side in pairwise(seams.group_sides(grid)):
         groups = seams.in_groups(levels[-1].select("x", "y", "graph"), side // part_side)
         levels.append(map_runs(groups, seams.GROUP, decide_groups(side), _PEAKS_SCHEMA))
@@ -147,27 +146,32 @@ def _map_spill_levels(
     grid: Grid,
     cost_of: Callable[[np.ndarray], np.ndarray],
     steps: Steps,
-    function: Callable[[Block, np.ndarray], Output],
+    function: Callable[[int, int, np.ndarray, np.ndarray], Output],
     schema: str,
 ) -> DataFrame:
-    """Apply a function to each tile with land and the cost of its cells' cheapest ways to the sea."""
+    """Apply ``function(x, y, heights, levels)`` to each base tile with land.
+
+    A cell's level is the cost of its cheapest way to the sea.
+    """
 
-    def graph_of(tile: Block) -> np.ndarray:
-        return _basins(tile, cost_of, steps).edges
+    def graph_of(block: Block) -> np.ndarray:
+        return _basins(block, cost_of, steps).edges
 
-    def finish(tile: Block, border: np.ndarray) -> Output:
-        found = _basins(tile, cost_of, steps)
+    def finish(block: Block, border: np.ndarray) -> Output:
+        found = _basins(block, cost_of, steps)
         settled = spanning.costs_to_sea(np.vstack([found.edges, border]))
-        return function(tile, np.maximum(cost_of(tile.core()), _per_cell(found, settled, 2)))
+        levels = np.maximum(cost_of(block.core()), _per_cell(found, settled, 2))
+        for x, y, place in block.land_tiles(grid.tile_side):
+            yield from function(x, y, block.core()[place], levels[place])
 
-    return seams.solve(Surface(granules, grid, halo=1), _WAYS_TO_SEA, graph_of, finish, schema)
+    return seams.solve(granules, grid, _WAYS_TO_SEA, graph_of, finish, schema)
 
 
 def _basins(
-    tile: Block, cost_of: Callable[[np.ndarray], np.ndarray], steps: Steps, tagged: bool = False
+    block: Block, cost_of: Callable[[np.ndarray], np.ndarray], steps: Steps, tagged: bool = False
 ) -> spanning.Basins:
-    heights = tile.heights[:-1, :-1]
-    box = Box.of_block(tile.x, tile.y, tile.side, 1)
+    heights = block.heights[:-1, :-1]
+    box = Box.of_block(block.x, block.y, block.side, 1)
     return spanning.find_basins(cost_of(heights), heights > 0, box, steps, tagged)
 
 

@@ -33,7 +33,9 @@ def segments(granules: DataFrame, grid: Grid, levels: Sequence[int] = BANDS.tops
         named = zip(("start_gx", "start_gy", "end_gx", "end_gy"), ends)
         yield Columns(named, x=tile.x, y=tile.y, level=traced.levels)
 
-    schema = "x int, y int, level int, start_gx double, start_gy double, end_gx double, end_gy double"
+    schema = (
+        "x int, y int, level int, start_gx double, start_gy double, end_gx double, end_gy double"
+    )
     return Surface(granules, grid, halo=1).map(list_segments, schema)
 
 
@@ -59,12 +61,13 @@ def vector_tiles(granules: DataFrame, grid: Grid, levels: Sequence[int] = BANDS.
 
     def build(members: list[Record], zooms: range) -> Output:
         tiles = [member._asdict() for member in sorted(members, key=lambda row: (row.y, row.x))]
+        yield from tiles
         for z in zooms:
             families = defaultdict(list)
             for tile in tiles:
                 lines = Lines(tile["levels"], tile["sizes"], np.frombuffer(tile["points"], complex))
                 families[tile["x"] // 2, tile["y"] // 2].append(lines)
-            made = (finish(z, *place, Lines.concatenate(parts)) for place, parts in families.items())
+            made = (finish(z, x, y, Lines.concatenate(parts)) for (x, y), parts in families.items())
             tiles = [tile for found in made for tile in found]
             yield from tiles
 

@@ -1,19 +1,18 @@
 """The exact distance from every land cell to the sea, in steps through cell sides.
 
 A shortest way can always be walked as one straight run along a column and one along a row. So
-after each tile has measured the distances to its own sea, one sweep along each row of tiles and
+after each block has measured the distances to its own sea, one sweep along each row of blocks and
 one along each column settle everything, however far the sea is. The sweeps move edge lines only.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hypsotile.grid import Grid
-from hypsotile.operators.surface import Surface
-from hypsotile.operators.tasks import Output, Record, RowsFunction, map_groups, records
+from hypsotile.operators.surface import Surface, wide_side
+from hypsotile.operators.tasks import Output, Record, RowsFunction, map_groups
 from hypsotile.rasters.block import Block
 
 _NO_SEA = 1 << 30
@@ -23,60 +22,60 @@ _EDGES_SCHEMA = "x int, y int, columns array<int>, rows array<int>"
 def distance_tiles(granules: DataFrame, grid: Grid, coastal_steps: int = 5) -> DataFrame:
     """Base tiles with land: a summary, and ``distances`` as big-endian 32-bit numbers by row."""
 
-    def measure_edges(tile: Block) -> Output:
-        if tile.core().any():
-            distances = _to_own_sea(tile)
+    def measure_edges(block: Block) -> Output:
+        if block.core().any():
+            distances = block.core(_spread(_spread(_unknown_on_land(block.heights)).T).T)
             edges = dict(columns=distances.T[[0, -1]].ravel(), rows=distances[[0, -1]].ravel())
-            yield dict(edges, x=tile.x, y=tile.y)
-
-    def finish(tile: Block, settled: pa.Table) -> Output:
-        for edges in records(settled):
-            distances = np.where(tile.core() > 0, np.int32(_NO_SEA), 0)
-            distances[:, [0, -1]] = edges.columns.reshape(2, -1).T
-            distances[[0, -1]] = edges.rows.reshape(2, -1)
-            distances = _spread(_spread(distances).T).T
-            land = distances[distances > 0]
-            yield dict(
-                x=tile.x,
-                y=tile.y,
-                land_cells=land.size,
-                coastal_cells=np.count_nonzero(land <= coastal_steps),
-                distance_sum=land.sum(),
-                max_distance=land.max(),
-                distances=distances.astype(">i4").tobytes(),
-            )
-
-    tiles = Surface(granules, grid, halo=1)
-    edges = tiles.map(measure_edges, _EDGES_SCHEMA)
+            yield dict(edges, x=block.x, y=block.y)
+
+    def finish(block: Block, settled: Record) -> Output:
+        distances = _unknown_on_land(block.core())
+        distances[:, [0, -1]] = settled.columns.reshape(2, -1).T
+        distances[[0, -1]] = settled.rows.reshape(2, -1)
+        distances = _spread(_spread(distances).T).T
+        for x, y, place in block.land_tiles(grid.tile_side):
+            yield dict(describe(distances[place]), x=x, y=y)
+
+    def describe(distances: np.ndarray) -> dict:
+        land = distances[distances > 0]
+        return dict(
+            land_cells=land.size,
+            coastal_cells=np.count_nonzero(land <= coastal_steps),
+            distance_sum=land.sum(),
+            max_distance=land.max(),
+            distances=distances.astype(">i4").tobytes(),
+        )
+
+    blocks = Surface(granules, grid, wide_side(grid), halo=1)
+    edges = blocks.map(measure_edges, _EDGES_SCHEMA)
     edges = map_groups(edges, ["y"], _sweep("x", "columns", "rows"), _EDGES_SCHEMA, ["x"])
     edges = map_groups(edges, ["x"], _sweep("y", "rows", "columns"), _EDGES_SCHEMA, ["y"])
     schema = (
         "x int, y int, land_cells int, coastal_cells int, distance_sum bigint, max_distance int, "
         "distances binary"
     )
-    return tiles.map_with(edges, finish, schema)
+    return blocks.map_with(edges, finish, schema)
 
 
 def _sweep(axis: str, across: str, along: str) -> RowsFunction:
-    """Carry distances through a line of tiles by the edges ``across`` it, then onto those ``along``."""
+    """Carry distances through a line of blocks by the edges across it, then onto those along it."""
 
     def run(rows: Iterator[Record]) -> Output:
-        tiles = [row._asdict() for row in rows]
-        crossing = np.array([tile[across] for tile in tiles]).reshape(len(tiles), 2, -1)
-        running = np.array([tile[along] for tile in tiles]).reshape(crossing.shape)
+        blocks = [row._asdict() for row in rows]
+        crossing = np.array([block[across] for block in blocks]).reshape(len(blocks), 2, -1)
+        running = np.array([block[along] for block in blocks]).reshape(crossing.shape)
         side = crossing.shape[2]
-        places = np.array([tile[axis] for tile in tiles])[:, None] * side + [0, side - 1]
+        places = np.array([block[axis] for block in blocks])[:, None] * side + [0, side - 1]
         crossing = _spread(crossing.reshape(-1, side).T, places.ravel()).T.reshape(crossing.shape)
         running[:, :, [0, -1]] = crossing[:, :, [0, -1]].swapaxes(1, 2)
-        for tile, first, second in zip(tiles, crossing, _spread(running)):
-            yield tile | {across: first.ravel(), along: second.ravel()}
+        for block, first, second in zip(blocks, crossing, _spread(running)):
+            yield block | {across: first.ravel(), along: second.ravel()}
 
     return run
 
 
-def _to_own_sea(tile: Block) -> np.ndarray:
-    seeds = np.where(tile.heights > 0, np.int32(_NO_SEA), 0)
-    return tile.core(_spread(_spread(seeds).T).T)
+def _unknown_on_land(heights: np.ndarray) -> np.ndarray:
+    return np.where(heights > 0, np.int32(_NO_SEA), 0)
 
 
 def _spread(distances: np.ndarray, places: np.ndarray | None = None) -> np.ndarray:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from hypsotile.grid import Grid
 from hypsotile.operators import seams
-from hypsotile.operators.surface import Surface
 from hypsotile.operators.tasks import Columns, Output
 from hypsotile.rasters import flow
 from hypsotile.rasters.block import Block
@@ -28,7 +27,7 @@ def basins(granules: DataFrame, grid: Grid) -> DataFrame:
 
     schema = "gx int, gy int, sea boolean, cells bigint, longest int"
     kind = F.when(F.col("sea"), "sea").otherwise("pit").alias("kind")
-    # A sea cell next to a tile border receives flow from both sides.
+    # A sea cell next to a block's border receives flow from both sides.
     return (
         _map_flows(granules, grid, list_ends, schema)
         .groupBy("gx", "gy", kind)
@@ -57,11 +56,11 @@ def _map_flows(
     function: Callable[[flow.Flows, np.ndarray], Output],
     schema: str,
 ) -> DataFrame:
-    """Apply a function to each tile's final flows and a mask of the nodes that are its own land."""
+    """Apply a function to each block's final flows and a mask of the nodes that are its land."""
 
-    def finish(tile: Block, inflows: np.ndarray) -> Output:
-        flows = flow.run(np.vstack([flow.steepest_descent(tile), inflows]))
-        inside = Box.of_block(tile.x, tile.y, tile.side).depth(flows.nodes) >= 0
+    def finish(block: Block, inflows: np.ndarray) -> Output:
+        flows = flow.run(np.vstack([flow.steepest_descent(block), inflows]))
+        inside = Box.of_block(block.x, block.y, block.side).depth(flows.nodes) >= 0
         return function(flows, inside & (tag_of(flows.nodes) == 0))
 
-    return seams.solve(Surface(granules, grid, halo=1), _FLOW, flow.steepest_descent, finish, schema)
+    return seams.solve(granules, grid, _FLOW, flow.steepest_descent, finish, schema)

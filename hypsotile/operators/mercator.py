@@ -1,5 +1,6 @@
 """The terrain on the Web Mercator tile grid."""
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -9,8 +10,8 @@ from hypsotile.grid import Grid
 from hypsotile.layers import TERRAIN, Tinted
 from hypsotile.operators.granules import FRAGMENT_SCHEMA
 from hypsotile.operators.pyramid import with_ancestors
-from hypsotile.operators.surface import map_merged, scan_blocks
-from hypsotile.operators.tasks import Output
+from hypsotile.operators.surface import BLOCK, map_merged
+from hypsotile.operators.tasks import Output, Record, map_groups
 from hypsotile.operators.tiles import TILE_SCHEMA
 from hypsotile.rasters import png
 from hypsotile.rasters.block import Block
@@ -33,12 +34,12 @@ def mercator_map(granules: DataFrame, grid: Grid, layer: Tinted = TERRAIN) -> Da
         samples = values[np.ix_(gy[top:bottom] - north, gx[left:right] - west)]
         return cut(samples, left, top, grid.image_side)
 
-    def draw(tile: Block) -> dict:
+    def draw(fragments: Iterator[Record]) -> Output:
+        tile = Block.merge(fragments, grid.image_side)
         image = png.encode(layer.colour(tile.heights))
-        return dict(layer=layer.name, z=zoom, x=tile.x, y=tile.y, png=image)
+        yield dict(layer=layer.name, z=zoom, x=tile.x, y=tile.y, png=image)
 
-    fragments = map_merged(granules, grid, sample, FRAGMENT_SCHEMA)
-    base = scan_blocks(fragments, grid.image_side, 0, lambda tiles: map(draw, tiles), TILE_SCHEMA)
+    base = map_groups(map_merged(granules, grid, sample, FRAGMENT_SCHEMA), BLOCK, draw, TILE_SCHEMA)
     return with_ancestors(base, grid, [layer], zoom)
 
 

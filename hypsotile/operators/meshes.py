@@ -3,14 +3,14 @@
 import numpy as np
 from pyspark.sql import DataFrame
 
+from hypsotile.functions.keys import ADDRESS
 from hypsotile.grid import Grid
 from hypsotile.operators.pyramid import grow
 from hypsotile.operators.surface import Surface
-from hypsotile.operators.tasks import Output, Record, map_rows
+from hypsotile.operators.tasks import Output, Record, map_rows, spread
 from hypsotile.rasters.block import Block
 from hypsotile.rasters.heights import pack, unpack
 from hypsotile.rasters.mesh import triangulate
-from hypsotile.session import shuffle_width
 
 _LATTICE_SCHEMA = "z int, x int, y int, heights binary"
 _MESH_SCHEMA = (
@@ -32,10 +32,12 @@ def height_lattices(granules: DataFrame, grid: Grid) -> DataFrame:
     def sample(tile: Block) -> Output:
         lattice = tile.heights[1:, 1:]
         for _ in ("columns", "rows"):
-            lattice = (lattice[:, cells] * (1 - shares) + lattice[:, cells + (shares > 0)] * shares).T
+            before, after = lattice[:, cells], lattice[:, cells + (shares > 0)]
+            lattice = (before * (1 - shares) + after * shares).T
         yield dict(z=grid.base_zoom, x=tile.x, y=tile.y, heights=pack(np.rint(lattice)))
 
     def build(members: list[Record], zooms: range) -> Output:
+        yield from (member._asdict() for member in members)
         lattices = {(row.x, row.y): unpack(row.heights, side + 1) for row in members}
         for z in zooms:
             children, lattices = lattices, {}
@@ -67,6 +69,4 @@ def mesh_tiles(granules: DataFrame, grid: Grid, base_error: float = 20.0) -> Dat
         geometry = dict(u=u, v=v, elev=lattice[v, u], triangles=mesh.triangles.ravel().astype("i4"))
         yield dict(tile._asdict() | geometry, allowed_error=allowed, max_error=mesh.error)
 
-    lattices = height_lattices(granules, grid)
-    spread = lattices.repartition(shuffle_width(granules.sparkSession), "z", "x", "y")
-    return map_rows(spread, simplify, _MESH_SCHEMA)
+    return map_rows(spread(height_lattices(granules, grid), ADDRESS), simplify, _MESH_SCHEMA)

@@ -3,7 +3,6 @@
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +10,8 @@ from hypsotile.functions.heights import whole_granule
 from hypsotile.functions.names import file_name_of
 from hypsotile.grid import VOID, Grid
 from hypsotile.operators.granules import SQUARE, cover, in_squares, locate, named
-from hypsotile.operators.surface import BLOCK, Surface, fold_squares, square_of_block
-from hypsotile.operators.tasks import Output, Record, records
+from hypsotile.operators.surface import BLOCK, Surface, fold_squares, map_visited, square_of_block
+from hypsotile.operators.tasks import Output, Record
 from hypsotile.palette import BANDS, Palette
 from hypsotile.rasters.block import Block
 from hypsotile.rasters.heights import pack, unpack
@@ -119,19 +118,17 @@ def as_granules(squares: DataFrame) -> DataFrame:
 
 
 def compare_squares(granules: DataFrame, others: DataFrame, grid: Grid) -> DataFrame:
-    """Each square's merged ``heights``, and how far the others' are from them if they cover it."""
+    """For each square that both surfaces cover, in how many cells they differ, and how far."""
     side = grid.granule_side
 
-    def compare(square: Block, fragments: pa.Table) -> Output:
-        row = dict(square_of_block(square), heights=pack(square.heights))
-        if fragments.num_rows:
-            gaps = abs(square.heights - Block.merge(records(fragments), side).heights)
-            row |= dict(differing_cells=np.count_nonzero(gaps > NOISE_METRES), max_gap=gaps.max())
-        yield row
+    def compare(square: Block, fragments: Iterator[Record]) -> Output:
+        gaps = abs(square.heights - Block.merge(fragments, side).heights)
+        differing = np.count_nonzero(gaps > NOISE_METRES)
+        yield dict(square_of_block(square), differing_cells=differing, max_gap=gaps.max())
 
-    rival = Surface(in_squares(others, granules), grid, side)
-    schema = "lat int, lng int, heights binary, differing_cells int, max_gap int"
-    return Surface(granules, grid, side).map_with(rival.fragments, compare, schema)
+    own, rival = (Surface(rows, grid, side) for rows in (granules, in_squares(others, granules)))
+    schema = "lat int, lng int, differing_cells int, max_gap int"
+    return map_visited(own.fragments, side, rival.fragments, compare, schema)
 
 
 def height_changes(
@@ -140,10 +137,8 @@ def height_changes(
     """Per base tile, how the cells that are land in both surfaces rose, sank or changed band."""
     bands = palette.band_table().astype(np.int16)
 
-    def compare(tile: Block, fragments: pa.Table) -> Output:
-        if not fragments.num_rows:
-            return
-        later = Block.merge(records(fragments), tile.side)
+    def compare(tile: Block, fragments: Iterator[Record]) -> Output:
+        later = Block.merge(fragments, tile.side)
         land = (tile.heights > 0) & (later.heights > 0)
         before, after = tile.heights[land], later.heights[land]
         if (change := after - before).size:
@@ -161,4 +156,5 @@ def height_changes(
         "x int, y int, compared_cells int, raised_cells int, lowered_cells int, "
         "net_change bigint, band_changes int"
     )
-    return Surface(old, grid).map_with(Surface(new, grid).fragments, compare, schema)
+    before, after = Surface(old, grid), Surface(new, grid)
+    return map_visited(before.fragments, grid.tile_side, after.fragments, compare, schema)

@@ -74,7 +74,7 @@ def _signatures(granules: DataFrame, grid: Grid, min_land_cells: int) -> DataFra
 
 @lru_cache
 def _strata(cells: int) -> np.ndarray:
-    """Cell numbers in a fixed random order, one row per bucket, padded with the number ``cells``."""
+    """Cell numbers in a fixed random order, one row per bucket, padded with ``cells``."""
     width = max(-(-cells // _BUCKETS), _HASHES_PER_BUCKET)
     order = np.argsort(mix(np.arange(_BUCKETS * width)))
     return np.minimum(order, cells).reshape(_BUCKETS, width)
@@ -96,7 +96,7 @@ def _candidates(models: DataFrame) -> DataFrame:
 
 
 def _measure(pairs: DataFrame, granules: DataFrame, grid: Grid) -> DataFrame:
-    """The exact similarity of each pair. Only the rasters of proposed pairs are brought together."""
+    """The exact similarity of each pair, from its two rasters."""
 
     def jaccard(rows: Iterator[Record]) -> Output:
         one, other = rows

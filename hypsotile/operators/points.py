@@ -1,7 +1,6 @@
 """Look up the terrain under large sets of positions."""
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +10,7 @@ from hypsotile.functions.heights import band_of
 from hypsotile.grid import Grid
 from hypsotile.operators.skew import exact_percentile, salted_join
 from hypsotile.operators.surface import Surface, wide_side
-from hypsotile.operators.tasks import Columns, Output
+from hypsotile.operators.tasks import Columns, Output, Record
 from hypsotile.rasters.block import Block
 from hypsotile.rasters.heights import NEIGHBOURS
 from hypsotile.session import materialize
@@ -31,25 +30,22 @@ def look_up(points: DataFrame, granules: DataFrame, grid: Grid, around: bool = F
     however many points crowd onto it. The way back to the points is a salted join.
     """
     steps = {"elev": (0, 0), **(dict(zip(AROUND, NEIGHBOURS)) if around else {})}
+    side = wide_side(grid)
 
-    def read_cells(block: Block, cells: pa.Table) -> Output:
-        gx, gy = (cells[name].to_numpy() for name in CELL)
-        covered = block.core(block.covered)[gy - block.north, gx - block.west]
-        gx, gy = gx[covered], gy[covered]
-        place = np.s_[gy - block.north, gx - block.west]
+    def read_cells(block: Block, wanted: Record) -> Output:
+        covered = wanted.cells[block.core(block.covered).ravel()[wanted.cells]]
+        place = rows, columns = np.divmod(covered, side)
         heights = {name: block.core(dy=dy, dx=dx)[place] for name, (dy, dx) in steps.items()}
-        yield Columns(heights, gx=gx, gy=gy)
+        yield Columns(heights, gx=block.west + columns, gy=block.north + rows)
 
     placed = points.withColumns(cell_of(grid))
-    demand = placed.groupBy(*CELL).count()
-    side = wide_side(grid)
-    wanted = demand.where("gx is not null").select(
-        div("gx", side).alias("x"), div("gy", side).alias("y"), *CELL
+    wanted = placed.groupBy(div("gx", side).alias("x"), div("gy", side).alias("y")).agg(
+        F.expr(f"collect_set(gy % {side} * {side} + gx % {side}) as cells")
     )
     schema = ", ".join(f"{name} int" for name in (*CELL, *steps))
     heights = Surface(granules, grid, side, halo=int(around)).map_with(wanted, read_cells, schema)
-    distinct = placed.dropDuplicates(["point_id"])
-    return salted_join(distinct, heights, CELL, "point_id", "left", counts=demand)
+    distinct, counts = placed.dropDuplicates(["point_id"]), placed.groupBy(*CELL).count()
+    return salted_join(distinct, heights, CELL, "point_id", "left", counts=counts)
 
 
 def mapped_points(
@@ -72,7 +68,7 @@ def smooth_elev(grid: Grid) -> Column:
 
 
 def accuracy_by_band(points: DataFrame, granules: DataFrame, grid: Grid) -> DataFrame:
-    """Per band, the error of the surface against measured heights, with an exact 90th percentile."""
+    """Per band, the surface's error against measured heights, with an exact 90th percentile."""
     measured = points.where(is_finite("measured_elev"))
     errors = materialize(
         mapped_points(measured, granules, grid).select(

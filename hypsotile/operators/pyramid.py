@@ -11,7 +11,7 @@ from hypsotile.functions.keys import ADDRESS, ancestor
 from hypsotile.grid import Grid
 from hypsotile.layers import TERRAIN, Layer
 from hypsotile.operators.skew import broadcast_if_small
-from hypsotile.operators.tasks import Output, Record, RowsFunction, map_groups
+from hypsotile.operators.tasks import Output, Record, RowsFunction, map_runs, spread
 from hypsotile.operators.tiles import TILE_COLUMNS, TILE_SCHEMA, decoded
 from hypsotile.rasters import png
 
@@ -32,8 +32,9 @@ def with_ancestors(
     """Tiles of one zoom, by default the base, together with their ancestors down to ``min_zoom``.
 
     A tile whose ``png`` is null or unsound counts as missing, and a parent with only such children
-    gets a null ``png``. ``siblings`` are tiles of any zoom that take part in their parents but are
-    not returned; see `siblings_of`.
+    gets a null ``png``. An address may come twice, and the row with a ``png`` then wins.
+    ``siblings`` are tiles of any zoom that take part in their parents but are not returned; see
+    `siblings_of`.
     """
     rows = tiles.select(*TILE_COLUMNS, F.lit(True).alias("wanted"))
     if siblings is not None:
@@ -60,9 +61,13 @@ def _grow_images(
 
     def build(members: list[Record], zooms: range) -> Output:
         layer = by_name[members[0].layer]
+        nulls_first = sorted(members, key=lambda row: row.png is not None)
+        distinct = {(row.z, row.x, row.y): row for row in nulls_first}
         levels: dict[int, Level] = defaultdict(dict)
-        for row, pixels in decoded(members, grid):
+        for row, pixels in decoded(distinct.values(), grid):
             levels[row.z][row.x, row.y] = pixels
+            if row.wanted:
+                yield row._asdict()
         for z in zooms:
             parents = parent_images(levels.pop(z + 1), layer, grid)
             levels[z] |= parents
@@ -85,28 +90,32 @@ def grow(
 ) -> DataFrame:
     """Add the zooms from ``zoom - 1`` to ``min_zoom`` to tiles of any kind.
 
-    Each shuffle gathers the tiles under one ancestor, and ``build(members, zooms)`` makes all
-    zooms up to that ancestor. Finished tiles ride along in groups of neighbours. That keeps the
-    plan a straight line in which nothing is computed twice, and leaves the result clustered by
+    Each shuffle gathers the tiles under one ancestor, and ``build(members, zooms)`` yields them
+    and all zooms up to that ancestor. Finished tiles ride along in groups of neighbours. That keeps
+    the plan a straight line in which nothing is computed twice, and leaves the result clustered by
     place for the writer.
     """
+    family = [*keys, "takes_part", "root_x", "root_y"]
     for finest in range(zoom, min_zoom, -ZOOMS_PER_SHUFFLE):
         root = max(finest - ZOOMS_PER_SHUFFLE, min_zoom)
-        z = F.col("z")
-        takes_part = z.between(root + 1, finest)
-        family = ancestor(F.when(takes_part, z - root).otherwise(ZOOMS_PER_SHUFFLE))
-        group = {"takes_part": takes_part, **{f"root_{name}": family[name] for name in ADDRESS}}
+        takes_part = f"z > {root} and z <= {finest}"
+        levels = f"if({takes_part}, z - {root}, {ZOOMS_PER_SHUFFLE})"
+        grouped = tiles.selectExpr(
+            "*", f"{takes_part} as takes_part", f"x >> {levels} root_x", f"y >> {levels} root_y"
+        )
+        # The last shuffle has little work left, and is sized by bytes to make few, full files.
+        grouped = spread(grouped, family) if root else grouped.repartition(*family)
         extend = _extend_family(build, range(finest - 1, root - 1, -1))
-        tiles = map_groups(tiles.withColumns(group), [*keys, *group], extend, schema)
+        tiles = map_runs(grouped, family, extend, schema)
     return tiles
 
 
 def _extend_family(build: Callable[[list[Record], range], Output], zooms: range) -> RowsFunction:
     def extend(rows: Iterator[Record]) -> Output:
         members = list(rows)
-        yield from (member._asdict() for member in members)
         if members[0].takes_part:
-            yield from build(members, zooms)
+            return build(members, zooms)
+        return (member._asdict() for member in members)
 
     return extend
 

@@ -11,7 +11,7 @@ from hypsotile.grid import HIGHEST_GROUND, LOWEST_GROUND, MAX_HEIGHT, VOID, Grid
 from hypsotile.operators.granules import SQUARE, decode, in_squares, locate, with_value_range
 from hypsotile.operators.skew import with_group_summary
 from hypsotile.operators.surface import fold_squares, map_merged
-from hypsotile.operators.tasks import Output, Record
+from hypsotile.operators.tasks import Output, Record, map_groups
 from hypsotile.rasters.heights import pack, unpack
 from hypsotile.session import materialize
 
@@ -105,51 +105,44 @@ def redelivery_conflicts(granules: DataFrame, grid: Grid) -> DataFrame:
 
 def seam_mismatches(granules: DataFrame, grid: Grid) -> DataFrame:
     """How far each pair of adjacent squares disagrees on the edge line that both measured."""
-    gap = F.abs(F.col("near") - F.col("far"))
-    shared = _seam_cells(granules, grid).where(gap.isNotNull())
-    return shared.groupBy(*SQUARE, "side").agg(
-        F.count_if(gap > 0).cast("int").alias("differing_cells"),
-        F.max(gap).alias("max_gap"),
-        F.sum(gap).alias("gap_sum"),
-    )
+    return _seams(granules, grid).where("has_near and has_far").drop("has_near", "has_far")
 
 
 def coverage_gaps(granules: DataFrame, grid: Grid) -> DataFrame:
     """Squares without a granule that land on a neighbour's edge runs into."""
-    open_seams = _seam_cells(granules, grid).where("near is null or far is null")
-    facing = open_seams.selectExpr(
-        "lat - int(far is null and side = 'south') as lat",
-        "lng + int(far is null and side = 'east') as lng",
-        "coalesce(near, far) as elev",
-        "place",
-    )
-    gaps = facing.groupBy(*SQUARE).agg(
-        F.count_if(F.col("place") == 0).cast("int").alias("covered_sides"),
-        F.count_if(F.col("elev") > 0).cast("int").alias("land_edge_cells"),
-        F.max("elev").alias("max_edge_elev"),
+    open_seams = _seams(granules, grid).where("has_near != has_far")
+    lat = F.expr("lat - int(has_near and side = 'south') as lat")
+    lng = F.expr("lng + int(has_near and side = 'east') as lng")
+    gaps = open_seams.groupBy(lat, lng).agg(
+        F.count("*").cast("int").alias("covered_sides"),
+        F.sum("differing_cells").cast("int").alias("land_edge_cells"),
+        F.max("max_gap").alias("max_edge_elev"),
     )
     return gaps.where(on_globe(*SQUARE) & (F.col("land_edge_cells") > 0))
 
 
-def _seam_cells(granules: DataFrame, grid: Grid) -> DataFrame:
-    """The heights at each ``place`` of the seam on the east or south ``side`` of a square.
+def _seams(granules: DataFrame, grid: Grid) -> DataFrame:
+    """The gaps in height along the seam on the east or south ``side`` of a square.
 
-    ``near`` is that square's own and ``far`` its neighbour's, null where there is no granule.
-    Only the four edge lines of a granule leave the task that reads it.
+    That square is the near one and its neighbour the far one; a missing one counts as sea. Only
+    the four edge lines of a granule leave the task that reads it.
     """
 
     def edges(lat: int, lng: int, values: np.ndarray) -> Output:
-        lines = np.maximum([values[:, -1], values[-1], values[:, 0], values[0]], 0).astype(np.int32)
-        yield dict(lat=lat, lng=lng, side="east", own=True, line=lines[0])
-        yield dict(lat=lat, lng=lng, side="south", own=True, line=lines[1])
-        yield dict(lat=lat, lng=lng - 1, side="east", own=False, line=lines[2])
-        yield dict(lat=lat + 1, lng=lng, side="south", own=False, line=lines[3])
-
-    schema = "lat int, lng int, side string, own boolean, line array<int>"
-    cells = map_merged(granules, grid, edges, schema).select(
-        *SQUARE, "side", "own", F.posexplode("line").alias("place", "elev")
-    )
-    return cells.groupBy(*SQUARE, "side", "place").agg(
-        F.max(F.when(F.col("own"), F.col("elev"))).alias("near"),
-        F.max(F.when(~F.col("own"), F.col("elev"))).alias("far"),
-    )
+        yield dict(lat=lat, lng=lng, side="east", near=True, line=pack(values[:, -1]))
+        yield dict(lat=lat, lng=lng, side="south", near=True, line=pack(values[-1]))
+        yield dict(lat=lat, lng=lng - 1, side="east", near=False, line=pack(values[:, 0]))
+        yield dict(lat=lat + 1, lng=lng, side="south", near=False, line=pack(values[0]))
+
+    def compare(rows: Iterator[Record]) -> Output:
+        lines = {}
+        for row in rows:
+            lines[row.near] = np.maximum(lines.get(row.near, 0), unpack(row.line, 1))
+        gaps = abs(lines.get(True, 0) - lines.get(False, 0))
+        stats = dict(differing_cells=np.count_nonzero(gaps), max_gap=gaps.max(), gap_sum=gaps.sum())
+        yield dict(row._asdict() | stats, has_near=True in lines, has_far=False in lines)
+
+    seam = "lat int, lng int, side string"
+    lines = map_merged(granules, grid, edges, f"{seam}, near boolean, line binary")
+    stats = "differing_cells int, max_gap int, gap_sum bigint, has_near boolean, has_far boolean"
+    return map_groups(lines, [*SQUARE, "side"], compare, f"{seam}, {stats}")

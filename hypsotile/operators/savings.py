@@ -10,7 +10,7 @@ from hypsotile.functions.keys import ADDRESS, ancestor
 from hypsotile.grid import Grid
 from hypsotile.operators.pyramid import lineage
 from hypsotile.operators.skew import with_group_summary
-from hypsotile.operators.tasks import Output, Record, map_rows
+from hypsotile.operators.tasks import Output, Record, map_rows, spread
 from hypsotile.operators.tiles import checksum, map_pixels
 from hypsotile.rasters import png
 from hypsotile.rasters.images import colour_codes, reduce_colours
@@ -98,7 +98,7 @@ def index_colours(images: DataFrame, grid: Grid) -> DataFrame:
         )
 
     schema = f"z int, x int, y int, png binary, {INDEXED_COLUMNS}"
-    return map_rows(images.select(*ADDRESS, "rgb"), redraw, schema)
+    return map_rows(spread(images.select(*ADDRESS, "rgb"), ["x", "y"]), redraw, schema)
 
 
 def with_indexed_pixels(tiles: DataFrame, grid: Grid) -> DataFrame:

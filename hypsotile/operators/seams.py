@@ -1,12 +1,12 @@
 """Solve questions about paths of any length across tiles, in a fixed number of shuffles.
 
-Each tile is reduced to a small graph on its border cells. Groups of neighbouring tiles are
-reduced to the border of the group, and so on until one group spans the world. The answers for
-the borders then travel down the same way, and each tile finishes by itself. Rasters are shuffled
-once; every later step moves borders only, and the grid alone bounds the size of a group.
+Each block of the surface is reduced to a small graph on its border cells. Groups of neighbouring
+blocks are reduced to the border of the group, and so on until one group spans the world. The
+answers for the borders then travel down the same way, and each block finishes by itself. Rasters
+are shuffled once; every later step moves borders only, and the grid bounds the size of a group.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain, product
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from hypsotile.functions.columns import div
 from hypsotile.grid import Grid
-from hypsotile.operators.surface import Surface
+from hypsotile.operators.surface import Surface, wide_side
 from hypsotile.operators.tasks import Output, Record, map_cogroups, map_runs, records
 from hypsotile.rasters.block import Block
 from hypsotile.rasters.nodes import Box, node_at, place_of
@@ -24,7 +24,7 @@ from hypsotile.rasters.nodes import Box, node_at, place_of
 GROUP = ["group_x", "group_y"]
 # The most border cells that one task is given. Graphs have a node for only some of them.
 MAX_GROUP_CELLS = 4_000_000
-MAX_GROUP_SIDE = 16
+MAX_GROUP_SIDE = 8
 
 _GRAPH_SCHEMA = "x int, y int, graph binary"
 
@@ -35,7 +35,7 @@ class SeamProblem:
 
     Attributes:
         width: Numbers per row, of which the first is a node.
-        overlap: 1 if a tile's graph includes its western and northern neighbours' last line.
+        overlap: 1 if a block's graph includes its western and northern neighbours' last line.
         condense: Reduces a graph to what matters outside a box.
         settle: Solves a graph, as one row per node in order. Added to the graph of a part, the
             rows on its border must tell that part everything about the rest of the world.
@@ -47,30 +47,38 @@ class SeamProblem:
     settle: Callable[[np.ndarray], np.ndarray]
 
 
+def blocks_of(granules: DataFrame, grid: Grid) -> Surface:
+    """The blocks that are the smallest parts of a solution."""
+    return Surface(granules, grid, wide_side(grid), halo=1, cpu_bound=True)
+
+
 def solve(
-    tiles: Surface,
+    granules: DataFrame,
+    grid: Grid,
     problem: SeamProblem,
     graph_of: Callable[[Block], np.ndarray],
     finish: Callable[[Block, np.ndarray], Output],
     schema: str,
 ) -> DataFrame:
-    """Apply ``finish`` to each tile and the settled rows of its border."""
+    """Apply ``finish`` to each block with land and the settled rows of its border."""
 
     def summarise(blocks: Iterator[Block]) -> Output:
-        for tile in blocks:
-            if tile.heights.any():
-                yield from _condensed(problem, graph_of(tile), tile.x, tile.y, tile.side)
+        for block in blocks:
+            if block.heights.any():
+                yield from _condensed(problem, graph_of(block), block.x, block.y, block.side)
 
-    def conclude(tile: Block, answers: pa.Table) -> Output:
-        return finish(tile, read_graph(records(answers), problem.width)) if tile.core().any() else ()
+    def conclude(block: Block, answer: Record) -> Output:
+        if block.core().any():
+            yield from finish(block, read_graph([answer], problem.width))
 
-    summaries = tiles.scan(summarise, _GRAPH_SCHEMA)
-    return tiles.map_with(_answers(summaries, problem, group_sides(tiles.grid)), conclude, schema)
+    blocks = blocks_of(granules, grid)
+    answers = _answers(blocks.scan(summarise, _GRAPH_SCHEMA), problem, group_sides(grid))
+    return blocks.map_with(answers, conclude, schema, how="left")
 
 
 def group_sides(grid: Grid) -> list[int]:
-    """Sides in cells of a base tile and of ever larger groups, the last beyond the whole world."""
-    sides = [grid.tile_side]
+    """Sides in cells of a block and of ever larger groups, the last beyond the whole world."""
+    sides = [wide_side(grid)]
     while sides[-1] <= grid.width:
         side = sides[-1]
         members = MAX_GROUP_CELLS // (4 * side)
@@ -87,9 +95,9 @@ def in_groups(parts: DataFrame, members_per_side: int) -> DataFrame:
     return parts.withColumns(groups).repartition(*GROUP)
 
 
-def read_graph(rows: Iterator[Record] | list[Record], width: int) -> np.ndarray:
+def read_graph(rows: Iterable[Record], width: int) -> np.ndarray:
     """The ``graph`` of some rows as one array."""
-    return np.frombuffer(b"".join(row.graph for row in rows), np.int64).reshape(-1, width)
+    return np.frombuffer(b"".join(row.graph or b"" for row in rows), np.int64).reshape(-1, width)
 
 
 def _answers(parts: DataFrame, problem: SeamProblem, sides: list[int]) -> DataFrame:

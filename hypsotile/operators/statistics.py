@@ -25,7 +25,7 @@ def height_quantiles(
     Heights are 16-bit numbers, so a region's histogram is as small as a sketch and also exact.
     """
     span = grid.span(zoom)
-    side = max(s for s in map(grid.span, range(zoom, grid.base_zoom + 1)) if s <= wide_side(grid))
+    side = min(span, wide_side(grid))
 
     def count(block: Block) -> Output:
         counts = np.bincount(block.heights[block.heights > 0])
@@ -117,7 +117,8 @@ def sample_bands(
             yield Columns(zip(("lot", "gx", "gy", "elev"), drawn.T), cells=tally)
 
     schema = "lot bigint, gx int, gy int, elev int, cells bigint"
-    hopefuls = Surface(granules, grid).scan(draw, schema).withColumn("band", band_of("elev", palette))
+    drawn = Surface(granules, grid).scan(draw, schema)
+    hopefuls = drawn.withColumn("band", band_of("elev", palette))
     per_band = Window.partitionBy("band")
     cells = F.sum("cells").over(per_band)
     ranked = hopefuls.withColumns(

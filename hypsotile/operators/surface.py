@@ -8,11 +8,10 @@ caller's function. A halo makes neighbourhood work seamless without a second shu
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from itertools import groupby
+from itertools import chain, groupby
 from operator import attrgetter
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,31 +22,32 @@ from hypsotile.operators.tasks import (
     Output,
     Record,
     RowsFunction,
-    map_cogroups,
     map_groups,
     map_partitions,
     map_runs,
-    records,
+    spread,
 )
 from hypsotile.rasters.block import Block
 from hypsotile.rasters.heights import cut, granule_values, pack
+from hypsotile.session import shuffle_width
 
 BLOCK = ["x", "y"]
+WIDE_BLOCK_CELLS = 512
 
-# A reducer takes partial results for one square from this many tasks before salting sets in.
-MAX_FAN_IN = 256
-# More salts would split a hot square further, but multiply what ordinary squares send on.
+# See `split_hot_squares`. More salts would multiply what ordinary squares send on.
+TASKS_PER_SALT = 256
 MAX_SALTS = 64
 
 _MERGED_SCHEMA = "lat int, lng int, heights binary"
-_WIDE_BLOCK_CELLS = 512
 
 
 class Surface:
     """The merged heights of some granules, in blocks of ``side`` cells with a ``halo``.
 
-    By default the blocks are the base tiles. ``only`` restricts them to the distinct ``x``, ``y``
-    of a frame.
+    Args:
+        side: By default that of a base tile, so that the blocks are the base tiles.
+        only: A frame of distinct ``x``, ``y`` to restrict the blocks to.
+        cpu_bound: Whether blocks take so much work that they should be `spread`.
     """
 
     def __init__(
@@ -57,13 +57,14 @@ class Surface:
         side: int | None = None,
         halo: int = 0,
         only: DataFrame | None = None,
+        cpu_bound: bool = False,
     ) -> None:
         side = side or grid.tile_side
 
         def crop(lat: int, lng: int, values: np.ndarray) -> Output:
             return cut(values, grid.gx(lng), grid.gy(lat), side, halo)
 
-        self.grid, self.side, self.halo = grid, side, halo
+        self.side, self.halo, self._cpu_bound = side, halo, cpu_bound
         self.fragments = map_merged(granules, grid, crop, FRAGMENT_SCHEMA)
         if only is not None:
             wanted = broadcast_if_small(only.select(*BLOCK), grid.block_count(side))
@@ -79,18 +80,45 @@ class Surface:
 
     def scan(self, function: Callable[[Iterator[Block]], Output], schema: str) -> DataFrame:
         """Apply a function to all blocks of each task, also those covered in the halo only."""
-        return scan_blocks(self.fragments, self.side, self.halo, function, schema)
+        side, halo = self.side, self.halo
+
+        def run(rows: Iterator[Record]) -> Output:
+            groups = groupby(rows, attrgetter(*BLOCK))
+            return function(Block.merge(group, side, halo) for _, group in groups)
+
+        return map_partitions(self._shuffled().sortWithinPartitions(*BLOCK), run, schema)
 
     def map_with(
-        self, other: DataFrame, function: Callable[[Block, pa.Table], Output], schema: str
+        self,
+        notes: DataFrame,
+        function: Callable[[Block, Record], Output],
+        schema: str,
+        how: str = "inner",
     ) -> DataFrame:
-        """Like `map`, and pass the rows of ``other`` that have the block's ``x`` and ``y``."""
-        return cogroup_blocks(self.fragments, other, BLOCK, self.side, self.halo, function, schema)
+        """Like `map`, and also pass the block's row of a frame that has at most one per block.
+
+        If the notes derive from this surface, Spark reads the same shuffle again and does not
+        repeat it. With ``how="left"``, a block without a row gets nulls.
+        """
+        side, halo = self.side, self.halo
+
+        def run(rows: Iterator[Record]) -> Output:
+            first = next(rows)
+            if (block := Block.merge(chain([first], rows), side, halo)).exists:
+                yield from function(block, first)
+
+        return map_runs(self._shuffled().join(notes.hint("merge"), BLOCK, how), BLOCK, run, schema)
+
+    def _shuffled(self) -> DataFrame:
+        if self._cpu_bound:
+            return spread(self.fragments, BLOCK)
+        return self.fragments.repartition(*BLOCK)
 
 
 def wide_side(grid: Grid) -> int:
-    """A side of whole base tiles, for work on which the cost per block would otherwise tell."""
-    return grid.tile_side * max(1, _WIDE_BLOCK_CELLS // grid.tile_side)
+    """The side of a tile at some zoom, wide enough that the fixed cost per block does not tell."""
+    spans = map(grid.span, range(grid.base_zoom + 1))
+    return max((span for span in spans if span <= WIDE_BLOCK_CELLS), default=grid.tile_side)
 
 
 def square_of_block(block: Block) -> dict[str, int]:
@@ -98,39 +126,30 @@ def square_of_block(block: Block) -> dict[str, int]:
     return {"lat": 90 - block.y, "lng": block.x - 180}
 
 
-def scan_blocks(
+def map_visited(
     fragments: DataFrame,
     side: int,
-    halo: int,
-    function: Callable[[Iterator[Block]], Output],
+    visitors: DataFrame,
+    function: Callable[[Block, Iterator[Record]], Output],
     schema: str,
+    keys: Sequence[str] = BLOCK,
 ) -> DataFrame:
-    """Bring the fragments of each block together and stream the merged blocks to a function."""
-
-    def run(rows: Iterator[Record]) -> Output:
-        groups = groupby(rows, attrgetter(*BLOCK))
-        return function(Block.merge(group, side, halo) for _, group in groups)
+    """Apply a function to each block that has visitors: any number of rows that share its keys.
 
-    return map_partitions(fragments.repartition(*BLOCK).sortWithinPartitions(*BLOCK), run, schema)
-
-
-def cogroup_blocks(
-    fragments: DataFrame,
-    other: DataFrame,
-    keys: Sequence[str],
-    side: int,
-    halo: int,
-    function: Callable[[Block, pa.Table], Output],
-    schema: str,
-) -> DataFrame:
-    """Apply a function to every covered block and the rows of another frame with its keys."""
+    The block is merged first, and then its visitors stream past it.
+    """
 
-    def run(pieces: pa.Table, rows: pa.Table) -> Output:
-        if pieces.num_rows and (block := Block.merge(records(pieces), side, halo)).exists:
-            yield from function(block, rows)
+    def run(rows: Iterator[Record]) -> Output:
+        block = None
+        for visiting, run_of_rows in groupby(rows, attrgetter("visiting")):
+            if not visiting:
+                block = Block.merge(run_of_rows, side)
+            elif block:
+                yield from function(block, run_of_rows)
 
-    # The same explicit exchange as in scan_blocks, so that a plan with both shuffles only once.
-    return map_cogroups(fragments.repartition(*keys), other, keys, run, schema)
+    marked = visitors.selectExpr("*", "true as visiting")
+    both = fragments.unionByName(marked, allowMissingColumns=True)
+    return map_groups(both, keys, run, schema, order=["visiting"])
 
 
 def map_merged(
@@ -155,7 +174,7 @@ def map_merged(
         lat, lng, values = merge(copies)
         yield dict(lat=lat, lng=lng, heights=pack(values))
 
-    rows = limit_fan_in(granules.select(*SQUARE, "heights"), combine, _MERGED_SCHEMA)
+    rows = split_hot_squares(granules.select(*SQUARE, "heights"), combine, _MERGED_SCHEMA)
     return map_runs(rows, SQUARE, lambda copies: function(*merge(copies)), schema)
 
 
@@ -171,22 +190,23 @@ def fold_squares(
     ``combine`` yields rows of the schema it reads. Both see a square's rows in the given order.
     """
     partial_schema = rows.schema.toDDL()
-    rows = limit_fan_in(rows, combine, partial_schema, order)
+    rows = split_hot_squares(rows, combine, partial_schema, order)
     partial = map_runs(rows, SQUARE, combine, partial_schema, order)
     return map_groups(partial, SQUARE, finish, schema, order)
 
 
-def limit_fan_in(
+def split_hot_squares(
     rows: DataFrame, combine: RowsFunction, schema: str, order: Sequence[Column] = ()
 ) -> DataFrame:
-    """Leave each square in few enough partitions for one task to merge their results.
+    """Before a wide shuffle, regroup rows so that each square is left in a few partitions only.
 
-    A square that is delivered over and over is in every partition of a large input. Combining
-    within tasks then still leaves one raster per task, so those are spread over salts for the
-    caller to combine once more. Smaller inputs are returned as they are.
+    Combining within tasks cuts a square that is a third of all rows down to one raster per task,
+    a few percent of the shuffle. That is near a fair share while there are hundreds of reducers,
+    and the rows are then returned as they are. With thousands it is not, so the tasks' results are
+    spread over salts for the caller to combine once more.
     """
-    salts = min(math.ceil(rows.rdd.getNumPartitions() / MAX_FAN_IN), MAX_SALTS)
-    if salts <= 1:
+    salts = min(math.ceil(shuffle_width(rows.sparkSession) / TASKS_PER_SALT), MAX_SALTS)
+    if salts == 1:
         return rows
     partial = map_runs(rows, SQUARE, combine, schema, order)
     salted = partial.withColumn("salt", F.spark_partition_id() % salts)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hypsotile.session import ship_package
+from hypsotile.session import ship_package, shuffle_width
 
 Record = Any
 Output = Iterable[dict]
@@ -75,6 +75,14 @@ def map_groups(
     return map_runs(frame.repartition(*keys), keys, function, schema, order)
 
 
+def spread(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by keys at the full shuffle width, for rows that are small but take much work.
+
+    Left to itself, Spark sizes tasks by bytes and would give such rows to very few.
+    """
+    return frame.repartition(shuffle_width(frame.sparkSession), *keys)
+
+
 def map_cogroups(
     left: DataFrame,
     right: DataFrame,
@@ -112,6 +120,8 @@ def _record_type(names: tuple[str, ...]) -> type:
 
 def _values(values: pa.Array) -> list:
     """A column's values. A null array is read as empty, and a null in an array as 0."""
+    if pa.types.is_integer(values.type) and not values.null_count:
+        return values.to_numpy().tolist()
     if not pa.types.is_list(values.type):
         return values.to_pylist()
     items = values.values.fill_null(0) if values.values.null_count else values.values
@@ -139,5 +149,5 @@ def _to_batch(items: list[dict], schema: pa.Schema) -> pa.RecordBatch:
     if not isinstance(items[0], Columns):
         return pa.RecordBatch.from_pylist(items, schema)
     parts = [np.broadcast_arrays(*(item[name] for name in schema.names)) for item in items]
-    columns = [pa.array(np.concatenate(part), kind) for part, kind in zip(zip(*parts), schema.types)]
+    columns = list(map(pa.array, map(np.concatenate, zip(*parts)), schema.types))
     return pa.RecordBatch.from_arrays(columns, schema=schema)

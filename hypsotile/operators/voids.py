@@ -12,8 +12,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hypsotile.grid import VOID, Grid
+from hypsotile.grid import SQUARE_COUNT, VOID, Grid
 from hypsotile.operators.mosaics import as_granules
+from hypsotile.operators.skew import broadcast_if_small
 from hypsotile.operators.surface import Surface
 from hypsotile.operators.tasks import Columns, Output, Record, RowsFunction, map_groups, map_rows
 from hypsotile.rasters.block import Block
@@ -27,7 +28,7 @@ _STATE_SCHEMA = f"x int, y int, ringed binary, {FILL_COLUMNS}, waiting boolean,
 
 
 def filled_granules(granules: DataFrame, grid: Grid) -> DataFrame:
-    """One merged granule per square with its holes filled, and `FILL_COLUMNS` to tell which, when."""
+    """One merged granule per square with its holes filled, which `FILL_COLUMNS` list."""
     side = grid.granule_side
 
     def fill_alone(square: Block) -> Output:
@@ -38,7 +39,8 @@ def filled_granules(granules: DataFrame, grid: Grid) -> DataFrame:
         shared = any((own & square.core(foreign, dy, dx)).any() for dy, dx in NEIGHBOURS)
         steps = _fill(values, holes & ~foreign, 0 if shared else own.size)
         found = dict(holes=np.flatnonzero(own).astype(np.int32), steps=square.core(steps)[own])
-        yield dict(found, x=square.x, y=square.y, ringed=pack(values), waiting=shared, moving=shared)
+        flags = dict(waiting=shared, moving=shared)
+        yield dict(found | flags, x=square.x, y=square.y, ringed=pack(values))
 
     def crop(square: Record) -> Output:
         heights = pack(unpack(square.ringed, side + 2)[1:-1, 1:-1])
@@ -74,7 +76,7 @@ def _fill_together(waiting: DataFrame, side: int, steps_taken: int) -> DataFrame
     copies = waiting.withColumn("dx", near).withColumn("dy", near)
     sent = copies.selectExpr("*", "x - dx as to_x", "y - dy as to_y")
     receivers = waiting.selectExpr("x as to_x", "y as to_y")
-    heard = sent.join(receivers, receivers.columns, "left_semi")
+    heard = sent.join(broadcast_if_small(receivers, SQUARE_COUNT), receivers.columns, "left_semi")
     return map_groups(heard, receivers.columns, _advance(side, steps_taken), _STATE_SCHEMA)
 
 

@@ -66,7 +66,9 @@ def read_bundled(index: DataFrame, folder: str) -> DataFrame:
     return map_runs(index, ["bundle"], fetch, f"{index.schema.toDDL()}, png binary")
 
 
-def export_shared_images(tiles: DataFrame, grid: Grid, images_path: str, keys_path: str) -> DataFrame:
+def export_shared_images(
+    tiles: DataFrame, grid: Grid, images_path: str, keys_path: str
+) -> DataFrame:
     """Write each distinct image once, and a table from tile keys to images, which is returned."""
     tiles = materialize(tiles.select("tile_key", *ADDRESS, "png"))
     keys = save(image_owners(tiles, grid), keys_path)

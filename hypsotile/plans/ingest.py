@@ -16,6 +16,9 @@ log = logging.getLogger(__name__)
 
 STAGING_FILES = 434
 
+_PATHS_PER_FILE = 10
+_PATHS_PER_DEALER = 1_000_000
+
 
 def ingest(
     spark: SparkSession,
@@ -57,7 +60,9 @@ def merge_granules(staging: Staging, offered: DataFrame) -> None:
     staging.upsert(_not_yet_staged(offered, staging, "version_at"))
 
 
-def screen_files(files: DataFrame, grid: Grid, accepted_path: str, quarantine_path: str) -> DataFrame:
+def screen_files(
+    files: DataFrame, grid: Grid, accepted_path: str, quarantine_path: str
+) -> DataFrame:
     """Write faultless files to one table and the verdicts on all others to another.
 
     Returns ``path``, ``n_bytes`` and ``verdict`` of every file, as read back from the two.
@@ -75,14 +80,20 @@ def screen_files(files: DataFrame, grid: Grid, accepted_path: str, quarantine_pa
     return accepted.select(*verdicts.columns).union(quarantined)
 
 
-def rebalance(staged: DataFrame, path: str, files: int = STAGING_FILES) -> DataFrame:
-    """Rewrite staged rows unchanged as at most ``files`` files, each path in one of them.
+def rebalance(staged: DataFrame, path: str, max_files: int = STAGING_FILES) -> DataFrame:
+    """Rewrite staged rows unchanged as at most ``max_files`` files, each path in one of them.
 
-    Returns the rows as read back, with the ``file_no`` that holds each.
+    Paths are dealt out in turn, which fills files more evenly than hashing and needs no more of
+    them than there are paths to fill. Returns the rows as read back, each with its ``file_no``.
     """
-    written = save(staged.repartition(files, "path"), path)
+    paths = materialize(staged.select("path").distinct())
+    count = paths.count()
+    files = min(max_files, count // _PATHS_PER_FILE + 1)
+    turn = (F.monotonically_increasing_id() % files).cast("int")
+    dealt = paths.coalesce(count // _PATHS_PER_DEALER + 1).withColumn("file_no", turn)
+    placed = staged.join(materialize(dealt), "path", "left").repartitionById(files, "file_no")
     file_no = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int")
-    return written.withColumn("file_no", file_no)
+    return save(placed.drop("file_no"), path).withColumn("file_no", file_no)
 
 
 def _screened_listing(spark: SparkSession, folder: str, grid: Grid, strict: bool) -> DataFrame:

@@ -70,7 +70,7 @@ def upsert_images(images: DataFrame, store: TileStore) -> None:
 def upsert_unless_older(
     offered: DataFrame, store: TileStore, order: Sequence[str], label: str = ""
 ) -> None:
-    """Put terrain tiles into a store, except where it holds a version that is later in ``order``."""
+    """Put terrain tiles into a store, except where it holds a version later in ``order``."""
     version = F.struct(*order)
     held = store.tiles().select(F.struct(*ADDRESS).alias("tile"), version.alias("version"))
     outdated = (F.struct(*ADDRESS) == F.col("tile")) & (version < F.col("version"))

@@ -1,6 +1,7 @@
 """Jobs that draw granules into a tile store and keep that map current."""
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,10 +12,10 @@ from hypsotile.functions.keys import ADDRESS
 from hypsotile.grid import FULL_GRID, Grid
 from hypsotile.layers import TERRAIN, Layer
 from hypsotile.operators import granules as granule_ops
-from hypsotile.operators.pyramid import ancestors, siblings_of, with_ancestors
+from hypsotile.operators.pyramid import ZOOMS_PER_SHUFFLE, ancestors, siblings_of, with_ancestors
 from hypsotile.operators.tiles import draw_base
 from hypsotile.plans.ingest import ingest, merge_granules
-from hypsotile.session import materialize, run_together
+from hypsotile.session import run_together
 from hypsotile.sources.staging import Staging, read_staged
 from hypsotile.sources.tile_store import TileStore
 
@@ -40,7 +41,7 @@ def build_map(
     store_path: str,
     grid: Grid = FULL_GRID,
     layers: Sequence[Layer] = (TERRAIN,),
-    zooms_per_commit: int = 1,
+    zooms_per_commit: int = ZOOMS_PER_SHUFFLE,
 ) -> BuildReport:
     """The render job: draw a staging table into an empty store, or finish a build that stopped."""
     staged = read_staged(spark, staging_path, grid)
@@ -79,7 +80,7 @@ def build_by_zoom(
     store: TileStore,
     layers: Sequence[Layer] = (TERRAIN,),
     min_zoom: int = 0,
-    zooms_per_commit: int = 1,
+    zooms_per_commit: int = ZOOMS_PER_SHUFFLE,
 ) -> None:
     """Store the map of some granules zoom by zoom, passing over zooms that are stored already."""
     if store.progress(_ZOOM) is None:
@@ -98,9 +99,13 @@ def finish_pyramid(
     store: TileStore,
     layers: Sequence[Layer] = (TERRAIN,),
     min_zoom: int = 0,
-    zooms_per_commit: int = 1,
+    zooms_per_commit: int = ZOOMS_PER_SHUFFLE,
 ) -> None:
-    """Go on from the last zoom that the store records as complete, reading nothing but the store."""
+    """Go on from the last zoom that the store records as complete, reading only the store.
+
+    Every zoom is stored by the job that finishes it, before any later one begins. One job can
+    finish ``zooms_per_commit`` zooms; with 1, each zoom is a restart point of its own.
+    """
     complete = store.progress(_ZOOM)
     if complete is None:
         raise ValueError("the store has no complete base zoom to build on")
@@ -108,7 +113,7 @@ def finish_pyramid(
         last = max(zoom - zooms_per_commit, min_zoom)
         children = store.read().where(f"z = {zoom}")
         store.append(ancestors(children, store.grid, layers, zoom, last), f"{_ZOOM}-{last}")
-        log.info("stored zoom %d", last)
+        log.info("stored zooms %d to %d", zoom - 1, last)
 
 
 def draw_map(granules: DataFrame, grid: Grid, layers: Sequence[Layer] = (TERRAIN,)) -> DataFrame:
@@ -161,17 +166,18 @@ def _redraw(
 ) -> DataFrame | None:
     """The tiles over some changed squares. Those that no longer exist have a null ``png``."""
     grid, halo = store.grid, max(layer.halo for layer in layers)
-    covered = granule_ops.cover(changed, grid, halo).withColumn("z", F.lit(grid.base_zoom))
-    touched = materialize(covered.select(*ADDRESS).distinct())
-
     # At most 181 + 360 numbers. As a filter they let the scan skip the rest of staging.
-    squares = granule_ops.squares_under(touched, grid, halo)
-    lats, lngs = squares.agg(F.collect_set("lat"), F.collect_set("lng")).first()
-    if not lats:
+    degrees = changed.agg(F.collect_set("lat"), F.collect_set("lng")).first()
+    if not degrees[0]:
         return None
-    nearby = granules.where(F.col("lat").isin(lats) & F.col("lng").isin(lngs))
+    reach = math.ceil((grid.tile_side + 2 * halo) / grid.granule_side)
+    for name, found in zip(granule_ops.SQUARE, degrees):
+        near = {degree + step for degree in found for step in range(-reach, reach + 1)}
+        granules = granules.where(f"{name} in {tuple(sorted(near))}")
 
-    drawn = draw_base(nearby, grid, layers, only=touched).hint("merge")
-    wanted = touched.withColumn("layer", F.explode(F.lit([layer.name for layer in layers])))
-    base = wanted.join(drawn, ["layer", *ADDRESS], "left")
-    return with_ancestors(base, grid, layers, siblings=siblings_of(touched, store.read(), grid))
+    covered = granule_ops.cover(changed, grid, halo).withColumn("z", F.lit(grid.base_zoom))
+    touched = covered.select(*ADDRESS).distinct()
+    drawn = draw_base(granules, grid, layers, only=touched)
+    erased = touched.withColumn("layer", F.explode(F.lit([layer.name for layer in layers])))
+    base = drawn.unionByName(erased, allowMissingColumns=True)
+    return with_ancestors(base, grid, layers, siblings=siblings_of(covered, store.read(), grid))

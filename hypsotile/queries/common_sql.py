@@ -157,7 +157,8 @@ def at_all_zooms(cells: str) -> str:
 NEIGHBOURS = """(
     SELECT s.*, coalesce(n.h, 0) AS other
     FROM (
-        SELECT *, unnest([-1, 0, 1, -1, 1, -1, 0, 1]) AS dx, unnest([-1, -1, -1, 0, 0, 1, 1, 1]) AS dy
+        SELECT *, unnest([-1, 0, 1, -1, 1, -1, 0, 1]) AS dx,
+            unnest([-1, -1, -1, 0, 0, 1, 1, 1]) AS dy
         FROM surface) s
     LEFT JOIN surface n ON n.gx = s.gx + dx AND n.gy = s.gy + dy)"""
 
@@ -195,7 +196,8 @@ IMAGE_PIXELS = f"""(
     SELECT {SEA_STYLE}, z, x * 32 + p % 32 AS i, y * 32 + p // 32 AS j,
         ('0x' || word[1:2])::INT AS r, ('0x' || word[3:4])::INT AS g, ('0x' || word[5:6])::INT AS b
     FROM (
-        SELECT z, x, y, unnest(range(1024)) AS p, unnest(regexp_extract_all(hex(rgb), '.{{6}}')) word
+        SELECT z, x, y, unnest(range(1024)) AS p,
+            unnest(regexp_extract_all(hex(rgb), '.{{6}}')) AS word
         FROM {CURRENT_IMAGES}))"""
 
 POINTS = """(

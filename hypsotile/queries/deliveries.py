@@ -38,7 +38,7 @@ def near_duplicate_granules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seam_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well adjacent squares agree on their common edge, which exposes cut or scrambled files."""
+    """How well adjacent squares agree on their common edge, to expose cut or scrambled files."""
     return quality.seam_mismatches(file_granules(spark, data_dir), GRID)
 
 

@@ -55,7 +55,8 @@ shades AS (
         floor(greatest(255 * (p / 2 - q / 2 + sqrt(0.5)) / sqrt(1 + p * p + q * q), 0) + 0.5)::INT v
     FROM {with_rises("places")}),
 cells AS (
-    SELECT {{name: '', r: 180, g: 180, b: 180}} AS style, gx, gy, v AS r, v AS g, v AS b FROM shades)
+    SELECT {{name: '', r: 180, g: 180, b: 180}} AS style, gx, gy, v AS r, v AS g, v AS b
+    FROM shades)
 SELECT tile_key, r_sum AS shade_sum, rgb_md5 FROM {pyramid(shrunk("cells"))}
 """
 

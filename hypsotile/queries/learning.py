@@ -36,7 +36,7 @@ def height_correction_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def void_height_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Heights for single-cell voids that beat plain averaging, with test cells to show by how much."""
+    """Heights for single-cell voids that beat plain averaging, and test cells to prove it."""
     return void_heights.predict_voids(file_granules(spark, data_dir), GRID)
 
 

@@ -65,7 +65,7 @@ def pyramid_from_images(
 def rerun_map_over_store(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Put the map of the delivered files over the logged store, and tell what became of each key."""
+    """Put the delivered files' map over the logged store, and tell what became of each key."""
     store = Workspace(spark, out_dir).store()
     restore_from_log(TILE_PUTS.read(spark, data_dir), store)
     before = store.read()
@@ -128,9 +128,11 @@ def pyramid_repair(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def _side_by_side(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per key in either of two reads of a store, the commit and checksum of its old and new tile."""
+    """Per key in either of two reads of a store, the old and new tile's commit and checksum."""
     old, new = (
-        with_checksum(tiles.selectExpr("tile_key", f"commit {age}_commit", "png"), GRID, f"{age}_md5")
+        with_checksum(tiles.select("tile_key", "commit", "png"), GRID).withColumnsRenamed(
+            {"commit": f"{age}_commit", "rgb_md5": f"{age}_md5"}
+        )
         for age, tiles in (("old", before), ("new", after))
     )
     return old.join(new, "tile_key", "full")

@@ -18,7 +18,8 @@ smooth AS (
     SELECT point_id, sum(h * (1 - abs(u - gx)) * (1 - abs(v - gy))) AS blend
     FROM corners JOIN surface USING (gx, gy) GROUP BY ALL)
 SELECT point_id,
-    CASE WHEN gx IS NULL THEN 'bad_position' WHEN h IS NULL THEN 'uncovered' ELSE 'ok' END AS status,
+    CASE WHEN gx IS NULL THEN 'bad_position' WHEN h IS NULL THEN 'uncovered'
+        ELSE 'ok' END AS status,
     '8/' || gx // 85 || '/' || gy // 85 AS tile_key, gx % 85 AS cx, gy % 85 AS cy, h AS elev,
     if(h IS NULL, NULL, blend) AS smooth_elev
 FROM points LEFT JOIN surface USING (gx, gy) LEFT JOIN smooth USING (point_id)
@@ -76,7 +77,9 @@ strips AS (
 options AS (
     SELECT area_id, concat_ws('/', z, x, y) AS wanted, up,
         concat_ws('/', z - up, x >> up, y >> up) AS candidate
-    FROM (SELECT *, unnest(range(z + 1)) AS up FROM (SELECT area_id, z, x, unnest(ys) y FROM strips)))
+    FROM (
+        SELECT *, unnest(range(z + 1)) AS up
+        FROM (SELECT area_id, z, x, unnest(ys) AS y FROM strips)))
 SELECT area_id, wanted AS tile_key, arg_min(s.tile_key, up) AS served_key,
     arg_min(octet_length(png), up) AS size_bytes
 FROM options LEFT JOIN {STORE} s ON s.tile_key = candidate AND octet_length(png) > 0

@@ -80,8 +80,9 @@ def fine_to_coarse_granules(
     fine = granules.from_files(FINE_HEIGHT_FILES.read(spark, data_dir), FULL_GRID)
     with small_batches(spark, FULL_GRID.granule_bytes):
         staging.create(mosaics.coarsen(fine, FULL_GRID, GRID))
-    compared = mosaics.compare_squares(staging.read(), file_granules(spark, data_dir), GRID)
-    return compared.selectExpr("lat", "lng", ELEV_MD5, "differing_cells", "max_gap")
+    reduced = staging.read()
+    gaps = mosaics.compare_squares(reduced, file_granules(spark, data_dir), GRID)
+    return reduced.selectExpr("lat", "lng", ELEV_MD5).join(gaps, granules.SQUARE, "left")
 
 
 def void_fill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from hypsotile.functions import keys
 from hypsotile.functions.cells import tile_of
 from hypsotile.functions.heights import CHANNELS, band_colour, band_of, blended_colour
-from hypsotile.functions.keys import ADDRESS
 from hypsotile.operators import granules, puts
 from hypsotile.operators.pyramid import ancestors
 from hypsotile.operators.statistics import height_histogram
@@ -162,4 +161,5 @@ def tile_parent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _legend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return height_histogram(file_granules(spark, data_dir), GRID).withColumn("band", band_of("elev"))
+    heights = height_histogram(file_granules(spark, data_dir), GRID)
+    return heights.withColumn("band", band_of("elev"))

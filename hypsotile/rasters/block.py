@@ -1,6 +1,6 @@
 """One square piece of the merged surface, as a task sees it."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -76,6 +76,15 @@ class Block:
         """For each core cell, its eastern minus western and northern minus southern neighbour."""
         return self.core(dx=1) - self.core(dx=-1), self.core(dy=-1) - self.core(dy=1)
 
+    def land_tiles(self, side: int) -> Iterator[tuple[int, int, tuple[slice, slice]]]:
+        """``x``, ``y`` and the place in the core of each tile of ``side`` cells that has land."""
+        count = self.side // side
+        strips = self.core().reshape(count, side, -1).max(axis=1)
+        tops = strips.reshape(count, count, side).max(axis=2)
+        for row, column in np.argwhere(tops).tolist():
+            place = np.s_[row * side : (row + 1) * side, column * side : (column + 1) * side]
+            yield self.x * count + column, self.y * count + row, place
+
     def cells(self, mask: np.ndarray) -> dict[str, np.ndarray]:
         """``gx``, ``gy`` and ``elev`` of the core cells under a mask, row by row."""
         rows, columns = np.nonzero(mask)

@@ -1,4 +1,4 @@
-"""Flow along the steepest descent, for one tile or one block of tiles.
+"""Flow along the steepest descent, for one block or one group of blocks.
 
 A network is an array of rows (node, target, steps, cells, longest). A row says that its node
 leads to ``target`` in ``steps`` steps, unless that is 0, and that the flow of ``cells`` cells
@@ -10,14 +10,14 @@ from typing import NamedTuple
 import numpy as np
 
 from hypsotile.rasters.block import Block
-from hypsotile.rasters.heights import NEIGHBOURS
+from hypsotile.rasters.heights import NEIGHBOURS, SIDE_NEIGHBOURS
 from hypsotile.rasters.nodes import Box, node_at, tag_of
 
 WIDTH = 5
 
-_STEPS = np.array(NEIGHBOURS)
-# Drop per distance, squared and doubled, is a whole number for sides and corners alike.
-_STEEPNESS = (2 // (_STEPS**2).sum(axis=1)).astype(np.int32)
+_DY, _DX = np.array(NEIGHBOURS).T
+_SIDES = [NEIGHBOURS.index(step) for step in SIDE_NEIGHBOURS]
+_CORNERS = [number for number, step in enumerate(NEIGHBOURS) if step not in SIDE_NEIGHBOURS]
 
 
 class Flows(NamedTuple):
@@ -31,16 +31,21 @@ class Flows(NamedTuple):
     longest: np.ndarray
 
 
-def steepest_descent(tile: Block) -> np.ndarray:
-    """The network of a tile's land cells. Targets that are sea have the tag 1."""
-    land = tile.core() > 0
-    gx, gy, heights = tile.cells(land).values()
-    drops = np.maximum(heights[:, None] - tile.neighbours()[:, land].T, 0).astype(np.int32)
-    choices = (drops * drops * _STEEPNESS).argmax(axis=1)
-    drop = drops[np.arange(len(choices)), choices]
-    dy, dx = _STEPS[choices].T * (drop > 0)
-    targets = node_at(gx + dx, gy + dy, drop == heights)
-    return _network(node_at(gx, gy), targets, drop > 0, 1, 0)
+def steepest_descent(block: Block) -> np.ndarray:
+    """The network of a block's land cells. Targets that are sea have the tag 1."""
+    land = block.core() > 0
+    gx, gy, heights = block.cells(land).values()
+    # A neighbour's number rides in the low bits of its height, and so breaks ties.
+    shifted = block.heights.astype(np.int32) << 3
+    side, corner = (
+        np.minimum.reduce([block.core(shifted, *NEIGHBOURS[n]) + n for n in numbers])[land]
+        for numbers in (_SIDES, _CORNERS)
+    )
+    lowest = np.where(heights - (corner >> 3) > 2**0.5 * (heights - (side >> 3)), corner, side)
+    drains = lowest >> 3 < heights
+    nodes = node_at(gx, gy)
+    targets = node_at(gx + _DX.take(lowest & 7), gy + _DY.take(lowest & 7), lowest >> 3 == 0)
+    return _network(nodes, np.where(drains, targets, nodes), drains, 1, 0)
 
 
 def run(network: np.ndarray) -> Flows:
@@ -72,17 +77,19 @@ def run(network: np.ndarray) -> Flows:
 def condense(network: np.ndarray, box: Box) -> np.ndarray:
     """What leaves a box for other land, and the way out for flow that enters at its border."""
     flows = run(network)
-    leaves = (box.depth(flows.ends) < 0) & (tag_of(flows.ends) == 0)
-    depth = box.depth(flows.nodes)
-    load = (flows.cells * (depth < 0), flows.longest * (depth < 0))
-    return _network(flows.nodes, flows.ends, flows.steps_to_end, *load)[leaves & (depth <= 0)]
+    on_or_beyond_border = np.flatnonzero(box.depth(flows.nodes) <= 0)
+    outer = Flows(*(column[on_or_beyond_border] for column in flows))
+    outside = box.depth(outer.nodes) < 0
+    leaves = (box.depth(outer.ends) < 0) & (tag_of(outer.ends) == 0)
+    load = outer.cells * outside, outer.longest * outside
+    return _network(outer.nodes, outer.ends, outer.steps_to_end, *load)[leaves]
 
 
 def inflows(network: np.ndarray) -> np.ndarray:
-    """For each node in order that any flow reaches, a row that lets all of that flow enter there."""
+    """For each node in order that any flow reaches, a row that lets all that flow enter there."""
     flows = run(network)
     return _network(flows.nodes, flows.nodes, 0, flows.cells, flows.longest)[flows.cells > 0]
 
 
 def _network(*columns: np.ndarray | int) -> np.ndarray:
-    return np.stack(np.broadcast_arrays(*columns), axis=1, dtype=np.int64)
+    return np.stack(np.broadcast_arrays(*columns), dtype=np.int64).T

@@ -61,7 +61,7 @@ def trace(tile: Block, levels: Sequence[int]) -> Lines:
     heights, level = corners[:, rows, columns], planes.ravel()[plane]
     above = heights > level
 
-    # Going clockwise, a segment joins the side on which the ground rises to the next where it falls.
+    # Clockwise, a segment joins a side on which the ground rises to the next on which it falls.
     low, block = np.nonzero(~above & np.roll(above, -1, axis=0))
     second = above[(low + 2) % 4, block]
     last_high = low + 1 + second + (second & above[(low + 3) % 4, block])

@@ -12,7 +12,7 @@ import numpy as np
 
 
 class Mesh(NamedTuple):
-    """Vertices as lattice numbers, triangles as three indexes into them, and a bound on the error."""
+    """Vertices as lattice numbers, triangles as three indexes into them, and an error bound."""
 
     vertices: np.ndarray
     triangles: np.ndarray

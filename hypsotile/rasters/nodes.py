@@ -46,4 +46,5 @@ class Box(NamedTuple):
     def depth(self, nodes: np.ndarray) -> np.ndarray:
         """How many cells each node lies inside the border: 0 on it, negative outside."""
         gx, gy = place_of(nodes).values()
-        return np.minimum.reduce([gx - self.west, self.east - gx, gy - self.north, self.south - gy])
+        across = np.minimum(gx - self.west, self.east - gx)
+        return np.minimum(across, np.minimum(gy - self.north, self.south - gy))

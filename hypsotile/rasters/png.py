@@ -110,7 +110,7 @@ def _unfilter(lines: np.ndarray) -> np.ndarray:
         r = np.arange(max(0, diagonal - side + 1), min(side, diagonal + 1))
         c = diagonal - r
         left, up, corner = pixels[r + 1, c], pixels[r, c + 1], pixels[r, c]
-        to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
+        to_left, to_up, to_corner = (abs(left + up - corner - near) for near in (left, up, corner))
         paeth = np.where(to_up <= to_corner, up, corner)
         paeth = np.where(to_left <= np.minimum(to_up, to_corner), left, paeth)
         guesses = enumerate((left, up, (left + up) >> 1, paeth), start=1)

@@ -1,7 +1,7 @@
 """Paths whose cost is that of their dearest cell, solved on spanning forests.
 
 Land masses, spill levels and prominence are all of this kind. Edges are rows of (node, node,
-cost). Neighbouring tiles share one line of cells, and the nodes on that line tie their graphs
+cost). Neighbouring blocks share one line of cells, and the nodes on that line tie their graphs
 together; compare Barnes, "Parallel Priority-Flood depression filling" (2016).
 """
 
@@ -16,7 +16,7 @@ _IMPASSABLE = np.iinfo(np.int64).max
 
 
 class Basins(NamedTuple):
-    """A tile's cells, gathered by the node that they reach without the cost ever rising.
+    """A block's cells, gathered by the node that they reach without the cost ever rising.
 
     Attributes:
         labels: For each cell an index into ``nodes``. Sea cells have the index 0, of `SEA`.
@@ -41,7 +41,7 @@ def find_basins(
     steps: Sequence[tuple[int, int]],
     tag_with_cost: bool = False,
 ) -> Basins:
-    """Reduce a tile to a graph that is far smaller but has the same cheapest paths."""
+    """Reduce a block to a graph that is far smaller but has the same cheapest paths."""
     side = len(costs)
     cells = np.arange(costs.size).reshape(side, side)
     ranks = np.full((side + 2, side + 2), _IMPASSABLE)
@@ -54,7 +54,8 @@ def find_basins(
 
     # Any border cell can slide along the border to a dip in it, so only dips need to be shared.
     for edge in (1, side):
-        for line, view in ((ranks[edge], targets[edge - 1]), (ranks[:, edge], targets[:, edge - 1])):
+        for plane, aims in ((ranks, targets), (ranks.T, targets.T)):
+            line, view = plane[edge], aims[edge - 1]
             dips = line[1:-1] < np.minimum(line[:-2], line[2:])
             view[dips] = line[1:-1][dips] & 0xFFFFFFFF
 
@@ -76,7 +77,7 @@ def condense(edges: np.ndarray, box: Box) -> np.ndarray:
 
 
 def costs_to_sea(edges: np.ndarray) -> np.ndarray:
-    """For each node in order, an edge straight to the sea at the cost of its cheapest path there."""
+    """For each node in order, an edge straight to the sea at the cost of its cheapest path."""
     nodes, pairs = _numbered(edges)
     younger, elder, cost = _merges(pairs, edges[:, 2])
     # Costs rise towards the root of the merges, so the last merge before the sea decides.

@@ -23,6 +23,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rasters are large rows. Small batches let the JVM and Python work at the same time.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -38,8 +41,9 @@ def build_session(
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The task count for work whose cost Spark cannot tell from the size of its input."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions that the session gives a shuffle, before any coalescing."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @contextmanager

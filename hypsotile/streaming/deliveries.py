@@ -92,7 +92,9 @@ def seen_squares_table(spark: SparkSession, path: str) -> CommittedTable:
     return CommittedTable(spark, path, "lat int, lng int, seen_at timestamp", SQUARE)
 
 
-def track_squares(files: DataFrame, grid: Grid, seen: CommittedTable, runner: Runner) -> StreamingQuery:
+def track_squares(
+    files: DataFrame, grid: Grid, seen: CommittedTable, runner: Runner
+) -> StreamingQuery:
     """Keep the time of each square's earliest granule, from which `tile_readiness` follows."""
     arrived = granules.from_files(files, grid)
     return _mirror(arrived.groupBy(*SQUARE).agg(F.min("version_at").alias("seen_at")), seen, runner)

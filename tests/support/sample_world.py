@@ -15,14 +15,20 @@ NAN, INFINITY = float("nan"), float("inf")
 
 _TIME = pa.timestamp("us", "UTC")
 _FILES = dict(
-    path=pa.string(), file_name=pa.string(), modified_at=_TIME, length=pa.int64(), content=pa.binary()
+    path=pa.string(),
+    file_name=pa.string(),
+    modified_at=_TIME,
+    length=pa.int64(),
+    content=pa.binary(),
 )
 _INT, _LONG, _DOUBLE, _TEXT = pa.int32(), pa.int64(), pa.float64(), pa.string()
 SCHEMAS = {
     "height_files": _FILES,
     "fine_height_files": _FILES,
     "staged_granules": dict(path=_TEXT, staged_at=_TIME, elev=pa.list_(pa.int16())),
-    "image_tiles": dict(render_id=_LONG, z=_INT, x=_INT, y=_INT, rendered_at=_TIME, rgb=pa.binary()),
+    "image_tiles": dict(
+        render_id=_LONG, z=_INT, x=_INT, y=_INT, rendered_at=_TIME, rgb=pa.binary()
+    ),
     "tile_puts": dict(
         put_id=_LONG, tile_key=_TEXT, position_path=_TEXT, put_at=_TIME, png=pa.binary()
     ),
@@ -55,7 +61,8 @@ def write(folder: Path, rows: dict[str, list[tuple]]) -> str:
 
 
 def table(name: str, rows: list[tuple]) -> pa.Table:
-    return pa.Table.from_pylist([dict(zip(SCHEMAS[name], r)) for r in rows], pa.schema(SCHEMAS[name]))
+    columns = SCHEMAS[name]
+    return pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], pa.schema(columns))
 
 
 def day(number: float) -> datetime:

@@ -52,7 +52,7 @@ def sound_tiles(data_dir: str) -> Images:
 def current_images(data_dir: str) -> dict[Address, dict]:
     rows = pq.read_table(f"{data_dir}/image_tiles.parquet").to_pylist()
     return {
-        (8, row["x"], row["y"]): row | {"pixels": np.frombuffer(row["rgb"], "u1").reshape(32, 32, 3)}
+        (8, row["x"], row["y"]): dict(row, pixels=np.ndarray((32, 32, 3), np.uint8, row["rgb"]))
         for row in sorted(rows, key=lambda row: (row["rendered_at"], row["render_id"]))
         if row["z"] == 8 and {row["x"] // 1000, row["y"] // 1000} == {0}
         if len(row["rgb"] or b"") == 3072

@@ -59,7 +59,8 @@ def test_a_granule_touches_four_six_or_nine_tiles(spark):
     }
     paths = spark.createDataFrame([(path,) for path in expected], "path string")
     tiles = granules.cover(granules.locate(paths), FULL_GRID)
-    extents = tiles.groupBy("path").agg(F.min("x"), F.max("x"), F.min("y"), F.max("y"), F.count("*"))
+    bounds = F.min("x"), F.max("x"), F.min("y"), F.max("y")
+    extents = tiles.groupBy("path").agg(*bounds, F.count("*"))
     assert {path: tuple(extent) for path, *extent in extents.collect()} == expected
 
 

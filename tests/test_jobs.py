@@ -186,14 +186,15 @@ def test_validation_writes_each_file_to_exactly_one_table(spark, sample_dir, tmp
 def test_rebalancing_keeps_every_row_and_each_path_in_one_file(spark, data_dir, tmp_path):
     report = stage_rebalance(spark, data_dir, str(tmp_path))
     staged = rows_of(pq.read_table(STAGED_GRANULES.path(data_dir)))
-    assert Counter(map(repr, rows_of(pq.read_table(tmp_path / "staging")))) == Counter(map(repr, staged))
+    written = rows_of(pq.read_table(tmp_path / "staging"))
+    assert Counter(map(repr, written)) == Counter(map(repr, staged))
 
     files = [set(pq.read_table(file)["path"].to_pylist()) for file in tmp_path.rglob("*.parquet")]
     paths = {path for path, _, _ in staged}
     assert sum(map(len, files)) == len(paths) and max(map(len, files)) <= 10 + 3 * len(paths) / 434
     arrays = {path: [elev for other, _, elev in staged if other == path] for path in paths}
     expected = [
-        (path, len(found), sum(map(len, found)), sum(value or 0 for elev in found for value in elev))
+        (path, len(found), sum(map(len, found)), sum(v or 0 for elev in found for v in elev))
         for path, found in arrays.items()
     ]
     assert_rows(report.drop("file_no"), expected)
@@ -202,7 +203,8 @@ def test_rebalancing_keeps_every_row_and_each_path_in_one_file(spark, data_dir,
 def test_packs_hold_each_served_png_once_per_area(spark, sample_dir, tmp_path):
     manifest = rows_of(overlays.area_tile_packs(spark, sample_dir, str(tmp_path)))
     held = stores.current_puts(sample_dir)
-    expected = {(area, key, held[stores.address(key)]["png"]) for area, _, key, _ in manifest if key}
+    served = {(area, key) for area, _, key, _ in manifest if key}
+    expected = [(area, key, held[stores.address(key)]["png"]) for area, key in served]
     packs = pq.read_table(tmp_path / "packs/tiles", columns=["area_id", "tile_key", "png"])
     assert_rows(packs, expected)
 
@@ -232,4 +234,5 @@ def test_the_command_line_goes_from_files_to_an_exported_map(spark, tmp_path, st
 
 def test_the_command_line_runs_a_query_by_name(spark, sample_dir, tmp_path):
     cli.main(["query", "tile_mosaic", sample_dir, str(tmp_path)])
-    assert len(pq.read_table(tmp_path / "result")) == len(pq.read_table(tmp_path / "height_tiles")) > 0
+    result, tiles = (pq.read_table(tmp_path / name) for name in ("result", "height_tiles"))
+    assert len(result) == len(tiles) > 0

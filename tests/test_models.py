@@ -56,7 +56,7 @@ def test_corrected_heights_are_far_closer_to_the_ground(spark, data_dir):
 
 def test_held_out_rows_and_partitioning_never_affect_a_prediction(spark):
     points = level_points(spark, 3000, cover="string(elev div 800)", measured_elev="elev * 0.9d")
-    lies = {"cover": "if(held_out, 'lava', cover)", "measured_elev": "if(held_out, 0, measured_elev)"}
+    lies = dict(cover="if(held_out, 'lava', cover)", measured_elev="if(held_out, 0, measured_elev)")
     altered = points.withColumns({name: F.expr(sql) for name, sql in lies.items()}).repartition(3)
     models = {"predicted_cover": ground.predict_cover, "corrected_elev": ground.correct_heights}
     for name, model in models.items():
@@ -72,7 +72,7 @@ def test_without_training_points_nothing_is_predicted_or_corrected(spark):
 def test_unbiased_heights_are_not_made_worse(spark):
     points = level_points(spark, 3000, measured_elev="elev + if(id % 3 = 0, id % 11 - 2.5d, 0.01d)")
     corrected = ground.correct_heights(points).where("not held_out")
-    errors = (F.median(F.abs(F.col(c) - F.col("measured_elev"))) for c in ("corrected_elev", "elev"))
+    errors = (F.expr(f"median(abs({name} - measured_elev))") for name in ("corrected_elev", "elev"))
     after, before = corrected.agg(*errors).first()
     assert after <= before
 
@@ -100,7 +100,8 @@ def test_learned_bands_partition_the_heights_and_no_break_can_move_for_the_bette
     assert sum(row.cells for row in classes) == len(heights)
     for row in classes:
         members = heights[heights.between(row.min_elev, row.max_elev)]
-        assert row[1:] == pytest.approx((members.min(), members.max(), len(members), members.mean()))
+        assert row[1:4] == (members.min(), members.max(), len(members))
+        assert row.mean_elev == pytest.approx(members.mean())
     for lower, upper in zip(classes, classes[1:]):
         assert lower.max_elev <= (lower.mean_elev + upper.mean_elev) / 2 <= upper.min_elev
 
@@ -123,7 +124,8 @@ def test_terrain_types_are_tighter_than_main_bands(spark, data_dir):
         return ((shares - shares.groupby(groups).transform("mean")) ** 2).sum(axis=1) ** 0.5
 
     result = result.loc[shares.index]
-    assert (result.main_band == shares.idxmax(axis=1)).all() and result.cluster_no.between(0, 7).all()
+    assert (result.main_band == shares.idxmax(axis=1)).all()
+    assert result.cluster_no.between(0, 7).all()
     assert np.allclose(result.distance, distances(result.cluster_no))
     assert (result.distance**2).sum() < (distances(result.main_band) ** 2).sum()
 
@@ -133,12 +135,12 @@ def test_samples_are_even_and_the_same_under_any_partitioning(spark, data_dir):
     result = terrain.band_sample_cells(spark, data_dir)
     reshuffled = sample_bands(file_granules(spark, data_dir).repartition(5), COARSE_GRID)
     assert_rows(reshuffled, rows_of(result))
-    sample = result.toArrow().to_pandas().merge(land, on=["gx", "gy", "elev", "band"], validate="1:1")
+    sample = result.toArrow().to_pandas().merge(land, validate="1:1")
     for band, cells in land.groupby("band"):
         drawn = sample[sample.band == band]
         assert len(drawn) == min(500, len(cells))
         assert np.allclose(drawn.weight, len(cells) / len(drawn))
         for name in ("gx", "gy", "elev"):
             marks = np.unique(cells[name])
-            a, b = (np.searchsorted(np.sort(f[name]), marks, "right") / len(f) for f in (drawn, cells))
+            a, b = (np.sort(f[name]).searchsorted(marks, "right") / len(f) for f in (drawn, cells))
             assert abs(a - b).max() <= 0.12

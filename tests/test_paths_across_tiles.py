@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from hypsotile.grid import COARSE_GRID, FULL_GRID, VOID, Grid
-from hypsotile.operators import connectivity, distance, drainage, seams, voids
+from hypsotile.operators import connectivity, distance, drainage, seams, surface, voids
 from hypsotile.queries import hydrology, staging
 from tests.support import brute_force
 from tests.support.compare import assert_rows
@@ -61,6 +61,7 @@ def continent() -> list:
 
 @pytest.mark.parametrize("world", [noise, serpentine, continent])
 def test_operators_match_brute_force_through_many_levels_of_groups(spark, monkeypatch, world):
+    monkeypatch.setattr(surface, "WIDE_BLOCK_CELLS", TINY.tile_side)
     monkeypatch.setattr(seams, "MAX_GROUP_SIDE", 3)
     monkeypatch.setattr(seams, "MAX_GROUP_CELLS", 600_000)
     assert len(seams.group_sides(TINY)) > 3
@@ -92,7 +93,7 @@ def test_holes_many_squares_deep_are_filled_in_step(spark):
 @pytest.mark.parametrize("grid", [COARSE_GRID, FULL_GRID, Grid(3601, 256, 10)])
 def test_groups_nest_and_end_beyond_the_world(grid):
     sides = seams.group_sides(grid)
-    assert sides[0] == grid.tile_side and sides[-1] > grid.width
+    assert sides[0] % grid.tile_side == 0 and sides[-1] > grid.width
     assert all(larger % smaller == 0 for smaller, larger in zip(sides, sides[1:]))
 
 

@@ -54,7 +54,8 @@ def test_the_greatest_value_survives_shrinking_at_full_size(dtype):
 
 def test_halving_rounds_half_up():
     grass, sea = (0, 179, 0), (0, 75, 255)
-    assert images.halve(np.array([[grass, sea], [sea, grass]], np.uint8)).tolist() == [[[0, 127, 128]]]
+    block = np.array([[grass, sea], [sea, grass]], np.uint8)
+    assert images.halve(block).tolist() == [[[0, 127, 128]]]
 
 
 @repeatable
@@ -105,7 +106,8 @@ def test_spans_follow_the_even_odd_rule_also_on_corners_and_edges(outline):
 
     def inside(lat: float, lng: float) -> bool:
         crossing = ((a, b) for a, b in edges if (a[0] > lat) != (b[0] > lat))
-        return sum(a[1] + (lat - a[0]) * (b[1] - a[1]) / (b[0] - a[0]) > lng for a, b in crossing) % 2
+        cuts = (a[1] + (lat - a[0]) * (b[1] - a[1]) / (b[0] - a[0]) for a, b in crossing)
+        return sum(place > lng for place in cuts) % 2 == 1
 
     expected = [i for i, centre in enumerate(itertools.product(lats, lngs)) if inside(*centre)]
     assert [i for span in inside_spans(*outline, lats, lngs) for i in range(*span)] == expected

@@ -35,7 +35,7 @@ def final_plan(frame, capsys) -> str:
 def test_salted_merges_give_the_same_rasters(spark, given_dir, monkeypatch, merge):
     files = HEIGHT_FILES.read(spark, given_dir)
     expected = rows_of(merge(files))
-    monkeypatch.setattr(surface, "MAX_FAN_IN", 4)
+    monkeypatch.setattr(surface, "TASKS_PER_SALT", 3)
     assert_rows(merge(files.repartition(12, "path")), expected)
 
 

@@ -39,7 +39,8 @@ def test_upsert_keeps_the_later_version_of_each_key(spark, data_dir):
 
 
 def test_rerun_replaces_drawn_keys_and_keeps_the_others(spark, data_dir):
-    held = {tile: ("kept", md5(put["pixels"])) for tile, put in stores.current_puts(data_dir).items()}
+    puts = stores.current_puts(data_dir)
+    held = {tile: ("kept", md5(put["pixels"])) for tile, put in puts.items()}
     for z, x, y, checksum in rows_of(run_sql(steps_sql.PYRAMID_BUILD, data_dir)):
         held[z, x, y] = "replaced" if (z, x, y) in held else "inserted", checksum
     expected = [(key_of(tile), *state) for tile, state in held.items()]
@@ -76,7 +77,8 @@ def test_pyramid_audit_compares_parents_with_their_children(spark, data_dir):
 
 def test_repair_rebuilds_the_upper_zooms(spark, data_dir):
     stored = stores.current_puts(data_dir)
-    right = stores.pyramid({t: image for t, image in stores.sound_tiles(data_dir).items() if t[0] == 8})
+    sound = stores.sound_tiles(data_dir)
+    right = stores.pyramid({tile: image for tile, image in sound.items() if tile[0] == 8})
     expected = []
     for tile in (tile for tile in {*stored, *right} if tile[0] < 8):
         checksum = md5(right.get(tile))
@@ -145,7 +147,8 @@ def test_snapshots_are_cut_from_the_finest_zoom_that_fits(spark, data_dir, tmp_p
     base = {tile: image["pixels"] for tile, image in stores.current_images(data_dir).items()}
     tiles, sea, expected = stores.pyramid(base), np.full((32, 32, 3), stores.SEA, np.uint8), []
     for area in pq.read_table(f"{data_dir}/map_areas.parquet").to_pylist():
-        corners = np.array([[*c.values()] if c else [None] * 2 for c in area["outline"] or []], float)
+        outline = (corner or dict(lat=None, lng=None) for corner in area["outline"] or [])
+        corners = np.array([(corner["lat"], corner["lng"]) for corner in outline], float)
         if len(corners) < 3 or not (abs(corners) <= (90, 180)).all():
             continue
         gx = [math.floor((180 + lng) * 121) for lng in corners[:, 1]]
@@ -155,7 +158,8 @@ def test_snapshots_are_cut_from_the_finest_zoom_that_fits(spark, data_dir, tmp_p
             across, down = (range(32 * min(g) // span, 32 * max(g) // span + 1) for g in (gx, gy))
             if max(len(across), len(down)) <= 256:
                 break
-        pixels = [tiles.get((z, i // 32, j // 32), sea)[j % 32, i % 32] for j in down for i in across]
+        places = ((i, j) for j in down for i in across)
+        pixels = [tiles.get((z, i // 32, j // 32), sea)[j % 32, i % 32] for i, j in places]
         expected.append((area["area_id"], z, len(across), len(down), md5(np.array(pixels))))
 
     assert_rows(overlays.area_snapshots(spark, data_dir, str(tmp_path)), expected)

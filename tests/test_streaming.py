@@ -43,15 +43,15 @@ def workspace(spark, tmp_path) -> Workspace:
 def stream(spark, tmp_path) -> Callable:
     """Deal a table's rows into three batches and run a job over them, with a crash on the way."""
 
-    def run(table: InputTable, data_dir: str, start: Callable) -> None:
+    def run(table: InputTable, data_dir: str, start: Callable, *arguments: object) -> None:
         rows, feed = pq.read_table(table.path(data_dir)), tmp_path / "feed"
         feed.mkdir()
         for part in range(3):
             pq.write_table(rows.take(list(range(part, len(rows), 3))), feed / f"{part}.parquet")
         source, checkpoint = table.read_stream(spark, str(feed), 1), str(tmp_path / "progress")
         with pytest.raises(StreamingQueryException, match="made-up crash"):
-            start(source, CrashingRunner(checkpoint)).awaitTermination()
-        start(source, Runner(checkpoint)).awaitTermination()
+            start(source, *arguments, CrashingRunner(checkpoint)).awaitTermination()
+        start(source, *arguments, Runner(checkpoint)).awaitTermination()
 
     return run
 
@@ -66,20 +66,20 @@ def folder_with(tmp_path: Path, **tables: list[tuple]) -> str:
 
 def test_each_file_is_staged_or_quarantined_exactly_once(spark, sample_dir, workspace, stream):
     staging = workspace.staging()
-    stream(HEIGHT_FILES, sample_dir, lambda files, run: deliveries.stage_files(files, staging, run))
+    stream(HEIGHT_FILES, sample_dir, deliveries.stage_files, staging)
     assert_same(staging, file_granules(spark, sample_dir))
     assert_same(staging.quarantine, granules.rejected_files(HEIGHT_FILES.read(spark, sample_dir)))
 
 
 def test_the_refreshed_map_equals_a_full_build(spark, sample_dir, workspace, stream):
     tables = workspace.staging(), workspace.store()
-    stream(HEIGHT_FILES, sample_dir, lambda rows, run: deliveries.keep_map_current(rows, *tables, run))
+    stream(HEIGHT_FILES, sample_dir, deliveries.keep_map_current, *tables)
     assert_same(workspace.store(), draw_map(file_granules(spark, sample_dir), GRID))
 
 
 def test_the_replica_holds_the_last_put_of_each_key(spark, sample_dir, workspace, stream):
     copy = workspace.store()
-    stream(TILE_PUTS, sample_dir, lambda log, runner: replica.replicate(log, copy, runner))
+    stream(TILE_PUTS, sample_dir, replica.replicate, copy)
     assert_same(copy, logged_tiles(spark, sample_dir))
     assert_same(rejected_puts(copy), puts.invalid_puts(TILE_PUTS.read(spark, sample_dir), GRID))
 
@@ -95,7 +95,7 @@ def test_late_files_count_for_their_own_day(spark, tmp_path, workspace, stream):
     ]
     counts = deliveries.daily_counts_table(spark, workspace.path("counts"))
     data_dir = folder_with(tmp_path, height_files=files)
-    stream(HEIGHT_FILES, data_dir, lambda rows, run: deliveries.count_daily(rows, GRID, counts, run))
+    stream(HEIGHT_FILES, data_dir, deliveries.count_daily, GRID, counts)
     expected = {30: (3, 1, 1, 1, 29292), 1: (2, 1, 1, 1, 7), 2: (1, 1, 0, 0, 0)}
     assert_rows(counts.read().drop("commit"), [(day(n).date(), *c) for n, c in expected.items()])
 
@@ -105,7 +105,7 @@ def test_a_tile_is_ready_when_its_last_square_first_arrived(spark, tmp_path, wor
     files = [file_row(path, when, b"") for path, when in arrivals.items()]
     seen = deliveries.seen_squares_table(spark, workspace.path("seen"))
     data_dir = folder_with(tmp_path, height_files=[*files, file_row("N89W180.hgt", 1, None)])
-    stream(HEIGHT_FILES, data_dir, lambda rows, run: deliveries.track_squares(rows, GRID, seen, run))
+    stream(HEIGHT_FILES, data_dir, deliveries.track_squares, GRID, seen)
     northern = [(0, 0, 1, 1, day(2)), (1, 0, 2, 2, day(5)), (2, 0, 2, 1, None)]
     southern = [(0, 1, 2, 1, None), (1, 1, 4, 2, None), (2, 1, 4, 1, None)]
     assert_rows(deliveries.tile_readiness(seen.read(), GRID), northern + southern)
@@ -120,13 +120,15 @@ def test_late_points_join_stretches_and_copies_count_once(spark, tmp_path, works
 
     # Whichever batch comes last bridges a gap that the other two leave in the first track.
     chain = [point(number, 1, 30 * number) for number in range(7)]
-    others = [point(7, 1, 211, 0.9), point(8, 1, 195, None), point(9, 1, 196, 50.0), point(10, 2, 5)]
+    unmapped = [point(8, 1, 195, None), point(9, 1, 196, 50.0)]
+    others = [point(7, 1, 211, 0.9), point(10, 2, 5), *unmapped]
     files = [file_row("N01E000.hgt", 1, b"\0\11" * 121 * 30)]
     data_dir = folder_with(tmp_path, height_files=files, survey_points=chain + others + chain)
-    job = file_granules(spark, data_dir), GRID, positions.stretches_table(spark, workspace.path("s"))
-    stream(SURVEY_POINTS, data_dir, lambda rows, run: positions.track_stretches(rows, *job, run))
+    stretches = positions.stretches_table(spark, workspace.path("stretches"))
+    surface = file_granules(spark, data_dir)
+    stream(SURVEY_POINTS, data_dir, positions.track_stretches, surface, GRID, stretches)
     expected = [(1, 0, 180, 7, 0), (1, 211, 211, 1, 9), (2, 5, 5, 1, 0)]
     assert_rows(
-        job[-1].read().drop("commit"),
+        stretches.read().drop("commit"),
         [(track, minute(first), minute(last), n, h, h) for track, first, last, n, h in expected],
     )
