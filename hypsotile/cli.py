@@ -15,9 +15,10 @@ from hypsotile.operators.pyramid import ZOOMS_PER_SHUFFLE
 from hypsotile.plans import exports, ingest, maintenance, maps
 from hypsotile.queries.catalog import all_queries
 from hypsotile.session import build_session
+from hypsotile.sources.landing import follow_folder
 from hypsotile.sources.parquet import save
 from hypsotile.sources.staging import Staging, read_staged
-from hypsotile.sources.tables import HEIGHT_FILES, IMAGE_TILES, TILE_PUTS
+from hypsotile.sources.tables import IMAGE_TILES, TILE_PUTS
 from hypsotile.sources.tile_store import TileStore
 from hypsotile.streaming import deliveries, replica
 from hypsotile.streaming.runner import Runner
@@ -111,8 +112,8 @@ def _export(spark: SparkSession, options: Options) -> None:
 
 
 def _follow_files(spark: SparkSession, options: Options) -> None:
-    """Keep staging and a map current from a folder of arriving Parquet tables of files."""
-    files = HEIGHT_FILES.read_stream(spark, options.feed, options.files_per_batch)
+    """Keep staging and a map current while height files land in a folder."""
+    files = follow_folder(spark, options.landing, options.files_per_batch)
     staging, store = Staging(spark, options.staging, _grid(options)), _store(spark, options)
     runner = Runner(options.checkpoint, options.interval)
     deliveries.keep_map_current(files, staging, store, runner, _layers(options)).awaitTermination()
@@ -172,7 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_roll_back, "log store moment", sizes)
     command(_compact, "store", sizes)
     command(_export, "store folder", sizes, drawing).add_argument("--bundles", action="store_true")
-    command(_follow_files, "feed staging store checkpoint", sizes, drawing, streaming)
+    command(_follow_files, "landing staging store checkpoint", sizes, drawing, streaming)
     command(_follow_puts, "feed store checkpoint", sizes, streaming)
     command(_query, "data_dir out_dir", naming)
     return parser

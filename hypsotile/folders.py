@@ -1,7 +1,10 @@
 """Folder bookkeeping through Hadoop, so that any location Spark can reach will do."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from py4j.java_gateway import JavaClass
 from pyspark import SparkContext
 
 
@@ -10,8 +13,7 @@ class Folder:
 
     def __init__(self, context: SparkContext, path: str) -> None:
         self._context = context
-        self._hadoop_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
-        given = self._hadoop_path(path)
+        given = self._java("org.apache.hadoop.fs.Path")(path)
         self._files = given.getFileSystem(context._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(given)
         self.uri: str = self._path.toString()
@@ -24,7 +26,16 @@ class Folder:
         """Names of the folder's direct entries, none if it does not exist."""
         if not self.exists():
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+        # Joined on the Java side, since each call across costs more than the listing itself.
+        entries = self._files.listStatus(self._path)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        scheme = self.uri.partition(":")[0]
+        return [path.rpartition("/")[2] for path in joined.split(f",{scheme}:/") if path]
+
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
 
     def create(self) -> None:
         """Make the folder and its parents."""
@@ -32,15 +43,31 @@ class Folder:
 
     def create_file(self, name: str, content: bytes = b"") -> None:
         """Write a new file. It fails if the name is taken."""
-        stream = self._files.create(self._hadoop_path(self._path, name), False)
+        stream = self._files.create(self._path.suffix(f"/{name}"), False)
         try:
             stream.write(content)
         finally:
             stream.close()
 
-    def temporary_child(self, prefix: str) -> "Folder":
+    def child_until_exit(self, prefix: str) -> "Folder":
         """Make a uniquely named subfolder that is removed when the application ends."""
+        child = self._new_child(prefix)
+        self._files.deleteOnExit(child._path)
+        return child
+
+    @contextmanager
+    def temporary_child(self, prefix: str) -> Iterator["Folder"]:
+        """Make a uniquely named subfolder for the length of a ``with`` block."""
+        child = self._new_child(prefix)
+        try:
+            yield child
+        finally:
+            self._files.delete(child._path, True)
+
+    def _new_child(self, prefix: str) -> "Folder":
         child = Folder(self._context, f"{self.uri}/{prefix}-{uuid.uuid4().hex}")
         child.create()
-        self._files.deleteOnExit(child._path)
         return child
+
+    def _java(self, name: str) -> JavaClass:
+        return getattr(self._context._jvm, name)

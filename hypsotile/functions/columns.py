@@ -10,7 +10,7 @@ MICROS_PER_DAY = 86_400_000_000
 
 
 def column(value: ColumnLike) -> Column:
-    """Turn a name into a column reference and a number into a literal."""
+    """Turn a name into its column and a number into a literal."""
     if isinstance(value, Column):
         return value
     return F.col(value) if isinstance(value, str) else F.lit(value)

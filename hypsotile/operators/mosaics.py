@@ -10,6 +10,7 @@ from hypsotile.functions.heights import whole_granule
 from hypsotile.functions.names import file_name_of
 from hypsotile.grid import VOID, Grid
 from hypsotile.operators.granules import SQUARE, cover, in_squares, locate, named
+from hypsotile.operators.skew import broadcast_if_small
 from hypsotile.operators.surface import BLOCK, Surface, fold_squares, map_visited, square_of_block
 from hypsotile.operators.tasks import Output, Record
 from hypsotile.palette import BANDS, Palette
@@ -39,7 +40,8 @@ def height_tiles(granules: DataFrame, grid: Grid) -> DataFrame:
     # A path names one square, so distinct paths per square add up to distinct paths per tile.
     squares = granules.groupBy(*SQUARE).agg(F.count_distinct("path").alias("n_paths"))
     paths = cover(squares, grid).groupBy(*BLOCK).agg(F.sum("n_paths").alias("n_paths"))
-    return Surface(granules, grid).map(summarise, schema).join(paths, BLOCK, "left")
+    tiles = Surface(granules, grid).map(summarise, schema)
+    return tiles.join(broadcast_if_small(paths, grid.tile_count), BLOCK, "left")
 
 
 def merged_squares(granules: DataFrame, grid: Grid) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hypsotile.grid import Grid
-from hypsotile.operators.granules import SQUARE, map_values
+from hypsotile.operators.granules import SQUARE, in_squares, locate, map_values
 from hypsotile.operators.skew import salted_join, with_group_summary
 from hypsotile.operators.tasks import Output, Record, map_groups
 from hypsotile.rasters.hashing import mix
@@ -107,7 +107,7 @@ def _measure(pairs: DataFrame, granules: DataFrame, grid: Grid) -> DataFrame:
 
     ends = pairs.select(F.struct(*_PAIR).alias("pair"), F.explode(F.array(*_PAIR)).alias("path"))
     per_salt = max(1, _RASTER_BYTES_PER_SALT // grid.granule_bytes)
-    rasters = granules.select("path", "heights")
+    rasters = in_squares(granules, locate(ends)).select("path", "heights")
     both = salted_join(ends, rasters, ["path"], "pair", rows_per_salt=per_salt)
     schema = "model_a string, model_b string, similarity double"
     return map_groups(both.select("pair.*", "heights"), _PAIR, jaccard, schema)

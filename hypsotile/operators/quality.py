@@ -6,12 +6,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hypsotile.functions.names import on_globe
+from hypsotile.functions.names import on_globe, square_of
 from hypsotile.grid import HIGHEST_GROUND, LOWEST_GROUND, MAX_HEIGHT, VOID, Grid
 from hypsotile.operators.granules import SQUARE, decode, in_squares, locate, with_value_range
 from hypsotile.operators.skew import with_group_summary
 from hypsotile.operators.surface import fold_squares, map_merged
-from hypsotile.operators.tasks import Output, Record, map_groups
+from hypsotile.operators.tasks import Output, Record, map_groups, map_rows
 from hypsotile.rasters.heights import pack, unpack
 from hypsotile.session import materialize
 
@@ -30,26 +30,31 @@ def file_stats(files: DataFrame, grid: Grid) -> DataFrame:
     )
 
 
-def verdicts(files: DataFrame, grid: Grid) -> DataFrame:
-    """``path``, ``n_bytes`` and the first fault of each file as its ``verdict``, or ``ok``."""
-    size = F.octet_length("content")
+def with_verdict(files: DataFrame, grid: Grid) -> DataFrame:
+    """Add each file's true size ``n_bytes`` and its first fault as ``verdict``, or ``ok``."""
+
+    def check_values(file: Record) -> Output:
+        yield dict(file._asdict(), verdict=file.verdict or _verdict_on_values(file.content))
+
+    size = F.octet_length("content").cast("bigint")
     fault = (
-        F.when(F.isnull("lat"), "bad_name")
+        F.when(square_of("path")["lat"].isNull(), "bad_name")
         .when(size.isNull(), "unreadable")
         .when(size == 0, "empty")
         .when(size % 2 == 1, "odd_length")
         .when(size < grid.granule_bytes, "short")
         .when(size > grid.granule_bytes, "long")
     )
-    screened = locate(files).withColumn("fault", fault)
-    heights = F.when(F.isnull("fault"), F.col("content")).alias("heights")
-    n_bytes = size.cast("bigint").alias("n_bytes")
-    ranges = with_value_range(screened.select("path", n_bytes, "fault", heights), grid)
-    unreal = (F.col("min_elev") < LOWEST_GROUND) | (F.col("max_elev") > HIGHEST_GROUND)
-    by_values = F.when(F.isnull("min_elev"), "all_void").when(unreal, "out_of_range")
-    return ranges.select(
-        "path", "n_bytes", F.coalesce("fault", by_values, F.lit("ok")).alias("verdict")
-    )
+    screened = files.withColumns({"n_bytes": size, "verdict": fault})
+    return map_rows(screened, check_values, screened.schema.toDDL())
+
+
+def _verdict_on_values(content: bytes) -> str:
+    values = unpack(content, 1)
+    real = values[values != VOID]
+    if not real.size:
+        return "all_void"
+    return "ok" if LOWEST_GROUND <= real.min() and real.max() <= HIGHEST_GROUND else "out_of_range"
 
 
 def identical_files(files: DataFrame) -> DataFrame:

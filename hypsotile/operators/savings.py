@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hypsotile.functions.keys import ADDRESS, ancestor
 from hypsotile.grid import Grid
 from hypsotile.operators.pyramid import lineage
-from hypsotile.operators.skew import with_group_summary
+from hypsotile.operators.skew import broadcast_if_small, with_group_summary
 from hypsotile.operators.tasks import Output, Record, map_rows, spread
 from hypsotile.operators.tiles import checksum, map_pixels
 from hypsotile.rasters import png
@@ -75,6 +75,7 @@ def prune_flat(tiles: DataFrame, grid: Grid) -> DataFrame:
         .agg((F.min("low") == F.max("high")).alias("flat"), (F.count("*") - 1).alias("below"))
     )
     flat = subtrees.where("flat").select(F.struct(*ADDRESS).alias("flat_tile"), "below")
+    flat = broadcast_if_small(flat, grid.tile_count)
     parent = F.struct(*(value.alias(name) for name, value in ancestor().items()))
     kept = ranged.join(flat, parent == F.col("flat_tile"), "left_anti")
     return kept.join(flat, F.struct(*ADDRESS) == F.col("flat_tile"), "left").select(

@@ -6,6 +6,7 @@ lack columns, which become null, or have more than the schema asks for. Input an
 streamed, so a task never holds more than a batch of either.
 """
 
+import gc
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hypsotile.session import ship_package, shuffle_width
+from hypsotile.session import busy_width, ship_package
 
 Record = Any
 Output = Iterable[dict]
@@ -37,6 +38,7 @@ def map_partitions(frame: DataFrame, function: RowsFunction, schema: str) -> Dat
     struct, arrow_schema = _prepare(frame, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _freeze_imports()
         rows = (row for batch in batches for row in records(batch))
         return _to_batches(function(rows), arrow_schema)
 
@@ -76,11 +78,11 @@ def map_groups(
 
 
 def spread(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition by keys at the full shuffle width, for rows that are small but take much work.
+    """Partition by keys over all cores, for rows that are small but take much work.
 
     Left to itself, Spark sizes tasks by bytes and would give such rows to very few.
     """
-    return frame.repartition(shuffle_width(frame.sparkSession), *keys)
+    return frame.repartition(busy_width(frame.sparkSession), *keys)
 
 
 def map_cogroups(
@@ -113,6 +115,12 @@ def _prepare(frame: DataFrame, schema: str) -> tuple[StructType, pa.Schema]:
     return struct, to_arrow_schema(struct)
 
 
+@lru_cache
+def _freeze_imports() -> None:
+    """Spare the garbage collection after each task from walking all imported modules again."""
+    gc.freeze()
+
+
 @lru_cache
 def _record_type(names: tuple[str, ...]) -> type:
     return namedtuple("Record", names)

@@ -2,12 +2,12 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hypsotile.grid import FULL_GRID, Grid
 from hypsotile.operators import granules, quality
-from hypsotile.session import materialize, run_together, shuffle_width
+from hypsotile.session import busy_width, materialize
 from hypsotile.sources import landing
 from hypsotile.sources.parquet import raster_options, save
 from hypsotile.sources.staging import Staging
@@ -15,9 +15,9 @@ from hypsotile.sources.staging import Staging
 log = logging.getLogger(__name__)
 
 STAGING_FILES = 434
+MAX_DEALT_PATHS = 50_000
 
 _PATHS_PER_FILE = 10
-_PATHS_PER_DEALER = 1_000_000
 
 
 def ingest(
@@ -60,40 +60,32 @@ def merge_granules(staging: Staging, offered: DataFrame) -> None:
     staging.upsert(_not_yet_staged(offered, staging, "version_at"))
 
 
-def screen_files(
-    files: DataFrame, grid: Grid, accepted_path: str, quarantine_path: str
-) -> DataFrame:
-    """Write faultless files to one table and the verdicts on all others to another.
+def screen_files(files: DataFrame, grid: Grid, path: str) -> DataFrame:
+    """Sort files into the tables ``outcome=accepted`` and ``outcome=quarantined`` below a path.
 
-    Returns ``path``, ``n_bytes`` and ``verdict`` of every file, as read back from the two.
+    Both are written in one pass without a shuffle. Returns all files with their ``verdict``.
     """
-    verdicts = materialize(quality.verdicts(files, grid))
-    faulty = verdicts.where("verdict != 'ok'")
-    passed = files.join(faulty, "path", "left_anti").withColumns(
-        {"n_bytes": F.octet_length("content").cast("bigint"), "verdict": F.lit("ok")}
-    )
-    accepted, quarantined = run_together(
-        files.sparkSession,
-        lambda: save(passed, accepted_path, options=raster_options("content", grid.granule_bytes)),
-        lambda: save(faulty, quarantine_path),
-    )
-    return accepted.select(*verdicts.columns).union(quarantined)
+    outcome = F.expr("if(verdict = 'ok', 'accepted', 'quarantined')")
+    judged = quality.with_verdict(files, grid).withColumn("outcome", outcome)
+    return save(judged, path, ["outcome"], raster_options("content", grid.granule_bytes))
 
 
 def rebalance(staged: DataFrame, path: str, max_files: int = STAGING_FILES) -> DataFrame:
     """Rewrite staged rows unchanged as at most ``max_files`` files, each path in one of them.
 
-    Paths are dealt out in turn, which fills files more evenly than hashing and needs no more of
-    them than there are paths to fill. Returns the rows as read back, each with its ``file_no``.
+    Hashing fills files evenly once there are many paths. Fewer are dealt out in turn instead, over
+    no more files than they can fill. Returns the rows as read back, each with its ``file_no``.
     """
-    paths = materialize(staged.select("path").distinct())
+    paths = staged.select("path").distinct()
     count = paths.count()
-    files = min(max_files, count // _PATHS_PER_FILE + 1)
-    turn = (F.monotonically_increasing_id() % files).cast("int")
-    dealt = paths.coalesce(count // _PATHS_PER_DEALER + 1).withColumn("file_no", turn)
-    placed = staged.join(materialize(dealt), "path", "left").repartitionById(files, "file_no")
+    if count > MAX_DEALT_PATHS:
+        placed = staged.repartition(max_files, "path")
+    else:
+        files = min(max_files, count // _PATHS_PER_FILE + 1)
+        dealt = paths.withColumn("turn", F.row_number().over(Window.orderBy("path")) % files)
+        placed = staged.join(F.broadcast(dealt), "path").repartitionById(files, "turn").drop("turn")
     file_no = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int")
-    return save(placed.drop("file_no"), path).withColumn("file_no", file_no)
+    return save(placed, path).withColumn("file_no", file_no)
 
 
 def _screened_listing(spark: SparkSession, folder: str, grid: Grid, strict: bool) -> DataFrame:
@@ -104,7 +96,7 @@ def _screened_listing(spark: SparkSession, folder: str, grid: Grid, strict: bool
 
 
 def _read_granules(listing: DataFrame, folder: str, grid: Grid, clamp: bool) -> DataFrame:
-    order, tasks = [*granules.SQUARE, "path"], shuffle_width(listing.sparkSession)
+    order, tasks = [*granules.SQUARE, "path"], busy_width(listing.sparkSession)
     wanted = listing.where("fault is null").repartitionByRange(tasks, *order)
     files = landing.with_contents(wanted.sortWithinPartitions(*order), folder)
     decoded = granules.from_files(files, grid)

@@ -18,8 +18,8 @@ def validate_height_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Sort the files into an accepted table and a quarantine, and give each its verdict."""
-    workspace, files = Workspace(spark, out_dir), HEIGHT_FILES.read(spark, data_dir)
-    return screen_files(files, GRID, workspace.path("accepted"), workspace.path("quarantine"))
+    files, path = HEIGHT_FILES.read(spark, data_dir), Workspace(spark, out_dir).path("files")
+    return screen_files(files, GRID, path).select("path", "n_bytes", "verdict")
 
 
 def redelivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

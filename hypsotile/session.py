@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hypsotile.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -43,7 +44,14 @@ def build_session(
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle, before any coalescing."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(adaptive or spark.conf.get(SHUFFLE_SETTING))
+
+
+def busy_width(spark: SparkSession) -> int:
+    """Enough tasks to keep every core busy, also those that the application may yet be given."""
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return shuffle_width(spark)
+    return spark.sparkContext.defaultParallelism
 
 
 @contextmanager
@@ -66,39 +74,41 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and keep it in shared storage, where it outlives any executor."""
-    _checkpoint_dir(frame.sparkSession)
+    context = frame.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(_shared_dir(frame.sparkSession))
     return frame.checkpoint()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path in shared storage. What is written there is removed when the application ends."""
-    root = _scratch_root(spark.sparkContext, _checkpoint_dir(spark))
+    root = _scratch_root(spark.sparkContext, _shared_dir(spark))
     return f"{root.uri}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, once per application."""
-    _ship_package(spark.sparkContext, _checkpoint_dir(spark))
+    _ship_package(spark.sparkContext, _shared_dir(spark))
 
 
-def _checkpoint_dir(spark: SparkSession) -> str:
+def _shared_dir(spark: SparkSession) -> str:
+    """The checkpoint folder that the session names. Only a single machine can do without one."""
     context = spark.sparkContext
-    if current := context.getCheckpointDir():
-        return current
-    configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    if not configured and not context.master.startswith("local"):
+    if shared := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return shared
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="hypsotile-"))
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="hypsotile-"))
     return context.getCheckpointDir()
 
 
 @lru_cache(maxsize=1)
-def _scratch_root(context: SparkContext, checkpoint_dir: str) -> Folder:
-    return Folder(context, checkpoint_dir).temporary_child("hypsotile")
+def _scratch_root(context: SparkContext, shared_dir: str) -> Folder:
+    return Folder(context, shared_dir).child_until_exit("hypsotile")
 
 
 @lru_cache(maxsize=1)
-def _ship_package(context: SparkContext, checkpoint_dir: str) -> None:
+def _ship_package(context: SparkContext, shared_dir: str) -> None:
     package = Path(__file__).parent
     if not package.is_dir():
         # Imported from an archive, which --py-files has distributed already.
@@ -107,7 +117,7 @@ def _ship_package(context: SparkContext, checkpoint_dir: str) -> None:
     with zipfile.ZipFile(archive, "w") as bundle:
         for module in package.rglob("*.py"):
             bundle.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    root = _scratch_root(context, checkpoint_dir)
+    root = _scratch_root(context, shared_dir)
     name = f"{package.name}-{uuid.uuid4().hex[:12]}.zip"
     root.create_file(name, archive.getvalue())
     context.addPyFile(f"{root.uri}/{name}")

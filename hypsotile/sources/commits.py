@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hypsotile.folders import Folder
+from hypsotile.operators.skew import broadcast_if_small
 
 _FOLDER_PREFIX = "commit="
 _MAX_LIVE_COMMITS = 32
+_LARGE_TABLE_BYTES = 256 << 20
 
 
 class Kind(StrEnum):
@@ -78,6 +80,9 @@ class CommittedTable:
         rows = self._scan(live)
         if upserts := [commit for commit in live[1:] if commit.kind is Kind.UPSERT]:
             newer = self._scan(upserts).select(*self.key, "commit")
+            if self._root.size() > _LARGE_TABLE_BYTES:
+                # Spark would judge the keys by the size of their files and shuffle all the rows.
+                newer = broadcast_if_small(newer, newer.count())
             same_key = [rows[name].eqNullSafe(newer[name]) for name in self.key]
             rows = rows.join(newer, [*same_key, newer["commit"] > rows["commit"]], "left_anti")
         return rows.where("deleted is not true").drop("deleted")

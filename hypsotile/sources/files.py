@@ -38,13 +38,15 @@ class FileTree:
         with self._files.open_input_file(self._inside(path)) as stream:
             return stream.readall()
 
-    def write(self, path: str, content: bytes) -> None:
-        """Write a file so that it appears whole or not at all, even if two attempts race."""
+    def write(self, path: str, content: bytes, drafts: "FileTree") -> None:
+        """Write a file so that it appears whole or not at all, even if two attempts race.
+
+        Where that takes a rename, the file is first written to ``drafts``.
+        """
         target = written = self._inside(path)
         if self._files.type_name in _UNBUFFERED_STORES:
-            folder = posixpath.dirname(target)
-            self._files.create_dir(folder)
-            written = f"{folder}/.{uuid.uuid4().hex}.part"
+            self._files.create_dir(posixpath.dirname(target))
+            written = drafts._inside(uuid.uuid4().hex)
         with self._files.open_output_stream(written, compression=None) as stream:
             stream.write(content)
         if written != target:
@@ -56,24 +58,21 @@ class FileTree:
         return f"{self._root}/{path}"
 
 
-def empty_folder(frame: DataFrame, path: str) -> str:
-    """Create an output folder and return its URI. One that holds anything already is refused."""
-    folder = Folder(frame.sparkSession.sparkContext, path)
-    if folder.names():
-        raise FileExistsError(f"{path} is not empty")
-    folder.create()
-    return folder.uri
-
-
 def write_files(files: DataFrame, folder: str) -> None:
-    """Write each row's ``content`` to its ``path`` below an empty folder."""
-    uri = empty_folder(files, folder)
-
-    def write(rows: Iterator[Record]) -> Output:
-        tree = FileTree(uri)
-        for row in rows:
-            tree.write(row.path, row.content)
-        return []
-
-    written = map_partitions(files.select("path", "content"), write, "path string")
-    written.write.format("noop").mode("append").save()
+    """Write each row's ``content`` to its ``path`` below a folder, which must be new or empty."""
+    root = Folder(files.sparkSession.sparkContext, folder)
+    if root.names():
+        raise FileExistsError(f"{folder} is not empty")
+
+    # A lost executor leaves its unfinished file among the drafts, and not in the result.
+    with root.temporary_child("_drafts") as drafts_folder:
+        uris = root.uri, drafts_folder.uri
+
+        def write(rows: Iterator[Record]) -> Output:
+            tree, drafts = map(FileTree, uris)
+            for row in rows:
+                tree.write(row.path, row.content, drafts)
+            return []
+
+        written = map_partitions(files.select("path", "content"), write, "path string")
+        written.write.format("noop").mode("append").save()

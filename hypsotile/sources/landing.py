@@ -10,12 +10,13 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hypsotile.folders import Folder
 from hypsotile.operators.tasks import Output, Record, map_partitions
-from hypsotile.session import shuffle_width
+from hypsotile.session import busy_width
 from hypsotile.sources.files import FileTree
-from hypsotile.sources.tables import FILES_SCHEMA
+from hypsotile.sources.tables import FILES_SCHEMA, NEVER_TOO_OLD
 
 _LISTING_COLUMNS = ["path", "file_name", "modified_at", "length"]
 _LISTING_SCHEMA = "path string, file_name string, modified_at timestamp, length bigint"
@@ -24,7 +25,7 @@ _MAX_SPLIT_DEPTH = 3
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below a folder with its whole content. Paths are relative to the folder."""
-    listing = list_files(spark, folder).repartition(shuffle_width(spark), "path")
+    listing = list_files(spark, folder).repartition(busy_width(spark), "path")
     return with_contents(listing, folder)
 
 
@@ -40,7 +41,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
                     values = (path, entry.base_name, entry.mtime, entry.size)
                     yield dict(zip(_LISTING_COLUMNS, values))
 
-    branches = _split_tree(FileTree(uri), shuffle_width(spark))
+    branches = _split_tree(FileTree(uri), busy_width(spark))
     return map_partitions(spark.createDataFrame(branches), walk, _LISTING_SCHEMA)
 
 
@@ -63,6 +64,29 @@ def with_contents(listing: DataFrame, folder: str) -> DataFrame:
     return map_partitions(listing.select(*_LISTING_COLUMNS), load, FILES_SCHEMA)
 
 
+def follow_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """A stream of the files that are moved into a folder tree, with the columns of `read_folder`.
+
+    This does use ``binaryFile``, so empty and hidden files wait for the next batch ingest.
+    """
+    uri = Folder(spark.sparkContext, folder).uri
+    files = spark.readStream.load(
+        uri,
+        "binaryFile",
+        "path string, modificationTime timestamp, length bigint, content binary",
+        recursiveFileLookup=True,
+        maxFilesPerTrigger=files_per_batch,
+        maxFileAge=NEVER_TOO_OLD,
+    )
+    return files.select(
+        F.substr("path", F.length(F.lit(uri)) + 2).alias("path"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("modificationTime").alias("modified_at"),
+        "length",
+        "content",
+    )
+
+
 def _split_tree(tree: FileTree, wanted: int) -> pa.Table:
     """Open the top levels of a tree until there are enough branches for tasks to walk."""
     opened, closed = [], [""]

@@ -4,6 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Left to itself, a file stream ignores files that are a week older than the newest it has seen.
+NEVER_TOO_OLD = "36500d"
+
 
 @dataclass(frozen=True)
 class InputTable:
@@ -26,8 +29,9 @@ class InputTable:
 
     def read_stream(self, spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
         """Follow a folder tree in which Parquet files of this schema keep arriving."""
-        reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+        limits = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": NEVER_TOO_OLD}
+        reader = spark.readStream.schema(self.schema).options(**limits)
+        return reader.parquet(folder, recursiveFileLookup=True)
 
 
 FILES_SCHEMA = "path string, file_name string, modified_at timestamp, length bigint, content binary"

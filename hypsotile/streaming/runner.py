@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from hypsotile.session import SHUFFLE_SETTING, setting, ship_package
 from hypsotile.sources.commits import CommittedTable
 
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
@@ -35,11 +36,13 @@ class Runner:
     """Starts a stream that resumes from ``checkpoint``, a folder in shared storage.
 
     With an ``interval`` such as ``"1 minute"`` it keeps running. Without one it works off what
-    has arrived and stops.
+    has arrived and stops. ``partitions`` replaces the session's shuffle width for this stream,
+    whose batches are usually far smaller than the tables that the session is sized for.
     """
 
     checkpoint: str
     interval: str | None = None
+    partitions: int | None = None
 
     def start(
         self, stream: DataFrame, handle: Callable[[Batch], None], output_mode: str = "append"
@@ -51,10 +54,9 @@ class Runner:
             handle(Batch(rows, stream_id, number))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
-            stream.writeStream.foreachBatch(on_batch)
-            .outputMode(output_mode)
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(**trigger)
-            .start()
-        )
+        writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
+        spark = stream.sparkSession
+        ship_package(spark)
+        # A stream keeps a copy of the settings that it was started with.
+        with setting(spark, SHUFFLE_SETTING, self.partitions or spark.conf.get(SHUFFLE_SETTING)):
+            return writer.start(outputMode=output_mode, checkpointLocation=self.checkpoint)

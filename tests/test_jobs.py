@@ -178,12 +178,21 @@ def test_repair_leaves_right_tiles_byte_for_byte_and_then_writes_none(sample_dir
 def test_validation_writes_each_file_to_exactly_one_table(spark, sample_dir, tmp_path):
     verdicts = rows_of(deliveries.validate_height_files(spark, sample_dir, str(tmp_path)))
     contents = dict(rows_of(pq.read_table(f"{sample_dir}/height_files.parquet").select([0, 4])))
-    accepted = [(path, contents[path]) for path, _, verdict in verdicts if verdict == "ok"]
-    assert_rows(pq.read_table(tmp_path / "accepted", columns=["path", "content"]), accepted)
-    assert_rows(pq.read_table(tmp_path / "quarantine"), [v for v in verdicts if v[2] != "ok"])
-
-
-def test_rebalancing_keeps_every_row_and_each_path_in_one_file(spark, data_dir, tmp_path):
+    for outcome in ("accepted", "quarantined"):
+        table = pq.read_table(tmp_path / f"files/outcome={outcome}")
+        expected = [
+            (path, verdict, contents[path])
+            for path, _, verdict in verdicts
+            if (verdict == "ok") == (outcome == "accepted")
+        ]
+        assert_rows(table.select(["path", "verdict", "content"]), expected)
+
+
+@pytest.mark.parametrize("most_dealt", [ingest.MAX_DEALT_PATHS, 0], ids=["dealt", "hashed"])
+def test_rebalancing_keeps_every_row_and_each_path_in_one_file(
+    spark, data_dir, tmp_path, monkeypatch, most_dealt
+):
+    monkeypatch.setattr(ingest, "MAX_DEALT_PATHS", most_dealt)
     report = stage_rebalance(spark, data_dir, str(tmp_path))
     staged = rows_of(pq.read_table(STAGED_GRANULES.path(data_dir)))
     written = rows_of(pq.read_table(tmp_path / "staging"))
@@ -232,6 +241,17 @@ def test_the_command_line_goes_from_files_to_an_exported_map(spark, tmp_path, st
     assert store.read().isEmpty()
 
 
+def test_the_command_line_follows_a_folder_however_old_its_files_are(tmp_path, staging, store):
+    places = [str(tmp_path / name) for name in ("in 1", "staging", "store", "progress")]
+    land(tmp_path / "in 1/lot 1", SQUARES[:2], seconds=1_700_000_000)
+    cli.main(["follow-files", *places, *TINY_SIZES])
+    land(tmp_path / "in 1", SQUARES[2:3], seconds=1000)
+    cli.main(["follow-files", *places, *TINY_SIZES])
+    assert_shows(store, SQUARES[:3])
+    paths = [("lot 1/N01W002.hgt",), ("lot 1/N01W001.hgt",), ("N01E000.hgt",)]
+    assert_rows(staging.read().select("path"), paths)
+
+
 def test_the_command_line_runs_a_query_by_name(spark, sample_dir, tmp_path):
     cli.main(["query", "tile_mosaic", sample_dir, str(tmp_path)])
     result, tiles = (pq.read_table(tmp_path / name) for name in ("result", "height_tiles"))

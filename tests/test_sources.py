@@ -38,7 +38,9 @@ def content(frame) -> dict:
     return dict(found)
 
 
-def test_an_upsert_replaces_its_keys_and_keeps_the_others(table):
+@pytest.mark.parametrize("large_from", [0, 1 << 30], ids=["large", "small"])
+def test_an_upsert_replaces_its_keys_and_keeps_the_others(table, monkeypatch, large_from):
+    monkeypatch.setattr("hypsotile.sources.commits._LARGE_TABLE_BYTES", large_from)
     table.create(rows(table, a=1, b=1))
     before = table.read()
     table.upsert(rows(table, b=2, c=2))
@@ -136,5 +138,6 @@ def test_files_are_not_written_into_a_folder_that_holds_anything(spark, tmp_path
 
 @pytest.mark.parametrize("path", ["../outside", "/outside", "a/../../outside", ""])
 def test_no_path_leads_out_of_the_folder(tmp_path, path):
+    tree = FileTree(f"file:{tmp_path}/inside")
     with pytest.raises(ValueError):
-        FileTree(f"file:{tmp_path}/inside").write(path, b"")
+        tree.write(path, b"", drafts=tree)
