@@ -112,18 +112,24 @@ def _export(spark: SparkSession, options: Options) -> None:
 
 
 def _follow_files(spark: SparkSession, options: Options) -> None:
-    """Keep staging and a map current while height files land in a folder."""
+    """Stage height files exactly once while they land in a folder."""
     files = follow_folder(spark, options.landing, options.files_per_batch)
-    staging, store = Staging(spark, options.staging, _grid(options)), _store(spark, options)
-    runner = Runner(options.checkpoint, options.interval)
-    deliveries.keep_map_current(files, staging, store, runner, _layers(options)).awaitTermination()
+    staging = Staging(spark, options.staging, _grid(options))
+    deliveries.stage_files(files, staging, _runner(options)).awaitTermination()
+
+
+def _follow_map(spark: SparkSession, options: Options) -> None:
+    """Keep a map, and a table of its merged squares, current while height files land."""
+    files = follow_folder(spark, options.landing, options.files_per_batch)
+    squares, store = Staging(spark, options.squares, _grid(options)), _store(spark, options)
+    stream = deliveries.keep_map_current(files, squares, store, _runner(options), _layers(options))
+    stream.awaitTermination()
 
 
 def _follow_puts(spark: SparkSession, options: Options) -> None:
     """Keep a copy of a tile store current from a folder of arriving parts of its write log."""
     puts = TILE_PUTS.read_stream(spark, options.feed, options.files_per_batch)
-    runner = Runner(options.checkpoint, options.interval)
-    replica.replicate(puts, _store(spark, options), runner).awaitTermination()
+    replica.replicate(puts, _store(spark, options), _runner(options)).awaitTermination()
 
 
 def _query(spark: SparkSession, options: Options) -> None:
@@ -173,7 +179,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_roll_back, "log store moment", sizes)
     command(_compact, "store", sizes)
     command(_export, "store folder", sizes, drawing).add_argument("--bundles", action="store_true")
-    command(_follow_files, "landing staging store checkpoint", sizes, drawing, streaming)
+    command(_follow_files, "landing staging checkpoint", sizes, streaming)
+    command(_follow_map, "landing squares store checkpoint", sizes, drawing, streaming)
     command(_follow_puts, "feed store checkpoint", sizes, streaming)
     command(_query, "data_dir out_dir", naming)
     return parser
@@ -187,5 +194,9 @@ def _layers(options: Options) -> list[Layer]:
     return [STANDARD_LAYERS[name] for name in options.layers]
 
 
+def _runner(options: Options) -> Runner:
+    return Runner(options.checkpoint, options.interval)
+
+
 def _store(spark: SparkSession, options: Options) -> TileStore:
     return TileStore(spark, options.store, _grid(options))

@@ -21,7 +21,8 @@ from hypsotile.rasters.heights import clamp_to_byte, cut, granule_values, pack
 
 SCHEMA = "path string, lat int, lng int, version_at timestamp, heights binary"
 SQUARE = ["lat", "lng"]
-FRAGMENT_SCHEMA = "x int, y int, top int, left int, width int, heights binary"
+# Not null, or joins would add filters that keep two readers from sharing one shuffle.
+FRAGMENT_SCHEMA = "x int not null, y int not null, top int, left int, width int, heights binary"
 CLAMP_COLUMNS = "shifted_cells int, capped_cells int, min_value int, max_value int"
 
 

@@ -68,7 +68,8 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join in which the hot keys of ``many`` are split as `add_salts` does."""
     many, few = add_salts(many, few, keys, spread_by, rows_per_salt, counts)
-    return many.join(few, [*keys, "salt"], how).drop("salt")
+    # Sides that come from an explode or a Python task can be far larger than Spark estimates.
+    return many.join(few.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
 def with_group_summary(

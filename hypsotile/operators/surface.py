@@ -29,7 +29,7 @@ from hypsotile.operators.tasks import (
 )
 from hypsotile.rasters.block import Block
 from hypsotile.rasters.heights import cut, granule_values, pack
-from hypsotile.session import shuffle_width
+from hypsotile.session import busy_width, shuffle_width
 
 BLOCK = ["x", "y"]
 WIDE_BLOCK_CELLS = 512
@@ -110,7 +110,9 @@ class Surface:
         return map_runs(self._shuffled().join(notes.hint("merge"), BLOCK, how), BLOCK, run, schema)
 
     def _shuffled(self) -> DataFrame:
-        if self._cpu_bound:
+        spark = self.fragments.sparkSession
+        # The join in map_with would shuffle again what has fewer partitions than it wants.
+        if self._cpu_bound and busy_width(spark) >= shuffle_width(spark):
             return spread(self.fragments, BLOCK)
         return self.fragments.repartition(*BLOCK)
 

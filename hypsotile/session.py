@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from functools import lru_cache
 from pathlib import Path
 from typing import Any
+from urllib.parse import quote
 
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Rasters are large rows. Small batches let the JVM and Python work at the same time.
     "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
@@ -120,4 +122,4 @@ def _ship_package(context: SparkContext, shared_dir: str) -> None:
     root = _scratch_root(context, shared_dir)
     name = f"{package.name}-{uuid.uuid4().hex[:12]}.zip"
     root.create_file(name, archive.getvalue())
-    context.addPyFile(f"{root.uri}/{name}")
+    context.addPyFile(quote(f"{root.uri}/{name}", safe=":/@"))

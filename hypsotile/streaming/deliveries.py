@@ -15,7 +15,8 @@ from hypsotile.grid import LONGITUDES, Grid
 from hypsotile.layers import TERRAIN, Layer
 from hypsotile.operators import granules
 from hypsotile.operators.granules import SQUARE
-from hypsotile.plans.maps import add_delivery
+from hypsotile.operators.mosaics import merged_squares
+from hypsotile.plans.maps import refresh_map
 from hypsotile.session import run_together
 from hypsotile.sources.commits import CommittedTable
 from hypsotile.sources.staging import Staging
@@ -47,15 +48,24 @@ def stage_files(files: DataFrame, staging: Staging, runner: Runner) -> Streaming
 
 def keep_map_current(
     files: DataFrame,
-    staging: Staging,
+    squares: Staging,
     store: TileStore,
     runner: Runner,
     layers: Sequence[Layer] = (TERRAIN,),
 ) -> StreamingQuery:
-    """Stage each batch and redraw what it touches. A replay finds nothing new to stage or draw."""
+    """Merge each batch into a table of ``squares``, and redraw the tiles that it touches.
+
+    That table holds one merged granule per square and not every file. So the work for a batch does
+    not grow with the number of times that its squares have been delivered before.
+    """
 
     def handle(batch: Batch) -> None:
-        add_delivery(granules.from_files(batch.rows, staging.grid), staging, store, layers)
+        if not batch.is_in(squares):
+            arrived = granules.from_files(batch.rows, squares.grid)
+            known = granules.in_squares(squares.read(), arrived).drop("commit")
+            squares.upsert(merged_squares(known.unionByName(arrived), squares.grid), batch.label)
+        refresh_map(squares, store, layers)
+        squares.compact_if_fragmented()
         store.compact_if_fragmented()
 
     return runner.start(files, handle)

@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -35,6 +36,10 @@ def land(folder: Path, squares, seconds: int = 1000) -> None:
         os.utime(file, (seconds, seconds))
 
 
+def run_command(folder: Path, command: str, *names: str) -> None:
+    cli.main([command, *(str(folder / name) for name in names), *TINY_SIZES])
+
+
 def assert_shows(store: TileStore, squares, layers=(TERRAIN,)) -> None:
     expected = maps.draw_map(granules_of(store.spark, squares), TINY, layers)
     assert_rows(store.read().select(*TILE), rows_of(expected.select(*TILE)))
@@ -219,9 +224,7 @@ def test_packs_hold_each_served_png_once_per_area(spark, sample_dir, tmp_path):
 
 
 def test_the_command_line_goes_from_files_to_an_exported_map(spark, tmp_path, store):
-    def run(command: str, *names: str) -> None:
-        cli.main([command, *(str(tmp_path / name) for name in names), *TINY_SIZES])
-
+    run = partial(run_command, tmp_path)
     land(tmp_path / "in", SQUARES[:5])
     run("ingest", "in", "staging")
     run("render", "staging", "store")
@@ -242,11 +245,14 @@ def test_the_command_line_goes_from_files_to_an_exported_map(spark, tmp_path, st
 
 
 def test_the_command_line_follows_a_folder_however_old_its_files_are(tmp_path, staging, store):
-    places = [str(tmp_path / name) for name in ("in 1", "staging", "store", "progress")]
+    def follow() -> None:
+        run_command(tmp_path, "follow-files", "in 1", "staging", "staging progress")
+        run_command(tmp_path, "follow-map", "in 1", "squares", "store", "map progress")
+
     land(tmp_path / "in 1/lot 1", SQUARES[:2], seconds=1_700_000_000)
-    cli.main(["follow-files", *places, *TINY_SIZES])
+    follow()
     land(tmp_path / "in 1", SQUARES[2:3], seconds=1000)
-    cli.main(["follow-files", *places, *TINY_SIZES])
+    follow()
     assert_shows(store, SQUARES[:3])
     paths = [("lot 1/N01W002.hgt",), ("lot 1/N01W001.hgt",), ("N01E000.hgt",)]
     assert_rows(staging.read().select("path"), paths)

@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 
 from hypsotile.grid import COARSE_GRID as GRID
 from hypsotile.operators import areas, granules, mosaics, quality, skew, surface
-from hypsotile.queries import hydrology, learning, overlays, overlays_sql, steps, terrain
+from hypsotile.operators.connectivity import land_masses
+from hypsotile.operators.distance import distance_tiles
+from hypsotile.operators.drainage import rivers
+from hypsotile.queries import learning, overlays, overlays_sql, steps, terrain
 from hypsotile.queries.layers import restyle_map
 from hypsotile.queries.maps import build_map, update_map_incremental
 from hypsotile.queries.staging import void_fill
+from hypsotile.queries.workspace import file_granules
 from hypsotile.session import setting
 from hypsotile.sources.tables import HEIGHT_FILES
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
@@ -86,9 +90,12 @@ def test_plans_shuffle_no_more_than_they_must(spark, sample_dir, capsys, query,
     assert len(re.findall(r"\bExchange ", final_plan(query(spark, sample_dir), capsys))) == shuffles
 
 
-@pytest.mark.parametrize("query", [hydrology.land_masses, hydrology.river_cells])
-def test_two_passes_over_the_tiles_share_one_scan_and_shuffle(spark, sample_dir, capsys, query):
-    assert final_plan(query(spark, sample_dir), capsys).count("FileScan") == 1
+@pytest.mark.parametrize("partitions", [2, 200])
+@pytest.mark.parametrize("operator", [land_masses, rivers, distance_tiles])
+def test_two_passes_share_one_scan_and_shuffle(spark, sample_dir, capsys, operator, partitions):
+    with setting(spark, "spark.sql.shuffle.partitions", partitions):
+        plan = final_plan(operator(file_granules(spark, sample_dir), GRID), capsys)
+    assert plan.count("FileScan") == 1
 
 
 def test_locating_files_does_not_read_their_content(spark, sample_dir, capsys):
