@@ -15,6 +15,7 @@ from hypsotile.functions.columns import is_finite
 from hypsotile.grid import HIGHEST_GROUND
 from hypsotile.operators.points import AROUND
 from hypsotile.session import materialize
+from hypsotile.sources.parquet import save_interim
 
 # A cell that is this far from the median of its neighbours is a spike or a void, not ground.
 _FAULT_METRES = 300
@@ -32,25 +33,29 @@ def predict_cover(points: DataFrame) -> DataFrame:
     The features are binned, and the tree learns from one weighted row per bin and label.
     """
     slope = F.hypot(F.col("elev_e") - F.col("elev_w"), F.col("elev_n") - F.col("elev_s"))
-    bins = F.array(F.ceil(F.sqrt(_ground())), F.floor(F.log2(1 + slope)), F.floor(F.abs("lat") / 3))
-    points = materialize(points.withColumn("bins", bins.cast("array<double>")).drop(*AROUND))
+    bins = {
+        "height_bin": F.ceil(F.sqrt(_ground())),
+        "slope_bin": F.floor(F.log2(1 + slope)),
+        "latitude_bin": F.floor(F.abs("lat") / 3),
+    }
+    points = save_interim(points.withColumns(bins).drop(*AROUND))
     labelled = points.where("not held_out and cover is not null")
     commonest = labelled.groupBy("cover").count().orderBy(F.desc("count"), "cover")
     labels = [row.cover for row in commonest.take(_MAX_LABELS)]
     if len(labels) < 2:
         return points.withColumn("predicted_cover", F.lit(next(iter(labels), None)).cast("string"))
 
-    features = array_to_vector(F.col("bins")).alias("features")
+    features = array_to_vector(F.array(*bins)).alias("features")
     classes = {"ml_attr": {"type": "nominal", "num_vals": len(labels)}}
     label = (F.array_position(F.lit(labels), F.col("cover")) - 1.0).alias("label", metadata=classes)
-    counts = labelled.where(F.col("cover").isin(labels)).groupBy("bins", "cover").count()
+    counts = labelled.where(F.col("cover").isin(labels)).groupBy(*bins, "cover").count()
     tree = DecisionTreeClassifier(
         maxDepth=_TREE_DEPTH,
         maxBins=1024,
         minWeightFractionPerNode=0.002,
         weightCol="count",
         seed=0,
-    ).fit(counts.select(features, label, "count"))
+    ).fit(materialize(counts).select(features, label, "count"))
     predicted = tree.transform(points.select("*", features))
     cover = F.lit(labels)[F.col("prediction").cast("int")].alias("predicted_cover")
     return predicted.select(*points.columns, cover)
@@ -63,7 +68,7 @@ def correct_heights(points: DataFrame) -> DataFrame:
     the gross outliers of both sources. A model that does not lower the median absolute error of
     its own training points is not used.
     """
-    points = materialize(points.withColumn("ground", _ground()).drop(*AROUND))
+    points = save_interim(points.withColumn("ground", _ground()).drop(*AROUND))
     training = points.where(~F.col("held_out") & is_finite("measured_elev"))
     measured, ground = F.col("measured_elev"), F.col("ground")
     knots = training.groupBy(F.ceil(F.sqrt(ground) / 3)).agg(

@@ -19,7 +19,7 @@ from hypsotile.operators.granules import cover
 from hypsotile.operators.pyramid import lineage
 from hypsotile.operators.skew import add_salts, broadcast_if_small, salted_join
 from hypsotile.operators.surface import BLOCK, Surface, map_visited, wide_side
-from hypsotile.operators.tasks import Output, Record, map_groups
+from hypsotile.operators.tasks import Output, Record, map_groups, spread
 from hypsotile.operators.tiles import checksum, decoded
 from hypsotile.rasters import png
 from hypsotile.rasters.block import Block
@@ -90,7 +90,8 @@ def height_stats(areas: DataFrame, granules: DataFrame, grid: Grid) -> DataFrame
 
 def served_tiles(areas: DataFrame, stored: DataFrame, grid: Grid) -> DataFrame:
     """For each area and tile under its box at its zooms: the nearest stored tile at or above it."""
-    zoomed = boxed(areas, grid).withColumn("z", F.explode(_zooms(grid)))
+    boxes = spread(boxed(areas, grid), ["area_id"])
+    zoomed = boxes.withColumn("z", F.explode(_zooms(grid)))
     chosen = zoomed.where("z between coalesce(min_zoom, z) and coalesce(max_zoom, z)")
     wanted = _per_block(chosen, span_at("z", grid)).select("area_id", *ADDRESS)
 

@@ -27,7 +27,8 @@ _BUCKETS = 24
 _HASHES_PER_BUCKET = 5
 _NO_MEMBER = np.iinfo(np.uint64).max
 _RASTER_BYTES_PER_SALT = 256 << 20
-_PAIR = ["model_a", "model_b"]
+_COPIES_PER_SALT = 1000
+_PAIR = ["model_a", "salts_a", "model_b", "salts_b"]
 
 
 def similar_granules(
@@ -36,18 +37,18 @@ def similar_granules(
     """``path_a``, ``path_b`` and the exact Jaccard ``similarity`` of pairs in different squares."""
     signed = materialize(_signatures(granules, grid, min_land_cells))
     # One file, the model, stands for all files of its square that show the same land.
-    files = with_group_summary(signed, ["square", "digest"], "path", F.min("path").alias("model"))
-    files = materialize(files)
+    summary = F.min("path").alias("model"), F.ceil(F.count("*") / _COPIES_PER_SALT).alias("salts")
+    files = materialize(with_group_summary(signed, ["square", "digest"], "path", *summary))
     candidates = materialize(_candidates(files.where("path = model")))
 
     same = candidates.where("identical").select(*_PAIR, F.lit(1.0).alias("similarity"))
     measured = _measure(candidates.where("not identical"), granules, grid)
     pairs = same.union(measured.where(F.col("similarity") >= threshold))
-    for model, path in zip(_PAIR, ("one", "other")):
-        pairs = pairs.join(files.selectExpr(f"model as {model}", f"path as {path}"), model)
+    for end in "ab":
+        pairs = _with_copies(pairs, files, end)
     return pairs.select(
-        F.least("one", "other").alias("path_a"),
-        F.greatest("one", "other").alias("path_b"),
+        F.least("copy_a", "copy_b").alias("path_a"),
+        F.greatest("copy_a", "copy_b").alias("path_b"),
         "similarity",
     )
 
@@ -82,17 +83,27 @@ def _strata(cells: int) -> np.ndarray:
 
 def _candidates(models: DataFrame) -> DataFrame:
     """Pairs of models that share a bucket but not a square."""
-    members = models.select("model", "square", "digest", F.explode("buckets").alias("bucket"))
+    members = models.select("model", "salts", "square", "digest", F.explode("buckets").alias("key"))
     squares = F.collect_set("square").alias("squares")
     later_squares = F.filter("squares", lambda square: square > F.col("square"))
-    seekers = with_group_summary(members, ["bucket"], "model", squares).select(
-        "bucket",
+    seekers = with_group_summary(members, ["key"], "model", squares).select(
+        "key",
         F.explode(later_squares).alias("square"),
-        F.col("model").alias("model_a"),
-        F.col("digest").alias("digest_a"),
+        *(F.col(name).alias(f"{name}_a") for name in ("model", "salts", "digest")),
     )
-    found = seekers.join(members, ["bucket", "square"])
-    return found.selectExpr("model_a", "model model_b", "digest = digest_a identical").distinct()
+    found = seekers.join(members, ["key", "square"]).selectExpr(
+        "model_a", "salts_a", "model as model_b", "salts as salts_b", "digest = digest_a identical"
+    )
+    return found.distinct()
+
+
+def _with_copies(pairs: DataFrame, files: DataFrame, end: str) -> DataFrame:
+    """Repeat each pair for every file that the model at one of its ends stands for."""
+    salted = pairs.withColumn("salt", F.expr(f"explode(sequence(0, salts_{end} - 1))"))
+    copies = files.selectExpr(
+        f"model as model_{end}", "pmod(xxhash64(path), salts) as salt", f"path as copy_{end}"
+    )
+    return salted.join(copies, [f"model_{end}", "salt"]).drop("salt")
 
 
 def _measure(pairs: DataFrame, granules: DataFrame, grid: Grid) -> DataFrame:
@@ -103,11 +114,12 @@ def _measure(pairs: DataFrame, granules: DataFrame, grid: Grid) -> DataFrame:
         a, b = (granule_values(row.heights, grid.granule_side) for row in (one, other))
         common = np.count_nonzero((a == b) & (a > 0))
         either = np.count_nonzero(a > 0) + np.count_nonzero(b > 0) - common
-        yield dict(model_a=one.model_a, model_b=one.model_b, similarity=common / either)
+        yield dict(one._asdict(), similarity=common / either)
 
-    ends = pairs.select(F.struct(*_PAIR).alias("pair"), F.explode(F.array(*_PAIR)).alias("path"))
+    path = F.explode(F.array("model_a", "model_b")).alias("path")
+    ends = pairs.select(F.struct(*_PAIR).alias("pair"), path)
     per_salt = max(1, _RASTER_BYTES_PER_SALT // grid.granule_bytes)
     rasters = in_squares(granules, locate(ends)).select("path", "heights")
     both = salted_join(ends, rasters, ["path"], "pair", rows_per_salt=per_salt)
-    schema = "model_a string, model_b string, similarity double"
+    schema = f"{pairs.select(*_PAIR).schema.toDDL()}, similarity double"
     return map_groups(both.select("pair.*", "heights"), _PAIR, jaccard, schema)

@@ -13,7 +13,7 @@ from hypsotile.operators.surface import Surface, wide_side
 from hypsotile.operators.tasks import Columns, Output, Record
 from hypsotile.rasters.block import Block
 from hypsotile.rasters.heights import NEIGHBOURS
-from hypsotile.session import materialize
+from hypsotile.sources.parquet import save_interim
 
 CELL = ["gx", "gy"]
 # The columns that hold the heights of a cell's neighbours, in the order of NEIGHBOURS.
@@ -70,7 +70,7 @@ def smooth_elev(grid: Grid) -> Column:
 def accuracy_by_band(points: DataFrame, granules: DataFrame, grid: Grid) -> DataFrame:
     """Per band, the surface's error against measured heights, with an exact 90th percentile."""
     measured = points.where(is_finite("measured_elev"))
-    errors = materialize(
+    errors = save_interim(
         mapped_points(measured, granules, grid).select(
             band_of("elev").alias("band"), (F.col("elev") - F.col("measured_elev")).alias("error")
         )

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ from hypsotile.rasters import png
 
 # One shuffle gathers 4 ** 4 = 256 tiles and finishes four zooms: 50 MB of full-size pixels.
 ZOOMS_PER_SHUFFLE = 4
+# Finished tiles stream through in blocks of 2 ** 6 per side, each about a file's worth.
+_RIDER_ZOOMS = 6
 
 Level = dict[tuple[int, int], np.ndarray | None]
 
@@ -95,13 +98,17 @@ def grow(
     the plan a straight line in which nothing is computed twice, and leaves the result clustered by
     place for the writer.
     """
-    family = [*keys, "takes_part", "root_x", "root_y"]
+    family = [*keys, "takes_part", "root_z", "root_x", "root_y"]
     for finest in range(zoom, min_zoom, -ZOOMS_PER_SHUFFLE):
         root = max(finest - ZOOMS_PER_SHUFFLE, min_zoom)
         takes_part = f"z > {root} and z <= {finest}"
-        levels = f"if({takes_part}, z - {root}, {ZOOMS_PER_SHUFFLE})"
+        levels = f"if({takes_part}, z - {root}, {_RIDER_ZOOMS})"
         grouped = tiles.selectExpr(
-            "*", f"{takes_part} as takes_part", f"x >> {levels} root_x", f"y >> {levels} root_y"
+            "*",
+            f"{takes_part} as takes_part",
+            f"z - {levels} as root_z",
+            f"x >> {levels} as root_x",
+            f"y >> {levels} as root_y",
         )
         # The last shuffle has little work left, and is sized by bytes to make few, full files.
         grouped = spread(grouped, family) if root else grouped.repartition(*family)
@@ -112,10 +119,10 @@ def grow(
 
 def _extend_family(build: Callable[[list[Record], range], Output], zooms: range) -> RowsFunction:
     def extend(rows: Iterator[Record]) -> Output:
-        members = list(rows)
-        if members[0].takes_part:
-            return build(members, zooms)
-        return (member._asdict() for member in members)
+        first = next(rows)
+        if first.takes_part:
+            return build([first, *rows], zooms)
+        return (rider._asdict() for rider in chain([first], rows))
 
     return extend
 

@@ -21,14 +21,16 @@ def land_cells(granules: DataFrame, grid: Grid, palette: Palette = BANDS) -> Dat
     """One row per land cell with its place, height, band and packed colour."""
 
     def list_land(tile: Block) -> Output:
-        yield Columns(tile.cells(tile.heights > 0))
+        land = tile.cells(tile.heights > 0)
+        yield dict({name: land[name].astype(np.int32) for name in land}, x=tile.x, y=tile.y)
 
-    cells = Surface(granules, grid).map(list_land, "gx int, gy int, elev int")
+    schema = "x int, y int, gx array<int>, gy array<int>, elev array<int>"
+    tiles = Surface(granules, grid).map(list_land, schema)
+    keyed = tiles.withColumn("tile_key", tile_key(grid.base_zoom))
+    cells = keyed.select("tile_key", F.inline(F.arrays_zip("gx", "gy", "elev")))
     placed = cells.withColumns({**tile_of(grid), "band": band_of("elev", palette)})
-    key, colour = tile_key(grid.base_zoom), packed_colour("band", palette)
-    return placed.select(
-        "gx", "gy", key.alias("tile_key"), "cx", "cy", "elev", "band", colour.alias("colour")
-    )
+    colour = packed_colour("band", palette).alias("colour")
+    return placed.select("gx", "gy", "tile_key", "cx", "cy", "elev", "band", colour)
 
 
 def band_histograms(granules: DataFrame, grid: Grid, palette: Palette = BANDS) -> DataFrame:

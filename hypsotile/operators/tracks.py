@@ -15,6 +15,7 @@ STRETCH_SCHEMA = (
 )
 
 _ORDER = ["recorded_at", "point_id"]
+_PLACE = ["lat", "lng", "elev"]
 
 
 def profiles(mapped: DataFrame) -> DataFrame:
@@ -22,15 +23,17 @@ def profiles(mapped: DataFrame) -> DataFrame:
 
     Legs are summed within even slices of the order, and then between the ends of the slices.
     """
-    points = mapped.select("track_id", *_ORDER, F.struct("lat", "lng", "elev").alias("here"))
+    points = mapped.select("track_id", *_ORDER, F.struct(*_PLACE).alias("here"))
     within = Window.partitionBy("track_id", "slice").orderBy(*_ORDER)
-    legs = in_slices(points, "track_id", *_ORDER).withColumn("before", F.lag("here").over(within))
+    legs = in_slices(points, "track_id", *_ORDER).withColumns(
+        {"before": F.lag("here").over(within), "next_id": F.lead("point_id").over(within)}
+    )
     parts = legs.groupBy("track_id", "slice").agg(
         F.count("*").alias("n_points"),
         *(F.sum(value).alias(name) for name, value in _leg("before", "here").items()),
         F.max("here.elev").alias("max_elev"),
-        F.min_by("here", F.struct(*_ORDER)).alias("head"),
-        F.max_by("here", F.struct(*_ORDER)).alias("tail"),
+        _only_place(F.isnull("before")).alias("head"),
+        _only_place(F.isnull("next_id")).alias("tail"),
     )
     across = Window.partitionBy("track_id").orderBy("slice")
     links = _leg("before", "head")
@@ -74,6 +77,11 @@ def merge_stretches(pieces: DataFrame, gap: timedelta = STRETCH_GAP) -> DataFram
     return stretches.drop("stretch")
 
 
+def _only_place(chosen: Column) -> Column:
+    """``here`` of a group's one chosen row. Field by field, the aggregate needs no sort."""
+    return F.struct(*(F.max(F.when(chosen, F.col("here")[name])).alias(name) for name in _PLACE))
+
+
 def _leg(start: str, end: str) -> dict[str, Column]:
     """What the way between two points adds to a track. It is nothing if there is no start."""
     climb, zero = F.col(end)["elev"] - F.col(start)["elev"], F.lit(0)

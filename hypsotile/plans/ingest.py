@@ -70,7 +70,9 @@ def screen_files(files: DataFrame, grid: Grid, path: str) -> DataFrame:
     return save(judged, path, ["outcome"], raster_options("content", grid.granule_bytes))
 
 
-def rebalance(staged: DataFrame, path: str, max_files: int = STAGING_FILES) -> DataFrame:
+def rebalance(
+    staged: DataFrame, path: str, grid: Grid = FULL_GRID, max_files: int = STAGING_FILES
+) -> DataFrame:
     """Rewrite staged rows unchanged as at most ``max_files`` files, each path in one of them.
 
     Hashing fills files evenly once there are many paths. Fewer are dealt out in turn instead, over
@@ -85,7 +87,8 @@ def rebalance(staged: DataFrame, path: str, max_files: int = STAGING_FILES) -> D
         dealt = paths.withColumn("turn", F.row_number().over(Window.orderBy("path")) % files)
         placed = staged.join(F.broadcast(dealt), "path").repartitionById(files, "turn").drop("turn")
     file_no = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int")
-    return save(placed, path).withColumn("file_no", file_no)
+    written = save(placed, path, options=raster_options("elev.list.element", grid.granule_bytes))
+    return written.withColumn("file_no", file_no)
 
 
 def _screened_listing(spark: SparkSession, folder: str, grid: Grid, strict: bool) -> DataFrame:

@@ -80,9 +80,8 @@ def upsert_unless_older(
 def roll_back(puts: DataFrame, store: TileStore, moment: datetime) -> None:
     """Undo every put made at or after a moment, restoring each key from the log or deleting it."""
     undone = store.tiles().where(F.col("put_at") >= moment).select("tile_key", *ADDRESS)
-    earlier = puts.where(F.col("put_at") < moment).join(undone, "tile_key", "left_semi")
-    restored = put_ops.current_puts(earlier, store.grid).drop(*ADDRESS)
-    changes = undone.join(restored, "tile_key", "left")
+    restored = put_ops.current_puts(puts.where(F.col("put_at") < moment), store.grid)
+    changes = undone.join(restored, undone.columns, "left")
     store.upsert(changes.withColumn("deleted", F.isnull("put_id")))
 
 

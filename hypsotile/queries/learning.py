@@ -25,13 +25,13 @@ def terrain_type_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ground_cover_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ground cover that surveyors' labels suggest for every mapped point."""
-    predicted = ground.predict_cover(_points(spark, data_dir))
+    predicted = ground.predict_cover(_points(spark, data_dir, "cover"))
     return predicted.select("point_id", "held_out", "elev", "predicted_cover")
 
 
 def height_correction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mapped point's height, corrected for the bias that ground measurements reveal."""
-    corrected = ground.correct_heights(_points(spark, data_dir))
+    corrected = ground.correct_heights(_points(spark, data_dir, "measured_elev"))
     return corrected.select("point_id", "held_out", "elev", "corrected_elev")
 
 
@@ -40,7 +40,7 @@ def void_height_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return void_heights.predict_voids(file_granules(spark, data_dir), GRID)
 
 
-def _points(spark: SparkSession, data_dir: str) -> DataFrame:
-    positions, granules = SURVEY_POINTS.read(spark, data_dir), file_granules(spark, data_dir)
-    mapped = mapped_points(positions, granules, GRID, around=True)
-    return mapped.withColumn("held_out", F.col("track_id") % HOLD_OUT_EVERY == 0)
+def _points(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    held_out = (F.col("track_id") % HOLD_OUT_EVERY == 0).alias("held_out")
+    points = SURVEY_POINTS.read(spark, data_dir).select("point_id", "lat", "lng", held_out, target)
+    return mapped_points(points, file_granules(spark, data_dir), GRID, around=True)

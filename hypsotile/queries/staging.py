@@ -7,6 +7,7 @@ from hypsotile.functions.keys import ADDRESS
 from hypsotile.grid import FULL_GRID
 from hypsotile.operators import granules, mosaics, voids
 from hypsotile.operators.skew import latest
+from hypsotile.operators.tasks import Output, Record, map_rows
 from hypsotile.plans import ingest
 from hypsotile.queries.workspace import GRID, Workspace, file_granules, staged_granules, with_action
 from hypsotile.sources.parquet import small_batches
@@ -28,15 +29,16 @@ def ingest_incremental(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def stage_rebalance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rewrite the staged rows as evenly filled files, and tell which file holds each path."""
+
+    def add_up(row: Record) -> Output:
+        yield dict(row._asdict(), n_rows=1, n_values=len(row.elev), value_sum=row.elev.sum())
+
     staged = STAGED_GRANULES.read(spark, data_dir)
-    rows = ingest.rebalance(staged, Workspace(spark, out_dir).path("staging"))
-    row_sum = F.expr("aggregate(elev, 0L, (total, value) -> total + coalesce(value, 0))")
-    return rows.groupBy("path").agg(
-        F.count("*").alias("n_rows"),
-        F.sum(F.size("elev")).alias("n_values"),
-        F.sum(row_sum).alias("value_sum"),
-        F.min("file_no").alias("file_no"),
-    )
+    rows = ingest.rebalance(staged, Workspace(spark, out_dir).path("staging"), GRID)
+    schema = "path string, n_rows int, n_values int, value_sum bigint, file_no int"
+    totals = (F.sum(name).alias(name) for name in ("n_rows", "n_values", "value_sum"))
+    by_path = map_rows(rows.drop("staged_at"), add_up, schema).groupBy("path")
+    return by_path.agg(*totals, F.min("file_no").alias("file_no"))
 
 
 def elevation_clamp(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hypsotile.session import setting
+from hypsotile.session import scratch_path, setting
 
 _ROW_GROUP_BYTES = 64 << 20
 _READER_BATCH_SETTING = "spark.sql.parquet.columnarReaderBatchSize"
@@ -23,6 +23,11 @@ def save(
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def save_interim(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as a scratch table, which suits many small rows far better."""
+    return save(rows, scratch_path(rows.sparkSession, "interim"))
+
+
 def raster_options(column: str, row_bytes: int) -> dict[str, object]:
     """Writer options for a column that holds a raster in each row.
 

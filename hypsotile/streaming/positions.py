@@ -38,7 +38,8 @@ def track_stretches(
         column, row = (div(index, grid.granule_side) for index in cell_of(grid).values())
         squares = fresh.select((90 - row).alias("lat"), (column - 180).alias("lng"))
         pieces = stretch_pieces(mapped_points(fresh, in_squares(granules, squares), grid))
-        earlier = stretches.read().join(fresh, "track_id", "left_semi").drop("commit")
+        tracks = fresh.select("track_id").distinct()
+        earlier = stretches.read().join(tracks, "track_id", "left_semi").drop("commit")
         stretches.upsert(merge_stretches(earlier.unionByName(pieces)), batch.label)
         stretches.compact_if_fragmented()
 
