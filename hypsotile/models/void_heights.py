@@ -30,37 +30,37 @@ def predict_voids(granules: DataFrame, grid: Grid) -> DataFrame:
     gathers both its normal equations and the cells to predict.
     """
 
-    def gather(tile: Block) -> Output:
-        real = (tile.heights > 0) & (tile.heights <= HIGHEST_GROUND)
-        ringed = np.all([tile.core(real, dy, dx) for dy, dx in NEIGHBOURS], axis=0)
-        places = np.arange(tile.side)
-        test = is_test_cell(tile.west + places, tile.north + places[:, None])
-        void = tile.core(tile.covered & (tile.values == VOID))
-        wanted = ringed & (void | tile.core(real) & test)
-        training = ringed & tile.core(real) & ~test
-        around = tile.neighbours()
-        moments = _moments(around[:, training], tile.core()[training])
-        yield dict(tile.cells(wanted), around=around[:, wanted].ravel(), moments=moments.ravel())
-
-    tiles = materialize(Surface(granules, grid, halo=1).map(gather, _SCHEMA))
-    sums = tiles.select(F.posexplode("moments")).groupBy("pos").sum("col")
+    def gather(block: Block) -> Output:
+        real = (block.heights > 0) & (block.heights <= HIGHEST_GROUND)
+        ringed = np.all([block.core(real, dy, dx) for dy, dx in NEIGHBOURS], axis=0)
+        places = np.arange(block.side)
+        test = is_test_cell(block.west + places, block.north + places[:, None])
+        void = block.core(block.covered & (block.values == VOID))
+        wanted = ringed & (void | block.core(real) & test)
+        training = ringed & block.core(real) & ~test
+        around = block.neighbours()
+        moments = _moments(around[:, training], block.core()[training])
+        yield dict(block.cells(wanted), around=around[:, wanted].ravel(), moments=moments.ravel())
+
+    blocks = materialize(Surface(granules, grid, halo=1).map(gather, _SCHEMA))
+    sums = blocks.select(F.posexplode("moments")).groupBy("pos").sum("col")
     moments = np.zeros((_INPUTS, _INPUTS + 1))
     for index, total in sums.collect():
         moments.flat[index] = total
     # The ridge pulls towards the plain mean, which is the answer without any training cells.
     weights = np.linalg.solve(moments[:, :-1] + np.eye(_INPUTS), moments[:, -1])
 
-    def predict(tile: Record) -> Output:
-        around = tile.around.reshape(_INPUTS, -1)
+    def predict(block: Record) -> Output:
+        around = block.around.reshape(_INPUTS, -1)
         cleaned = _without_outliers(around)
         level = cleaned.mean(axis=0)
         learned = level + weights @ (cleaned - level)
         plain = around.mean(axis=0)
         predicted = learned if weights.any() else plain
-        yield Columns(tile._asdict(), neighbour_mean=plain, predicted_elev=predicted)
+        yield Columns(block._asdict(), neighbour_mean=plain, predicted_elev=predicted)
 
     schema = "gx int, gy int, elev int, neighbour_mean double, predicted_elev double"
-    return map_rows(tiles.drop("moments"), predict, schema).selectExpr(
+    return map_rows(blocks.drop("moments"), predict, schema).selectExpr(
         "gx",
         "gy",
         "if(elev = 0, 'void', 'test') as kind",

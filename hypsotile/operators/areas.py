@@ -66,7 +66,7 @@ def height_stats(areas: DataFrame, granules: DataFrame, grid: Grid) -> DataFrame
         .join(broadcast_if_small(covered, grid.block_count(side)), BLOCK, "left_semi")
         .selectExpr("area_id", *BLOCK, "outline.lat as lats", "outline.lng as lngs")
     )
-    fragments = Surface(granules, grid, side).fragments
+    fragments = Surface(granules, grid).fragments
     visits, fragments = add_salts(visits, fragments, BLOCK, "area_id", AREAS_PER_SALT)
     schema = (
         "area_id bigint, covered_cells bigint, land_cells bigint, elev_sum bigint, "

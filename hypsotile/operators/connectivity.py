@@ -71,12 +71,13 @@ def floods(granules: DataFrame, grid: Grid, rises: Sequence[int] = (5, 20, 100))
     rises = sorted(set(rises))
     outlasted = np.searchsorted(rises, np.arange(MAX_HEIGHT + 1)).astype(np.int16)
 
-    def count(x: int, y: int, heights: np.ndarray, levels: np.ndarray) -> Output:
-        heights, levels = heights[heights > 0], levels[heights > 0]
+    def count(tile: Block, levels: np.ndarray) -> Output:
+        land = tile.core() > 0
+        heights, levels = tile.core()[land], levels[land]
         for rank, rise in enumerate(rises):
             if low := np.count_nonzero(heights <= rise):
                 flooded = np.count_nonzero(levels <= rank)
-                yield dict(rise=rise, x=x, y=y, low_cells=low, flooded_cells=flooded)
+                yield dict(rise=rise, x=tile.x, y=tile.y, low_cells=low, flooded_cells=flooded)
 
     schema = "rise int, x int, y int, low_cells int, flooded_cells int"
     return _map_spill_levels(granules, grid, outlasted.take, SIDE_NEIGHBOURS, count, schema)
@@ -85,11 +86,11 @@ def floods(granules: DataFrame, grid: Grid, rises: Sequence[int] = (5, 20, 100))
 def filled_tiles(granules: DataFrame, grid: Grid) -> DataFrame:
     """Base tiles with land, and packed ``heights`` in which hollows are filled until they spill."""
 
-    def describe(x: int, y: int, heights: np.ndarray, levels: np.ndarray) -> Output:
-        depths = levels - heights
+    def describe(tile: Block, levels: np.ndarray) -> Output:
+        depths = levels - tile.core()
         yield dict(
-            x=x,
-            y=y,
+            x=tile.x,
+            y=tile.y,
             land_cells=np.count_nonzero(levels),
             lake_cells=np.count_nonzero(depths),
             depth_sum=depths.sum(),
@@ -146,10 +147,10 @@ def _map_spill_levels(
     grid: Grid,
     cost_of: Callable[[np.ndarray], np.ndarray],
     steps: Steps,
-    function: Callable[[int, int, np.ndarray, np.ndarray], Output],
+    function: Callable[[Block, np.ndarray], Output],
     schema: str,
 ) -> DataFrame:
-    """Apply ``function(x, y, heights, levels)`` to each base tile with land.
+    """Apply ``function(tile, levels)`` to each base tile with land.
 
     A cell's level is the cost of its cheapest way to the sea.
     """
@@ -161,8 +162,9 @@ def _map_spill_levels(
         found = _basins(block, cost_of, steps)
         settled = spanning.costs_to_sea(np.vstack([found.edges, border]))
         levels = np.maximum(cost_of(block.core()), _per_cell(found, settled, 2))
-        for x, y, place in block.land_tiles(grid.tile_side):
-            yield from function(x, y, block.core()[place], levels[place])
+        for tile in block.tiles(grid.tile_side):
+            if tile.core().any():
+                yield from function(tile, block.crop(levels, tile))
 
     return seams.solve(granules, grid, _WAYS_TO_SEA, graph_of, finish, schema)
 

@@ -36,7 +36,7 @@ def segments(granules: DataFrame, grid: Grid, levels: Sequence[int] = BANDS.tops
     schema = (
         "x int, y int, level int, start_gx double, start_gy double, end_gx double, end_gy double"
     )
-    return Surface(granules, grid, halo=1).map(list_segments, schema)
+    return Surface(granules, grid, halo=1).map_tiles(list_segments, schema)
 
 
 def vector_tiles(granules: DataFrame, grid: Grid, levels: Sequence[int] = BANDS.tops) -> DataFrame:
@@ -71,5 +71,5 @@ def vector_tiles(granules: DataFrame, grid: Grid, levels: Sequence[int] = BANDS.
             tiles = [tile for found in made for tile in found]
             yield from tiles
 
-    base = Surface(granules, grid, halo=1).map(draw, _TILE_SCHEMA)
+    base = Surface(granules, grid, halo=1, cpu_bound=True).map_tiles(draw, _TILE_SCHEMA)
     return grow(base, build, _TILE_SCHEMA, grid.base_zoom).drop(*Lines._fields)

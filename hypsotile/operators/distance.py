@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from hypsotile.grid import Grid
-from hypsotile.operators.surface import Surface, wide_side
+from hypsotile.operators.surface import Surface
 from hypsotile.operators.tasks import Output, Record, RowsFunction, map_groups
 from hypsotile.rasters.block import Block
 
@@ -33,8 +33,9 @@ def distance_tiles(granules: DataFrame, grid: Grid, coastal_steps: int = 5) -> D
         distances[:, [0, -1]] = settled.columns.reshape(2, -1).T
         distances[[0, -1]] = settled.rows.reshape(2, -1)
         distances = _spread(_spread(distances).T).T
-        for x, y, place in block.land_tiles(grid.tile_side):
-            yield dict(describe(distances[place]), x=x, y=y)
+        for tile in block.tiles(grid.tile_side):
+            if tile.core().any():
+                yield dict(describe(block.crop(distances, tile)), x=tile.x, y=tile.y)
 
     def describe(distances: np.ndarray) -> dict:
         land = distances[distances > 0]
@@ -46,7 +47,7 @@ def distance_tiles(granules: DataFrame, grid: Grid, coastal_steps: int = 5) -> D
             distances=distances.astype(">i4").tobytes(),
         )
 
-    blocks = Surface(granules, grid, wide_side(grid), halo=1)
+    blocks = Surface(granules, grid, halo=1)
     edges = blocks.map(measure_edges, _EDGES_SCHEMA)
     edges = map_groups(edges, ["y"], _sweep("x", "columns", "rows"), _EDGES_SCHEMA, ["x"])
     edges = map_groups(edges, ["x"], _sweep("y", "rows", "columns"), _EDGES_SCHEMA, ["y"])

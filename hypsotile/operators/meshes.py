@@ -48,7 +48,7 @@ def height_lattices(granules: DataFrame, grid: Grid) -> DataFrame:
             for (x, y), lattice in lattices.items():
                 yield dict(z=z, x=x, y=y, heights=pack(lattice))
 
-    base = Surface(granules, grid, halo=1).map(sample, _LATTICE_SCHEMA)
+    base = Surface(granules, grid, halo=1).map_tiles(sample, _LATTICE_SCHEMA)
     return grow(base, build, _LATTICE_SCHEMA, grid.base_zoom)
 
 

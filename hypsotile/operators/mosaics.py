@@ -40,7 +40,7 @@ def height_tiles(granules: DataFrame, grid: Grid) -> DataFrame:
     # A path names one square, so distinct paths per square add up to distinct paths per tile.
     squares = granules.groupBy(*SQUARE).agg(F.count_distinct("path").alias("n_paths"))
     paths = cover(squares, grid).groupBy(*BLOCK).agg(F.sum("n_paths").alias("n_paths"))
-    tiles = Surface(granules, grid).map(summarise, schema)
+    tiles = Surface(granules, grid).map_tiles(summarise, schema)
     return tiles.join(broadcast_if_small(paths, grid.tile_count), BLOCK, "left")
 
 
@@ -139,24 +139,28 @@ def height_changes(
     """Per base tile, how the cells that are land in both surfaces rose, sank or changed band."""
     bands = palette.band_table().astype(np.int16)
 
-    def compare(tile: Block, fragments: Iterator[Record]) -> Output:
-        later = Block.merge(fragments, tile.side)
-        land = (tile.heights > 0) & (later.heights > 0)
-        before, after = tile.heights[land], later.heights[land]
-        if (change := after - before).size:
-            yield dict(
-                x=tile.x,
-                y=tile.y,
-                compared_cells=change.size,
-                raised_cells=np.count_nonzero(change > NOISE_METRES),
-                lowered_cells=np.count_nonzero(change < -NOISE_METRES),
-                net_change=change.sum(),
-                band_changes=np.count_nonzero(bands[before] != bands[after]),
-            )
+    def compare(block: Block, fragments: Iterator[Record]) -> Output:
+        later = Block.merge(fragments, block.side).heights
+        for tile in block.tiles(grid.tile_side):
+            land = (tile.heights > 0) & (block.crop(later, tile) > 0)
+            if land.any():
+                changes = summarise(tile.heights[land], block.crop(later, tile)[land])
+                yield dict(changes, x=tile.x, y=tile.y)
+
+    def summarise(before: np.ndarray, after: np.ndarray) -> dict:
+        change = after - before
+        return dict(
+            compared_cells=change.size,
+            raised_cells=np.count_nonzero(change > NOISE_METRES),
+            lowered_cells=np.count_nonzero(change < -NOISE_METRES),
+            net_change=change.sum(),
+            band_changes=np.count_nonzero(bands.take(before) != bands.take(after)),
+        )
 
     schema = (
         "x int, y int, compared_cells int, raised_cells int, lowered_cells int, "
         "net_change bigint, band_changes int"
     )
-    before, after = Surface(old, grid), Surface(new, grid)
-    return map_visited(before.fragments, grid.tile_side, after.fragments, compare, schema)
+    earlier = Surface(old, grid)
+    visitors = Surface(new, grid).fragments
+    return map_visited(earlier.fragments, earlier.side, visitors, compare, schema)

@@ -43,7 +43,7 @@ def look_up(points: DataFrame, granules: DataFrame, grid: Grid, around: bool = F
         F.expr(f"collect_set(gy % {side} * {side} + gx % {side}) as cells")
     )
     schema = ", ".join(f"{name} int" for name in (*CELL, *steps))
-    heights = Surface(granules, grid, side, halo=int(around)).map_with(wanted, read_cells, schema)
+    heights = Surface(granules, grid, halo=int(around)).map_with(wanted, read_cells, schema)
     distinct, counts = placed.dropDuplicates(["point_id"]), placed.groupBy(*CELL).count()
     return salted_join(distinct, heights, CELL, "point_id", "left", counts=counts)
 

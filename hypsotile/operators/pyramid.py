@@ -12,18 +12,43 @@ from hypsotile.functions.keys import ADDRESS, ancestor
 from hypsotile.grid import Grid
 from hypsotile.layers import TERRAIN, Layer
 from hypsotile.operators.skew import broadcast_if_small
+from hypsotile.operators.surface import Surface, wide_zoom
 from hypsotile.operators.tasks import Output, Record, RowsFunction, map_runs, spread
 from hypsotile.operators.tiles import TILE_COLUMNS, TILE_SCHEMA, decoded
 from hypsotile.rasters import png
+from hypsotile.rasters.block import Block
 
 # One shuffle gathers 4 ** 4 = 256 tiles and finishes four zooms: 50 MB of full-size pixels.
 ZOOMS_PER_SHUFFLE = 4
 # Finished tiles stream through in blocks of 2 ** 6 per side, each about a file's worth.
 _RIDER_ZOOMS = 6
+# With small images, all remaining zooms are finished at once if their pixels fit in this much.
+_SMALL_FAMILY_BYTES = 16 << 20
+_GROWING_SCHEMA = f"{TILE_SCHEMA}, wanted boolean"
 
 Level = dict[tuple[int, int], np.ndarray | None]
 
 
+def draw_map(granules: DataFrame, grid: Grid, layers: Sequence[Layer] = (TERRAIN,)) -> DataFrame:
+    """All zooms of the map of some granules.
+
+    The task that draws a block of base tiles also makes the ancestors that lie within that block.
+    """
+    zoom = wide_zoom(grid)
+
+    def draw(block: Block) -> Output:
+        tiles = list(block.tiles(grid.tile_side))
+        for layer in layers:
+            level = {(tile.x, tile.y): layer.draw(tile, grid) for tile in tiles}
+            yield from _encoded(level, layer, grid.base_zoom)
+            for z in reversed(range(zoom, grid.base_zoom)):
+                level = parent_images(level, layer, grid)
+                yield from _encoded(level, layer, z)
+
+    surface = Surface(granules, grid, halo=max(layer.halo for layer in layers))
+    return _grow_images(surface.map(draw, _GROWING_SCHEMA), grid, layers, zoom, 0)
+
+
 def with_ancestors(
     tiles: DataFrame,
     grid: Grid,
@@ -74,15 +99,23 @@ def _grow_images(
         for z in zooms:
             parents = parent_images(levels.pop(z + 1), layer, grid)
             levels[z] |= parents
-            for (x, y), pixels in parents.items():
-                image = None if pixels is None else png.encode(pixels)
-                yield dict(layer=layer.name, z=z, x=x, y=y, png=image, wanted=True)
+            yield from _encoded(parents, layer, z)
 
     zoom = grid.base_zoom if zoom is None else zoom
-    grown = grow(rows, build, f"{TILE_SCHEMA}, wanted boolean", zoom, min_zoom, ["layer"])
+    remaining = zoom - min_zoom
+    step = ZOOMS_PER_SHUFFLE
+    if remaining > step and 4**remaining * grid.image_bytes <= _SMALL_FAMILY_BYTES:
+        step = remaining
+    grown = grow(rows, build, _GROWING_SCHEMA, zoom, min_zoom, ["layer"], step)
     return grown.where("wanted").drop("wanted")
 
 
+def _encoded(level: Level, layer: Layer, z: int) -> Output:
+    for (x, y), pixels in level.items():
+        image = None if pixels is None else png.encode(pixels)
+        yield dict(layer=layer.name, z=z, x=x, y=y, png=image, wanted=True)
+
+
 def grow(
     tiles: DataFrame,
     build: Callable[[list[Record], range], Output],
@@ -90,6 +123,7 @@ def grow(
     zoom: int,
     min_zoom: int = 0,
     keys: Sequence[str] = (),
+    zooms_per_shuffle: int = ZOOMS_PER_SHUFFLE,
 ) -> DataFrame:
     """Add the zooms from ``zoom - 1`` to ``min_zoom`` to tiles of any kind.
 
@@ -99,8 +133,8 @@ def grow(
     place for the writer.
     """
     family = [*keys, "takes_part", "root_z", "root_x", "root_y"]
-    for finest in range(zoom, min_zoom, -ZOOMS_PER_SHUFFLE):
-        root = max(finest - ZOOMS_PER_SHUFFLE, min_zoom)
+    for finest in range(zoom, min_zoom, -zooms_per_shuffle):
+        root = max(finest - zooms_per_shuffle, min_zoom)
         takes_part = f"z > {root} and z <= {finest}"
         levels = f"if({takes_part}, z - {root}, {_RIDER_ZOOMS})"
         grouped = tiles.selectExpr(

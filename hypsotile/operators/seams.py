@@ -49,7 +49,7 @@ class SeamProblem:
 
 def blocks_of(granules: DataFrame, grid: Grid) -> Surface:
     """The blocks that are the smallest parts of a solution."""
-    return Surface(granules, grid, wide_side(grid), halo=1, cpu_bound=True)
+    return Surface(granules, grid, halo=1, cpu_bound=True)
 
 
 def solve(

@@ -50,10 +50,10 @@ def height_quantiles(
 def height_histogram(granules: DataFrame, grid: Grid) -> DataFrame:
     """The number of land ``cells`` at each ``elev``: at most 32,767 rows."""
 
-    def count(tiles: Iterator[Block]) -> Output:
+    def count(blocks: Iterator[Block]) -> Output:
         counts = np.zeros(MAX_HEIGHT + 1, np.int64)
-        for tile in tiles:
-            found = np.bincount(tile.heights[tile.heights > 0])
+        for block in blocks:
+            found = np.bincount(block.heights[block.heights > 0])
             counts[: len(found)] += found
         heights = np.flatnonzero(counts)
         yield Columns(elev=heights, cells=counts[heights])
@@ -96,12 +96,12 @@ def sample_bands(
     """
     bands = palette.band_table()
 
-    def draw(tiles: Iterator[Block]) -> Output:
+    def draw(blocks: Iterator[Block]) -> Output:
         counts = np.zeros(len(palette.colours), np.int64)
         winners = [np.zeros((0, 4), np.int64) for _ in counts]
         cutoffs = np.full(len(counts), np.iinfo(np.int64).max)
-        for tile in tiles:
-            gx, gy, heights = tile.cells(tile.heights > 0).values()
+        for block in blocks:
+            gx, gy, heights = block.cells(block.heights > 0).values()
             lots, band = mix(mix(node_at(gx, gy)) + np.uint64(seed)).view(np.int64), bands[heights]
             counts += np.bincount(band, minlength=len(counts))
             hopeful = lots <= cutoffs[band]

@@ -45,7 +45,7 @@ class Surface:
     """The merged heights of some granules, in blocks of ``side`` cells with a ``halo``.
 
     Args:
-        side: By default that of a base tile, so that the blocks are the base tiles.
+        side: By default `wide_side`, so that a block is a whole number of base tiles.
         only: A frame of distinct ``x``, ``y`` to restrict the blocks to.
         cpu_bound: Whether blocks take so much work that they should be `spread`.
     """
@@ -59,12 +59,13 @@ class Surface:
         only: DataFrame | None = None,
         cpu_bound: bool = False,
     ) -> None:
-        side = side or grid.tile_side
+        side = side or wide_side(grid)
 
         def crop(lat: int, lng: int, values: np.ndarray) -> Output:
             return cut(values, grid.gx(lng), grid.gy(lat), side, halo)
 
         self.side, self.halo, self._cpu_bound = side, halo, cpu_bound
+        self._tile_side = grid.tile_side
         self.fragments = map_merged(granules, grid, crop, FRAGMENT_SCHEMA)
         if only is not None:
             wanted = broadcast_if_small(only.select(*BLOCK), grid.block_count(side))
@@ -78,6 +79,15 @@ class Surface:
 
         return self.scan(run, schema)
 
+    def map_tiles(self, function: Callable[[Block], Output], schema: str) -> DataFrame:
+        """Apply a function to every base tile that a granule lies on."""
+        side = self._tile_side
+
+        def run(block: Block) -> Output:
+            return (item for tile in block.tiles(side) for item in function(tile))
+
+        return self.map(run, schema)
+
     def scan(self, function: Callable[[Iterator[Block]], Output], schema: str) -> DataFrame:
         """Apply a function to all blocks of each task, also those covered in the halo only."""
         side, halo = self.side, self.halo
@@ -117,10 +127,15 @@ class Surface:
         return self.fragments.repartition(*BLOCK)
 
 
+def wide_zoom(grid: Grid) -> int:
+    """The zoom whose tiles make good blocks: wide enough that the cost per block does not tell."""
+    fitting = (z for z in range(grid.base_zoom) if grid.span(z) <= WIDE_BLOCK_CELLS)
+    return min(fitting, default=grid.base_zoom)
+
+
 def wide_side(grid: Grid) -> int:
-    """The side of a tile at some zoom, wide enough that the fixed cost per block does not tell."""
-    spans = map(grid.span, range(grid.base_zoom + 1))
-    return max((span for span in spans if span <= WIDE_BLOCK_CELLS), default=grid.tile_side)
+    """Cells per side of a tile at the `wide_zoom`."""
+    return grid.span(wide_zoom(grid))
 
 
 def square_of_block(block: Block) -> dict[str, int]:

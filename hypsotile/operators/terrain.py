@@ -25,7 +25,7 @@ def land_cells(granules: DataFrame, grid: Grid, palette: Palette = BANDS) -> Dat
         yield dict({name: land[name].astype(np.int32) for name in land}, x=tile.x, y=tile.y)
 
     schema = "x int, y int, gx array<int>, gy array<int>, elev array<int>"
-    tiles = Surface(granules, grid).map(list_land, schema)
+    tiles = Surface(granules, grid).map_tiles(list_land, schema)
     keyed = tiles.withColumn("tile_key", tile_key(grid.base_zoom))
     cells = keyed.select("tile_key", F.inline(F.arrays_zip("gx", "gy", "elev")))
     placed = cells.withColumns({**tile_of(grid), "band": band_of("elev", palette)})
@@ -39,7 +39,7 @@ def band_histograms(granules: DataFrame, grid: Grid, palette: Palette = BANDS) -
     def count(tile: Block) -> Output:
         yield dict(x=tile.x, y=tile.y, counts=_band_counts(tile.heights.ravel(), palette))
 
-    return Surface(granules, grid).map(count, "x int, y int, counts array<int>")
+    return Surface(granules, grid).map_tiles(count, "x int, y int, counts array<int>")
 
 
 def band_areas(granules: DataFrame, grid: Grid, palette: Palette = BANDS) -> DataFrame:
@@ -68,7 +68,7 @@ def height_summaries(granules: DataFrame, grid: Grid) -> DataFrame:
 
     schema = "z int, x int, y int, covered int, land int, low int, high int, total bigint"
     return (
-        lineage(Surface(granules, grid).map(summarise, schema))
+        lineage(Surface(granules, grid).map_tiles(summarise, schema))
         .groupBy(*ADDRESS)
         .agg(
             F.sum("covered").alias("covered_cells"),
@@ -96,19 +96,19 @@ def slope_stats(granules: DataFrame, grid: Grid) -> DataFrame:
                 yield dict(stats, x=tile.x, y=tile.y, facing=facing)
 
     schema = "x int, y int, facing string, cells int, mean_slope double, max_slope double"
-    return Surface(granules, grid, halo=1).map(summarise, schema)
+    return Surface(granules, grid, halo=1).map_tiles(summarise, schema)
 
 
 def spikes(granules: DataFrame, grid: Grid, jump: int = 500) -> DataFrame:
     """Cells over ``jump`` metres above or below all neighbours, with the neighbours' low median."""
 
-    def find(tile: Block) -> Output:
-        own, around = tile.core(), tile.neighbours()
+    def find(block: Block) -> Output:
+        own, around = block.core(), block.neighbours()
         above, below = own - around.max(axis=0) > jump, around.min(axis=0) - own > jump
-        if (found := (above | below) & tile.core(tile.covered)).any():
+        if (found := (above | below) & block.core(block.covered)).any():
             kinds = np.where(above[found], "spike", "pit")
             repaired = np.sort(around[:, found], axis=0)[3]
-            yield Columns(tile.cells(found), kind=kinds, repaired_elev=repaired)
+            yield Columns(block.cells(found), kind=kinds, repaired_elev=repaired)
 
     schema = "gx int, gy int, kind string, elev int, repaired_elev int"
     return Surface(granules, grid, halo=1).map(find, schema)
@@ -125,7 +125,7 @@ def summits(granules: DataFrame, grid: Grid, per_tile: int = 3) -> DataFrame:
         yield Columns(cells, z=grid.base_zoom, x=tile.x, y=tile.y)
 
     schema = "z int, x int, y int, gx int, gy int, elev int"
-    candidates = lineage(Surface(granules, grid, halo=1).map(best_of_tile, schema))
+    candidates = lineage(Surface(granules, grid, halo=1).map_tiles(best_of_tile, schema))
     # Spark applies the limit within each task before it shuffles, so zoom 0 is no hot spot.
     place = F.row_number().over(Window.partitionBy(*ADDRESS).orderBy(F.desc("elev"), "gy", "gx"))
     ranked = candidates.withColumn("place", place).where(F.col("place") <= per_tile)

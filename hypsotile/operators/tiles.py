@@ -29,7 +29,10 @@ def draw_base(
     layers: Sequence[Layer] = (TERRAIN,),
     only: DataFrame | None = None,
 ) -> DataFrame:
-    """Draw every base tile that a granule touches, in all layers, from one shuffle of heights."""
+    """Draw every base tile that a granule touches, in all layers, from one shuffle of heights.
+
+    ``only`` restricts that to the tiles in a frame of distinct ``x`` and ``y``.
+    """
 
     def draw(tile: Block) -> Output:
         for layer in layers:
@@ -37,7 +40,8 @@ def draw_base(
             yield dict(layer=layer.name, z=grid.base_zoom, x=tile.x, y=tile.y, png=image)
 
     halo = max(layer.halo for layer in layers)
-    return Surface(granules, grid, halo=halo, only=only).map(draw, TILE_SCHEMA)
+    side = None if only is None else grid.tile_side
+    return Surface(granules, grid, side, halo, only).map_tiles(draw, TILE_SCHEMA)
 
 
 def encode_images(images: DataFrame, grid: Grid) -> DataFrame:

@@ -12,7 +12,13 @@ from hypsotile.functions.keys import ADDRESS
 from hypsotile.grid import FULL_GRID, Grid
 from hypsotile.layers import TERRAIN, Layer
 from hypsotile.operators import granules as granule_ops
-from hypsotile.operators.pyramid import ZOOMS_PER_SHUFFLE, ancestors, siblings_of, with_ancestors
+from hypsotile.operators.pyramid import (
+    ZOOMS_PER_SHUFFLE,
+    ancestors,
+    draw_map,
+    siblings_of,
+    with_ancestors,
+)
 from hypsotile.operators.tiles import draw_base
 from hypsotile.plans.ingest import ingest, merge_granules
 from hypsotile.session import run_together
@@ -116,11 +122,6 @@ def finish_pyramid(
         log.info("stored zooms %d to %d", zoom - 1, last)
 
 
-def draw_map(granules: DataFrame, grid: Grid, layers: Sequence[Layer] = (TERRAIN,)) -> DataFrame:
-    """All zooms of the map of some granules as one lazy frame of tiles."""
-    return with_ancestors(draw_base(granules, grid, layers), grid, layers)
-
-
 def put_map(granules: DataFrame, store: TileStore, layers: Sequence[Layer] = (TERRAIN,)) -> None:
     """Put a whole map into a store in one commit. Tiles of the same key go, all others stay."""
     store.upsert(draw_map(granules, store.grid, layers))

@@ -11,9 +11,10 @@ from hypsotile.layers import GRADIENT, HEIGHTS, HILLSHADE
 from hypsotile.operators import contours, meshes, terrain
 from hypsotile.operators.granules import anchor_south_west
 from hypsotile.operators.mercator import mercator_map
+from hypsotile.operators.pyramid import draw_map
 from hypsotile.operators.savings import prune_flat
 from hypsotile.operators.tiles import checksum, map_pixels
-from hypsotile.plans.maps import draw_map, put_map
+from hypsotile.plans.maps import put_map
 from hypsotile.queries.workspace import (
     GRID,
     Workspace,

@@ -8,10 +8,9 @@ from hypsotile.functions import keys
 from hypsotile.functions.cells import tile_of
 from hypsotile.functions.heights import CHANNELS, band_colour, band_of, blended_colour
 from hypsotile.operators import granules, puts
-from hypsotile.operators.pyramid import ancestors
+from hypsotile.operators.pyramid import ancestors, draw_map
 from hypsotile.operators.statistics import height_histogram
 from hypsotile.operators.tiles import draw_base, map_pixels, with_checksum
-from hypsotile.plans.maps import draw_map
 from hypsotile.queries.staging import ELEV_MD5
 from hypsotile.queries.workspace import (
     GRID,

@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import product
 from typing import Any
 
 import numpy as np
@@ -76,14 +77,21 @@ class Block:
         """For each core cell, its eastern minus western and northern minus southern neighbour."""
         return self.core(dx=1) - self.core(dx=-1), self.core(dy=-1) - self.core(dy=1)
 
-    def land_tiles(self, side: int) -> Iterator[tuple[int, int, tuple[slice, slice]]]:
-        """``x``, ``y`` and the place in the core of each tile of ``side`` cells that has land."""
-        count = self.side // side
-        strips = self.core().reshape(count, side, -1).max(axis=1)
-        tops = strips.reshape(count, count, side).max(axis=2)
-        for row, column in np.argwhere(tops).tolist():
-            place = np.s_[row * side : (row + 1) * side, column * side : (column + 1) * side]
-            yield self.x * count + column, self.y * count + row, place
+    def tiles(self, side: int) -> Iterator["Block"]:
+        """The smaller blocks of ``side`` cells that a granule lies on, each with the same halo."""
+        count, extent = self.side // side, side + 2 * self.halo
+        for row, column in product(range(count), repeat=2):
+            top, left = row * side, column * side
+            place = np.s_[top : top + extent, left : left + extent]
+            x, y = self.x * count + column, self.y * count + row
+            tile = Block(x, y, side, self.halo, self.values[place], self.covered[place])
+            if tile.exists:
+                yield tile
+
+    def crop(self, core_raster: np.ndarray, tile: "Block") -> np.ndarray:
+        """The part of a raster over this block's core that lies under one of its `tiles`."""
+        top, left = tile.north - self.north, tile.west - self.west
+        return core_raster[top : top + tile.side, left : left + tile.side]
 
     def cells(self, mask: np.ndarray) -> dict[str, np.ndarray]:
         """``gx``, ``gy`` and ``elev`` of the core cells under a mask, row by row."""

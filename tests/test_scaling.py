@@ -48,7 +48,7 @@ def test_a_hot_square_leaves_each_task_only_once(spark):
     copies = spark.range(0, 2000, 1, 4).select(
         F.concat("id", F.lit("/N00E000.hgt")).alias("path"), F.now().alias("modified_at"), content
     )
-    fragments = surface.Surface(granules.from_files(copies, GRID), GRID).fragments
+    fragments = surface.Surface(granules.from_files(copies, GRID), GRID, GRID.tile_side).fragments
     assert {count for _, _, count in fragments.groupBy("x", "y").count().collect()} == {4}
 
 
@@ -84,7 +84,7 @@ def test_percentiles_over_slices_are_exact(spark, percent):
 
 @pytest.mark.parametrize(
     ("query", "shuffles"),
-    [(terrain.tile_band_counts, 1), (terrain.slope_aspect_stats, 1), (steps.pyramid_build, 3)],
+    [(terrain.tile_band_counts, 1), (terrain.slope_aspect_stats, 1), (steps.pyramid_build, 2)],
 )
 def test_plans_shuffle_no_more_than_they_must(spark, sample_dir, capsys, query, shuffles):
     assert len(re.findall(r"\bExchange ", final_plan(query(spark, sample_dir), capsys))) == shuffles

@@ -9,9 +9,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from hypsotile.grid import FULL_GRID
+from hypsotile.operators.pyramid import draw_map
 from hypsotile.operators.tiles import with_pixels
 from hypsotile.plans.exports import export_xyz
-from hypsotile.plans.maps import draw_map
 from hypsotile.sources.commits import CommittedTable
 from hypsotile.sources.files import FileTree, write_files
 from hypsotile.sources.landing import list_files, read_folder, with_contents

@@ -10,8 +10,8 @@ from pyspark.errors import StreamingQueryException
 
 from hypsotile.grid import COARSE_GRID as GRID
 from hypsotile.operators import granules, puts
+from hypsotile.operators.pyramid import draw_map
 from hypsotile.plans.maintenance import rejected_puts
-from hypsotile.plans.maps import draw_map
 from hypsotile.queries.workspace import Workspace, file_granules, logged_tiles
 from hypsotile.sources.tables import HEIGHT_FILES, SURVEY_POINTS, TILE_PUTS, InputTable
 from hypsotile.streaming import deliveries, positions, replica
