@@ -61,7 +61,7 @@ def _files_to_map(spark: SparkSession, options: Options) -> None:
 def _update(spark: SparkSession, options: Options) -> None:
     """Stage the new and changed files of a folder and redraw only what they touch."""
     staging = Staging(spark, options.staging, _grid(options))
-    ingest.ingest_changes(options.landing, staging)
+    ingest.ingest_changes(options.landing, staging, options.clamp, options.strict)
     maps.refresh_map(staging, _store(spark, options), _layers(options))
 
 
@@ -141,10 +141,13 @@ def _query(spark: SparkSession, options: Options) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    sizes, drawing, streaming, naming = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    groups = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    sizes, decoding, drawing, streaming, naming = groups
     sizes.add_argument("--granule-side", type=int, default=FULL_GRID.granule_side)
     sizes.add_argument("--image-side", type=int, default=FULL_GRID.image_side)
     sizes.add_argument("--base-zoom", type=int, default=FULL_GRID.base_zoom)
+    decoding.add_argument("--clamp", action="store_true", help="bring heights into 0..255")
+    decoding.add_argument("--strict", action="store_true", help="turn away wrong-sized files")
     drawing.add_argument("--layers", nargs="+", choices=STANDARD_LAYERS, default=[TERRAIN.name])
     streaming.add_argument("--interval", help="keep running, for example '1 minute' apart")
     streaming.add_argument("--files-per-batch", type=int, default=1000)
@@ -164,14 +167,12 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(location)
         return added
 
-    staging = command(_ingest, "landing staging", sizes)
-    staging.add_argument("--clamp", action="store_true", help="bring heights into 0..255")
-    staging.add_argument("--strict", action="store_true", help="turn away wrong-sized files")
+    command(_ingest, "landing staging", sizes, decoding)
     render = command(_render, "staging store", sizes, drawing)
     render.add_argument("--zooms-per-commit", type=int, default=ZOOMS_PER_SHUFFLE)
     command(_rerender, "staging store", sizes, drawing)
     command(_files_to_map, "landing staging store", sizes, drawing)
-    command(_update, "landing staging store", sizes, drawing)
+    command(_update, "landing staging store", sizes, decoding, drawing)
     command(_withdraw, "paths staging store", sizes, drawing)
     create = command(_create_store, "store", sizes)
     create.add_argument("--images", help="a table of rendered images to load")

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from bisect import bisect_left
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 from typing import ClassVar
@@ -101,6 +102,11 @@ class EncodedHeights(Layer):
         return np.stack([high, low, np.zeros_like(low)], axis=2).astype(np.uint8)
 
 
+def widest_halo(layers: Iterable[Layer]) -> int:
+    """The halo that lets all of some layers be drawn from the same tiles."""
+    return max(layer.halo for layer in layers)
+
+
 TERRAIN = Tinted("terrain")
 GRADIENT = Tinted("gradient", blend=True)
 HILLSHADE = Hillshade("hillshade")

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hypsotile.grid import MAX_HEIGHT, Grid
+from hypsotile.grid import LONGITUDES, MAX_HEIGHT, Grid
 from hypsotile.operators import seams
 from hypsotile.operators.tasks import Columns, Output, Record, RowsFunction, map_runs
 from hypsotile.rasters import spanning
@@ -17,8 +17,12 @@ from hypsotile.rasters.heights import NEIGHBOURS, SIDE_NEIGHBOURS, pack
 from hypsotile.rasters.nodes import Box, place_of, tag_of
 from hypsotile.session import materialize
 
-_COMPONENTS = seams.SeamProblem(3, 1, spanning.border_components, spanning.components)
-_WAYS_TO_SEA = seams.SeamProblem(3, 1, spanning.condense, spanning.costs_to_sea)
+_COMPONENTS = seams.SeamProblem(
+    spanning.WIDTH, overlap=1, condense=spanning.border_components, settle=spanning.components
+)
+_WAYS_TO_SEA = seams.SeamProblem(
+    spanning.WIDTH, overlap=1, condense=spanning.condense, settle=spanning.costs_to_sea
+)
 
 _PEAK_COLUMNS = ("gx", "gy", "elev", "saddle_elev")
 _PEAKS_SCHEMA = "x int, y int, graph binary, " + ", ".join(f"{c} array<int>" for c in _PEAK_COLUMNS)
@@ -34,14 +38,15 @@ def land_masses(granules: DataFrame, grid: Grid) -> DataFrame:
 
     def list_pieces(block: Block, border: np.ndarray) -> Output:
         found, land = basins(block), block.core() > 0
-        masses = _per_cell(found, spanning.components(np.vstack([found.land_edges, border])), 1)
+        nodes, firsts, _ = spanning.components(np.vstack([found.land_edges, border])).T
+        masses = _per_cell(found, nodes, firsts)[land]
         gx, gy, heights = block.cells(land).values()
-        squares = gy // grid.granule_side * 360 + gx // grid.granule_side
+        squares = gy // grid.granule_side * len(LONGITUDES) + gx // grid.granule_side
         coast = np.count_nonzero(block.neighbours(SIDE_NEIGHBOURS) == 0, axis=0)[land]
 
         # A piece is the part of one mass in one square of this block.
-        order = np.lexsort((squares, masses[land]))
-        keys = np.stack([masses[land], squares])[:, order]
+        order = np.lexsort((squares, masses))
+        keys = np.stack([masses, squares])[:, order]
         starts = np.flatnonzero(np.diff(keys, prepend=-1).any(axis=0))
         yield Columns(
             place_of(keys[0, starts]),
@@ -116,21 +121,24 @@ def prominent_peaks(granules: DataFrame, grid: Grid, min_prominence: int = 150)
         raise ValueError("min_prominence must be positive")
 
     def decide(edges: np.ndarray, x: int, y: int, side: int) -> dict:
-        decided, rest = spanning.escapes(edges, Box.of_block(x, y, side, 1), MAX_HEIGHT)
-        nodes, costs = decided[decided[:, 1] - tag_of(decided[:, 0]) >= min_prominence].T
-        peaks = [*place_of(nodes).values(), MAX_HEIGHT - tag_of(nodes), MAX_HEIGHT - costs]
-        return dict(zip(_PEAK_COLUMNS, np.array(peaks, np.int32)), x=x, y=y, graph=rest.tobytes())
+        decided, rest = spanning.escapes(edges, Box.of_block(x, y, side, overlap=1), MAX_HEIGHT)
+        nodes, costs = decided.T
+        elev, saddle = MAX_HEIGHT - tag_of(nodes), MAX_HEIGHT - costs
+        peaks = np.array([*place_of(nodes).values(), elev, saddle], np.int32)
+        prominent = peaks[:, elev - saddle >= min_prominence]
+        return dict(zip(_PEAK_COLUMNS, prominent), x=x, y=y, graph=rest.tobytes())
 
     def decide_blocks(blocks: Iterator[Block]) -> Output:
         for block in blocks:
             if block.heights[:-1, :-1].any():
-                hills = _basins(block, lambda heights: MAX_HEIGHT - heights, NEIGHBOURS, True)
+                hills = _basins(block, _depth_below_top, NEIGHBOURS, tagged=True)
                 yield decide(hills.land_edges, block.x, block.y, block.side)
 
     def decide_groups(side: int) -> RowsFunction:
         def run(rows: Iterator[Record]) -> Output:
             members = list(rows)
-            yield decide(seams.read_graph(members, 3), members[0].group_x, members[0].group_y, side)
+            edges = seams.read_graph(members, spanning.WIDTH)
+            yield decide(edges, members[0].group_x, members[0].group_y, side)
 
         return run
 
@@ -142,6 +150,10 @@ def prominent_peaks(granules: DataFrame, grid: Grid, min_prominence: int = 150)
     return peaks.withColumn("prominence", F.col("elev") - F.col("saddle_elev"))
 
 
+def _depth_below_top(heights: np.ndarray) -> np.ndarray:
+    return MAX_HEIGHT - heights
+
+
 def _map_spill_levels(
     granules: DataFrame,
     grid: Grid,
@@ -160,8 +172,8 @@ def _map_spill_levels(
 
     def finish(block: Block, border: np.ndarray) -> Output:
         found = _basins(block, cost_of, steps)
-        settled = spanning.costs_to_sea(np.vstack([found.edges, border]))
-        levels = np.maximum(cost_of(block.core()), _per_cell(found, settled, 2))
+        nodes, _, costs = spanning.costs_to_sea(np.vstack([found.edges, border])).T
+        levels = np.maximum(cost_of(block.core()), _per_cell(found, nodes, costs))
         for tile in block.tiles(grid.tile_side):
             if tile.core().any():
                 yield from function(tile, block.crop(levels, tile))
@@ -172,12 +184,13 @@ def _map_spill_levels(
 def _basins(
     block: Block, cost_of: Callable[[np.ndarray], np.ndarray], steps: Steps, tagged: bool = False
 ) -> spanning.Basins:
+    """The basins of a block's core and the lines to its west and north, which it shares."""
     heights = block.heights[:-1, :-1]
-    box = Box.of_block(block.x, block.y, block.side, 1)
+    box = Box.of_block(block.x, block.y, block.side, overlap=1)
     return spanning.find_basins(cost_of(heights), heights > 0, box, steps, tagged)
 
 
-def _per_cell(basins: spanning.Basins, settled: np.ndarray, column: int) -> np.ndarray:
-    """Spread one column of the settled rows over the core cells. The sea gets 0."""
-    values = settled[np.searchsorted(settled[:, 0], basins.nodes[1:]), column]
-    return np.append(0, values)[basins.labels[1:, 1:]]
+def _per_cell(basins: spanning.Basins, nodes: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Give each core cell the value of its basin among some sorted nodes. The sea gets 0."""
+    per_basin = values[np.searchsorted(nodes, basins.nodes[1:])]
+    return np.append(0, per_basin)[basins.labels[1:, 1:]]

@@ -16,6 +16,7 @@ from hypsotile.operators.tasks import Output, Record, RowsFunction, map_groups
 from hypsotile.rasters.block import Block
 
 _NO_SEA = 1 << 30
+# The distances on a block's first and last column, and on its first and last row.
 _EDGES_SCHEMA = "x int, y int, columns array<int>, rows array<int>"
 
 
@@ -68,6 +69,7 @@ def _sweep(axis: str, across: str, along: str) -> RowsFunction:
         side = crossing.shape[2]
         places = np.array([block[axis] for block in blocks])[:, None] * side + [0, side - 1]
         crossing = _spread(crossing.reshape(-1, side).T, places.ravel()).T.reshape(crossing.shape)
+        # The two kinds of edge meet in the corners.
         running[:, :, [0, -1]] = crossing[:, :, [0, -1]].swapaxes(1, 2)
         for block, first, second in zip(blocks, crossing, _spread(running)):
             yield block | {across: first.ravel(), along: second.ravel()}

@@ -13,7 +13,7 @@ from hypsotile.rasters import flow
 from hypsotile.rasters.block import Block
 from hypsotile.rasters.nodes import Box, place_of, tag_of
 
-_FLOW = seams.SeamProblem(flow.WIDTH, 0, flow.condense, flow.inflows)
+_FLOW = seams.SeamProblem(flow.WIDTH, overlap=0, condense=flow.condense, settle=flow.inflows)
 
 
 def basins(granules: DataFrame, grid: Grid) -> DataFrame:

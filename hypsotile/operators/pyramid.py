@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from hypsotile.functions.keys import ADDRESS, ancestor
 from hypsotile.grid import Grid
-from hypsotile.layers import TERRAIN, Layer
+from hypsotile.layers import TERRAIN, Layer, widest_halo
+from hypsotile.operators.granules import cover
 from hypsotile.operators.skew import broadcast_if_small
 from hypsotile.operators.surface import Surface, wide_zoom
 from hypsotile.operators.tasks import Output, Record, RowsFunction, map_runs, spread
-from hypsotile.operators.tiles import TILE_COLUMNS, TILE_SCHEMA, decoded
+from hypsotile.operators.tiles import TILE_COLUMNS, TILE_SCHEMA, decoded, draw_base
 from hypsotile.rasters import png
 from hypsotile.rasters.block import Block
 
@@ -24,6 +25,7 @@ ZOOMS_PER_SHUFFLE = 4
 _RIDER_ZOOMS = 6
 # With small images, all remaining zooms are finished at once if their pixels fit in this much.
 _SMALL_FAMILY_BYTES = 16 << 20
+# A tile that is not wanted only lends its pixels to its parent.
 _GROWING_SCHEMA = f"{TILE_SCHEMA}, wanted boolean"
 
 Level = dict[tuple[int, int], np.ndarray | None]
@@ -45,7 +47,7 @@ def draw_map(granules: DataFrame, grid: Grid, layers: Sequence[Layer] = (TERRAIN
                 level = parent_images(level, layer, grid)
                 yield from _encoded(level, layer, z)
 
-    surface = Surface(granules, grid, halo=max(layer.halo for layer in layers))
+    surface = Surface(granules, grid, halo=widest_halo(layers))
     return _grow_images(surface.map(draw, _GROWING_SCHEMA), grid, layers, zoom, 0)
 
 
@@ -55,19 +57,13 @@ def with_ancestors(
     layers: Sequence[Layer] = (TERRAIN,),
     zoom: int | None = None,
     min_zoom: int = 0,
-    siblings: DataFrame | None = None,
 ) -> DataFrame:
     """Tiles of one zoom, by default the base, together with their ancestors down to ``min_zoom``.
 
     A tile whose ``png`` is null or unsound counts as missing, and a parent with only such children
-    gets a null ``png``. An address may come twice, and the row with a ``png`` then wins.
-    ``siblings`` are tiles of any zoom that take part in their parents but are not returned; see
-    `siblings_of`.
+    gets a null ``png``.
     """
-    rows = tiles.select(*TILE_COLUMNS, F.lit(True).alias("wanted"))
-    if siblings is not None:
-        rows = rows.union(siblings.select(*TILE_COLUMNS, F.lit(False)))
-    return _grow_images(rows, grid, layers, zoom, min_zoom)
+    return _grow_images(_marked(tiles, wanted=True), grid, layers, zoom, min_zoom)
 
 
 def ancestors(
@@ -78,8 +74,28 @@ def ancestors(
     min_zoom: int = 0,
 ) -> DataFrame:
     """Like `with_ancestors`, but without the given tiles themselves."""
-    rows = tiles.select(*TILE_COLUMNS, F.lit(False).alias("wanted"))
-    return _grow_images(rows, grid, layers, zoom, min_zoom)
+    return _grow_images(_marked(tiles, wanted=False), grid, layers, zoom, min_zoom)
+
+
+def redraw(
+    squares: DataFrame, granules: DataFrame, stored: DataFrame, grid: Grid, layers: Sequence[Layer]
+) -> DataFrame:
+    """Exactly the tiles over some changed squares, with a null ``png`` for those that are gone.
+
+    Base tiles are drawn from the granules. Their ancestors take their other children from the
+    stored tiles, and so never paint sea over older land.
+    """
+    covered = cover(squares, grid, widest_halo(layers)).withColumn("z", F.lit(grid.base_zoom))
+    touched = covered.select(*ADDRESS).distinct()
+    erased = touched.withColumn("layer", F.explode(F.lit([layer.name for layer in layers])))
+    drawn = draw_base(granules, grid, layers, only=touched)
+    base = _marked(drawn.unionByName(erased, allowMissingColumns=True), wanted=True)
+    siblings = _marked(_siblings(covered, stored, grid), wanted=False)
+    return _grow_images(base.union(siblings), grid, layers, grid.base_zoom, 0)
+
+
+def _marked(tiles: DataFrame, wanted: bool) -> DataFrame:
+    return tiles.selectExpr(*TILE_COLUMNS, f"{wanted} as wanted")
 
 
 def _grow_images(
@@ -89,6 +105,7 @@ def _grow_images(
 
     def build(members: list[Record], zooms: range) -> Output:
         layer = by_name[members[0].layer]
+        # Where an address comes both erased and drawn, the drawing wins.
         nulls_first = sorted(members, key=lambda row: row.png is not None)
         distinct = {(row.z, row.x, row.y): row for row in nulls_first}
         levels: dict[int, Level] = defaultdict(dict)
@@ -183,11 +200,8 @@ def lineage(tiles: DataFrame) -> DataFrame:
     return repeated.withColumns(ancestor("levels"))
 
 
-def siblings_of(changed: DataFrame, stored: DataFrame, grid: Grid) -> DataFrame:
-    """The stored tiles that share a parent with a changed tile or with one of its ancestors.
-
-    With them, `with_ancestors` redraws exactly the ancestors of the changed tiles.
-    """
+def _siblings(changed: DataFrame, stored: DataFrame, grid: Grid) -> DataFrame:
+    """The other stored tiles that share a parent with a changed tile or one of its ancestors."""
     line = lineage(changed.select(*ADDRESS)).where("z > 0")
     family = line.withColumn("step", F.explode(F.lit([0, 1, 2, 3]))).selectExpr(
         "z", "x ^ (step & 1) as x", "y ^ (step >> 1) as y", "step = 0 as redrawn"

@@ -1,5 +1,6 @@
 """The distribution of land heights: histograms, quantiles, class breaks and samples."""
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -94,27 +95,16 @@ def sample_bands(
     Every cell's lot is a hash of its place, and the least lots win. A task keeps only its own
     winners, and the draw is the same under any partitioning.
     """
-    bands = palette.band_table()
 
     def draw(blocks: Iterator[Block]) -> Output:
-        counts = np.zeros(len(palette.colours), np.int64)
-        winners = [np.zeros((0, 4), np.int64) for _ in counts]
-        cutoffs = np.full(len(counts), np.iinfo(np.int64).max)
+        bands, lotteries = palette.band_table(), defaultdict(lambda: _Lottery(size))
         for block in blocks:
-            gx, gy, heights = block.cells(block.heights > 0).values()
-            lots, band = mix(mix(node_at(gx, gy)) + np.uint64(seed)).view(np.int64), bands[heights]
-            counts += np.bincount(band, minlength=len(counts))
-            hopeful = lots <= cutoffs[band]
-            entrants = np.stack([column[hopeful] for column in (lots, gx, gy, heights)], axis=1)
-            for number in np.unique(band[hopeful]):
-                pool = np.vstack([winners[number], entrants[band[hopeful] == number]])
-                winners[number] = pool[np.argsort(pool[:, 0])[:size]]
-                if len(pool) >= size:
-                    cutoffs[number] = winners[number][-1, 0]
-        for cells, drawn in zip(counts, winners):
-            # The task's count for the band rides on its first winner.
-            tally = cells * (np.arange(len(drawn)) == 0)
-            yield Columns(zip(("lot", "gx", "gy", "elev"), drawn.T), cells=tally)
+            cells = block.cells(block.heights > 0)
+            lots = mix(mix(node_at(cells["gx"], cells["gy"])) + np.uint64(seed))
+            entrants, band = {"lot": lots.view(np.int64), **cells}, bands.take(cells["elev"])
+            for number in np.flatnonzero(np.bincount(band)):
+                lotteries[number].enter(entrants, band == number)
+        return (lottery.result() for lottery in lotteries.values())
 
     schema = "lot bigint, gx int, gy int, elev int, cells bigint"
     drawn = Surface(granules, grid).scan(draw, schema)
@@ -128,3 +118,28 @@ def sample_bands(
         }
     )
     return ranked.where(F.col("place") <= size).select("gx", "gy", "elev", "band", "weight")
+
+
+class _Lottery:
+    """Within a task, the cells with the least lots so far, and how many have taken part."""
+
+    def __init__(self, size: int) -> None:
+        self._size = size
+        self._entered = 0
+        self._cutoff = np.iinfo(np.int64).max
+        self._winners: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(0, np.int64))
+
+    def enter(self, cells: dict[str, np.ndarray], chosen: np.ndarray) -> None:
+        self._entered += np.count_nonzero(chosen)
+        hopeful = np.flatnonzero(chosen & (cells["lot"] <= self._cutoff))
+        pool = {name: np.append(self._winners[name], cells[name][hopeful]) for name in cells}
+        best = np.argsort(pool["lot"])[: self._size]
+        self._winners = {name: values[best] for name, values in pool.items()}
+        if len(best) == self._size:
+            self._cutoff = self._winners["lot"][-1]
+
+    def result(self) -> Columns:
+        """The winners, of which the first carries the count of all ``cells``."""
+        counts = np.zeros_like(self._winners["lot"])
+        counts[0] = self._entered
+        return Columns(self._winners, cells=counts)

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from hypsotile.grid import Grid
-from hypsotile.layers import TERRAIN, Layer
+from hypsotile.layers import TERRAIN, Layer, widest_halo
 from hypsotile.operators.surface import Surface
 from hypsotile.operators.tasks import Output, Record, map_partitions, map_rows
 from hypsotile.rasters import png
@@ -39,9 +39,8 @@ def draw_base(
             image = png.encode(layer.draw(tile, grid))
             yield dict(layer=layer.name, z=grid.base_zoom, x=tile.x, y=tile.y, png=image)
 
-    halo = max(layer.halo for layer in layers)
     side = None if only is None else grid.tile_side
-    return Surface(granules, grid, side, halo, only).map_tiles(draw, TILE_SCHEMA)
+    return Surface(granules, grid, side, widest_halo(layers), only).map_tiles(draw, TILE_SCHEMA)
 
 
 def encode_images(images: DataFrame, grid: Grid) -> DataFrame:

@@ -24,6 +24,8 @@ from hypsotile.session import materialize
 # ``holes`` are cell numbers within the square. The matching ``steps`` are 0 while unfilled.
 FILL_COLUMNS = "holes array<int>, steps array<int>"
 
+# ``ringed`` is a square's packed values inside one line of its neighbours'. A square is ``waiting``
+# while it has holes that depend on others, and ``moving`` if its last step may have opened more.
 _STATE_SCHEMA = f"x int, y int, ringed binary, {FILL_COLUMNS}, waiting boolean, moving boolean"
 
 
@@ -81,6 +83,8 @@ def _fill_together(waiting: DataFrame, side: int, steps_taken: int) -> DataFrame
 
 
 def _advance(side: int, steps_taken: int) -> RowsFunction:
+    """Lay a square and its neighbours out three by three, fill them all, and keep the middle."""
+
     def run(squares: Iterator[Record]) -> Output:
         values = np.full((3 * side + 2,) * 2, VOID, np.int16)
         holes = np.zeros(values.shape, bool)

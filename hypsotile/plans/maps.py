@@ -8,26 +8,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hypsotile.functions.keys import ADDRESS
 from hypsotile.grid import FULL_GRID, Grid
-from hypsotile.layers import TERRAIN, Layer
+from hypsotile.layers import TERRAIN, Layer, widest_halo
 from hypsotile.operators import granules as granule_ops
-from hypsotile.operators.pyramid import (
-    ZOOMS_PER_SHUFFLE,
-    ancestors,
-    draw_map,
-    siblings_of,
-    with_ancestors,
-)
+from hypsotile.operators.pyramid import ZOOMS_PER_SHUFFLE, ancestors, draw_map, redraw
 from hypsotile.operators.tiles import draw_base
 from hypsotile.plans.ingest import ingest, merge_granules
 from hypsotile.session import run_together
+from hypsotile.sources.commits import Marks
 from hypsotile.sources.staging import Staging, read_staged
 from hypsotile.sources.tile_store import TileStore
 
 log = logging.getLogger(__name__)
 
-# Commit labels: the store is complete down to this zoom; it shows this version of staging.
+# Commit marks: the store is complete down to this zoom; it shows this version of staging.
 _ZOOM = "zoom"
 _STAGED = "staged"
 
@@ -50,19 +44,24 @@ def build_map(
     zooms_per_commit: int = ZOOMS_PER_SHUFFLE,
 ) -> BuildReport:
     """The render job: draw a staging table into an empty store, or finish a build that stopped."""
+    version = Staging(spark, staging_path, grid).version()
     staged = read_staged(spark, staging_path, grid)
     granules = granule_ops.named(staged)
     store = TileStore(spark, store_path, grid)
     skipped = store.side_table("skipped", "path string", ["path"])
+    resuming = store.progress(_ZOOM) is not None
+
+    def build() -> None:
+        if not resuming:
+            store_base(draw_base(granules, grid, layers), store, {_STAGED: version})
+        finish_pyramid(store, layers, zooms_per_commit=zooms_per_commit)
 
     def report() -> int:
-        if not skipped.version():
+        if not resuming or not skipped.version():
             skipped.create(staged.where("lat is null").select("path").distinct())
         return granules.count()
 
-    _, granules_read = run_together(
-        spark, lambda: build_by_zoom(granules, store, layers, 0, zooms_per_commit), report
-    )
+    _, granules_read = run_together(spark, build, report)
     log.info("read %d granules; skipped paths are in %s/skipped", granules_read, store_path)
     return BuildReport(store, granules_read, skipped.read().select("path"))
 
@@ -94,11 +93,11 @@ def build_by_zoom(
     finish_pyramid(store, layers, min_zoom, zooms_per_commit)
 
 
-def store_base(tiles: DataFrame, store: TileStore) -> None:
+def store_base(tiles: DataFrame, store: TileStore, marks: Marks | None = None) -> None:
     """Begin a pyramid in an empty store with its base tiles."""
     if store.version() and not store.read().isEmpty():
         raise ValueError("the store holds other tiles; create it anew or put the map over them")
-    store.create(tiles, f"{_ZOOM}-{store.grid.base_zoom}")
+    store.create(tiles, {**(marks or {}), _ZOOM: store.grid.base_zoom})
 
 
 def finish_pyramid(
@@ -118,7 +117,7 @@ def finish_pyramid(
     for zoom in range(complete, min_zoom, -zooms_per_commit):
         last = max(zoom - zooms_per_commit, min_zoom)
         children = store.read().where(f"z = {zoom}")
-        store.append(ancestors(children, store.grid, layers, zoom, last), f"{_ZOOM}-{last}")
+        store.append(ancestors(children, store.grid, layers, zoom, last), {_ZOOM: last})
         log.info("stored zooms %d to %d", zoom - 1, last)
 
 
@@ -147,38 +146,33 @@ def refresh_map(staging: Staging, store: TileStore, layers: Sequence[Layer] = (T
     """Make a store show what staging holds now, in one commit.
 
     The store records the version of staging that it shows, so only tiles under later changes are
-    drawn, and a refresh that failed is made up for by the next one.
+    drawn, and a refresh that failed is made up for by the next one. A store that shows no version
+    of this table is rebuilt. ``layers`` must name all layers of the store.
     """
     history, shown = staging.history(), store.progress(_STAGED) or 0
     if not history or history[-1].number == shown:
         return
-    label = f"{_STAGED}-{history[-1].number}"
+    marks = {_STAGED: history[-1].number, _ZOOM: 0}
     if shown < history[0].number:
-        store.create(draw_map(staging.read(), store.grid, layers), label)
+        store.create(draw_map(staging.read(), store.grid, layers), marks)
         return
+
+    finish_pyramid(store, layers)
     changed = granule_ops.locate(staging.changed_keys(since=shown))
-    redrawn = _redraw(changed, staging.read(), store, layers)
-    if redrawn is not None:
-        store.upsert(redrawn.withColumn("deleted", F.isnull("png")), label)
-
-
-def _redraw(
-    changed: DataFrame, granules: DataFrame, store: TileStore, layers: Sequence[Layer]
-) -> DataFrame | None:
-    """The tiles over some changed squares. Those that no longer exist have a null ``png``."""
-    grid, halo = store.grid, max(layer.halo for layer in layers)
-    # At most 181 + 360 numbers. As a filter they let the scan skip the rest of staging.
-    degrees = changed.agg(F.collect_set("lat"), F.collect_set("lng")).first()
-    if not degrees[0]:
-        return None
+    # At most 181 + 360 numbers.
+    lats, lngs = changed.agg(F.collect_set("lat"), F.collect_set("lng")).first()
+    if lats:
+        nearby = _near(staging.read(), lats, lngs, store.grid, widest_halo(layers))
+        redrawn = redraw(changed, nearby, store.read(), store.grid, layers)
+        store.upsert(redrawn.withColumn("deleted", F.isnull("png")), marks)
+
+
+def _near(
+    granules: DataFrame, lats: Sequence[int], lngs: Sequence[int], grid: Grid, halo: int
+) -> DataFrame:
+    """Keep what can share a tile with the given degrees, by a filter that reaches the scan."""
     reach = math.ceil((grid.tile_side + 2 * halo) / grid.granule_side)
-    for name, found in zip(granule_ops.SQUARE, degrees):
-        near = {degree + step for degree in found for step in range(-reach, reach + 1)}
+    for name, degrees in (("lat", lats), ("lng", lngs)):
+        near = {degree + step for degree in degrees for step in range(-reach, reach + 1)}
         granules = granules.where(f"{name} in {tuple(sorted(near))}")
-
-    covered = granule_ops.cover(changed, grid, halo).withColumn("z", F.lit(grid.base_zoom))
-    touched = covered.select(*ADDRESS).distinct()
-    drawn = draw_base(granules, grid, layers, only=touched)
-    erased = touched.withColumn("layer", F.explode(F.lit([layer.name for layer in layers])))
-    base = drawn.unionByName(erased, allowMissingColumns=True)
-    return with_ancestors(base, grid, layers, siblings=siblings_of(covered, store.read(), grid))
+    return granules

@@ -12,6 +12,8 @@ import numpy as np
 
 from hypsotile.rasters.nodes import SEA, Box, node_at
 
+WIDTH = 3
+
 _IMPASSABLE = np.iinfo(np.int64).max
 
 
@@ -41,9 +43,13 @@ def find_basins(
     steps: Sequence[tuple[int, int]],
     tag_with_cost: bool = False,
 ) -> Basins:
-    """Reduce a block to a graph that is far smaller but has the same cheapest paths."""
+    """Reduce a block to a graph that is far smaller but has the same cheapest paths.
+
+    With ``tag_with_cost``, nodes sort by cost before they sort by place.
+    """
     side = len(costs)
     cells = np.arange(costs.size).reshape(side, side)
+    # A rank is a cost with the cell's number in its low bits, so no two are equal.
     ranks = np.full((side + 2, side + 2), _IMPASSABLE)
     own = ranks[1:-1, 1:-1]
     np.copyto(own, costs.astype(np.int64) << 32 | cells, where=land)

@@ -21,6 +21,9 @@ _FOLDER_PREFIX = "commit="
 _MAX_LIVE_COMMITS = 32
 _LARGE_TABLE_BYTES = 256 << 20
 
+# A writer's own notes on how far it has come. They are committed together with the rows.
+Marks = Mapping[str, int]
+
 
 class Kind(StrEnum):
     """What a commit does to the rows before it."""
@@ -32,11 +35,24 @@ class Kind(StrEnum):
 
 
 class Commit(NamedTuple):
-    """A finished write. The label is the writer's own note of what the write completed."""
+    """A finished write. All of it is in the marker's name, so a listing gives the history."""
 
     number: int
     kind: Kind
-    label: str
+    marks: Marks
+
+    @classmethod
+    def parse(cls, marker: str) -> "Commit":
+        """The commit that a marker such as ``00000002.append.zoom=4`` stands for."""
+        number, kind, *marks = marker.split(".")
+        pairs = (mark.split("=") for mark in marks)
+        return cls(int(number), Kind(kind), {name: int(value) for name, value in pairs})
+
+    @property
+    def marker(self) -> str:
+        """The name of the commit's marker file."""
+        marks = (f"{name}={value}" for name, value in self.marks.items())
+        return ".".join([f"{self.number:08d}", self.kind, *marks])
 
 
 class CommittedTable:
@@ -61,18 +77,16 @@ class CommittedTable:
 
     def history(self) -> list[Commit]:
         """The commits since the table was last created, oldest first."""
-        markers = (name.split(".", 2) for name in self._markers.names())
-        commits = sorted(Commit(int(number), Kind(kind), label) for number, kind, label in markers)
-        return _since_last(commits, {Kind.CREATE})
+        return _since_last(sorted(map(Commit.parse, self._markers.names())), {Kind.CREATE})
 
     def version(self) -> int:
         """The number of the last commit, 0 if the table does not exist."""
         return max((commit.number for commit in self.history()), default=0)
 
     def progress(self, name: str) -> int | None:
-        """The number in the last label of the form ``<name>-<number>``, if there is one."""
-        labels = (commit.label.rpartition("-") for commit in reversed(self.history()))
-        return next((int(number) for prefix, _, number in labels if prefix == name), None)
+        """The last value of a mark since the table was created, if it has one."""
+        marked = (commit for commit in reversed(self.history()) if name in commit.marks)
+        return next((commit.marks[name] for commit in marked), None)
 
     def read(self) -> DataFrame:
         """The rows as of now, with the ``commit`` that wrote each. Later writes do not show."""
@@ -97,17 +111,17 @@ class CommittedTable:
         """A table that lives in a subfolder of this one, such as its quarantine."""
         return CommittedTable(self.spark, f"{self._root.uri}/{name}", schema, key)
 
-    def create(self, rows: DataFrame | None = None, label: str = "") -> None:
+    def create(self, rows: DataFrame | None = None, marks: Marks | None = None) -> None:
         """Drop whatever the table holds and start again, empty or with the given rows."""
-        self._commit(Kind.CREATE, rows, label)
+        self._commit(Kind.CREATE, rows, marks)
 
-    def append(self, rows: DataFrame, label: str = "") -> None:
+    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows whose keys are not in the table yet."""
-        self._commit(Kind.APPEND, rows, label)
+        self._commit(Kind.APPEND, rows, marks)
 
-    def upsert(self, rows: DataFrame, label: str = "") -> None:
+    def upsert(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Replace all rows of the given rows' keys. A row with a true ``deleted`` only removes."""
-        self._commit(Kind.UPSERT, rows, label)
+        self._commit(Kind.UPSERT, rows, marks)
 
     def delete(self, rows: DataFrame) -> None:
         """Remove the keys of the given rows."""
@@ -115,7 +129,7 @@ class CommittedTable:
 
     def compact(self) -> None:
         """Rewrite the rows as a single commit, so that reading needs no join."""
-        self._commit(Kind.COMPACT, self._cluster(self.read()), "")
+        self._commit(Kind.COMPACT, self._cluster(self.read()), None)
 
     def compact_if_fragmented(self) -> None:
         """Compact once enough small commits have piled up to slow readers down."""
@@ -137,16 +151,17 @@ class CommittedTable:
         """Distribute rows over files when the table is compacted."""
         return rows
 
-    def _commit(self, kind: Kind, rows: DataFrame | None, label: str) -> None:
+    def _commit(self, kind: Kind, rows: DataFrame | None, marks: Marks | None) -> None:
         number = max(self._folder_numbers(), default=0) + 1
         if rows is None:
             Folder(self.spark.sparkContext, self._folder(number)).create()
         else:
             writer = self._conform(self._complete(rows)).write.options(**self._options)
             writer.partitionBy(*self._partition_by).parquet(self._folder(number))
-        self._markers.create_file(f"{number:08d}.{kind}.{label or 'done'}")
+        self._markers.create_file(Commit(number, kind, marks or {}).marker)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
+        """The rows in the table's schema, with nulls for the columns that they lack."""
         given = set(rows.columns)
         fields = StructType.fromDDL(f"{self._schema}, deleted boolean")
         sources = {field.name: field.name if field.name in given else "null" for field in fields}

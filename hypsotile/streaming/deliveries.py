@@ -34,7 +34,7 @@ def stage_files(files: DataFrame, staging: Staging, runner: Runner) -> Streaming
 
     def append(batch: Batch, table: CommittedTable, rows: DataFrame) -> None:
         if not batch.is_in(table):
-            table.append(rows, batch.label)
+            table.append(rows, batch.marks)
 
     def handle(batch: Batch) -> None:
         run_together(
@@ -63,7 +63,7 @@ def keep_map_current(
         if not batch.is_in(squares):
             arrived = granules.from_files(batch.rows, squares.grid)
             known = granules.in_squares(squares.read(), arrived).drop("commit")
-            squares.upsert(merged_squares(known.unionByName(arrived), squares.grid), batch.label)
+            squares.upsert(merged_squares(known.unionByName(arrived), squares.grid), batch.marks)
         refresh_map(squares, store, layers)
         squares.compact_if_fragmented()
         store.compact_if_fragmented()

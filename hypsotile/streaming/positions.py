@@ -40,7 +40,7 @@ def track_stretches(
         pieces = stretch_pieces(mapped_points(fresh, in_squares(granules, squares), grid))
         tracks = fresh.select("track_id").distinct()
         earlier = stretches.read().join(tracks, "track_id", "left_semi").drop("commit")
-        stretches.upsert(merge_stretches(earlier.unionByName(pieces)), batch.label)
+        stretches.upsert(merge_stretches(earlier.unionByName(pieces)), batch.marks)
         stretches.compact_if_fragmented()
 
     placed = points.where(is_position()).select("point_id", "track_id", "recorded_at", "lat", "lng")

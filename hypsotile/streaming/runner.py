@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hypsotile.session import SHUFFLE_SETTING, setting, ship_package
-from hypsotile.sources.commits import CommittedTable
+from hypsotile.sources.commits import CommittedTable, Marks
 
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
@@ -21,9 +21,9 @@ class Batch:
     number: int
 
     @property
-    def label(self) -> str:
-        """The commit label under which a table remembers this batch."""
-        return f"{self.stream_id}-{self.number}"
+    def marks(self) -> Marks:
+        """What a table commits with this batch, to remember it by."""
+        return {self.stream_id: self.number}
 
     def is_in(self, table: CommittedTable) -> bool:
         """Whether an earlier attempt has committed this batch to a table."""

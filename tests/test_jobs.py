@@ -232,6 +232,7 @@ def test_the_command_line_goes_from_files_to_an_exported_map(spark, tmp_path, st
 
     land(tmp_path / "in", SQUARES[5:])
     run("update", "in", "staging", "store")
+    assert 0 < last_written(store, "z").count() < store.read().count()
     (tmp_path / "faulty.txt").write_text(name_of(*SQUARES[0][:2]))
     run("withdraw", "faulty.txt", "staging", "store")
     run("repair", "store")

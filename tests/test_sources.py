@@ -59,7 +59,7 @@ def test_a_deleted_key_can_come_back(table):
 
 def test_a_table_is_readable_before_it_exists_and_empty_once_recreated(table):
     assert table.version() == 0 and content(table.read()) == {}
-    table.create(rows(table, a=1), "load-4")
+    table.create(rows(table, a=1), {"load": 4})
     assert table.progress("load") == 4
     table.create()
     assert table.progress("load") is None and content(table.read()) == {}
@@ -77,7 +77,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(table):
 
 def test_compaction_keeps_rows_and_progress_and_removes_no_file(table, tmp_path):
     table.create(rows(table, a=1, b=1))
-    table.upsert(rows(table, b=2), "feed-7")
+    table.upsert(rows(table, b=2), {"feed": 7, "other": 1})
     files = set(tmp_path.rglob("*"))
     table.compact()
     assert content(table.read()) == {"a": 1, "b": 2} and table.progress("feed") == 7
