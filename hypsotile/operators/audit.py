@@ -50,7 +50,7 @@ def put_faults(puts: DataFrame, grid: Grid) -> DataFrame:
 def parent_states(tiles: DataFrame, grid: Grid, layer: Layer = TERRAIN) -> DataFrame:
     """Compare each parent with the image that its children make. Unsound tiles count as absent."""
 
-    def judge(address: tuple[int, int, int], family: Iterator[Version]) -> dict:
+    def assess(address: tuple[int, int, int], family: Iterator[Version]) -> dict:
         z, x, y = address
         images = {(row.z, row.x, row.y): pixels for row, pixels in family}
         stored = images.pop(address, None)
@@ -63,9 +63,9 @@ def parent_states(tiles: DataFrame, grid: Grid, layer: Layer = TERRAIN) -> DataF
         state = "differs" if wrong else "ok"
         return dict(verdict, state=state, wrong_pixels=wrong, drowned_pixels=drowned)
 
-    def judge_all(rows: Iterator[Record]) -> Output:
+    def assess_all(rows: Iterator[Record]) -> Output:
         families = groupby(_sound(rows, grid), lambda version: version[0][:3])
-        return (judge(address, family) for address, family in families)
+        return (assess(address, family) for address, family in families)
 
     # Every tile goes to its own family and to its parent's.
     roles = tiles.withColumn("levels", F.explode(F.lit([0, 1])))
@@ -75,7 +75,7 @@ def parent_states(tiles: DataFrame, grid: Grid, layer: Layer = TERRAIN) -> DataF
     schema = (
         "z int, x int, y int, n_children int, state string, wrong_pixels int, drowned_pixels int"
     )
-    states = map_partitions(families, judge_all, schema)
+    states = map_partitions(families, assess_all, schema)
     return states.select(tile_key().alias("tile_key"), "*").drop(*ADDRESS)
 
 

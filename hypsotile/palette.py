@@ -51,7 +51,7 @@ class Palette:
 
 SEA_COLOUR = (0, 75, 255)
 
-# The standard terrain bands: sea, grass, swamp, rock, scree and snow.
+# The standard terrain bands: sea, grass, swamp, rock, cappuccino and snow.
 BANDS = Palette(
     tops=(0, 200, 600, 2000, 3500),
     colours=(

@@ -66,8 +66,8 @@ def screen_files(files: DataFrame, grid: Grid, path: str) -> DataFrame:
     Both are written in one pass without a shuffle. Returns all files with their ``verdict``.
     """
     outcome = F.expr("if(verdict = 'ok', 'accepted', 'quarantined')")
-    judged = quality.with_verdict(files, grid).withColumn("outcome", outcome)
-    return save(judged, path, ["outcome"], raster_options("content", grid.granule_bytes))
+    screened = quality.with_verdict(files, grid).withColumn("outcome", outcome)
+    return save(screened, path, ["outcome"], raster_options("content", grid.granule_bytes))
 
 
 def rebalance(

@@ -95,7 +95,7 @@ class CommittedTable:
         if upserts := [commit for commit in live[1:] if commit.kind is Kind.UPSERT]:
             newer = self._scan(upserts).select(*self.key, "commit")
             if self._root.size() > _LARGE_TABLE_BYTES:
-                # Spark would judge the keys by the size of their files and shuffle all the rows.
+                # Spark would take the keys to be as large as their files, and shuffle all rows.
                 newer = broadcast_if_small(newer, newer.count())
             same_key = [rows[name].eqNullSafe(newer[name]) for name in self.key]
             rows = rows.join(newer, [*same_key, newer["commit"] > rows["commit"]], "left_anti")
@@ -170,10 +170,11 @@ class CommittedTable:
         )
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+        if not commits:
+            return self._conform(self.spark.range(1).limit(0)).selectExpr("*", "0 as commit")
         reader = self.spark.read.schema(f"{self._schema}, deleted boolean, commit int")
-        if commits:
-            reader = reader.option("basePath", self._root.uri)
-        return reader.parquet(*(self._folder(commit.number) for commit in commits))
+        folders = (self._folder(commit.number) for commit in commits)
+        return reader.option("basePath", self._root.uri).parquet(*folders)
 
     def _live(self) -> list[Commit]:
         return _since_last(self.history(), {Kind.CREATE, Kind.COMPACT})

@@ -1,6 +1,7 @@
 """The paths that only large or skewed inputs take give the same results, and plans stay lean."""
 
 import re
+from contextlib import ExitStack
 
 import numpy as np
 import pytest
@@ -71,6 +72,21 @@ def test_areas_give_the_same_results_when_salted_and_not_broadcast(spark, sample
         assert_matches_sql(packs, overlays_sql.AREA_TILE_PACKS, sample_dir)
 
 
+def test_adaptive_skew_handling_never_tears_a_block_apart(spark, given_dir):
+    eager_to_split = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1,
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 0.5,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
+    }
+    scattered = file_granules(spark, given_dir).repartition(6, "path")
+    expected = rows_of(rivers(scattered, GRID))
+    with ExitStack() as stack:
+        for name, value in eager_to_split.items():
+            stack.enter_context(setting(spark, name, value))
+        assert_rows(rivers(scattered, GRID), expected)
+
+
 @pytest.mark.parametrize("percent", [1, 90, 100])
 def test_percentiles_over_slices_are_exact(spark, percent):
     rows = spark.range(2001).selectExpr("int(log2(id + 1)) as key", "id * 37 % 101 / 4 as value")
