@@ -18,6 +18,7 @@ STAGING_FILES = 434
 MAX_DEALT_PATHS = 50_000
 
 _PATHS_PER_FILE = 10
+_BYTES_PER_TASK = 1 << 30
 
 
 def ingest(
@@ -99,9 +100,11 @@ def _screened_listing(spark: SparkSession, folder: str, grid: Grid, strict: bool
 
 
 def _read_granules(listing: DataFrame, folder: str, grid: Grid, clamp: bool) -> DataFrame:
-    order, tasks = [*granules.SQUARE, "path"], busy_width(listing.sparkSession)
-    wanted = listing.where("fault is null").repartitionByRange(tasks, *order)
-    files = landing.with_contents(wanted.sortWithinPartitions(*order), folder)
+    wanted, order = listing.where("fault is null"), [*granules.SQUARE, "path"]
+    total_bytes = wanted.agg(F.sum("length")).first()[0] or 0
+    tasks = max(busy_width(listing.sparkSession), total_bytes // _BYTES_PER_TASK)
+    by_square = wanted.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    files = landing.with_contents(by_square, folder)
     decoded = granules.from_files(files, grid)
     return granules.clamp(decoded, grid) if clamp else decoded
 

@@ -39,8 +39,9 @@ class Workspace:
         return save(rows, self.path(name))
 
     def save_rasters(self, tiles: DataFrame, name: str, column: str) -> DataFrame:
-        """Like `save`, for a table with one base tile's raster per row."""
-        return save(tiles, self.path(name), options=raster_options(column, 4 * GRID.tile_side**2))
+        """Like `save`, for a table with one base tile's raster per row, sorted by address."""
+        options = raster_options(column, 4 * GRID.tile_side**2)
+        return save(tiles.sortWithinPartitions("x", "y"), self.path(name), options=options)
 
 
 def file_granules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,9 +20,13 @@ class Mesh(NamedTuple):
 
 
 def triangulate(lattice: np.ndarray, tolerance: float) -> Mesh:
-    """A mesh from which no height of the lattice is more than ``tolerance`` away."""
+    """A mesh from which no height of the lattice is more than ``tolerance`` away.
+
+    The border is followed exactly, so meshes that share one fit together without a gap.
+    """
     heights = lattice.ravel().astype(float)
     depths = _all_triangles(len(lattice))
+    on_border = np.pad(np.zeros_like(lattice[1:-1, 1:-1], bool), 1, constant_values=True).ravel()
 
     # A triangle is off by at most its halves' error plus the gap at the vertex that splits it.
     bounds = np.zeros(len(heights))
@@ -30,6 +34,7 @@ def triangulate(lattice: np.ndarray, tolerance: float) -> Mesh:
     for a, b, _ in reversed(depths[:-1]):
         middle = (a + b) // 2
         gap = abs(heights[middle] - (heights[a] + heights[b]) / 2)
+        gap[on_border[middle] & (gap > 0)] = np.inf
         np.maximum.at(bounds, middle, gap + halves.reshape(2, -1).max(axis=0))
         halves = bounds[middle]
 

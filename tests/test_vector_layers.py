@@ -99,12 +99,13 @@ def mesh_heights(u, v, elev, triangles, side: int) -> np.ndarray:
 
 
 @pytest.mark.parametrize("tolerance", [0, 30, 300, 10**6])
-def test_a_mesh_stays_within_its_tolerance(tolerance):
+def test_a_mesh_stays_within_its_tolerance_and_is_exact_on_its_border(tolerance):
     lattice = hills(3, 17, 17)
     mesh = triangulate(lattice, tolerance)
     v, u = np.divmod(mesh.vertices, 17)
-    error = abs(mesh_heights(u, v, lattice[v, u], mesh.triangles, 16) - lattice.ravel()).max()
-    assert error <= mesh.error + 1e-9 and mesh.error <= tolerance
+    errors = abs(mesh_heights(u, v, lattice[v, u], mesh.triangles, 16).reshape(17, 17) - lattice)
+    assert errors.max() <= mesh.error + 1e-9 and mesh.error <= tolerance
+    assert np.allclose([errors[[0, -1]], errors.T[[0, -1]]], 0)
 
 
 def test_a_plane_needs_two_triangles():
