@@ -1,6 +1,7 @@
 """What the batch jobs write, and what happens when they stop or run again."""
 
 import os
+import shutil
 from collections import Counter
 from functools import partial
 from pathlib import Path
@@ -10,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from hypsotile import cli
-from hypsotile.grid import COARSE_GRID
+from hypsotile.grid import COARSE_GRID, Grid
 from hypsotile.layers import HILLSHADE, TERRAIN
 from hypsotile.plans import ingest, maintenance, maps, reports
 from hypsotile.queries import deliveries, overlays
@@ -115,6 +116,19 @@ def test_a_stopped_build_is_finished_from_the_store_alone(spark, store, tmp_path
     assert set(tmp_path.rglob("*")) == files
 
 
+@pytest.mark.parametrize("grid", [Grid(13, 4, 0), Grid(13, 6, 5), Grid(13, 8, 10)], ids=str)
+def test_other_grids_give_one_map_whichever_way_it_is_built(spark, tmp_path, grid):
+    granules = granules_of(spark, SQUARES, grid)
+    built, grown = (TileStore(spark, str(tmp_path / name), grid) for name in ("built", "grown"))
+    maps.build_by_zoom(granules, built)
+    staging = Staging(spark, str(tmp_path / "staging"), grid)
+    maps.add_delivery(granules.where("lng < 0"), staging, grown)
+    maps.add_delivery(granules, staging, grown)
+    expected = rows_of(built.read().select(*TILE))
+    assert {z for _, z, *_ in expected} == set(range(grid.base_zoom + 1))
+    assert_rows(grown.read().select(*TILE), expected)
+
+
 def test_a_build_does_not_drop_a_filled_store(spark, store):
     maps.put_map(granules_of(spark, SQUARES[:1]), store)
     with pytest.raises(ValueError, match="holds other tiles"):
@@ -259,6 +273,25 @@ def test_the_command_line_follows_a_folder_however_old_its_files_are(tmp_path, s
     assert_rows(staging.read().select("path"), paths)
 
 
+def test_the_command_line_draws_over_a_store_and_bundles_it(tmp_path, store):
+    land(tmp_path / "in", SQUARES[:2])
+    run_command(tmp_path, "files-to-map", "in", "staging", "store")
+    run_command(tmp_path, "rerender", "staging", "store")
+    assert_shows(store, SQUARES[:2])
+    cli.main(["export", str(tmp_path / "store"), str(tmp_path / "web"), "--bundles"])
+    assert len(pq.read_table(tmp_path / "web/terrain-index")) == store.read().count()
+
+
+def test_the_command_line_replicates_a_log_and_rolls_it_back(sample_dir, tmp_path, store):
+    (tmp_path / "log").mkdir()
+    shutil.copy(TILE_PUTS.path(sample_dir), tmp_path / "log")
+    run_command(tmp_path, "follow-puts", "log", "store", "progress")
+    cli.main(["roll-back", str(tmp_path / "log"), str(tmp_path / "store"), "2024-03-15"])
+    kept = (put for put in stores.log(sample_dir) if put["address"] and put["put_at"] < day(15))
+    expected = {put["tile_key"]: put["put_id"] for put in kept}
+    assert_rows(store.read().select("tile_key", "put_id"), expected.items())
+
+
 def test_the_command_line_runs_a_query_by_name(spark, sample_dir, tmp_path):
     cli.main(["query", "tile_mosaic", sample_dir, str(tmp_path)])
     result, tiles = (pq.read_table(tmp_path / name) for name in ("result", "height_tiles"))
