@@ -19,7 +19,7 @@ from hypsotile.sources.parquet import save_interim
 
 # A cell that is this far from the median of its neighbours is a spike or a void, not ground.
 _FAULT_METRES = 300
-# Rarer labels than the commonest hundred are typing errors, and never the best answer.
+# The tree chooses among this many of the commonest labels, so stray spellings cannot swell it.
 _MAX_LABELS = 100
 _TREE_DEPTH = 6
 _MIN_POINTS_PER_KNOT = 5

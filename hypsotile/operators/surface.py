@@ -164,6 +164,7 @@ def map_visited(
             elif block:
                 yield from function(block, run_of_rows)
 
+    # The fragments get a null mark, which sorts first.
     marked = visitors.selectExpr("*", "true as visiting")
     both = fragments.unionByName(marked, allowMissingColumns=True)
     return map_groups(both, keys, run, schema, order=["visiting"])

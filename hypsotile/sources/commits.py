@@ -56,7 +56,11 @@ class Commit(NamedTuple):
 
 
 class CommittedTable:
-    """A Parquet table with a fixed schema, whose rows are replaced and deleted by key."""
+    """A Parquet table with a fixed schema, whose rows are replaced and deleted by key.
+
+    ``sizes`` are numbers that its rows only make sense with. They are recorded with each commit,
+    and a table that was written with other sizes is refused.
+    """
 
     def __init__(
         self,
@@ -66,18 +70,22 @@ class CommittedTable:
         key: Sequence[str],
         partition_by: Sequence[str] = (),
         options: Mapping[str, object] | None = None,
+        sizes: Marks | None = None,
     ) -> None:
         self.spark = spark
         self.key = list(key)
         self._schema = schema
         self._partition_by = list(partition_by)
         self._options = {"compression": "zstd", **(options or {})}
+        self._sizes = dict(sizes or {})
         self._root = Folder(spark.sparkContext, path)
         self._markers = Folder(spark.sparkContext, f"{self._root.uri}/_commits")
 
     def history(self) -> list[Commit]:
         """The commits since the table was last created, oldest first."""
-        return _since_last(sorted(map(Commit.parse, self._markers.names())), {Kind.CREATE})
+        commits = self._commits()
+        self._check_sizes(commits)
+        return commits
 
     def version(self) -> int:
         """The number of the last commit, 0 if the table does not exist."""
@@ -152,13 +160,15 @@ class CommittedTable:
         return rows
 
     def _commit(self, kind: Kind, rows: DataFrame | None, marks: Marks | None) -> None:
+        if kind is not Kind.CREATE:
+            self._check_sizes(self._commits())
         number = max(self._folder_numbers(), default=0) + 1
         if rows is None:
             Folder(self.spark.sparkContext, self._folder(number)).create()
         else:
             writer = self._conform(self._complete(rows)).write.options(**self._options)
             writer.partitionBy(*self._partition_by).parquet(self._folder(number))
-        self._markers.create_file(Commit(number, kind, marks or {}).marker)
+        self._markers.create_file(Commit(number, kind, self._sizes | dict(marks or {})).marker)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The rows in the table's schema, with nulls for the columns that they lack."""
@@ -176,6 +186,14 @@ class CommittedTable:
         folders = (self._folder(commit.number) for commit in commits)
         return reader.option("basePath", self._root.uri).parquet(*folders)
 
+    def _commits(self) -> list[Commit]:
+        return _since_last(sorted(map(Commit.parse, self._markers.names())), {Kind.CREATE})
+
+    def _check_sizes(self, commits: Sequence[Commit]) -> None:
+        for name, size in self._sizes.items():
+            if commits and (written := commits[0].marks.get(name)) != size:
+                raise ValueError(f"{self._root.uri} was written with {name} {written}, not {size}")
+
     def _live(self) -> list[Commit]:
         return _since_last(self.history(), {Kind.CREATE, Kind.COMPACT})
 

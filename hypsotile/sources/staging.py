@@ -18,7 +18,8 @@ class Staging(CommittedTable):
     def __init__(self, spark: SparkSession, path: str, grid: Grid, extra: str = "") -> None:
         schema = f"{granules.SCHEMA}, {extra}" if extra else granules.SCHEMA
         options = raster_options("heights", grid.granule_bytes)
-        super().__init__(spark, path, schema, key=["path"], options=options)
+        sizes = {"granule_side": grid.granule_side}
+        super().__init__(spark, path, schema, key=["path"], options=options, sizes=sizes)
         self.grid = grid
 
     @property

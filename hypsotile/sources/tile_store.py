@@ -1,5 +1,7 @@
 """The tile store: PNG tiles by layer and ``z/x/y``."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,10 @@ class TileStore(CommittedTable):
     def __init__(self, spark: SparkSession, path: str, grid: Grid, extra: str = "") -> None:
         schema = f"{_SCHEMA}, {extra}" if extra else _SCHEMA
         options = raster_options("png", grid.image_bytes)
-        super().__init__(spark, path, schema, ["layer", *ADDRESS], ["z"], options)
+        key = ["layer", *ADDRESS]
+        super().__init__(
+            spark, path, schema, key, partition_by=["z"], options=options, sizes=asdict(grid)
+        )
         self.grid = grid
 
     def tiles(

@@ -3,6 +3,7 @@
 import os
 import shutil
 from collections import Counter
+from collections.abc import Sequence
 from functools import partial
 from pathlib import Path
 
@@ -37,8 +38,8 @@ def land(folder: Path, squares, seconds: int = 1000) -> None:
         os.utime(file, (seconds, seconds))
 
 
-def run_command(folder: Path, command: str, *names: str) -> None:
-    cli.main([command, *(str(folder / name) for name in names), *TINY_SIZES])
+def run_command(folder: Path, command: str, *names: str, more: Sequence[str] = ()) -> None:
+    cli.main([command, *(str(folder / name) for name in names), *more, *TINY_SIZES])
 
 
 def assert_shows(store: TileStore, squares, layers=(TERRAIN,)) -> None:
@@ -278,7 +279,7 @@ def test_the_command_line_draws_over_a_store_and_bundles_it(tmp_path, store):
     run_command(tmp_path, "files-to-map", "in", "staging", "store")
     run_command(tmp_path, "rerender", "staging", "store")
     assert_shows(store, SQUARES[:2])
-    cli.main(["export", str(tmp_path / "store"), str(tmp_path / "web"), "--bundles"])
+    run_command(tmp_path, "export", "store", "web", more=["--bundles"])
     assert len(pq.read_table(tmp_path / "web/terrain-index")) == store.read().count()
 
 
@@ -286,7 +287,7 @@ def test_the_command_line_replicates_a_log_and_rolls_it_back(sample_dir, tmp_pat
     (tmp_path / "log").mkdir()
     shutil.copy(TILE_PUTS.path(sample_dir), tmp_path / "log")
     run_command(tmp_path, "follow-puts", "log", "store", "progress")
-    cli.main(["roll-back", str(tmp_path / "log"), str(tmp_path / "store"), "2024-03-15"])
+    run_command(tmp_path, "roll-back", "log", "store", more=["2024-03-15"])
     kept = (put for put in stores.log(sample_dir) if put["address"] and put["put_at"] < day(15))
     expected = {put["tile_key"]: put["put_id"] for put in kept}
     assert_rows(store.read().select("tile_key", "put_id"), expected.items())

@@ -103,6 +103,17 @@ def test_tiles_are_read_by_zoom_and_range_with_pushed_filters(spark, tmp_path, c
     assert "PartitionFilters: [isnotnull(z" in plan and "GreaterThanOrEqual(x,1)" in plan
 
 
+def test_a_store_is_refused_under_another_grid_until_it_is_recreated(spark, tmp_path):
+    TileStore(spark, str(tmp_path), TINY).create()
+    mistaken = TileStore(spark, str(tmp_path), FULL_GRID)
+    with pytest.raises(ValueError, match="granule_side 13, not 1201"):
+        mistaken.read()
+    with pytest.raises(ValueError, match="granule_side 13, not 1201"):
+        mistaken.upsert(spark.sql("select 0 as z, 0 as x, 0 as y"))
+    mistaken.create()
+    assert mistaken.read().isEmpty()
+
+
 def test_exported_tiles_open_in_the_jvms_own_image_reader(spark, tmp_path):
     tiles = draw_map(granules_of(spark, squares_of(hills(1, 13, 13), 5, 5)), TINY)
     export_xyz(tiles, str(tmp_path))
