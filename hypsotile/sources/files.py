@@ -3,8 +3,9 @@
 import posixpath
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 from pyspark.sql import DataFrame
 
 from hypsotile.folders import Folder
@@ -33,12 +34,17 @@ class FileTree:
         for entry in self._files.get_file_info(selector):
             yield entry.path[len(self._root) :].lstrip("/"), entry
 
+    def open(self, path: str) -> NativeFile:
+        """A file for reading at any offset, without guessing a compression from its name."""
+        return self._files.open_input_file(self._inside(path))
+
     def read(self, path: str) -> bytes:
-        """A file's whole content, without guessing a compression from its name."""
-        with self._files.open_input_file(self._inside(path)) as stream:
+        """A file's whole content."""
+        with self.open(path) as stream:
             return stream.readall()
 
-    def write(self, path: str, content: bytes, drafts: "FileTree") -> None:
+    @contextmanager
+    def writing(self, path: str, drafts: "FileTree") -> Iterator[NativeFile]:
         """Write a file so that it appears whole or not at all, even if two attempts race.
 
         Where that takes a rename, the file is first written to ``drafts``.
@@ -48,10 +54,15 @@ class FileTree:
             self._files.create_dir(posixpath.dirname(target))
             written = drafts._inside(uuid.uuid4().hex)
         with self._files.open_output_stream(written, compression=None) as stream:
-            stream.write(content)
+            yield stream
         if written != target:
             self._files.move(written, target)
 
+    def write(self, path: str, content: bytes, drafts: "FileTree") -> None:
+        """Like `writing`, for content that is at hand."""
+        with self.writing(path, drafts) as stream:
+            stream.write(content)
+
     def _inside(self, path: str) -> str:
         if {"", ".", ".."} & set(path.split("/")):
             raise ValueError(f"{path!r} does not name a file inside the folder")
