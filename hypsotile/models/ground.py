@@ -4,61 +4,56 @@ Both take points that were looked up with their neighbours' heights, and a boole
 column that keeps a point's label or measurement from the model.
 """
 
+from collections.abc import Callable
 from itertools import pairwise
 
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hypsotile.functions.columns import is_finite
 from hypsotile.grid import HIGHEST_GROUND
 from hypsotile.operators.points import AROUND
-from hypsotile.session import materialize
 from hypsotile.sources.parquet import save_interim
 
 # A cell that is this far from the median of its neighbours is a spike or a void, not ground.
 _FAULT_METRES = 300
-# The tree chooses among this many of the commonest labels, so stray spellings cannot swell it.
-_MAX_LABELS = 100
-_TREE_DEPTH = 6
-_MIN_POINTS_PER_KNOT = 5
-# Errors are counted in tenths of a metre up to this size, so their histograms are bounded.
-_MAX_ERROR_STEPS = 10_000
+# The points that it takes to trust a label in a bin, or the bias in a range of heights.
+_MIN_SUPPORT = 5
+# Bins double in width from level to level, until one holds all heights.
+_LEVELS = 8
+# Errors keep this many significant bits, and no finer step than the second value, in metres.
+# That bounds their histograms, whatever their size.
+_ERROR_BITS, _FINEST_STEP = 15, 1 / 16
 
 
 def predict_cover(points: DataFrame) -> DataFrame:
-    """Add ``predicted_cover``, from a decision tree on height, slope and distance from the equator.
+    """Add ``predicted_cover``: the commonest label at a similar height, slope and latitude.
 
-    The features are binned, and the tree learns from one weighted row per bin and label.
+    The three are binned, and the bins are widened until their commonest label has enough support.
+    Labels are only counted, so there may be any number of them.
     """
     slope = F.hypot(F.col("elev_e") - F.col("elev_w"), F.col("elev_n") - F.col("elev_s"))
     bins = {
         "height_bin": F.ceil(F.sqrt(_ground())),
-        "slope_bin": F.floor(F.log2(1 + slope)),
-        "latitude_bin": F.floor(F.abs("lat") / 3),
+        "slope_bin": F.floor(F.log2(1 + slope) / 2),
+        "latitude_bin": F.floor(F.abs("lat") / 6),
     }
     points = save_interim(points.withColumns(bins).drop(*AROUND))
-    labelled = points.where("not held_out and cover is not null")
-    commonest = labelled.groupBy("cover").count().orderBy(F.desc("count"), "cover")
-    labels = [row.cover for row in commonest.take(_MAX_LABELS)]
-    if len(labels) < 2:
-        return points.withColumn("predicted_cover", F.lit(next(iter(labels), None)).cast("string"))
-
-    features = array_to_vector(F.array(*bins)).alias("features")
-    classes = {"ml_attr": {"type": "nominal", "num_vals": len(labels)}}
-    label = (F.array_position(F.lit(labels), F.col("cover")) - 1.0).alias("label", metadata=classes)
-    counts = labelled.where(F.col("cover").isin(labels)).groupBy(*bins, "cover").count()
-    tree = DecisionTreeClassifier(
-        maxDepth=_TREE_DEPTH,
-        maxBins=1024,
-        minWeightFractionPerNode=0.002,
-        weightCol="count",
-        seed=0,
-    ).fit(materialize(counts).select(features, label, "count"))
-    predicted = tree.transform(points.select("*", features))
-    cover = F.lit(labels)[F.col("prediction").cast("int")].alias("predicted_cover")
-    return predicted.select(*points.columns, cover)
+
+    def widened(rows: DataFrame) -> DataFrame:
+        levels = rows.withColumn("level", F.explode(F.lit(list(range(_LEVELS)))))
+        return levels.withColumn("cell", F.array(*(F.expr(f"{name} >> level") for name in bins)))
+
+    counts = points.where("not held_out and cover is not null").groupBy(*bins, "cover").count()
+    votes = widened(counts).groupBy("level", "cell", "cover").agg(F.sum("count").alias("votes"))
+    winners = votes.groupBy("level", "cell").agg(
+        F.expr("min_by(cover, struct(-votes, cover)) as winner"), F.max("votes").alias("support")
+    )
+    trusted = winners.where(f"support >= {_MIN_SUPPORT} or level = {_LEVELS - 1}")
+    choices = widened(points.select(*bins).distinct()).join(trusted, ["level", "cell"])
+    predicted = choices.groupBy(*bins).agg(F.min_by("winner", "level").alias("predicted_cover"))
+    # There are fewer than 15,000 bins.
+    return points.join(F.broadcast(predicted), list(bins), "left")
 
 
 def correct_heights(points: DataFrame) -> DataFrame:
@@ -71,17 +66,17 @@ def correct_heights(points: DataFrame) -> DataFrame:
     points = save_interim(points.withColumn("ground", _ground()).drop(*AROUND))
     training = points.where(~F.col("held_out") & is_finite("measured_elev"))
     measured, ground = F.col("measured_elev"), F.col("ground")
-    knots = training.groupBy(F.ceil(F.sqrt(ground) / 3)).agg(
+    height_range = F.ceil(F.sqrt(ground) / 3)
+    starts = _supported_ranges(training.groupBy(height_range).count().collect())
+    knots = training.groupBy(F.array(*(height_range >= start for start in starts))).agg(
         F.median(ground).alias("ground"),
-        (F.median(F.round(_error_steps(measured - ground))) / 10).alias("bias"),
-        F.count("*").alias("support"),
+        F.median(_coarsened(measured - ground, F.rint)).alias("bias"),
     )
-    knots = knots.where(F.col("support") >= _MIN_POINTS_PER_KNOT).select("ground", "bias")
-    corrected = ground + _interpolate(ground, sorted(knots.collect()))
+    corrected = ground + _interpolate(ground, sorted(knots.select("ground", "bias").collect()))
 
     # Rounded against the model, so that it passes only if it truly is no worse.
-    after = F.ceil(_error_steps(F.abs(measured - corrected))).alias("after")
-    before = F.floor(_error_steps(F.abs(measured - F.col("elev")))).alias("before")
+    after = _coarsened(F.abs(measured - corrected), F.ceil).alias("after")
+    before = _coarsened(F.abs(measured - F.col("elev")), F.floor).alias("before")
     medians = training.select(after, before).selectExpr(
         "percentile_disc(0.5) within group (order by after desc)"
         " < percentile_disc(0.5) within group (order by before) as better"
@@ -97,8 +92,21 @@ def _ground() -> Column:
     return F.least(F.when(faulty, median).otherwise(F.col("elev")), F.lit(HIGHEST_GROUND))
 
 
-def _error_steps(error: Column) -> Column:
-    return F.greatest(F.least(10 * error, F.lit(_MAX_ERROR_STEPS)), F.lit(-_MAX_ERROR_STEPS))
+def _supported_ranges(counts: list[tuple[int, int]]) -> list[int]:
+    """Where runs of height ranges begin, if sparse ranges are merged into their neighbours."""
+    starts, support = [], _MIN_SUPPORT
+    for height_range, count in sorted(counts):
+        if support >= _MIN_SUPPORT:
+            starts.append(height_range)
+            support = 0
+        support += count
+    return starts if support >= _MIN_SUPPORT else starts[:-1]
+
+
+def _coarsened(error: Column, rounding: Callable[[Column], Column]) -> Column:
+    magnitude = F.pow(2, F.ceil(F.log2(1 + F.abs(error))) - _ERROR_BITS)
+    step = F.greatest(magnitude, F.lit(_FINEST_STEP))
+    return rounding(error / step) * step
 
 
 def _interpolate(x: Column, knots: list[tuple[float, float]]) -> Column:

@@ -69,6 +69,26 @@ def test_without_training_points_nothing_is_predicted_or_corrected(spark):
     assert ground.correct_heights(points).where("corrected_elev = elev").count() == 50
 
 
+def test_a_bias_of_thousands_of_metres_is_corrected(spark):
+    in_feet = level_points(spark, 3000, measured_elev="elev / 0.3048d")
+    corrected = ground.correct_heights(in_feet).where("held_out")
+    assert corrected.agg(F.expr("median(abs(corrected_elev - measured_elev))")).first()[0] < 0.5
+
+
+def test_sparse_height_ranges_are_learned_together(spark):
+    heights = dict.fromkeys(["elev", *AROUND], F.expr("int(9 * id * id)"))
+    points = level_points(spark, 30, measured_elev="9 * id * id + 40d").withColumns(heights)
+    assert ground.correct_heights(points).where("corrected_elev = elev + 40").count() == 30
+
+
+def test_any_number_of_labels_is_learned(spark):
+    common = level_points(spark, 20_000, cover="concat('kind ', id % 101)")
+    summit = dict.fromkeys(["elev", *AROUND], F.lit(8000))
+    rare = level_points(spark, 20, cover="'ice'").withColumns(summit)
+    predicted = ground.predict_cover(common.unionByName(rare)).where("predicted_cover = 'ice'")
+    assert_rows(predicted.select("cover"), [("ice",)] * 20)
+
+
 def test_unbiased_heights_are_not_made_worse(spark):
     points = level_points(spark, 3000, measured_elev="elev + if(id % 3 = 0, id % 11 - 2.5d, 0.01d)")
     corrected = ground.correct_heights(points).where("not held_out")
