@@ -1,72 +1,72 @@
 """A pyramid of adaptive triangle meshes for 3D viewers."""
 
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import DataFrame
 
 from hypsotile.functions.keys import ADDRESS
 from hypsotile.grid import Grid
-from hypsotile.operators.pyramid import grow
 from hypsotile.operators.surface import Surface
-from hypsotile.operators.tasks import Output, Record, map_rows, spread
+from hypsotile.operators.tasks import Output, Record, map_groups
+from hypsotile.rasters import mesh
 from hypsotile.rasters.block import Block
-from hypsotile.rasters.heights import pack, unpack
-from hypsotile.rasters.mesh import triangulate
 
-_LATTICE_SCHEMA = "z int, x int, y int, heights binary"
+_PATCHES_SCHEMA = (
+    "z int, x int, y int, row int, column int, covered boolean, root binary, patches binary"
+)
 _MESH_SCHEMA = (
     "z int, x int, y int, allowed_error double, max_error double, "
-    "u array<smallint>, v array<smallint>, elev array<smallint>, triangles array<int>"
+    "u array<float>, v array<float>, elev array<float>, triangles array<int>"
 )
 
 
-def height_lattices(granules: DataFrame, grid: Grid) -> DataFrame:
-    """For every tile of every zoom, the packed ``heights`` at the corners of its pixels.
-
-    Adjacent tiles sample the same points along their border, and a parent takes every second
-    point of its children.
-    """
-    side, half = grid.image_side, grid.image_side // 2
-    cells, remainders = np.divmod(np.arange(side + 1) * grid.tile_side, side)
-    shares = remainders / side
-
-    def sample(tile: Block) -> Output:
-        lattice = tile.heights[1:, 1:]
-        for _ in ("columns", "rows"):
-            before, after = lattice[:, cells], lattice[:, cells + (shares > 0)]
-            lattice = (before * (1 - shares) + after * shares).T
-        yield dict(z=grid.base_zoom, x=tile.x, y=tile.y, heights=pack(np.rint(lattice)))
+def mesh_tiles(granules: DataFrame, grid: Grid, base_error: float = 20.0) -> DataFrame:
+    """A mesh per tile from which no cell of the surface is more than ``max_error`` metres away.
 
-    def build(members: list[Record], zooms: range) -> Output:
-        yield from (member._asdict() for member in members)
-        lattices = {(row.x, row.y): unpack(row.heights, side + 1) for row in members}
-        for z in zooms:
-            children, lattices = lattices, {}
-            for (x, y), child in children.items():
-                parent = lattices.setdefault((x // 2, y // 2), np.zeros_like(child))
-                quarter = parent[y % 2 * half :, x % 2 * half :][: half + 1, : half + 1]
-                np.maximum(quarter, child[::2, ::2], out=quarter)
-            for (x, y), lattice in lattices.items():
-                yield dict(z=z, x=x, y=y, heights=pack(lattice))
+    That is at most the ``allowed_error``, which is ``base_error`` at the base zoom and doubles with
+    each zoom above, as the size of a pixel does. Vertices lie ``u`` cells east and ``v`` cells
+    south of the centre of the tile's first cell, and ``triangles`` lists three vertex indexes per
+    triangle, all wound the same way. Adjacent tiles share their border line but may differ on it
+    by their errors, so viewers should draw skirts of that height.
 
-    base = Surface(granules, grid, halo=1).map_tiles(sample, _LATTICE_SCHEMA)
-    return grow(base, build, _LATTICE_SCHEMA, grid.base_zoom)
+    Each base tile sends every ancestor just the patches that the ancestor's allowance needs.
+    """
 
+    def allowance(z: int) -> float:
+        return base_error * 2 ** (grid.base_zoom - z)
 
-def mesh_tiles(granules: DataFrame, grid: Grid, base_error: float = 20.0) -> DataFrame:
-    """A mesh per tile that keeps within ``allowed_error`` metres of its height lattice.
+    def simplify(tiles: Iterator[Block]) -> Output:
+        for tile in tiles:
+            levels = mesh.quadtree(mesh.cell_patches(tile.heights[1:, 1:]))
+            root = levels[0][0]
+            for z in range(grid.base_zoom + 1):
+                width = 1 << grid.base_zoom - z
+                (x, column), (y, row) = divmod(tile.x, width), divmod(tile.y, width)
+                place = dict(z=z, x=x, y=y, row=row, column=column, covered=tile.exists)
+                split = mesh.thickness(root) > allowance(z)
+                patches = mesh.coarsest_within(levels, allowance(z)).tobytes() if split else b""
+                yield dict(place, root=root.tobytes(), patches=patches)
 
-    The allowance is ``base_error`` at the base zoom and grows by as much with each zoom above.
-    Vertices lie ``u`` pixels east and ``v`` pixels south of the tile's corner, and ``triangles``
-    lists three vertex indexes per triangle, all wound the same way.
-    """
-    points = grid.image_side + 1
+    def placed(part: Record, packed: bytes) -> np.ndarray:
+        patches = np.frombuffer(packed, mesh.PATCH).copy()
+        patches["u"] += part.column * grid.tile_side
+        patches["v"] += part.row * grid.tile_side
+        return patches
 
-    def simplify(tile: Record) -> Output:
-        lattice = unpack(tile.heights, points)
-        allowed = base_error * (1 + grid.base_zoom - tile.z)
-        mesh = triangulate(lattice, allowed)
-        v, u = np.array(np.divmod(mesh.vertices, points), np.int16)
-        geometry = dict(u=u, v=v, elev=lattice[v, u], triangles=mesh.triangles.ravel().astype("i4"))
-        yield dict(tile._asdict() | geometry, allowed_error=allowed, max_error=mesh.error)
+    def assemble(rows: Iterator[Record]) -> Output:
+        parts = list(rows)
+        if not any(part.covered for part in parts):
+            return
+        z, x, y = parts[0][:3]
+        lines = np.arange(0, grid.span(z) + 1, grid.tile_side)
+        roots = mesh.patch_grid(lines, np.zeros((len(lines), len(lines))))
+        for part in parts:
+            roots[part.row, part.column] = placed(part, part.root)[0]
+        wide = mesh.coarsest_within(mesh.quadtree(roots), allowance(z))
+        built = mesh.triangulate(np.concatenate([wide, *(placed(p, p.patches) for p in parts)]))
+        geometry = built._asdict() | {"triangles": built.triangles.ravel().astype(np.int32)}
+        yield dict(geometry, z=z, x=x, y=y, allowed_error=allowance(z), max_error=built.error)
 
-    return map_rows(spread(height_lattices(granules, grid), ADDRESS), simplify, _MESH_SCHEMA)
+    surface = Surface(granules, grid, side=grid.tile_side, halo=1, cpu_bound=True)
+    return map_groups(surface.scan(simplify, _PATCHES_SCHEMA), ADDRESS, assemble, _MESH_SCHEMA)

@@ -1,68 +1,125 @@
-"""Right-triangulated irregular networks (Evans, Kirkpatrick and Townsend, 2001) over one tile.
+"""Triangle meshes with a proven error, from quadtrees of patches.
 
-A lattice of 2 ** k + 1 heights per side starts as two triangles, and a triangle is halved at the
-middle of its long side for as long as it is too far from the heights. Both triangles on a long
-side decide by the same number, so the mesh has no cracks.
+A patch is a rectangle between cell centres, with a slab around the plane of its corners that holds
+all of its cells. Any triangles over it whose vertices lie in the slab are therefore off by at most
+the slab's thickness. A parent's slab encloses its children's, so the bound is carried upwards
+without another look at the cells.
 """
 
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 
+# The corners run north-west, north-east, south-east, south-west.
+PATCH = np.dtype([("u", "i4", 4), ("v", "i4", 4), ("elev", "i2", 4), ("low", "f8"), ("high", "f8")])
+
+_CORNERS = ((0, 0), (0, 1), (1, 1), (1, 0))
+
 
 class Mesh(NamedTuple):
-    """Vertices as lattice numbers, triangles as three indexes into them, and an error bound."""
+    """Vertices, triangles as three indexes into them, and a bound on the error at any cell."""
 
-    vertices: np.ndarray
+    u: np.ndarray
+    v: np.ndarray
+    elev: np.ndarray
     triangles: np.ndarray
     error: float
 
 
-def triangulate(lattice: np.ndarray, tolerance: float) -> Mesh:
-    """A mesh from which no height of the lattice is more than ``tolerance`` away.
+def patch_grid(lines: np.ndarray, heights: np.ndarray) -> np.ndarray:
+    """The patches between the same lines in both directions, with the heights at the crossings."""
+    count = len(lines) - 1
+    patches = np.zeros((count, count), PATCH)
+    for corner, (south, east) in enumerate(_CORNERS):
+        rows, columns = slice(south, south + count), slice(east, east + count)
+        patches["u"][..., corner], patches["v"][..., corner] = lines[columns], lines[rows, None]
+        patches["elev"][..., corner] = heights[rows, columns]
+    return patches
+
+
+def cell_patches(heights: np.ndarray) -> np.ndarray:
+    """The patches between adjacent cells, with empty ones that fill them up to a power of two."""
+    side = len(heights) - 1
+    count = 1 << (side - 1).bit_length()
+    lines = np.arange(count + 1) * side // count
+    return patch_grid(lines, heights[np.ix_(lines, lines)])
+
+
+def quadtree(patches: np.ndarray) -> list[np.ndarray]:
+    """The levels above a square grid of patches, from the root down to that grid."""
+    levels = [patches]
+    while len(levels[0]) > 1:
+        levels.insert(0, _merge([levels[0][south::2, east::2] for south, east in _CORNERS]))
+    return levels
+
+
+def coarsest_within(levels: list[np.ndarray], tolerance: float) -> np.ndarray:
+    """The largest patches of a quadtree that are thin enough. Thicker leaves are left out."""
+    chosen, undecided = [], np.ones((1, 1), bool)
+    for patches in levels:
+        thin = thickness(patches) <= tolerance
+        chosen.append(patches[undecided & thin])
+        if not (undecided := (undecided & ~thin).repeat(2, axis=0).repeat(2, axis=1)).any():
+            break
+    found = np.concatenate(chosen)
+    return found[(np.ptp(found["u"], axis=1) > 0) & (np.ptp(found["v"], axis=1) > 0)]
+
 
-    The border is followed exactly, so meshes that share one fit together without a gap.
+def thickness(patches: np.ndarray) -> np.ndarray:
+    """The most that a mesh over each patch can be off."""
+    return patches["high"] - patches["low"]
+
+
+def triangulate(patches: np.ndarray) -> Mesh:
+    """A mesh without cracks over patches that tile a square.
+
+    A patch is two triangles, unless corners of smaller neighbours lie on its sides. Then it is a
+    fan around its middle.
     """
-    heights = lattice.ravel().astype(float)
-    depths = _all_triangles(len(lattice))
-    on_border = np.pad(np.zeros_like(lattice[1:-1, 1:-1], bool), 1, constant_values=True).ravel()
-
-    # A triangle is off by at most its halves' error plus the gap at the vertex that splits it.
-    bounds = np.zeros(len(heights))
-    halves = np.zeros(depths[-1].shape[1])
-    for a, b, _ in reversed(depths[:-1]):
-        middle = (a + b) // 2
-        gap = abs(heights[middle] - (heights[a] + heights[b]) / 2)
-        gap[on_border[middle] & (gap > 0)] = np.inf
-        np.maximum.at(bounds, middle, gap + halves.reshape(2, -1).max(axis=0))
-        halves = bounds[middle]
-
-    undecided, chosen, error = depths[0], [], 0.0
-    for _ in depths[:-1]:
-        errors = bounds[(undecided[0] + undecided[1]) // 2]
-        close = errors <= tolerance
-        chosen.append(undecided[:, close])
-        error = errors[close].max(initial=error)
-        undecided = _halve(undecided[:, ~close])
-    vertices, triangles = np.unique(np.hstack([*chosen, undecided]).T, return_inverse=True)
-    return Mesh(vertices, triangles.reshape(-1, 3), error)
-
-
-@lru_cache
-def _all_triangles(points: int) -> list[np.ndarray]:
-    """For each depth, three rows of lattice numbers: the ends of the long sides, and the tips."""
-    side = points - 1
-    if side.bit_count() != 1:
-        raise ValueError(f"a mesh needs a power of two as its side, not {side}")
-    last = points * points - 1
-    depths = [np.array([[0, last], [last, 0], [side, last - side]])]
-    for _ in range(2 * (side.bit_length() - 1)):
-        depths.append(_halve(depths[-1]))
-    return depths
-
-
-def _halve(triangles: np.ndarray) -> np.ndarray:
-    a, b, tip = triangles
-    middle = (a + b) // 2
-    return np.concatenate([tip, b, a, tip, middle, middle]).reshape(3, -1)
+    u, v = patches["u"].astype(np.int64), patches["v"].astype(np.int64)
+    _, firsts, corners = np.unique(v << 32 | u, return_index=True, return_inverse=True)
+    vertices = [patches[name].ravel()[firsts] for name in ("u", "v", "elev")]
+
+    # The vertices on a side follow each other by rows if it is level, and else by columns.
+    owners, starts, ends = [], [], []
+    for side, order in enumerate([np.arange(len(firsts)), np.lexsort(vertices[1::-1])] * 2):
+        first, last = np.argsort(order)[corners[:, [side, (side + 1) % 4]]].T
+        counts, step = abs(last - first), 1 if side < 2 else -1
+        owner = np.repeat(np.arange(len(patches)), counts)
+        places = first[owner] + step * (np.arange(len(owner)) - (counts.cumsum() - counts)[owner])
+        owners.append(owner)
+        starts.append(order[places])
+        ends.append(order[places + step])
+    owners, starts, ends = map(np.concatenate, (owners, starts, ends))
+
+    fanned = np.bincount(owners) > len(_CORNERS)
+    middles = len(firsts) + fanned.cumsum() - 1
+    fans = np.column_stack((ends, starts, middles[owners]))[fanned[owners]]
+    halves = corners[~fanned][:, [2, 1, 0, 0, 3, 2]].reshape(-1, 3)
+    added = (patches[name][fanned].mean(axis=1) for name in ("u", "v", "elev"))
+    points = (np.concatenate(parts, dtype=np.float32) for parts in zip(vertices, added))
+    return Mesh(*points, np.vstack((halves, fans)), float(thickness(patches).max()))
+
+
+def _merge(children: list[np.ndarray]) -> np.ndarray:
+    parents = np.zeros(children[0].shape, PATCH)
+    for corner, child in enumerate(children):
+        for name in ("u", "v", "elev"):
+            parents[name][..., corner] = child[name][..., corner]
+    for child in children:
+        # Between adjacent cells there is no slab yet: their corners are all that they hold.
+        exact = (thickness(child) == 0)[..., None]
+        gaps = np.where(exact, child["elev"], _plane(child, child)) - _plane(parents, child)
+        parents["low"] = np.minimum(parents["low"], gaps.min(axis=-1) + child["low"])
+        parents["high"] = np.maximum(parents["high"], gaps.max(axis=-1) + child["high"])
+    return parents
+
+
+def _plane(patches: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The height of the plane that fits each patch's corners best, at the corners of another."""
+    heights = patches["elev"] @ np.full((4, 1), 0.25)
+    for axis, signs in (("u", [-1, 1, 1, -1]), ("v", [-1, -1, 1, 1])):
+        first, last = patches[axis][..., :1], patches[axis][..., 2:3]
+        rise = patches["elev"] @ np.reshape(signs, (4, 1)) / 2
+        heights = heights + rise * (at[axis] - (first + last) / 2) / np.maximum(last - first, 1)
+    return heights

@@ -11,7 +11,7 @@ from hypsotile.grid import COARSE_GRID as GRID
 from hypsotile.operators import contours, meshes
 from hypsotile.queries import layers
 from hypsotile.queries.workspace import file_granules
-from hypsotile.rasters.mesh import triangulate
+from hypsotile.rasters import mesh
 from tests.support import brute_force
 from tests.support.frames import granules_of, squares_of
 from tests.support.sample_world import hills
@@ -84,44 +84,74 @@ def test_base_vector_tiles_follow_the_traced_segments(spark, sample_dir, tmp_pat
             assert gaps.min(axis=1).max() < 0.02 and np.diff(line).all() and len(line) > 1
 
 
-def mesh_heights(u, v, elev, triangles, side: int) -> np.ndarray:
-    """The height of a mesh at every lattice point. It must cover the tile once, without cracks."""
-    corners = (np.array(u) + 1j * np.array(v))[np.reshape(triangles, (-1, 3))]
-    points = (np.arange(side + 1) + 1j * np.arange(side + 1)[:, None]).ravel()
-    after, before = (np.roll(corners, shift, axis=1)[:, :, None] - points for shift in (-1, 1))
-    weights = (after * before.conj()).imag
-    areas = weights.sum(axis=1)
-    assert (areas > 0).all() and areas[:, 0].sum() == 2 * side**2
-    planes = (weights * np.array(elev)[np.reshape(triangles, (-1, 3, 1))]).sum(axis=1) / areas
-    heights = np.where((weights >= 0).all(axis=1), planes, np.nan)
-    assert np.allclose(np.nanmin(heights, axis=0), np.nanmax(heights, axis=0))
-    return np.nanmax(heights, axis=0)
+def true_error(tile: dict, side: int, land: dict[tuple[int, int], int]) -> float:
+    """How far a mesh is from the given cells, and from the sea at its vertices and centroids.
+
+    The mesh must cover its tile once and without cracks.
+    """
+    triangles = np.reshape(tile["triangles"], (-1, 3))
+    vertices, elev = np.array(tile["u"], float) + 1j * np.array(tile["v"]), np.array(tile["elev"])
+    corners = vertices[triangles]
+    areas = ((corners[:, 1] - corners[:, 0]) * (corners[:, 2] - corners[:, 0]).conj()).imag
+    assert (areas > 0).all() and areas.sum() == 2 * side**2
+    edges = set(zip(triangles.ravel(), np.roll(triangles, 1, axis=1).ravel()))
+    assert sum(abs(vertices[a] - vertices[b]) for a, b in edges if (b, a) not in edges) == 4 * side
+
+    probes = np.rint(np.append(vertices, corners.mean(axis=1)))
+    cells = {(int(point.real), int(point.imag)): 0 for point in probes} | land
+    u, v, heights = np.array(sorted((*cell, height) for cell, height in cells.items())).T
+    errors = np.full(len(heights), np.inf)
+    for triangle, area in zip(triangles, areas):
+        points = vertices[triangle]
+        near = np.arange(*np.searchsorted(u, [points.real.min(), points.real.max() + 0.1]))
+        near = near[(v[near] >= points.imag.min()) & (v[near] <= points.imag.max())]
+        spokes = points[:, None] - (u[near] + 1j * v[near])
+        weights = (spokes[[1, 2, 0]] * spokes[[2, 0, 1]].conj()).imag
+        inside = (weights >= 0).all(axis=0)
+        errors[near[inside]] = abs(elev[triangle] @ weights / area - heights[near])[inside]
+    return errors.max()
+
+
+def assert_meshes_fit(tiles: list[dict], values: brute_force.Cells) -> None:
+    base = {(gx // 85, gy // 85) for gx, gy in values}
+    addresses = {(8 - up, x >> up, y >> up) for x, y in base for up in range(9)}
+    assert sorted((tile["z"], tile["x"], tile["y"]) for tile in tiles) == sorted(addresses)
+    places, heights = np.array(list(values)), np.maximum(list(values.values()), 0)
+    for tile in tiles:
+        span = GRID.span(tile["z"])
+        local = places - np.array([tile["x"], tile["y"]]) * span
+        inside = ((local >= 0) & (local <= span)).all(axis=1)
+        land = dict(zip(map(tuple, local[inside].tolist()), heights[inside]))
+        assert true_error(tile, span, land) - 1e-6 <= tile["max_error"] <= tile["allowed_error"]
+
+
+def simplified(heights: np.ndarray, tolerance: float) -> mesh.Mesh:
+    levels = mesh.quadtree(mesh.cell_patches(heights))
+    return mesh.triangulate(mesh.coarsest_within(levels, tolerance))
 
 
+@pytest.mark.parametrize("side", [2, 16, 21])
 @pytest.mark.parametrize("tolerance", [0, 30, 300, 10**6])
-def test_a_mesh_stays_within_its_tolerance_and_is_exact_on_its_border(tolerance):
-    lattice = hills(3, 17, 17)
-    mesh = triangulate(lattice, tolerance)
-    v, u = np.divmod(mesh.vertices, 17)
-    errors = abs(mesh_heights(u, v, lattice[v, u], mesh.triangles, 16).reshape(17, 17) - lattice)
-    assert errors.max() <= mesh.error + 1e-9 and mesh.error <= tolerance
-    assert np.allclose([errors[[0, -1]], errors.T[[0, -1]]], 0)
+def test_a_mesh_stays_within_its_tolerance(side, tolerance):
+    heights = np.maximum(hills(3, side + 1, side + 1), 0)
+    built = simplified(heights, tolerance)
+    error = true_error(built._asdict(), side, dict(np.ndenumerate(heights.T)))
+    assert error - 1e-6 <= built.error <= tolerance
 
 
 def test_a_plane_needs_two_triangles():
-    assert len(triangulate(np.add.outer(np.arange(33) * 7, np.arange(33) * 3), 0).triangles) == 2
+    assert len(simplified(np.add.outer(np.arange(33) * 7, np.arange(33) * 3), 0).triangles) == 2
 
 
-def test_written_meshes_match_the_surface_at_every_zoom(spark, sample_dir, tmp_path):
+def test_a_cone_keeps_its_top_wherever_the_allowance_needs_it(spark):
+    cone = np.maximum(3000 - 100 * np.hypot(*np.ogrid[-61:60, -47:74]), 0).astype(int)
+    tiles = meshes.mesh_tiles(granules_of(spark, [(5, 5, cone)], GRID), GRID).toArrow().to_pylist()
+    assert_meshes_fit(tiles, brute_force.merge([(5, 5, cone)]))
+    assert all(tile["max_error"] >= 3000 - max(tile["elev"]) for tile in tiles if tile["z"] < 3)
+
+
+def test_written_meshes_match_every_cell_at_every_zoom(spark, sample_dir, tmp_path):
     listed = layers.terrain_mesh_tiles(spark, sample_dir, str(tmp_path))
-    rows = meshes.height_lattices(file_granules(spark, sample_dir), GRID).collect()
-    lattices = {(z, x, y): np.frombuffer(heights, ">i2") for z, x, y, heights in rows}
-    values = brute_force.file_values(sample_dir)
-    base = {(gx // 85, gy // 85) for gx, gy in values}
-    assert set(lattices) == {(8 - up, x >> up, y >> up) for x, y in base for up in range(9)}
-    assert listed.where("max_error <= allowed_error").count() == len(lattices)
-    for tile in pq.read_table(tmp_path / "meshes").to_pylist():
-        lattice, span = lattices[tile["z"], tile["x"], tile["y"]], GRID.span(tile["z"])
-        assert lattice[0] == max(values.get((tile["x"] * span, tile["y"] * span), 0), 0)
-        heights = mesh_heights(tile["u"], tile["v"], tile["elev"], tile["triangles"], 32)
-        assert abs(heights - lattice).max() <= tile["max_error"] + 1e-9
+    tiles = pq.read_table(tmp_path / "meshes").to_pylist()
+    assert listed.where("max_error <= allowed_error").count() == len(tiles)
+    assert_meshes_fit(tiles, brute_force.file_values(sample_dir))
