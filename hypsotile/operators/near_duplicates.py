@@ -1,9 +1,9 @@
 """Find granules that show nearly the same terrain under the names of different squares.
 
-A granule is the set of its land cells with their heights. Min-hashing proposes pairs, and each
-proposal is then measured exactly. Copies within a square are collapsed first, and versions of
-the same square are never paired, so a square that was delivered a million times costs no more
-than a million rows.
+A granule is the set of its land cells with their heights. Min-hashing proposes pairs, their land
+counts and a small sketch rule most of them out, and the rest are measured exactly. Copies within a
+square are collapsed first, and versions of the same square are never paired, so a square that was
+delivered a million times costs no more than a million rows.
 """
 
 import hashlib
@@ -25,6 +25,9 @@ from hypsotile.session import materialize
 # A pair with similarity s shares a bucket with chance 1 - (1 - s ** 5) ** 24: 99.99% at 0.8.
 _BUCKETS = 24
 _HASHES_PER_BUCKET = 5
+# A sketch of this many hashes estimates similarity with a standard error below 0.02.
+_SKETCH_HASHES = 1024
+_SKETCH_MARGIN = 0.07
 _NO_MEMBER = np.iinfo(np.uint64).max
 _RASTER_BYTES_PER_SALT = 256 << 20
 _COPIES_PER_SALT = 1000
@@ -39,7 +42,8 @@ def similar_granules(
     # One file, the model, stands for all files of its square that show the same land.
     summary = F.min("path").alias("model"), F.ceil(F.count("*") / _COPIES_PER_SALT).alias("salts")
     files = materialize(with_group_summary(signed, ["square", "digest"], "path", *summary))
-    candidates = materialize(_candidates(files.where("path = model")))
+    models = files.where("path = model")
+    candidates = materialize(_plausible(_candidates(models, threshold), models, threshold))
 
     same = candidates.where("identical").select(*_PAIR, F.lit(1.0).alias("similarity"))
     measured = _measure(candidates.where("not identical"), granules, grid)
@@ -65,12 +69,19 @@ def _signatures(granules: DataFrame, grid: Grid, min_land_cells: int) -> DataFra
         hashes = np.where(heights > 0, mix(cells << 16 | heights), _NO_MEMBER)
         least = np.partition(hashes, _HASHES_PER_BUCKET - 1)[:, :_HASHES_PER_BUCKET]
         buckets = mix(least[least.min(axis=1) != _NO_MEMBER]).sum(axis=1)
-        return dict(digest=hashlib.sha256(land).digest(), buckets=buckets.view(np.int64))
+        members = hashes[heights > 0]
+        kept = min(_SKETCH_HASHES, len(members))
+        return dict(
+            digest=hashlib.sha256(land).digest(),
+            buckets=buckets.view(np.int64),
+            land=len(members),
+            sketch=np.partition(members, kept - 1)[:kept].astype(np.int32),
+        )
 
     rows = granules.select("path", *SQUARE, "heights")
-    signed = map_values(rows, grid, sign, "digest binary, buckets array<bigint>")
-    square = F.struct(*SQUARE).alias("square")
-    return signed.where("digest is not null").select("path", square, "digest", "buckets")
+    schema = "digest binary, buckets array<bigint>, land int, sketch array<int>"
+    signed = map_values(rows, grid, sign, schema).where("digest is not null")
+    return signed.withColumn("square", F.struct(*SQUARE)).drop(*SQUARE)
 
 
 @lru_cache
@@ -81,22 +92,36 @@ def _strata(cells: int) -> np.ndarray:
     return np.minimum(order, cells).reshape(_BUCKETS, width)
 
 
-def _candidates(models: DataFrame) -> DataFrame:
-    """Pairs of models that share a bucket but not a square."""
-    members = models.select("model", "salts", "square", "digest", F.explode("buckets").alias("key"))
+def _candidates(models: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of models that share a bucket but not a square, and have about as much land."""
+    traits = ("model", "salts", "digest", "land")
+    members = models.select(*traits, "square", F.explode("buckets").alias("key"))
     squares = F.collect_set("square").alias("squares")
     later_squares = F.filter("squares", lambda square: square > F.col("square"))
     seekers = with_group_summary(members, ["key"], "model", squares).select(
         "key",
         F.explode(later_squares).alias("square"),
-        *(F.col(name).alias(f"{name}_a") for name in ("model", "salts", "digest")),
+        *(F.col(name).alias(f"{name}_a") for name in traits),
     )
-    found = seekers.join(members, ["key", "square"]).selectExpr(
+    alike = F.least("land", "land_a") / F.greatest("land", "land_a") >= threshold
+    found = seekers.join(members, ["key", "square"]).where(alike).selectExpr(
         "model_a", "salts_a", "model as model_b", "salts as salts_b", "digest = digest_a identical"
     )
     return found.distinct()
 
 
+def _plausible(pairs: DataFrame, models: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose sketches, the least hashes of their land, come near the threshold."""
+    sketched = pairs
+    for end, other in ("ab", "ba"):
+        sketches = models.selectExpr(f"model as model_{end}", f"struct(land, sketch) as {end}")
+        sketched = salted_join(sketched, sketches, [f"model_{end}"], f"model_{other}")
+    shared = "size(array_intersect(a.sketch, b.sketch)) / greatest(size(a.sketch), size(b.sketch))"
+    common = F.expr(f"{shared} * greatest(a.land, b.land)")
+    estimate = common / (F.col("a.land") + F.col("b.land") - common)
+    return sketched.where(estimate >= threshold - _SKETCH_MARGIN).select(pairs.columns)
+
+
 def _with_copies(pairs: DataFrame, files: DataFrame, end: str) -> DataFrame:
     """Repeat each pair for every file that the model at one of its ends stands for."""
     salted = pairs.withColumn("salt", F.expr(f"explode(sequence(0, salts_{end} - 1))"))

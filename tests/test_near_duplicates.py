@@ -34,3 +34,19 @@ def test_salted_copies_are_paired_across_squares_and_never_within_one(spark, mon
     pairs = near_duplicates.similar_granules(granules_of(spark, squares, GRID), GRID).collect()
     assert len(pairs) == len(set(pairs)) == 32 * 9
     assert sum(pair.similarity == 1 for pair in pairs) == 30 * 9
+
+
+def test_rasters_of_look_alikes_are_not_compared(spark, monkeypatch):
+    def look_alike(seed: int) -> np.ndarray:
+        return np.vstack([island(0, 14_641)[:90], island(seed, 14_641)[90:]])
+
+    measured, measure = [], near_duplicates._measure
+
+    def count_and_measure(pairs, *others):
+        measured.append(pairs.count())
+        return measure(pairs, *others)
+
+    monkeypatch.setattr(near_duplicates, "_measure", count_and_measure)
+    squares = [(0, lng, look_alike(lng)) for lng in range(1, 101)]
+    assert near_duplicates.similar_granules(granules_of(spark, squares, GRID), GRID).isEmpty()
+    assert measured == [0]
