@@ -5,10 +5,11 @@ which Parquet, shuffles and Arrow all move as a single block of bytes. Operators
 an ``array<smallint>`` of any length, and pad or cut that as they read it.
 """
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hypsotile.functions.cells import blocks_between, span_at
@@ -25,6 +26,8 @@ SQUARE = ["lat", "lng"]
 FRAGMENT_SCHEMA = "x int not null, y int not null, top int, left int, width int, heights binary"
 CLAMP_COLUMNS = "shifted_cells int, capped_cells int, min_value int, max_value int"
 
+Square = tuple[int, int]
+
 
 def locate(files: DataFrame) -> DataFrame:
     """Add the ``lat`` and ``lng`` that each ``path`` names, or nulls for a bad name."""
@@ -152,6 +155,15 @@ def in_squares(granules: DataFrame, squares: DataFrame) -> DataFrame:
     return granules.join(F.broadcast(wanted), SQUARE, "left_semi")
 
 
+def is_among(squares: Iterable[Square]) -> Column:
+    """Whether ``lat`` and ``lng`` are one of some squares, as a filter that reaches the scan."""
+    by_lat = defaultdict(list)
+    for lat, lng in sorted(squares):
+        by_lat[lat].append(str(lng))
+    rows = (f"lat = {lat} and lng in ({', '.join(lngs)})" for lat, lngs in by_lat.items())
+    return F.expr(" or ".join(rows) or "false")
+
+
 def cover(squares: DataFrame, grid: Grid, halo: int = 0, side: int | None = None) -> DataFrame:
     """Repeat each row for every base tile ``x``, ``y`` within ``halo`` cells of its square.
 

@@ -23,8 +23,6 @@ from hypsotile.rasters.block import Block
 ZOOMS_PER_SHUFFLE = 4
 # Finished tiles stream through in blocks of 2 ** 6 per side, each about a file's worth.
 _RIDER_ZOOMS = 6
-# With small images, all remaining zooms are finished at once if their pixels fit in this much.
-_SMALL_FAMILY_BYTES = 16 << 20
 # A tile that is not wanted only lends its pixels to its parent.
 _GROWING_SCHEMA = f"{TILE_SCHEMA}, wanted boolean"
 
@@ -119,11 +117,7 @@ def _grow_images(
             yield from _encoded(parents, layer, z)
 
     zoom = grid.base_zoom if zoom is None else zoom
-    remaining = zoom - min_zoom
-    step = ZOOMS_PER_SHUFFLE
-    if remaining > step and 4**remaining * grid.image_bytes <= _SMALL_FAMILY_BYTES:
-        step = remaining
-    grown = grow(rows, build, _GROWING_SCHEMA, zoom, min_zoom, ["layer"], step)
+    grown = grow(rows, build, _GROWING_SCHEMA, zoom, min_zoom, ["layer"])
     return grown.where("wanted").drop("wanted")
 
 
@@ -140,7 +134,6 @@ def grow(
     zoom: int,
     min_zoom: int = 0,
     keys: Sequence[str] = (),
-    zooms_per_shuffle: int = ZOOMS_PER_SHUFFLE,
 ) -> DataFrame:
     """Add the zooms from ``zoom - 1`` to ``min_zoom`` to tiles of any kind.
 
@@ -150,8 +143,8 @@ def grow(
     place for the writer.
     """
     family = [*keys, "takes_part", "root_z", "root_x", "root_y"]
-    for finest in range(zoom, min_zoom, -zooms_per_shuffle):
-        root = max(finest - zooms_per_shuffle, min_zoom)
+    for finest in range(zoom, min_zoom, -ZOOMS_PER_SHUFFLE):
+        root = max(finest - ZOOMS_PER_SHUFFLE, min_zoom)
         takes_part = f"z > {root} and z <= {finest}"
         levels = f"if({takes_part}, z - {root}, {_RIDER_ZOOMS})"
         grouped = tiles.selectExpr(

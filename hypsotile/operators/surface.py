@@ -1,13 +1,14 @@
 """The surface: granules merged by greatest height and re-cut into square blocks.
 
-This is the one shuffle that rasters go through. Before it, each task merges its copies of a
-square and crops the result to the blocks it reaches, so neither padding nor repeated deliveries
-travel. After it, a task folds a block's fragments one at a time and hands the block to the
-caller's function. A halo makes neighbourhood work seamless without a second shuffle.
+This is the one shuffle that rasters go through, but for those of hot squares. Before it, each task
+merges its copies of a square and crops the result to the blocks it reaches, so neither padding nor
+repeated deliveries travel. After it, a task folds a block's fragments one at a time and hands the
+block to the caller's function. A halo makes neighbourhood work seamless without a second shuffle.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from itertools import chain, groupby
 from operator import attrgetter
 
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hypsotile.grid import Grid
-from hypsotile.operators.granules import FRAGMENT_SCHEMA, SQUARE
+from hypsotile.operators.granules import FRAGMENT_SCHEMA, SQUARE, is_among
 from hypsotile.operators.skew import broadcast_if_small
 from hypsotile.operators.tasks import (
     Output,
@@ -34,10 +35,10 @@ from hypsotile.session import busy_width, shuffle_width
 BLOCK = ["x", "y"]
 WIDE_BLOCK_CELLS = 512
 
-# See `split_hot_squares`. More salts would multiply what ordinary squares send on.
-TASKS_PER_SALT = 256
-MAX_SALTS = 64
+# A square with more copies than this is hot.
+HOT_COPIES = 64
 
+_COPIES_PER_TASK = 64
 _MERGED_SCHEMA = "lat int, lng int, heights binary"
 
 
@@ -192,8 +193,9 @@ def map_merged(
         lat, lng, values = merge(copies)
         yield dict(lat=lat, lng=lng, heights=pack(values))
 
-    rows = split_hot_squares(granules.select(*SQUARE, "heights"), combine, _MERGED_SCHEMA)
-    return map_runs(rows, SQUARE, lambda copies: function(*merge(copies)), schema)
+    parts = split_hot_squares(granules.select(*SQUARE, "heights"), combine, _MERGED_SCHEMA)
+    mapped = (map_runs(part, SQUARE, lambda rows: function(*merge(rows)), schema) for part in parts)
+    return reduce(DataFrame.union, mapped)
 
 
 def fold_squares(
@@ -208,24 +210,25 @@ def fold_squares(
     ``combine`` yields rows of the schema it reads. Both see a square's rows in the given order.
     """
     partial_schema = rows.schema.toDDL()
-    rows = split_hot_squares(rows, combine, partial_schema, order)
-    partial = map_runs(rows, SQUARE, combine, partial_schema, order)
-    return map_groups(partial, SQUARE, finish, schema, order)
+    parts = split_hot_squares(rows, combine, partial_schema, order)
+    thinned = (map_runs(part, SQUARE, combine, partial_schema, order) for part in parts)
+    return map_groups(reduce(DataFrame.union, thinned), SQUARE, finish, schema, order)
 
 
 def split_hot_squares(
     rows: DataFrame, combine: RowsFunction, schema: str, order: Sequence[Column] = ()
-) -> DataFrame:
-    """Before a wide shuffle, regroup rows so that each square is left in a few partitions only.
+) -> list[DataFrame]:
+    """Divide rows into frames in which no square lies in more than a few partitions.
 
-    Combining within tasks cuts a square that is a third of all rows down to one raster per task,
-    a few percent of the shuffle. That is near a fair share while there are hundreds of reducers,
-    and the rows are then returned as they are. With thousands it is not, so the tasks' results are
-    spread over salts for the caller to combine once more.
+    Copies are counted without reading a raster, and the rows of ordinary squares stay where they
+    are. Those of hot squares are combined within each task and then spread over salts, for the
+    caller to combine once more. There are about as many salts as each of them gets rasters.
     """
-    salts = min(math.ceil(shuffle_width(rows.sparkSession) / TASKS_PER_SALT), MAX_SALTS)
-    if salts == 1:
-        return rows
-    partial = map_runs(rows, SQUARE, combine, schema, order)
+    # At most one row for each square of the globe.
+    counts = rows.groupBy(*SQUARE).count().where(F.col("count") > HOT_COPIES).collect()
+    if not (copies := {(lat, lng): count for lat, lng, count in counts}):
+        return [rows]
+    salts = math.ceil(math.sqrt(max(copies.values()) / _COPIES_PER_TASK))
+    partial = map_runs(rows.where(is_among(copies)), SQUARE, combine, schema, order)
     salted = partial.withColumn("salt", F.spark_partition_id() % salts)
-    return salted.repartition(*SQUARE, "salt").drop("salt")
+    return [rows.where(~is_among(copies)), salted.repartition(*SQUARE, "salt").drop("salt")]

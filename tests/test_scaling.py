@@ -1,6 +1,7 @@
 """The paths that only large or skewed inputs take give the same results, and plans stay lean."""
 
 import re
+from collections import Counter
 from contextlib import ExitStack
 
 import numpy as np
@@ -40,17 +41,22 @@ def final_plan(frame, capsys) -> str:
 def test_salted_merges_give_the_same_rasters(spark, given_dir, monkeypatch, merge):
     files = HEIGHT_FILES.read(spark, given_dir)
     expected = rows_of(merge(files))
-    monkeypatch.setattr(surface, "TASKS_PER_SALT", 3)
+    monkeypatch.setattr(surface, "HOT_COPIES", 2)
+    monkeypatch.setattr(surface, "_COPIES_PER_TASK", 1)
     assert_rows(merge(files.repartition(12, "path")), expected)
 
 
-def test_a_hot_square_leaves_each_task_only_once(spark):
+@pytest.mark.parametrize(("tasks", "partitions"), [(8, 8), (32, 8), (8, 8000)])
+def test_only_a_hot_square_is_merged_beforehand(spark, capsys, tasks, partitions):
     content = F.concat(F.col("id").cast("string").cast("binary"), F.lit(b"\0")).alias("content")
-    copies = spark.range(0, 2000, 1, 4).select(
-        F.concat("id", F.lit("/N00E000.hgt")).alias("path"), F.now().alias("modified_at"), content
-    )
-    fragments = surface.Surface(granules.from_files(copies, GRID), GRID, GRID.tile_side).fragments
-    assert {count for _, _, count in fragments.groupBy("x", "y").count().collect()} == {4}
+    path = F.expr("concat(id, if(id < 3, '/N50E050.hgt', '/N00E000.hgt'))").alias("path")
+    copies = spark.range(0, 1000, 1, tasks).select(path, F.now().alias("modified_at"), content)
+    with setting(spark, "spark.sql.shuffle.partitions", partitions):
+        rows = granules.from_files(copies, GRID)
+        fragments = surface.Surface(rows, GRID, GRID.tile_side).fragments
+        assert max(Counter(fragments.select("x", "y").collect()).values()) <= 4
+        cold, _ = surface.split_hot_squares(rows, iter, rows.schema.toDDL())
+        assert cold.count() == 3 and "Exchange" not in final_plan(cold, capsys)
 
 
 def test_salting_splits_hot_keys_and_changes_no_row(spark):
@@ -100,7 +106,7 @@ def test_percentiles_over_slices_are_exact(spark, percent):
 
 @pytest.mark.parametrize(
     ("query", "shuffles"),
-    [(terrain.tile_band_counts, 1), (terrain.slope_aspect_stats, 1), (steps.pyramid_build, 2)],
+    [(terrain.tile_band_counts, 1), (terrain.slope_aspect_stats, 1), (steps.pyramid_build, 3)],
 )
 def test_plans_shuffle_no_more_than_they_must(spark, sample_dir, capsys, query, shuffles):
     assert len(re.findall(r"\bExchange ", final_plan(query(spark, sample_dir), capsys))) == shuffles
