@@ -6,16 +6,16 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from hypsotile.grid import FULL_GRID, Grid
 from hypsotile.layers import STANDARD_LAYERS, TERRAIN, Layer
 from hypsotile.operators import granules
-from hypsotile.operators.pyramid import ZOOMS_PER_SHUFFLE
 from hypsotile.plans import exports, ingest, maintenance, maps
 from hypsotile.queries.catalog import all_queries
 from hypsotile.session import build_session
-from hypsotile.sources.landing import follow_folder
+from hypsotile.sources.landing import follow_folder, watch_folder
 from hypsotile.sources.parquet import save
 from hypsotile.sources.staging import Staging, read_staged
 from hypsotile.sources.tables import IMAGE_TILES, TILE_PUTS
@@ -61,8 +61,8 @@ def _files_to_map(spark: SparkSession, options: Options) -> None:
 def _update(spark: SparkSession, options: Options) -> None:
     """Stage the new and changed files of a folder and redraw only what they touch."""
     staging = Staging(spark, options.staging, _grid(options))
-    ingest.ingest_changes(options.landing, staging, options.clamp, options.strict)
-    maps.refresh_map(staging, _store(spark, options), _layers(options))
+    store, layers = _store(spark, options), _layers(options)
+    maps.update_from_folder(options.landing, staging, store, layers, options.clamp, options.strict)
 
 
 def _withdraw(spark: SparkSession, options: Options) -> None:
@@ -113,17 +113,15 @@ def _export(spark: SparkSession, options: Options) -> None:
 
 def _follow_files(spark: SparkSession, options: Options) -> None:
     """Stage height files exactly once while they land in a folder."""
-    files = follow_folder(spark, options.landing, options.files_per_batch)
     staging = Staging(spark, options.staging, _grid(options))
-    deliveries.stage_files(files, staging, _runner(options)).awaitTermination()
+    _follow(spark, options, lambda files: deliveries.stage_files(files, staging, _runner(options)))
 
 
 def _follow_map(spark: SparkSession, options: Options) -> None:
     """Keep a map, and a table of its merged squares, current while height files land."""
-    files = follow_folder(spark, options.landing, options.files_per_batch)
     squares, store = Staging(spark, options.squares, _grid(options)), _store(spark, options)
-    stream = deliveries.keep_map_current(files, squares, store, _runner(options), _layers(options))
-    stream.awaitTermination()
+    targets = squares, store, _runner(options), _layers(options)
+    _follow(spark, options, lambda files: deliveries.keep_map_current(files, *targets))
 
 
 def _follow_puts(spark: SparkSession, options: Options) -> None:
@@ -169,7 +167,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_ingest, "landing staging", sizes, decoding)
     render = command(_render, "staging store", sizes, drawing)
-    render.add_argument("--zooms-per-commit", type=int, default=ZOOMS_PER_SHUFFLE)
+    render.add_argument("--zooms-per-commit", type=int, default=1)
     command(_rerender, "staging store", sizes, drawing)
     command(_files_to_map, "landing staging store", sizes, drawing)
     command(_update, "landing staging store", sizes, decoding, drawing)
@@ -187,6 +185,16 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _follow(
+    spark: SparkSession, options: Options, start: Callable[[DataFrame], StreamingQuery]
+) -> None:
+    feed = spark, options.landing, f"{options.checkpoint}/arrivals", options.files_per_batch
+    stream = start(follow_folder(*feed))
+    if options.interval:
+        watch_folder(*feed, stream, options.interval)
+    stream.awaitTermination()
+
+
 def _grid(options: Options) -> Grid:
     return Grid(options.granule_side, options.image_side, options.base_zoom)
 

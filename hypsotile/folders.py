@@ -33,10 +33,6 @@ class Folder:
         scheme = self.uri.partition(":")[0]
         return [path.rpartition("/")[2] for path in joined.split(f",{scheme}:/") if path]
 
-    def size(self) -> int:
-        """The bytes of all files below the folder."""
-        return self._files.getContentSummary(self._path).getLength()
-
     def create(self) -> None:
         """Make the folder and its parents."""
         self._files.mkdirs(self._path)

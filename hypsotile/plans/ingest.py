@@ -2,12 +2,12 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hypsotile.grid import FULL_GRID, Grid
 from hypsotile.operators import granules, quality
-from hypsotile.session import busy_width, materialize
+from hypsotile.session import busy_width
 from hypsotile.sources import landing
 from hypsotile.sources.parquet import raster_options, save
 from hypsotile.sources.staging import Staging
@@ -15,9 +15,7 @@ from hypsotile.sources.staging import Staging
 log = logging.getLogger(__name__)
 
 STAGING_FILES = 434
-MAX_DEALT_PATHS = 50_000
 
-_PATHS_PER_FILE = 10
 _BYTES_PER_TASK = 1 << 30
 
 
@@ -39,7 +37,7 @@ def ingest(
         strict: Turn away files of the wrong size, instead of padding or cutting them.
     """
     staging = Staging(spark, staging_path, grid)
-    listing = materialize(_screened_listing(spark, landing_folder, grid, strict))
+    listing = _screened_listing(spark, landing_folder, grid, strict)
     staging.create(_read_granules(listing, landing_folder, grid, clamp))
     _quarantine_the_rest(listing, staging)
     log.info("staged %s in %s", landing_folder, staging_path)
@@ -50,7 +48,7 @@ def ingest_changes(
     landing_folder: str, staging: Staging, clamp: bool = False, strict: bool = False
 ) -> None:
     """Like `ingest`, but keep what is staged and read only the files that are new or newer."""
-    listing = materialize(_screened_listing(staging.spark, landing_folder, staging.grid, strict))
+    listing = _screened_listing(staging.spark, landing_folder, staging.grid, strict)
     changed = _not_yet_staged(listing, staging, "modified_at")
     staging.upsert(_read_granules(changed, landing_folder, staging.grid, clamp))
     _quarantine_the_rest(listing, staging)
@@ -76,17 +74,9 @@ def rebalance(
 ) -> DataFrame:
     """Rewrite staged rows unchanged as at most ``max_files`` files, each path in one of them.
 
-    Hashing fills files evenly once there are many paths. Fewer are dealt out in turn instead, over
-    no more files than they can fill. Returns the rows as read back, each with its ``file_no``.
+    Returns the rows as read back, each with its ``file_no``.
     """
-    paths = staged.select("path").distinct()
-    count = paths.count()
-    if count > MAX_DEALT_PATHS:
-        placed = staged.repartition(max_files, "path")
-    else:
-        files = min(max_files, count // _PATHS_PER_FILE + 1)
-        dealt = paths.withColumn("turn", F.row_number().over(Window.orderBy("path")) % files)
-        placed = staged.join(F.broadcast(dealt), "path").repartitionById(files, "turn").drop("turn")
+    placed = staged.repartition(max_files, "path")
     file_no = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int")
     written = save(placed, path, options=raster_options("elev.list.element", grid.granule_bytes))
     return written.withColumn("file_no", file_no)

@@ -13,14 +13,15 @@ from hypsotile.operators import puts as put_ops
 from hypsotile.operators.pyramid import ancestors
 from hypsotile.operators.tiles import with_checksum
 from hypsotile.session import run_together
-from hypsotile.sources.commits import CommittedTable
+from hypsotile.sources.commits import CommittedTable, Marks
 from hypsotile.sources.tables import IMAGE_TILES, TILE_PUTS
 from hypsotile.sources.tile_store import TileStore
 
 
 def create_store(spark: SparkSession, path: str, grid: Grid = FULL_GRID) -> TileStore:
-    """Drop the store at a location if there is one, and create it empty."""
+    """Drop the store at a location if there is one, with its quarantines, and create it empty."""
     store = TileStore(spark, path, grid)
+    store.clear_side_tables()
     store.create()
     return store
 
@@ -68,13 +69,13 @@ def upsert_images(images: DataFrame, store: TileStore) -> None:
 
 
 def upsert_unless_older(
-    offered: DataFrame, store: TileStore, order: Sequence[str], label: str = ""
+    offered: DataFrame, store: TileStore, order: Sequence[str], marks: Marks | None = None
 ) -> None:
     """Put terrain tiles into a store, except where it holds a version later in ``order``."""
     version = F.struct(*order)
     held = store.tiles().select(F.struct(*ADDRESS).alias("tile"), version.alias("version"))
     outdated = (F.struct(*ADDRESS) == F.col("tile")) & (version < F.col("version"))
-    store.upsert(offered.join(held, outdated, "left_anti"), label)
+    store.upsert(offered.join(held, outdated, "left_anti"), marks)
 
 
 def roll_back(puts: DataFrame, store: TileStore, moment: datetime) -> None:

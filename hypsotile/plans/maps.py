@@ -1,7 +1,7 @@
 """Jobs that draw granules into a tile store and keep that map current."""
 
 import logging
-import math
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from hypsotile.grid import FULL_GRID, Grid
 from hypsotile.layers import TERRAIN, Layer, widest_halo
 from hypsotile.operators import granules as granule_ops
-from hypsotile.operators.pyramid import ZOOMS_PER_SHUFFLE, ancestors, draw_map, redraw
+from hypsotile.operators.pyramid import ancestors, draw_map, redraw
 from hypsotile.operators.tiles import draw_base
-from hypsotile.plans.ingest import ingest, merge_granules
+from hypsotile.plans.ingest import ingest, ingest_changes, merge_granules
+from hypsotile.plans.squares import read_surface
 from hypsotile.session import run_together
 from hypsotile.sources.commits import Marks
 from hypsotile.sources.staging import Staging, read_staged
@@ -21,9 +22,14 @@ from hypsotile.sources.tile_store import TileStore
 
 log = logging.getLogger(__name__)
 
-# Commit marks: the store is complete down to this zoom; it shows this version of staging.
+# Commit marks. The store is complete down to this zoom; it shows this version of this source
+# table; it has the layers with this checksum.
 _ZOOM = "zoom"
 _STAGED = "staged"
+_SOURCE = "source"
+_LAYERS = "layers"
+
+_OTHER_TILES = "the store holds other tiles; create it anew or put the map over them"
 
 
 @dataclass(frozen=True)
@@ -41,27 +47,35 @@ def build_map(
     store_path: str,
     grid: Grid = FULL_GRID,
     layers: Sequence[Layer] = (TERRAIN,),
-    zooms_per_commit: int = ZOOMS_PER_SHUFFLE,
+    zooms_per_commit: int = 1,
 ) -> BuildReport:
-    """The render job: draw a staging table into an empty store, or finish a build that stopped."""
-    version = Staging(spark, staging_path, grid).version()
-    staged = read_staged(spark, staging_path, grid)
-    granules = granule_ops.named(staged)
-    store = TileStore(spark, store_path, grid)
+    """The render job: draw a staging table into an empty store, or finish a build that stopped.
+
+    If a `Staging` table has changed since, the map is refreshed. If a plain table has, or the store
+    shows another table, the store is refused.
+    """
+    staging, store = Staging(spark, staging_path, grid), TileStore(spark, store_path, grid)
+    version, staged = staging.version(), read_staged(spark, staging_path, grid)
+    # A plain table has no identity of its own, and is known by its paths and their times.
+    contents = F.sum(F.hash("path", "version_at"))
+    granules_read, checksum = staged.agg(F.count("lat"), F.zeroifnull(contents)).first()
+    source = staging.identity() or checksum
+    resuming = _shows(store, source, layers)
     skipped = store.side_table("skipped", "path string", ["path"])
-    resuming = store.progress(_ZOOM) is not None
 
     def build() -> None:
         if not resuming:
-            store_base(draw_base(granules, grid, layers), store, {_STAGED: version})
+            granules = read_surface(staging) if version else granule_ops.named(staged)
+            store_base(draw_base(granules, grid, layers), store, _marks(source, version, layers))
         finish_pyramid(store, layers, zooms_per_commit=zooms_per_commit)
+        if version:
+            refresh_map(staging, store, layers)
 
-    def report() -> int:
+    def report() -> None:
         if not resuming or not skipped.version():
             skipped.create(staged.where("lat is null").select("path").distinct())
-        return granules.count()
 
-    _, granules_read = run_together(spark, build, report)
+    run_together(spark, build, report)
     log.info("read %d granules; skipped paths are in %s/skipped", granules_read, store_path)
     return BuildReport(store, granules_read, skipped.read().select("path"))
 
@@ -74,8 +88,9 @@ def files_to_map(
     grid: Grid = FULL_GRID,
     layers: Sequence[Layer] = (TERRAIN,),
 ) -> TileStore:
-    """Ingest a folder and make a store show it. Skipped paths are in the staging quarantine."""
+    """Ingest a folder afresh and `refresh_map`. Skipped paths are in the staging quarantine."""
     store = TileStore(spark, store_path, grid)
+    check_store(Staging(spark, staging_path, grid), store, layers)
     refresh_map(ingest(spark, landing_folder, staging_path, grid), store, layers)
     return store
 
@@ -85,7 +100,7 @@ def build_by_zoom(
     store: TileStore,
     layers: Sequence[Layer] = (TERRAIN,),
     min_zoom: int = 0,
-    zooms_per_commit: int = ZOOMS_PER_SHUFFLE,
+    zooms_per_commit: int = 1,
 ) -> None:
     """Store the map of some granules zoom by zoom, passing over zooms that are stored already."""
     if store.progress(_ZOOM) is None:
@@ -96,7 +111,7 @@ def build_by_zoom(
 def store_base(tiles: DataFrame, store: TileStore, marks: Marks | None = None) -> None:
     """Begin a pyramid in an empty store with its base tiles."""
     if store.version() and not store.read().isEmpty():
-        raise ValueError("the store holds other tiles; create it anew or put the map over them")
+        raise ValueError(_OTHER_TILES)
     store.create(tiles, {**(marks or {}), _ZOOM: store.grid.base_zoom})
 
 
@@ -104,12 +119,12 @@ def finish_pyramid(
     store: TileStore,
     layers: Sequence[Layer] = (TERRAIN,),
     min_zoom: int = 0,
-    zooms_per_commit: int = ZOOMS_PER_SHUFFLE,
+    zooms_per_commit: int = 1,
 ) -> None:
     """Go on from the last zoom that the store records as complete, reading only the store.
 
-    Every zoom is stored by the job that finishes it, before any later one begins. One job can
-    finish ``zooms_per_commit`` zooms; with 1, each zoom is a restart point of its own.
+    Every zoom is stored before the next one begins, and is a point to restart from. A higher
+    ``zooms_per_commit`` trades such points for fewer jobs.
     """
     complete = store.progress(_ZOOM)
     if complete is None:
@@ -130,14 +145,30 @@ def add_delivery(
     delivery: DataFrame, staging: Staging, store: TileStore, layers: Sequence[Layer] = (TERRAIN,)
 ) -> None:
     """Stage new granules and redraw what they touch."""
+    check_store(staging, store, layers)
     merge_granules(staging, delivery)
     refresh_map(staging, store, layers)
 
 
+def update_from_folder(
+    landing_folder: str,
+    staging: Staging,
+    store: TileStore,
+    layers: Sequence[Layer] = (TERRAIN,),
+    clamp: bool = False,
+    strict: bool = False,
+) -> None:
+    """Stage the new and changed files of a folder and redraw what they touch."""
+    check_store(staging, store, layers)
+    ingest_changes(landing_folder, staging, clamp, strict)
+    refresh_map(staging, store, layers)
+
+
 def withdraw(
     paths: DataFrame, staging: Staging, store: TileStore, layers: Sequence[Layer] = (TERRAIN,)
 ) -> None:
     """Take granules out of staging by ``path``, and redraw or delete the tiles they fed."""
+    check_store(staging, store, layers)
     staging.delete(staging.read().join(paths, "path", "left_semi"))
     refresh_map(staging, store, layers)
 
@@ -145,34 +176,51 @@ def withdraw(
 def refresh_map(staging: Staging, store: TileStore, layers: Sequence[Layer] = (TERRAIN,)) -> None:
     """Make a store show what staging holds now, in one commit.
 
-    The store records the version of staging that it shows, so only tiles under later changes are
-    drawn, and a refresh that failed is made up for by the next one. A store that shows no version
-    of this table is rebuilt. ``layers`` must name all layers of the store.
+    The store records which version of which table it shows, so only tiles under later changes are
+    drawn, and a refresh that failed is made up for by the next one. An empty store is drawn in
+    full, as is one whose staging table was created anew. See `check_store` for what is refused.
     """
-    history, shown = staging.history(), store.progress(_STAGED) or 0
+    shown = store.progress(_STAGED) if _shows(store, staging.identity(), layers) else 0
+    history = staging.history()
     if not history or history[-1].number == shown:
         return
-    marks = {_STAGED: history[-1].number, _ZOOM: 0}
+    marks = {**_marks(staging.identity() or 0, history[-1].number, layers), _ZOOM: 0}
     if shown < history[0].number:
-        store.create(draw_map(staging.read(), store.grid, layers), marks)
+        store.create(draw_map(read_surface(staging), store.grid, layers), marks)
         return
 
     finish_pyramid(store, layers)
     changed = granule_ops.locate(staging.changed_keys(since=shown))
-    # At most 181 + 360 numbers.
-    lats, lngs = changed.agg(F.collect_set("lat"), F.collect_set("lng")).first()
-    if lats:
-        nearby = _near(staging.read(), lats, lngs, store.grid, widest_halo(layers))
-        redrawn = redraw(changed, nearby, store.read(), store.grid, layers)
+    halo = widest_halo(layers)
+    tiles = granule_ops.cover(changed, store.grid, halo)
+    # At most the squares of the globe.
+    near = granule_ops.squares_under(tiles, store.grid, halo).select(*granule_ops.SQUARE).distinct()
+    if squares := near.collect():
+        redrawn = redraw(changed, read_surface(staging, squares), store.read(), store.grid, layers)
         store.upsert(redrawn.withColumn("deleted", F.isnull("png")), marks)
 
 
-def _near(
-    granules: DataFrame, lats: Sequence[int], lngs: Sequence[int], grid: Grid, halo: int
-) -> DataFrame:
-    """Keep what can share a tile with the given degrees, by a filter that reaches the scan."""
-    reach = math.ceil((grid.tile_side + 2 * halo) / grid.granule_side)
-    for name, degrees in (("lat", lats), ("lng", lngs)):
-        near = {degree + step for degree in degrees for step in range(-reach, reach + 1)}
-        granules = granules.where(f"{name} in {tuple(sorted(near))}")
-    return granules
+def check_store(staging: Staging, store: TileStore, layers: Sequence[Layer]) -> None:
+    """Refuse a store whose tiles were not drawn from this staging table with just these layers."""
+    _shows(store, staging.identity(), layers)
+
+
+def _shows(store: TileStore, source: int | None, layers: Sequence[Layer]) -> bool:
+    """True if the store was drawn from a source, False if it is empty, and else an error."""
+    same_source = store.progress(_SOURCE) == (source or 0)
+    if same_source and store.progress(_LAYERS) == _checksum(layers):
+        return True
+    if not store.version() or store.read().isEmpty():
+        return False
+    if not same_source:
+        raise ValueError(_OTHER_TILES)
+    held = sorted(layer for (layer,) in store.read().select("layer").distinct().collect())
+    raise ValueError(f"the store has the layers {held}; name just those that it was drawn with")
+
+
+def _marks(source: int, version: int, layers: Sequence[Layer]) -> Marks:
+    return {_SOURCE: source, _STAGED: version, _LAYERS: _checksum(layers)}
+
+
+def _checksum(layers: Sequence[Layer]) -> int:
+    return zlib.crc32(repr(sorted(layer.name for layer in layers)).encode())

@@ -6,6 +6,7 @@ upsert writes the changed rows alone, and reading hides their older versions wit
 A table takes one writer at a time.
 """
 
+import secrets
 from collections.abc import Mapping, Sequence
 from enum import StrEnum
 from typing import NamedTuple
@@ -18,8 +19,8 @@ from hypsotile.folders import Folder
 from hypsotile.operators.skew import broadcast_if_small
 
 _FOLDER_PREFIX = "commit="
-_MAX_LIVE_COMMITS = 32
-_LARGE_TABLE_BYTES = 256 << 20
+# This many commits of one tier are merged into one of the next.
+_TIER_SIZE = 8
 
 # A writer's own notes on how far it has come. They are committed together with the rows.
 Marks = Mapping[str, int]
@@ -30,6 +31,7 @@ class Kind(StrEnum):
 
     CREATE = "create"
     COMPACT = "compact"
+    MERGE = "merge"
     APPEND = "append"
     UPSERT = "upsert"
 
@@ -48,6 +50,11 @@ class Commit(NamedTuple):
         pairs = (mark.split("=") for mark in marks)
         return cls(int(number), Kind(kind), {name: int(value) for name, value in pairs})
 
+    @property
+    def replaces_rows(self) -> bool:
+        """Whether its keys hide those of earlier commits."""
+        return self.kind is Kind.UPSERT or self.kind is Kind.MERGE and self.marks["upserts"] > 0
+
     @property
     def marker(self) -> str:
         """The name of the commit's marker file."""
@@ -91,6 +98,10 @@ class CommittedTable:
         """The number of the last commit, 0 if the table does not exist."""
         return max((commit.number for commit in self.history()), default=0)
 
+    def identity(self) -> int | None:
+        """A random number that tells this table from any other, from its first commit on."""
+        return self.progress("table")
+
     def progress(self, name: str) -> int | None:
         """The last value of a mark since the table was created, if it has one."""
         marked = (commit for commit in reversed(self.history()) if name in commit.marks)
@@ -98,27 +109,25 @@ class CommittedTable:
 
     def read(self) -> DataFrame:
         """The rows as of now, with the ``commit`` that wrote each. Later writes do not show."""
-        live = self._live()
-        rows = self._scan(live)
-        if upserts := [commit for commit in live[1:] if commit.kind is Kind.UPSERT]:
-            newer = self._scan(upserts).select(*self.key, "commit")
-            if self._root.size() > _LARGE_TABLE_BYTES:
-                # Spark would take the keys to be as large as their files, and shuffle all rows.
-                newer = broadcast_if_small(newer, newer.count())
-            same_key = [rows[name].eqNullSafe(newer[name]) for name in self.key]
-            rows = rows.join(newer, [*same_key, newer["commit"] > rows["commit"]], "left_anti")
-        return rows.where("deleted is not true").drop("deleted")
+        return self._latest(self._live()).where("deleted is not true").drop("deleted")
 
     def changed_keys(self, since: int) -> DataFrame:
         """The keys that were appended, upserted or deleted after a version, possibly repeated."""
         later = (commit for commit in self.history() if commit.number > since)
-        changes = [commit for commit in later if commit.kind is not Kind.COMPACT]
+        changes = [commit for commit in later if commit.kind not in (Kind.COMPACT, Kind.MERGE)]
         return self._scan(changes).select(*self.key)
 
     def side_table(self, name: str, schema: str, key: Sequence[str]) -> "CommittedTable":
         """A table that lives in a subfolder of this one, such as its quarantine."""
         return CommittedTable(self.spark, f"{self._root.uri}/{name}", schema, key)
 
+    def clear_side_tables(self) -> None:
+        """Drop whatever the side tables hold."""
+        for name in self._root.names():
+            if not name.startswith(_FOLDER_PREFIX):
+                if (side := self.side_table(name, schema="", key=[])).version():
+                    side.create()
+
     def create(self, rows: DataFrame | None = None, marks: Marks | None = None) -> None:
         """Drop whatever the table holds and start again, empty or with the given rows."""
         self._commit(Kind.CREATE, rows, marks)
@@ -140,9 +149,16 @@ class CommittedTable:
         self._commit(Kind.COMPACT, self._cluster(self.read()), None)
 
     def compact_if_fragmented(self) -> None:
-        """Compact once enough small commits have piled up to slow readers down."""
-        if len(self._live()) > _MAX_LIVE_COMMITS:
-            self.compact()
+        """Merge the latest commits once enough of one tier have piled up.
+
+        Live commits, and the times that a row is rewritten, grow with the logarithm of the writes.
+        """
+        while len(tail := self._live()[1:][-_TIER_SIZE:]) == _TIER_SIZE:
+            if (tier := tail[0].marks.get("tier", 0)) > tail[-1].marks.get("tier", 0):
+                break
+            upserts = sum(commit.replaces_rows for commit in tail)
+            marks = {"since": tail[0].number, "tier": tier + 1, "upserts": upserts}
+            self._commit(Kind.MERGE, self._cluster(self._latest(tail)), marks)
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader needs, for a retention job to remove."""
@@ -160,15 +176,18 @@ class CommittedTable:
         return rows
 
     def _commit(self, kind: Kind, rows: DataFrame | None, marks: Marks | None) -> None:
+        earlier = self._commits()
         if kind is not Kind.CREATE:
-            self._check_sizes(self._commits())
+            self._check_sizes(earlier)
+        identity = earlier[-1].marks.get("table") if earlier else None
+        marks = {**self._sizes, "table": identity or secrets.randbits(48), **(marks or {})}
         number = max(self._folder_numbers(), default=0) + 1
         if rows is None:
             Folder(self.spark.sparkContext, self._folder(number)).create()
         else:
             writer = self._conform(self._complete(rows)).write.options(**self._options)
             writer.partitionBy(*self._partition_by).parquet(self._folder(number))
-        self._markers.create_file(Commit(number, kind, self._sizes | dict(marks or {})).marker)
+        self._markers.create_file(Commit(number, kind, marks).marker)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The rows in the table's schema, with nulls for the columns that they lack."""
@@ -179,6 +198,17 @@ class CommittedTable:
             *(f"cast({sources[f.name]} as {f.dataType.simpleString()}) {f.name}" for f in fields)
         )
 
+    def _latest(self, commits: Sequence[Commit]) -> DataFrame:
+        """The rows of some commits that none of them replaces, deletions included."""
+        rows = self._scan(commits)
+        if not (upserts := [commit for commit in commits[1:] if commit.replaces_rows]):
+            return rows
+        newer = self._scan(upserts).select(*self.key, "commit")
+        # Spark would take the keys to be as large as their files, and shuffle all rows.
+        newer = broadcast_if_small(newer, newer.count())
+        same_key = [rows[name].eqNullSafe(newer[name]) for name in self.key]
+        return rows.join(newer, [*same_key, newer["commit"] > rows["commit"]], "left_anti")
+
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         if not commits:
             return self._conform(self.spark.range(1).limit(0)).selectExpr("*", "0 as commit")
@@ -195,7 +225,12 @@ class CommittedTable:
                 raise ValueError(f"{self._root.uri} was written with {name} {written}, not {size}")
 
     def _live(self) -> list[Commit]:
-        return _since_last(self.history(), {Kind.CREATE, Kind.COMPACT})
+        live: list[Commit] = []
+        for commit in _since_last(self.history(), {Kind.CREATE, Kind.COMPACT}):
+            if commit.kind is Kind.MERGE:
+                live = [kept for kept in live if kept.number < commit.marks["since"]]
+            live.append(commit)
+        return live
 
     def _folder(self, number: int) -> str:
         return f"{self._root.uri}/{_FOLDER_PREFIX}{number}"

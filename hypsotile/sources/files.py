@@ -1,5 +1,6 @@
 """Plain files on shared storage, read and written by tasks."""
 
+import os
 import posixpath
 import uuid
 from collections.abc import Iterator
@@ -28,10 +29,17 @@ class FileTree:
             uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}"
             self._files, self._root = fs.FileSystem.from_uri(uri)
 
-    def entries(self, folder: str, recursive: bool) -> Iterator[tuple[str, fs.FileInfo]]:
-        """What lies in a subfolder, each with its path below the root."""
-        selector = fs.FileSelector(posixpath.join(self._root, folder), recursive=recursive)
-        for entry in self._files.get_file_info(selector):
+    def entries(self, folder: str) -> Iterator[tuple[str, fs.FileInfo]]:
+        """What lies directly in a subfolder, each with its path below the root.
+
+        Mounted file systems are streamed. On other stores Arrow fetches a folder's list whole.
+        """
+        location = posixpath.join(self._root, folder)
+        if self._files.type_name == "local":
+            entries = (self._files.get_file_info(entry.path) for entry in os.scandir(location))
+        else:
+            entries = self._files.get_file_info(fs.FileSelector(location))
+        for entry in entries:
             yield entry.path[len(self._root) :].lstrip("/"), entry
 
     def open(self, path: str) -> NativeFile:

@@ -6,21 +6,27 @@ quarantine, so tasks list and read the tree themselves. Keeping the two steps ap
 job filter and arrange the names before any content is read.
 """
 
+import math
+from collections import deque
 from collections.abc import Iterator
+from functools import reduce
 
-import pyarrow as pa
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from hypsotile.folders import Folder
 from hypsotile.operators.tasks import Output, Record, map_partitions
 from hypsotile.session import busy_width
 from hypsotile.sources.files import FileTree
-from hypsotile.sources.tables import FILES_SCHEMA, NEVER_TOO_OLD
+from hypsotile.sources.parquet import save_interim
+from hypsotile.sources.tables import FILES_SCHEMA, InputTable
 
 _LISTING_COLUMNS = ["path", "file_name", "modified_at", "length"]
 _LISTING_SCHEMA = "path string, file_name string, modified_at timestamp, length bigint"
-_MAX_SPLIT_DEPTH = 3
+_LEDGER = InputTable("arrivals", _LISTING_SCHEMA)
+_ENTRIES_PER_TASK = 10_000
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,19 +36,35 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``path``, ``file_name``, ``modified_at`` and ``length`` of every file below a folder."""
-    uri = Folder(spark.sparkContext, folder).uri
+    """``path``, ``file_name``, ``modified_at`` and ``length`` of every file below a folder.
 
-    def walk(branches: Iterator[Record]) -> Output:
-        tree = FileTree(uri)
-        for branch in branches:
-            for path, entry in tree.entries(branch.folder, branch.recursive):
-                if entry.is_file:
-                    values = (path, entry.base_name, entry.mtime, entry.size)
-                    yield dict(zip(_LISTING_COLUMNS, values))
-
-    branches = _split_tree(FileTree(uri), busy_width(spark))
-    return map_partitions(spark.createDataFrame(branches), walk, _LISTING_SCHEMA)
+    Tasks list in rounds. Each opens the folders that it is given, goes deeper while it has seen
+    few entries, and hands the rest back to be dealt out again. So a large branch is shared out
+    wherever it lies, and the entries go straight to a scratch table.
+    """
+    uri, budget = Folder(spark.sparkContext, folder).uri, _ENTRIES_PER_TASK
+
+    def walk(given: Iterator[Record]) -> Output:
+        tree, seen = FileTree(uri), 0
+        for branch in given:
+            waiting = deque([branch.path])
+            while waiting:
+                for path, entry in tree.entries(waiting.popleft()):
+                    seen += 1
+                    if entry.is_file:
+                        values = (path, entry.base_name, entry.mtime, entry.size)
+                        yield dict(zip(_LISTING_COLUMNS, values))
+                    elif entry.type == FileType.Directory:
+                        waiting.append(path)
+                    while waiting and seen >= budget:
+                        yield {"path": waiting.pop()}
+
+    rounds, unopened = [], spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
+    while True:
+        rounds.append(save_interim(map_partitions(unopened, walk, _LISTING_SCHEMA)))
+        if (folders := rounds[-1].where("length is null").select("path")).isEmpty():
+            return reduce(DataFrame.union, rounds).where("length is not null")
+        unopened = folders.repartition(busy_width(spark), "path")
 
 
 def with_contents(listing: DataFrame, folder: str) -> DataFrame:
@@ -64,37 +86,37 @@ def with_contents(listing: DataFrame, folder: str) -> DataFrame:
     return map_partitions(listing.select(*_LISTING_COLUMNS), load, FILES_SCHEMA)
 
 
-def follow_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """A stream of the files that are moved into a folder tree, with the columns of `read_folder`.
+def note_arrivals(spark: SparkSession, folder: str, ledger: str, files_per_batch: int) -> None:
+    """List a folder tree, and append the paths that a ledger table lacks to it, in batches."""
+    Folder(spark.sparkContext, ledger).create()
+    known = _LEDGER.read_path(spark, ledger)
+    fresh = save_interim(list_files(spark, folder).join(known, "path", "left_anti"))
+    if batches := math.ceil(fresh.count() / files_per_batch):
+        writer = fresh.repartition(batches).write.option("maxRecordsPerFile", files_per_batch)
+        writer.parquet(ledger, mode="append")
+
+
+def follow_folder(spark: SparkSession, folder: str, ledger: str, files_per_batch: int) -> DataFrame:
+    """A stream that has each path of a folder tree once, with the columns of `read_folder`.
 
-    This does use ``binaryFile``, so empty and hidden files wait for the next batch ingest.
+    It follows the ``ledger`` of `note_arrivals`, which must be kept as long as the stream's
+    checkpoint. The files that are there now are noted at once, and `watch_folder` notes later ones.
     """
-    uri = Folder(spark.sparkContext, folder).uri
-    files = spark.readStream.load(
-        uri,
-        "binaryFile",
-        "path string, modificationTime timestamp, length bigint, content binary",
-        recursiveFileLookup=True,
-        maxFilesPerTrigger=files_per_batch,
-        maxFileAge=NEVER_TOO_OLD,
-    )
-    return files.select(
-        F.substr("path", F.length(F.lit(uri)) + 2).alias("path"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("modified_at"),
-        "length",
-        "content",
-    )
-
-
-def _split_tree(tree: FileTree, wanted: int) -> pa.Table:
-    """Open the top levels of a tree until there are enough branches for tasks to walk."""
-    opened, closed = [], [""]
-    for _ in range(_MAX_SPLIT_DEPTH):
-        if len(closed) >= wanted:
-            break
-        opened += closed
-        entries = (item for folder in closed for item in tree.entries(folder, recursive=False))
-        closed = [path for path, entry in entries if not entry.is_file]
-    recursive = [False] * len(opened) + [True] * len(closed)
-    return pa.table({"folder": opened + closed, "recursive": recursive})
+    note_arrivals(spark, folder, ledger, files_per_batch)
+    arrivals = _LEDGER.read_stream(spark, ledger, files_per_batch=1)
+    return with_contents(arrivals.repartition(busy_width(spark), "path"), folder)
+
+
+def watch_folder(
+    spark: SparkSession,
+    folder: str,
+    ledger: str,
+    files_per_batch: int,
+    stream: StreamingQuery,
+    interval: str,
+) -> None:
+    """Note a folder's arrivals at an interval such as ``"1 minute"``, until a stream ends."""
+    later = F.timestamp_seconds(F.lit(0)) + F.lit(interval).cast("interval")
+    (seconds,) = spark.range(1).select(F.unix_micros(later) / 1e6).first()
+    while not stream.awaitTermination(seconds):
+        note_arrivals(spark, folder, ledger, files_per_batch)

@@ -27,6 +27,12 @@ class Staging(CommittedTable):
         """The paths that were turned away, each with its reason."""
         return self.side_table("quarantine", "path string, reason string", ["path"])
 
+    @property
+    def merged(self) -> "Staging":
+        """One raster for each crowded square, which `hypsotile.plans.squares` keeps."""
+        extra = "through int, n_copies bigint"
+        return Staging(self.spark, f"{self._root.uri}/merged", self.grid, extra)
+
     def _cluster(self, rows: DataFrame) -> DataFrame:
         order = [*granules.SQUARE, "path"]
         return rows.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -16,7 +16,7 @@ from hypsotile.layers import TERRAIN, Layer
 from hypsotile.operators import granules
 from hypsotile.operators.granules import SQUARE
 from hypsotile.operators.mosaics import merged_squares
-from hypsotile.plans.maps import refresh_map
+from hypsotile.plans.maps import check_store, refresh_map
 from hypsotile.session import run_together
 from hypsotile.sources.commits import CommittedTable
 from hypsotile.sources.staging import Staging
@@ -35,6 +35,7 @@ def stage_files(files: DataFrame, staging: Staging, runner: Runner) -> Streaming
     def append(batch: Batch, table: CommittedTable, rows: DataFrame) -> None:
         if not batch.is_in(table):
             table.append(rows, batch.marks)
+        table.compact_if_fragmented()
 
     def handle(batch: Batch) -> None:
         run_together(
@@ -58,6 +59,7 @@ def keep_map_current(
     That table holds one merged granule per square and not every file. So the work for a batch does
     not grow with the number of times that its squares have been delivered before.
     """
+    check_store(squares, store, layers)
 
     def handle(batch: Batch) -> None:
         if not batch.is_in(squares):

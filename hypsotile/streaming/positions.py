@@ -26,8 +26,8 @@ def track_stretches(
 
     Session windows would need a watermark and would gather a busy track in one task. Here a point
     counts however late it is and can join two stretches, and only summaries are brought together.
-    The price is that every point id stays in the state store, so a long-lived feed should use the
-    RocksDB provider. Each batch reads ``granules``; pass merged squares to make that cheap.
+    The price is that every point id stays in the state store, on disk. Each batch reads
+    ``granules``; pass merged squares to make that cheap.
     """
 
     def handle(batch: Batch) -> None:

@@ -10,6 +10,8 @@ from hypsotile.session import SHUFFLE_SETTING, setting, ship_package
 from hypsotile.sources.commits import CommittedTable, Marks
 
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -37,7 +39,8 @@ class Runner:
 
     With an ``interval`` such as ``"1 minute"`` it keeps running. Without one it works off what
     has arrived and stops. ``partitions`` replaces the session's shuffle width for this stream,
-    whose batches are usually far smaller than the tables that the session is sized for.
+    whose batches are usually far smaller than the tables that the session is sized for. State
+    is kept in RocksDB, so it may outgrow the executors' memory.
     """
 
     checkpoint: str
@@ -58,5 +61,8 @@ class Runner:
         spark = stream.sparkSession
         ship_package(spark)
         # A stream keeps a copy of the settings that it was started with.
-        with setting(spark, SHUFFLE_SETTING, self.partitions or spark.conf.get(SHUFFLE_SETTING)):
+        with (
+            setting(spark, SHUFFLE_SETTING, self.partitions or spark.conf.get(SHUFFLE_SETTING)),
+            setting(spark, _STATE_STORE_SETTING, _ROCKSDB),
+        ):
             return writer.start(outputMode=output_mode, checkpointLocation=self.checkpoint)

@@ -15,6 +15,7 @@ from hypsotile import cli
 from hypsotile.grid import COARSE_GRID, Grid
 from hypsotile.layers import HILLSHADE, TERRAIN
 from hypsotile.plans import ingest, maintenance, maps, reports
+from hypsotile.plans.squares import read_surface
 from hypsotile.queries import deliveries, overlays
 from hypsotile.queries.staging import stage_rebalance
 from hypsotile.sources.staging import Staging
@@ -136,6 +137,75 @@ def test_a_build_does_not_drop_a_filled_store(spark, store):
         maps.build_by_zoom(granules_of(spark, SQUARES), store)
 
 
+def test_a_failure_in_one_zoom_leaves_the_finer_ones_stored(spark, store, monkeypatch):
+    grow = maps.ancestors
+
+    def fail_in_zoom_5(children, grid, layers, zoom, last):
+        if last <= 5:
+            raise RuntimeError("made-up crash")
+        return grow(children, grid, layers, zoom, last)
+
+    monkeypatch.setattr(maps, "ancestors", fail_in_zoom_5)
+    with pytest.raises(RuntimeError, match="made-up crash"):
+        maps.build_by_zoom(granules_of(spark, SQUARES), store)
+    assert_rows(store.read().select("z").distinct(), [(6,), (7,), (8,)])
+
+
+def test_an_update_refuses_a_store_that_it_did_not_draw(spark, staging, store):
+    maps.put_map(granules_of(spark, SQUARES), store)
+    with pytest.raises(ValueError, match="holds other tiles"):
+        maps.add_delivery(granules_of(spark, SQUARES[:1]), staging, store)
+    assert not staging.version()
+    assert_shows(store, SQUARES)
+
+
+def test_a_second_staging_table_and_missing_layers_are_refused(tmp_path, staging):
+    run, both = partial(run_command, tmp_path), ["--layers", "hillshade", "terrain"]
+    land(tmp_path / "in", SQUARES[:1])
+    run("files-to-map", "in", "staging", "store", more=both)
+    land(tmp_path / "in", SQUARES[1:2])
+    with pytest.raises(ValueError, match="holds other tiles"):
+        run("files-to-map", "in", "other staging", "store", more=both)
+    with pytest.raises(ValueError, match="'hillshade', 'terrain'"):
+        run("update", "in", "staging", "store")
+    assert staging.read().count() == 1
+
+
+def test_a_render_after_staging_grew_is_not_stale(spark, tmp_path, staging, store):
+    for number, squares in enumerate((SQUARES[:1], SQUARES[1:3])):
+        staging.append(granules_of(spark, squares, folder=f"lot {number}"))
+        run_command(tmp_path, "render", "staging", "store")
+    assert_shows(store, SQUARES[:3])
+
+
+def test_a_render_after_a_plain_table_grew_is_refused(spark, tmp_path):
+    def stage_and_render(name: str) -> None:
+        row = spark.sql(f"select '{name}' as path, now() as staged_at, array(5S) as elev")
+        row.write.parquet(str(tmp_path / "plain"), mode="append")
+        run_command(tmp_path, "render", "plain", "store", more=["--zooms-per-commit", "8"])
+
+    stage_and_render("N01E001.hgt")
+    with pytest.raises(ValueError, match="holds other tiles"):
+        stage_and_render("N02E002.hgt")
+
+
+def test_a_crowded_square_is_read_as_one_raster_until_a_copy_goes(spark, staging, store):
+    copies = [(0, 0, np.full((13, 13), height)) for height in (700, *range(100))]
+    later = [(0, 0, np.eye(13, dtype=int) * 3000), (0, 1, np.full((13, 13), 5))]
+    maps.add_delivery(granules_of(spark, copies), staging, store)
+    maps.add_delivery(granules_of(spark, later, folder="new"), staging, store)
+    assert read_surface(staging, [(0, 0)]).count() == 2 and staging.merged.version() == 1
+    assert_shows(store, copies + later)
+    maps.withdraw(staging.read().where("path like 'lot-0/%'"), staging, store)
+    assert_shows(store, copies[1:] + later)
+
+
+def test_a_new_store_has_empty_quarantines(spark, tmp_path, logged_store):
+    assert not maintenance.rejected_puts(logged_store).read().isEmpty()
+    created = maintenance.create_store(spark, str(tmp_path / "store"), COARSE_GRID)
+    assert created.read().isEmpty() and maintenance.rejected_puts(created).read().isEmpty()
+
+
 def test_deliveries_and_withdrawals_keep_all_layers_equal_to_a_full_build(spark, staging, store):
     layers = (TERRAIN, HILLSHADE)
     delivery = [(0, 0, np.full((13, 13), 700)), (40, 40, np.full((13, 13), 5))]
@@ -208,11 +278,7 @@ def test_validation_writes_each_file_to_exactly_one_table(spark, sample_dir, tmp
         assert_rows(table.select(["path", "verdict", "content"]), expected)
 
 
-@pytest.mark.parametrize("most_dealt", [ingest.MAX_DEALT_PATHS, 0], ids=["dealt", "hashed"])
-def test_rebalancing_keeps_every_row_and_each_path_in_one_file(
-    spark, data_dir, tmp_path, monkeypatch, most_dealt
-):
-    monkeypatch.setattr(ingest, "MAX_DEALT_PATHS", most_dealt)
+def test_rebalancing_keeps_every_row_and_each_path_in_one_file(spark, data_dir, tmp_path):
     report = stage_rebalance(spark, data_dir, str(tmp_path))
     staged = rows_of(pq.read_table(STAGED_GRANULES.path(data_dir)))
     written = rows_of(pq.read_table(tmp_path / "staging"))
@@ -274,6 +340,18 @@ def test_the_command_line_follows_a_folder_however_old_its_files_are(tmp_path, s
     assert_rows(staging.read().select("path"), paths)
 
 
+def test_stream_and_batch_stage_the_same_hidden_and_empty_files(spark, tmp_path, staging):
+    (tmp_path / "in/_old").mkdir(parents=True)
+    for names in (["N11E010.hgt", "_N12E010.hgt", ".notes"], ["_old/N13E010.hgt", ".N14E010.hgt"]):
+        for size, name in enumerate(names):
+            (tmp_path / "in" / name).write_bytes(bytes(size))
+        run_command(tmp_path, "follow-files", "in", "staging", "progress")
+    batch = ingest.ingest(spark, str(tmp_path / "in"), str(tmp_path / "batch"), TINY)
+    assert batch.read().count() == 4
+    for streamed, ingested in ((staging, batch), (staging.quarantine, batch.quarantine)):
+        assert_rows(streamed.read().drop("commit"), rows_of(ingested.read().drop("commit")))
+
+
 def test_the_command_line_draws_over_a_store_and_bundles_it(tmp_path, store):
     land(tmp_path / "in", SQUARES[:2])
     run_command(tmp_path, "files-to-map", "in", "staging", "store")

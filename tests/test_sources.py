@@ -38,9 +38,9 @@ def content(frame) -> dict:
     return dict(found)
 
 
-@pytest.mark.parametrize("large_from", [0, 1 << 30], ids=["large", "small"])
-def test_an_upsert_replaces_its_keys_and_keeps_the_others(table, monkeypatch, large_from):
-    monkeypatch.setattr("hypsotile.sources.commits._LARGE_TABLE_BYTES", large_from)
+@pytest.mark.parametrize("most_broadcast", [0, 100], ids=["shuffled", "broadcast"])
+def test_an_upsert_replaces_its_keys_and_keeps_the_others(table, monkeypatch, most_broadcast):
+    monkeypatch.setattr("hypsotile.operators.skew.MAX_BROADCAST_ROWS", most_broadcast)
     table.create(rows(table, a=1, b=1))
     before = table.read()
     table.upsert(rows(table, b=2, c=2))
@@ -85,6 +85,25 @@ def test_compaction_keeps_rows_and_progress_and_removes_no_file(table, tmp_path)
     assert files < set(tmp_path.rglob("*"))
 
 
+def test_recent_commits_are_merged_in_tiers_and_the_first_is_left_alone(table, monkeypatch):
+    monkeypatch.setattr("hypsotile.sources.commits._TIER_SIZE", 2)
+    table.create(rows(table, a=1, b=1, c=1, d=1))
+    changes = [
+        (table.append, {"e": 2}),
+        (table.append, {"f": 3}),
+        (table.delete, {"a": 0, "b": 0}),
+        (table.upsert, {"c": 5, "e": 5}),
+        (table.append, {"a": 6}),
+    ]
+    for write, values in changes:
+        write(rows(table, **values))
+        table.compact_if_fragmented()
+    assert content(table.read()) == {"a": 6, "c": 5, "d": 1, "e": 5, "f": 3}
+    read = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert len(read) == 3 and "commit=1" in read
+    assert table.changed_keys(since=1).count() == 7
+
+
 def test_full_size_granules_are_staged_compressed_and_in_small_row_groups(spark, tmp_path):
     sea = F.rpad(F.col("id").cast("string").cast("binary"), FULL_GRID.granule_bytes, F.lit(b"\0"))
     granules = spark.range(0, 30, 1, 1).select(F.col("id").alias("path"), sea.alias("heights"))
@@ -134,6 +153,19 @@ def test_files_of_any_name_size_and_depth_round_trip(spark, tmp_path):
     assert_rows(read_folder(spark, str(tmp_path)).select("path", "content"), files)
 
 
+@pytest.mark.parametrize("layout", ["{}.hgt", "a/b/c/d/{0}/{0}.hgt"], ids=["flat", "lopsided"])
+def test_only_tasks_list_and_they_share_a_large_branch(spark, tmp_path, monkeypatch, layout):
+    paths = [layout.format(number) for number in range(60)]
+    for path in paths:
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).touch()
+    monkeypatch.setattr("hypsotile.sources.landing._ENTRIES_PER_TASK", 20)
+    monkeypatch.delattr(FileTree, "entries")
+    listing = list_files(spark, str(tmp_path))
+    assert_rows(listing.select("path"), [(path,) for path in paths])
+    assert (len(listing.inputFiles()) > 2) == ("/" in layout)
+
+
 def test_a_file_that_is_gone_when_it_is_read_has_no_content(spark, tmp_path):
     (tmp_path / "listed").write_bytes(b"1")
     listing = list_files(spark, str(tmp_path)).withColumn("path", F.lit("gone"))

@@ -13,6 +13,7 @@ from hypsotile.operators import granules, puts
 from hypsotile.operators.pyramid import draw_map
 from hypsotile.plans.maintenance import rejected_puts
 from hypsotile.queries.workspace import Workspace, file_granules, logged_tiles
+from hypsotile.sources.landing import follow_folder, watch_folder
 from hypsotile.sources.tables import HEIGHT_FILES, SURVEY_POINTS, TILE_PUTS, InputTable
 from hypsotile.streaming import deliveries, positions, replica
 from hypsotile.streaming.runner import Runner
@@ -71,6 +72,18 @@ def test_each_file_is_staged_or_quarantined_exactly_once(spark, sample_dir, work
     assert_same(staging.quarantine, granules.rejected_files(HEIGHT_FILES.read(spark, sample_dir)))
 
 
+def test_a_running_stream_gets_the_files_that_land_later(spark, tmp_path):
+    def report(batch) -> None:
+        raise RuntimeError(f"made-up stop after {batch.rows.first().path}")
+
+    (tmp_path / "in").mkdir()
+    feed = spark, str(tmp_path / "in"), str(tmp_path / "ledger"), 10
+    running = Runner(str(tmp_path / "progress"), "1 second").start(follow_folder(*feed), report)
+    (tmp_path / "in/_late").touch()
+    with pytest.raises(StreamingQueryException, match="after _late"):
+        watch_folder(*feed, running, "1 second")
+
+
 def test_the_refreshed_map_equals_a_full_build(spark, sample_dir, workspace, stream):
     tables = workspace.staging(), workspace.store()
     stream(HEIGHT_FILES, sample_dir, deliveries.keep_map_current, *tables)
@@ -127,6 +140,7 @@ def test_late_points_join_stretches_and_copies_count_once(spark, tmp_path, works
     stretches = positions.stretches_table(spark, workspace.path("stretches"))
     surface = file_granules(spark, data_dir)
     stream(SURVEY_POINTS, data_dir, positions.track_stretches, surface, GRID, stretches)
+    assert list((tmp_path / "progress/state").rglob("*.sst")), "the ids belong in RocksDB"
     expected = [(1, 0, 180, 7, 0), (1, 211, 211, 1, 9), (2, 5, 5, 1, 0)]
     assert_rows(
         stretches.read().drop("commit"),
