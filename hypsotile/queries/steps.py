@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 from hypsotile.functions import keys
 from hypsotile.functions.cells import tile_of
 from hypsotile.functions.heights import CHANNELS, band_colour, band_of, blended_colour
+from hypsotile.layers import TERRAIN
 from hypsotile.operators import granules, puts
 from hypsotile.operators.pyramid import ancestors, draw_map
 from hypsotile.operators.statistics import height_histogram
-from hypsotile.operators.tiles import draw_base, map_pixels, with_checksum
+from hypsotile.operators.surface import Surface
+from hypsotile.operators.tasks import Columns, Output
+from hypsotile.operators.tiles import draw_base, with_checksum
 from hypsotile.queries.staging import ELEV_MD5
 from hypsotile.queries.workspace import (
     GRID,
@@ -19,6 +22,7 @@ from hypsotile.queries.workspace import (
     staged_granules,
     stored_checksums,
 )
+from hypsotile.rasters.block import Block
 from hypsotile.sources.staging import read_staged
 from hypsotile.sources.tables import HEIGHT_FILES, IMAGE_TILES, STAGED_GRANULES, TILE_PUTS
 
@@ -106,14 +110,13 @@ def elevation_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
 def tile_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pixel that the coloured cells of the staged base tiles shrink to."""
 
-    def split(pixels: np.ndarray) -> dict:
-        return dict(zip(CHANNELS, pixels.reshape(-1, 3).T.astype(np.int32, order="C")))
+    def shrink(tile: Block) -> Output:
+        py, px = np.divmod(np.arange(GRID.image_side**2), GRID.image_side)
+        channels = TERRAIN.draw(tile, GRID).reshape(-1, 3).T
+        yield Columns(zip(CHANNELS, channels), x=tile.x, y=tile.y, px=px, py=py)
 
-    tiles = draw_base(staged_granules(spark, data_dir), GRID).select("x", "y", "png")
-    channels = map_pixels(tiles, GRID, split, "r array<int>, g array<int>, b array<int>")
-    pixels = channels.select("x", "y", F.posexplode(F.arrays_zip(*CHANNELS)))
-    side = GRID.image_side
-    return pixels.selectExpr("x", "y", f"pos % {side} as px", f"int(pos div {side}) as py", "col.*")
+    schema = "x int, y int, px int, py int, r int, g int, b int"
+    return Surface(staged_granules(spark, data_dir), GRID).map_tiles(shrink, schema)
 
 
 def tile_render(spark: SparkSession, data_dir: str) -> DataFrame:
