@@ -55,7 +55,10 @@ _PLACEHOLDER = re.compile(
 _CHARACTER_RUN = re.compile("[0-9]+|[A-Z]?[a-z]+|[A-Z]+")
 _MIN_BITS_PER_CHAR = 2.5
 _MAX_MEAN_RUN = 3.5
-_CANDIDATES = "array<struct<start: int, rule: int, end: int, digest: string, looks_live: boolean>>"
+_CANDIDATES = (
+    "array<struct<start: int, end: int, value_start: int, rule: int, digest: string, "
+    "looks_live: boolean>>"
+)
 
 
 def scan_secrets(
@@ -67,8 +70,9 @@ def scan_secrets(
 ) -> DataFrame:
     """One row per input row, with just its ``doc_id`` and its ``findings`` in reading order.
 
-    A finding has a ``kind``, the ``start`` and exclusive ``end`` of the value in code points, the
-    value's ``digest``, the ``n_owners`` and ``n_repositories`` that hold it, and a ``verdict``:
+    A finding has a ``kind``, the ``start`` and exclusive ``end`` of the match in code points, and
+    the ``value_start`` from which it is the secret itself. It also has that value's ``digest``, the
+    ``n_owners`` and ``n_repositories`` that hold it, and a ``verdict``:
 
     - ``example``: ``example_owners`` owners have it, or several in ``example_repositories``.
     - ``live``: it is specific to its owner and looks random.
@@ -105,7 +109,9 @@ def scan_secrets(
     judged = counted.withColumns({"verdict": verdict, "kind": kind})
     reported = judged.where((F.col("kind") != OWNED_RULE.kind) | (F.col("verdict") == "live"))
 
-    finding = F.struct("kind", "start", "end", "digest", "n_owners", "n_repositories", "verdict")
+    finding = F.struct(
+        "kind", "start", "end", "value_start", "digest", "n_owners", "n_repositories", "verdict"
+    )
     ordered = F.sort_array(F.collect_list(F.struct("start", "rule", finding.alias("finding"))))
     per_row = reported.groupBy("row").agg(ordered["finding"].alias("findings"))
     rows = scanned.select("row", "doc_id").join(per_row, "row", "left")
@@ -124,14 +130,14 @@ def _candidates(texts: pa.Array) -> list[list[tuple]]:
                 matches = [m for m in _outside(matches, found[index]) if _looks_generated(m[1])]
             for match in matches:
                 digest = hashlib.sha256(match[1].encode()).hexdigest()
-                start, end = match.span(1)
-                found[index].append((start, number, end, digest, _looks_live(match[1])))
+                place = *match.span(), match.start(1)
+                found[index].append((*place, number, digest, _looks_live(match[1])))
     return found
 
 
 def _outside(matches: list[re.Match], candidates: list[tuple]) -> list[re.Match]:
     """The matches that overlap none of the candidates."""
-    spans = sorted((start, end) for start, _, end, *_ in candidates)
+    spans = sorted(candidate[:2] for candidate in candidates)
     reach = [0, *accumulate((end for _, end in spans), max)]
     return [m for m in matches if reach[bisect_left(spans, (m.end(),))] <= m.start()]
 
