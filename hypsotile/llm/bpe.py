@@ -92,6 +92,8 @@ class Codec:
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         self._pattern = regex.compile(pattern)
+        if self._pattern.groups:
+            raise ValueError("the split pattern must not have capturing groups")
         tokens = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
         self._byte_ids = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
