@@ -4,6 +4,8 @@ Each stage takes the session, the documents that its predecessor kept, and the f
 All but the last return the columns that they were given. Odd rows fare as the operators say.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from hypsotile.llm.queries import training_labels
 from hypsotile.llm.simhash import drop_near_duplicates
 from hypsotile.llm.tables import BENCHMARK, DOCUMENTS
 from hypsotile.llm.vocabulary import read_ranks
-from hypsotile.session import scratch_path
+from hypsotile.session import build_session, scratch_path
 from hypsotile.sources.parquet import save
 
 
@@ -70,3 +72,11 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     for name, stage in STAGES:
         docs = save(stage(spark, docs, sf_dir), f"{out_dir}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark")
+    parser.add_argument("out_dir", help="a new folder for the result of each stage")
+    options = parser.parse_args()
+    run(build_session(), options.tables, options.out_dir)
