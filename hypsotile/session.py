@@ -100,7 +100,8 @@ def _shared_dir(spark: SparkSession) -> str:
         return shared
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="hypsotile-"))
+    temporary = Folder(context, f"file:{tempfile.gettempdir()}").child_until_exit("hypsotile")
+    context.setCheckpointDir(temporary.uri)
     return context.getCheckpointDir()
 
 

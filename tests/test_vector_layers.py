@@ -100,16 +100,25 @@ def true_error(tile: dict, side: int, land: dict[tuple[int, int], int]) -> float
     probes = np.rint(np.append(vertices, corners.mean(axis=1)))
     cells = {(int(point.real), int(point.imag)): 0 for point in probes} | land
     u, v, heights = np.array(sorted((*cell, height) for cell, height in cells.items())).T
-    errors = np.full(len(heights), np.inf)
-    for triangle, area in zip(triangles, areas):
-        points = vertices[triangle]
-        near = np.arange(*np.searchsorted(u, [points.real.min(), points.real.max() + 0.1]))
-        near = near[(v[near] >= points.imag.min()) & (v[near] <= points.imag.max())]
-        spokes = points[:, None] - (u[near] + 1j * v[near])
-        weights = (spokes[[1, 2, 0]] * spokes[[2, 0, 1]].conj()).imag
-        inside = (weights >= 0).all(axis=0)
-        errors[near[inside]] = abs(elev[triangle] @ weights / area - heights[near])[inside]
-    return errors.max()
+
+    # Pair each triangle with the cells in its box, one column of cells at a time.
+    def pairs(keys: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, ...]:
+        first, end = np.searchsorted(keys, low), np.searchsorted(keys, high, "right")
+        owner = np.repeat(np.arange(len(first)), end - first)
+        return owner, np.arange(len(owner)) + (end - np.cumsum(end - first))[owner]
+
+    columns = np.unique(u)
+    triangle, column = pairs(columns, corners.real.min(axis=1), corners.real.max(axis=1))
+    origin, rows = columns[column] * (side + 1), corners.imag[triangle]
+    strip, cell = pairs(u * (side + 1) + v, origin + rows.min(axis=1), origin + rows.max(axis=1))
+    triangle = triangle[strip]
+
+    spokes = corners[triangle] - (u + 1j * v)[cell, None]
+    weights = (spokes[:, [1, 2, 0]] * spokes[:, [2, 0, 1]].conj()).imag
+    inside = (weights >= 0).all(axis=1)
+    assert len(set(cell[inside])) == len(heights)
+    planes = (weights * elev[triangles[triangle]]).sum(axis=1) / areas[triangle]
+    return abs(planes - heights[cell])[inside].max()
 
 
 def assert_meshes_fit(tiles: list[dict], values: brute_force.Cells) -> None:
