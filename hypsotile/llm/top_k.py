@@ -145,7 +145,8 @@ def top_k(
 
 def _usable(rows: DataFrame) -> DataFrame:
     rows = rows.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-    fits = F.forall("vector", lambda x: F.pow(x, 2) * F.size("vector") < _MAX_ENERGY)
+    largest = F.zeroifnull(F.array_max(F.transform("vector", lambda x: F.pow(x, 2))))
+    fits = F.forall("vector", F.isnotnull) & (largest * F.size("vector") < _MAX_ENERGY)
     valid = rows.where(F.isnotnull("vec_id") & fits)
     return save_interim(valid.groupBy("vec_id").agg(F.max("vector").alias("vector")))
 
