@@ -6,6 +6,7 @@ two are identical. Each finished text is then parsed and compared once more as a
 
 import hashlib
 from collections.abc import Collection, Iterator
+from itertools import chain, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,8 +35,8 @@ def format_conversations(
     turns, and the loss mask: ``loss_starts`` and exclusive ``loss_ends``, in code points, of the
     texts of the trained roles. Other columns are ignored.
 
-    A conversation is one row with part 0, unless it has more than ``part_chars``. Then it is spread
-    over tasks and cut between turns, into parts whose numbers rise but have gaps.
+    A conversation is one row that ``is_whole``, unless it has more than ``part_chars``. Then it is
+    spread over tasks and cut between turns, into parts whose numbers rise but have gaps.
 
     Every row is a turn, repeated ones too. They are ordered by ``turn``, nulls last, then by role
     and text. A null role or text is empty, and rows with a null id form one conversation.
@@ -55,15 +56,19 @@ def format_conversations(
     first_part = F.when(spread, F.shiftleft(F.col("slice").cast("bigint"), 32)).otherwise(0)
 
     def format_run(run: Iterator[Record]) -> Output:
-        for number, part in enumerate(_parts(run, part_chars)):
-            formatted = _format([Turn(row.role, row.text) for row in part], template, trained_roles)
-            yield {"conv_id": part[0].conv_id, "part": part[0].first_part + number, **formatted}
+        for number, (part, following) in enumerate(pairwise(chain(_parts(run, part_chars), [[]]))):
+            yield {
+                "conv_id": part[0].conv_id,
+                "part": part[0].first_part + number,
+                "is_whole": not (number or following or part[0].spread),
+                **_format([Turn(row.role, row.text) for row in part], template, trained_roles),
+            }
 
     schema = (
-        f"{_id_field(turns)}, part bigint, text string, n_turns bigint, n_escaped bigint, "
-        "loss_starts array<int>, loss_ends array<int>"
+        f"{_id_field(turns)}, part bigint, is_whole boolean, text string, n_turns bigint, "
+        "n_escaped bigint, loss_starts array<int>, loss_ends array<int>"
     )
-    work = sliced.select(*rows.columns, first_part.alias("first_part"))
+    work = sliced.select(*rows.columns, spread.alias("spread"), first_part.alias("first_part"))
     return map_runs(work, ["conv_id"], format_run, schema, [F.asc_nulls_last("turn"), *order[2:]])
 
 
@@ -85,8 +90,9 @@ def audit_conversations(formatted: DataFrame, template: Template = INSTRUCT) ->
     """Counts and digests of what a trainer would read from each formatted conversation.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each parsed turn. ``loss_chars``
-    and ``loss_sha256`` cover the unescaped text under the mask. SHA-256 cannot be computed in
-    pieces, so the parts of a conversation stream through one task, one at a time.
+    and ``loss_sha256`` cover the unescaped text under the mask. Whole conversations are digested
+    where they are. SHA-256 cannot be computed in pieces, so the parts of any other are shuffled
+    and stream through one task, one at a time.
     """
 
     def audit(parts: Iterator[Record]) -> Output:
@@ -110,12 +116,26 @@ def audit_conversations(formatted: DataFrame, template: Template = INSTRUCT) ->
             "formatted_chars": formatted_chars,
         }
 
+    def audit_if_whole(part: Record) -> Output:
+        if part.is_whole:
+            return ({"conv_id": part.conv_id, "audit": done} for done in audit(iter([part])))
+        return [part._asdict()]
+
+    def finish(rows: Iterator[Record]) -> Output:
+        first = next(rows)
+        return [first.audit] if first.audit else audit(chain([first], rows))
+
     schema = (
         f"{_id_field(formatted)}, n_turns bigint, turns_sha256 string, loss_chars bigint, "
         "loss_sha256 string, formatted_chars bigint"
     )
-    parts = formatted.select("conv_id", "part", "text", "loss_starts", "loss_ends")
-    return map_groups(parts, ["conv_id"], audit, schema, ["part"])
+    parts = formatted.select("conv_id", "part", "is_whole", "text", "loss_starts", "loss_ends")
+    either = (
+        f"{_id_field(formatted)}, part bigint, text string, loss_starts array<int>, "
+        f"loss_ends array<int>, audit struct<{schema}>"
+    )
+    begun = map_rows(parts, audit_if_whole, either)
+    return map_groups(begun, ["conv_id"], finish, schema, ["part"])
 
 
 def _id_field(rows: DataFrame) -> str:

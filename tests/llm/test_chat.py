@@ -68,7 +68,7 @@ def test_ambiguous_templates_are_refused(markers):
 def test_only_conflicting_texts_are_escaped(spark):
     plain, hostile = sorted(format_conversations(frame(spark, ROWS[:5], SCHEMA)).collect())
     assert plain.text == "<<SYS>>Be brief & kind.<</SYS>>[INST]Is 1 < 2?[/INST]<s>Hi 😀</s>"
-    assert (plain.part, plain.n_escaped, hostile.n_escaped) == (0, 0, 2)
+    assert (plain.part, plain.is_whole, plain.n_escaped, hostile.n_escaped) == (0, True, 0, 2)
     assert plain.text[plain.loss_starts[0] : plain.loss_ends[0]] == "Hi 😀"
     assert [hostile.text.count(marker) for marker in ("[INST]", "[/INST]", "</s>")] == [1, 1, 1]
 
