@@ -19,6 +19,22 @@ from hypsotile.llm.batches import as_lists, column_function, offsets_of, plain_t
 # The published pattern that cuts texts into pieces for the 50k vocabularies.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# The letters and digits that Unicode gained after version 16. To tiktoken they are unassigned, so
+# texts are split as if an unassigned code point stood in their place.
+_RECENT = regex.compile(
+    "[\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD\uA7E2"
+    "\uA7F1\uAB6C-\uAB6D\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7"
+    "\U00010ED9-\U00010EEE\U00011B0A\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1\U0001246F"
+    "\U00012475-\U0001247F\U00012550-\U00012686\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3"
+    "\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA\U00018D09-\U00018D20"
+    "\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2\U0001B123-\U0001B128\U0001B168"
+    "\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF"
+    "\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED"
+    "\U0001E6F0-\U0001E6F4\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD"
+    "\U000323B0-\U00033479\U0003D000-\U0003FC3F]"
+)
+_UNASSIGNED = "\uFFFF"
+
 # Stands for a position without a token and for a pair without a rank, and sorts after all ranks.
 _NONE = (1 << 30) - 1
 # Large slices repeat more pieces, while small steps stay in the processor's cache.
@@ -128,9 +144,16 @@ class Codec:
         return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
 
     def _split(self, texts: pa.Array) -> pa.ListArray:
-        pieces = [self._pattern.findall(text, concurrent=False) for text in texts.to_pylist()]
+        has_recent = pc.match_substring_regex(texts, _RECENT.pattern).to_pylist()
+        pieces = list(map(self._pieces, texts.to_pylist(), has_recent))
         return pa.array(pieces, pa.list_(pa.string()))
 
+    def _pieces(self, text: str, has_recent: bool) -> list[str]:
+        if not has_recent:
+            return self._pattern.findall(text, concurrent=False)
+        matches = self._pattern.finditer(_RECENT.sub(_UNASSIGNED, text))
+        return [text[match.start() : match.end()] for match in matches]
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         sizes = pc.binary_length(pieces).to_numpy()
         offsets = offsets_of(sizes)

@@ -1,6 +1,8 @@
 """Byte-level BPE against the tiktoken library, and as a round trip."""
 
 import hashlib
+import sys
+from itertools import batched
 
 import pyarrow as pa
 import pytest
@@ -25,7 +27,7 @@ encode = encoder(RANKS).encode_ordinary
 
 
 @settings(deadline=None)
-@given(st.lists(st.text(st.characters(exclude_categories=["Cs", "Cn"])), min_size=1))
+@given(st.lists(st.text(st.characters(exclude_categories=["Cs"])), min_size=1))
 def test_any_text_gets_the_ids_of_tiktoken(texts):
     coded = CODEC.round_trip(pa.array(texts)).to_pylist()
     assert coded == [{"ids": encode(text), "decoded": text.encode()} for text in texts]
@@ -43,6 +45,14 @@ def test_ties_and_odd_ranks_are_merged_as_tiktoken_does(tokens, texts):
     assert Codec(ranks).encode(pa.array(texts)).to_pylist() == expected
 
 
+def test_every_code_point_is_split_as_tiktoken_splits_it():
+    points = (point for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000)
+    # A contraction is a piece of its own after a letter or digit, but not after a symbol.
+    texts = ["".join(f"{chr(point)}'s " for point in some) for some in batched(points, 256)]
+    coded = CODEC.encode(pa.array(texts)).to_pylist()
+    assert [hex(ord(text[0])) for text, ids in zip(texts, coded) if ids != encode(text)] == []
+
+
 def test_columns_are_encoded_and_decoded(spark):
     long_piece = "".join(words(1, 3000))
     texts = [None, "", " \n\n  x\t", "it's <|endoftext|> 😀 日本語", "a" * 20_001, long_piece]
