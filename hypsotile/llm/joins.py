@@ -51,12 +51,22 @@ def in_groups_having(
 ) -> DataFrame:
     """Like `with_summary`, for just the groups that meet an aggregate condition, as few do."""
     salted = _salted(rows, spread_by)
-    summary = _summary(salted, key, (*aggregates, condition.alias("chosen")))
-    chosen = save_interim(summary.where("chosen").drop("chosen"))
+    chosen = _chosen(salted, key, condition, aggregates)
     possible, _ = sieve(salted, key, chosen, key)
     return _join_salted(possible, chosen, key)
 
 
+def with_summary_where(
+    rows: DataFrame, key: str, spread_by: str, condition: Column, *aggregates: Column
+) -> DataFrame:
+    """Like `in_groups_having`, but the other rows are kept, with nulls and mostly unshuffled."""
+    salted = _salted(rows, spread_by)
+    chosen = _chosen(salted, key, condition, aggregates)
+    possible, others = sieve(salted, key, chosen, key)
+    joined = _join_salted(possible, chosen, key, "left")
+    return joined.unionByName(others.drop("salt"), allowMissingColumns=True)
+
+
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
     return rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)).cast("int"))
 
@@ -67,9 +77,16 @@ def _summary(salted: DataFrame, key: str, aggregates: tuple[Column, ...]) -> Dat
     return salted.groupBy(key).agg(*aggregates, salts, F.min("salt").alias("salt"))
 
 
-def _join_salted(salted: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+def _chosen(
+    salted: DataFrame, key: str, condition: Column, aggregates: tuple[Column, ...]
+) -> DataFrame:
+    summary = _summary(salted, key, (*aggregates, condition.alias("chosen")))
+    return save_interim(summary.where("chosen").drop("chosen"))
+
+
+def _join_salted(salted: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Both sides are shuffled anew, so adaptive execution can split a salt that is still large."""
     each = f"filter(sequence(0, {_SALTS - 1}), bit -> getbit(salts, bit) = 1)"
     salt = F.explode(F.expr(f"if(bit_count(salts) = 1, array(salt), {each})"))
     repeated = summary.withColumn("salt", salt).drop("salts").hint("merge")
-    return salted.join(repeated, [key, "salt"]).drop("salt")
+    return salted.join(repeated, [key, "salt"], how).drop("salt")

@@ -12,7 +12,7 @@ from hypsotile.folders import Folder
 from hypsotile.llm import warc_records
 from hypsotile.llm.batches import plain_text
 from hypsotile.llm.capture_index import CAPTURE_SCHEMA, ENTRIES_PER_BLOCK, CaptureIndex, url_key
-from hypsotile.llm.joins import with_summary
+from hypsotile.llm.joins import with_summary_where
 from hypsotile.llm.warc_records import digest_of, record_id, target_uri
 from hypsotile.operators.skew import salted_join
 from hypsotile.operators.tasks import Output, Record, map_groups, map_runs
@@ -58,7 +58,9 @@ class Archive:
         rows = pages.select(page.alias("page"), plain_text("html").cast("binary").alias("payload"))
         # Payloads are compared by SHA-256, because pages with equal SHA-1 can be crafted.
         rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
-        grouped = with_summary(rows, "content", "page", F.max("page").alias("original"))
+        # A page whose payload no other has is written by the task that reads it.
+        original = F.max("page").alias("original")
+        grouped = with_summary_where(rows, "content", "page", F.count("*") > 1, original)
         revisits = F.expr(f"page != original and length(payload) >= {min_revisit_bytes:d}")
         work = grouped.select(
             F.spark_partition_id().alias("task"),
