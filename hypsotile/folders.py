@@ -22,6 +22,10 @@ class Folder:
         """Whether anything is at this location."""
         return self._files.exists(self._path)
 
+    def holds(self, name: str) -> bool:
+        """Whether the folder has an entry of this name. Nothing is listed to find out."""
+        return self._files.exists(self._path.suffix(f"/{name}"))
+
     def names(self) -> list[str]:
         """Names of the folder's direct entries, none if it does not exist."""
         if not self.exists():

@@ -4,6 +4,9 @@ Each write is a plain Spark write into a new folder ``commit=N``. It counts only
 marker file in ``_commits`` names it, so a job that dies midway leaves the table as it was. An
 upsert writes the changed rows alone, and reading hides their older versions with an anti-join.
 A table takes one writer at a time.
+
+A write first claims its number in ``_claims``. So a handle can remember the history, and lists it
+again only if the next number has been claimed by another.
 """
 
 import secrets
@@ -87,6 +90,8 @@ class CommittedTable:
         self._sizes = dict(sizes or {})
         self._root = Folder(spark.sparkContext, path)
         self._markers = Folder(spark.sparkContext, f"{self._root.uri}/_commits")
+        self._claims = Folder(spark.sparkContext, f"{self._root.uri}/_claims")
+        self._known: list[Commit] = []
 
     def history(self) -> list[Commit]:
         """The commits since the table was last created, oldest first."""
@@ -181,13 +186,18 @@ class CommittedTable:
             self._check_sizes(earlier)
         identity = earlier[-1].marks.get("table") if earlier else None
         marks = {**self._sizes, "table": identity or secrets.randbits(48), **(marks or {})}
-        number = max(self._folder_numbers(), default=0) + 1
+        number = earlier[-1].number + 1 if earlier else 1
+        while self._claims.holds(str(number)) or self._root.holds(f"{_FOLDER_PREFIX}{number}"):
+            number += 1
+        self._claims.create_file(str(number))
         if rows is None:
             Folder(self.spark.sparkContext, self._folder(number)).create()
         else:
             writer = self._conform(self._complete(rows)).write.options(**self._options)
             writer.partitionBy(*self._partition_by).parquet(self._folder(number))
-        self._markers.create_file(Commit(number, kind, marks).marker)
+        commit = Commit(number, kind, marks)
+        self._markers.create_file(commit.marker)
+        self._known = [commit] if kind is Kind.CREATE else [*earlier, commit]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The rows in the table's schema, with nulls for the columns that they lack."""
@@ -217,7 +227,13 @@ class CommittedTable:
         return reader.option("basePath", self._root.uri).parquet(*folders)
 
     def _commits(self) -> list[Commit]:
-        return _since_last(sorted(map(Commit.parse, self._markers.names())), {Kind.CREATE})
+        if not (known := self._known) or not self._is_last(known[-1]):
+            listed = sorted(map(Commit.parse, self._markers.names()))
+            known = self._known = _since_last(listed, {Kind.CREATE})
+        return known
+
+    def _is_last(self, commit: Commit) -> bool:
+        return self._markers.holds(commit.marker) and not self._claims.holds(str(commit.number + 1))
 
     def _check_sizes(self, commits: Sequence[Commit]) -> None:
         for name, size in self._sizes.items():

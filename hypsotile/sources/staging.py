@@ -1,5 +1,7 @@
 """The staging table: decoded granules, one per source path."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hypsotile.grid import Grid
@@ -22,12 +24,12 @@ class Staging(CommittedTable):
         super().__init__(spark, path, schema, key=["path"], options=options, sizes=sizes)
         self.grid = grid
 
-    @property
+    @cached_property
     def quarantine(self) -> CommittedTable:
         """The paths that were turned away, each with its reason."""
         return self.side_table("quarantine", "path string, reason string", ["path"])
 
-    @property
+    @cached_property
     def merged(self) -> "Staging":
         """One raster for each crowded square, which `hypsotile.plans.squares` keeps."""
         extra = "through int, n_copies bigint"

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from hypsotile.folders import Folder
 from hypsotile.grid import FULL_GRID
 from hypsotile.operators.pyramid import draw_map
 from hypsotile.operators.tiles import with_pixels
@@ -104,6 +105,31 @@ def test_recent_commits_are_merged_in_tiers_and_the_first_is_left_alone(table, m
     assert table.changed_keys(since=1).count() == 7
 
 
+def test_a_running_writer_never_lists_its_history_again(spark, tmp_path, monkeypatch):
+    staging = Staging(spark, str(tmp_path), TINY)
+    paths = spark.sql("select 'a' as path")
+    staging.create()
+    staging.quarantine.create()
+    monkeypatch.setattr(Folder, "names", lambda folder: pytest.fail(f"{folder.uri} was listed"))
+    for table in (staging, staging.quarantine):
+        table.upsert(paths, {"feed": 7})
+        table.compact_if_fragmented()
+        assert (table.version(), table.progress("feed"), table.read().count()) == (2, 7, 1)
+
+
+def test_a_handle_sees_later_commits_also_after_a_failed_one(spark, table, tmp_path):
+    other = CommittedTable(spark, str(tmp_path / "a table"), "name string, value int", ["name"])
+    table.create(rows(table, a=1))
+    assert content(other.read()) == {"a": 1}
+    with pytest.raises(PySparkException):
+        table.upsert(table.spark.sql("select array(1) as value"))
+    assert other.version() == 1
+    table.upsert(rows(table, a=2))
+    assert content(other.read()) == {"a": 2}
+    other.create(rows(table, b=3))
+    assert content(table.read()) == {"b": 3}
+
+
 def test_full_size_granules_are_staged_compressed_and_in_small_row_groups(spark, tmp_path):
     sea = F.rpad(F.col("id").cast("string").cast("binary"), FULL_GRID.granule_bytes, F.lit(b"\0"))
     granules = spark.range(0, 30, 1, 1).select(F.col("id").alias("path"), sea.alias("heights"))
