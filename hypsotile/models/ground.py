@@ -7,7 +7,7 @@ column that keeps a point's label or measurement from the model.
 from collections.abc import Callable
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hypsotile.functions.columns import is_finite
@@ -17,7 +17,7 @@ from hypsotile.sources.parquet import save_interim
 
 # A cell that is this far from the median of its neighbours is a spike or a void, not ground.
 _FAULT_METRES = 300
-# The points that it takes to trust a label in a bin, or the bias in a range of heights.
+# The points that it takes to trust a bin as much as its surroundings, or the bias in a range.
 _MIN_SUPPORT = 5
 # Bins double in width from level to level, until one holds all heights.
 _LEVELS = 8
@@ -27,16 +27,17 @@ _ERROR_BITS, _FINEST_STEP = 15, 1 / 16
 
 
 def predict_cover(points: DataFrame) -> DataFrame:
-    """Add ``predicted_cover``: the commonest label at a similar height, slope and latitude.
+    """Add ``predicted_cover``: the likeliest label at a similar height, slope and latitude.
 
-    The three are binned, and the bins are widened until their commonest label has enough support.
-    Labels are only counted, so there may be any number of them.
+    The three are binned at several widths, and the commonest labels of those bins compete. A
+    label's share of a bin is blended with its share of the next wider one, the more so the fewer
+    points the bin has. Labels are only counted, so there may be any number of them.
     """
     slope = F.hypot(F.col("elev_e") - F.col("elev_w"), F.col("elev_n") - F.col("elev_s"))
     bins = {
         "height_bin": F.ceil(F.sqrt(_ground())),
         "slope_bin": F.floor(F.log2(1 + slope) / 2),
-        "latitude_bin": F.floor(F.abs("lat") / 6),
+        "latitude_bin": F.floor(F.abs("lat") / 3),
     }
     points = save_interim(points.withColumns(bins).drop(*AROUND))
 
@@ -47,12 +48,19 @@ def predict_cover(points: DataFrame) -> DataFrame:
     counts = points.where("not held_out and cover is not null").groupBy(*bins, "cover").count()
     votes = widened(counts).groupBy("level", "cell", "cover").agg(F.sum("count").alias("votes"))
     winners = votes.groupBy("level", "cell").agg(
-        F.expr("min_by(cover, struct(-votes, cover)) as winner"), F.max("votes").alias("support")
+        F.expr("min_by(cover, struct(-votes, cover)) as winner"), F.sum("votes").alias("total")
     )
-    trusted = winners.where(f"support >= {_MIN_SUPPORT} or level = {_LEVELS - 1}")
-    choices = widened(points.select(*bins).distinct()).join(trusted, ["level", "cell"])
-    predicted = choices.groupBy(*bins).agg(F.min_by("winner", "level").alias("predicted_cover"))
-    # There are fewer than 15,000 bins.
+    rivals = (
+        widened(points.select(*bins).distinct())
+        .join(winners, ["level", "cell"])
+        .withColumn("winners", F.collect_set("winner").over(Window.partitionBy(*bins)))
+        .withColumn("cover", F.explode("winners"))
+        .join(votes, ["level", "cell", "cover"], "left")
+    )
+    shares = rivals.groupBy(*bins, "cover").agg(_blended_share().alias("share"))
+    likeliest = F.expr("min_by(cover, struct(-share, cover)) as predicted_cover")
+    predicted = shares.groupBy(*bins).agg(likeliest)
+    # There are fewer than 25,000 bins.
     return points.join(F.broadcast(predicted), list(bins), "left")
 
 
@@ -92,6 +100,16 @@ def _ground() -> Column:
     return F.least(F.when(faulty, median).otherwise(F.col("elev")), F.lit(HIGHEST_GROUND))
 
 
+def _blended_share() -> Column:
+    """Folds a label's ``votes`` from the widest bin down. Bins of the same points count once."""
+    tally = F.struct("total", F.zeroifnull("votes").alias("votes"))
+
+    def blend(wider: Column, own: Column) -> Column:
+        return (own["votes"] + _MIN_SUPPORT * wider) / (own["total"] + _MIN_SUPPORT)
+
+    return F.aggregate(F.sort_array(F.collect_set(tally), asc=False), F.lit(0.0), blend)
+
+
 def _supported_ranges(counts: list[tuple[int, int]]) -> list[int]:
     """Where runs of height ranges begin, if sparse ranges are merged into their neighbours."""
     starts, support = [], _MIN_SUPPORT

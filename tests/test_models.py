@@ -89,6 +89,17 @@ def test_any_number_of_labels_is_learned(spark):
     assert_rows(predicted.select("cover"), [("ice",)] * 20)
 
 
+def test_a_few_points_that_agree_outweigh_mixed_surroundings(spark):
+    def at(height: int, count: int, cover: str):
+        heights = dict.fromkeys(["elev", *AROUND], F.lit(height))
+        return level_points(spark, count, cover=cover).withColumns(heights)
+
+    points = at(400, 500, "if(id % 3 = 0, 'grass', 'forest')").union(at(10, 5, "'marsh'"))
+    predicted = ground.predict_cover(points.union(at(300, 2, "'mistaken'")))
+    expected = [(10, "marsh"), (300, "forest"), (400, "forest")]
+    assert_rows(predicted.select("elev", "predicted_cover").distinct(), expected)
+
+
 def test_unbiased_heights_are_not_made_worse(spark):
     points = level_points(spark, 3000, measured_elev="elev + if(id % 3 = 0, id % 11 - 2.5d, 0.01d)")
     corrected = ground.correct_heights(points).where("not held_out")
