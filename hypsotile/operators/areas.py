@@ -40,6 +40,23 @@ def boxed(areas: DataFrame, grid: Grid) -> DataFrame:
     return areas.where((F.size("outline") >= 3) & sound).withColumns(box)
 
 
+def outlines_per_block(boxes: DataFrame, grid: Grid, side: int) -> DataFrame:
+    """For each `boxed` area and block under it, the ``lats`` and ``lngs`` of the corners it needs.
+
+    They enclose the same cells of that block as the whole outline does.
+    """
+    west, north = F.col("x") * side, F.col("y") * side
+    in_row = _trimmed("lat", grid.centre_lat(north + side), grid.centre_lat(north - 1))
+    in_column = _trimmed("lng", grid.centre_lng(west - 1), grid.centre_lng(west + side))
+    return (
+        boxes.withColumn("y", blocks_between("north", "south", side))
+        .withColumn("outline", in_row)
+        .withColumn("x", blocks_between("west", "east", side))
+        .withColumn("outline", in_column)
+        .selectExpr("area_id", *BLOCK, "outline.lat as lats", "outline.lng as lngs")
+    )
+
+
 def height_stats(areas: DataFrame, granules: DataFrame, grid: Grid) -> DataFrame:
     """Covered cells, land cells and land heights inside each valid area, by the even-odd rule."""
 
@@ -61,11 +78,8 @@ def height_stats(areas: DataFrame, granules: DataFrame, grid: Grid) -> DataFrame
 
     side, valid = wide_side(grid), boxed(areas, grid)
     covered = cover(granules, grid, side=side).select(*BLOCK).distinct()
-    visits = (
-        _per_block(valid, side)
-        .join(broadcast_if_small(covered, grid.block_count(side)), BLOCK, "left_semi")
-        .selectExpr("area_id", *BLOCK, "outline.lat as lats", "outline.lng as lngs")
-    )
+    covered = broadcast_if_small(covered, grid.block_count(side))
+    visits = outlines_per_block(valid, grid, side).join(covered, BLOCK, "left_semi")
     fragments = Surface(granules, grid).fragments
     visits, fragments = add_salts(visits, fragments, BLOCK, "area_id", AREAS_PER_SALT)
     schema = (
@@ -157,6 +171,18 @@ def _per_block(boxes: DataFrame, side: ColumnLike) -> DataFrame:
     return columns.withColumn("y", blocks_between("north", "south", side))
 
 
+def _trimmed(axis: str, low: Column, high: Column) -> Column:
+    """The outline, with each run of corners beyond one end of a range cut to its first and last."""
+
+    def is_needed(_: Column, index: Column) -> Column:
+        before, own, after = (F.get("outline", index + step)[axis] for step in (-1, 0, 1))
+        below = (before < low) & (own < low) & (after < low)
+        above = (before > high) & (own > high) & (after > high)
+        return ~(below | above).eqNullSafe(True)
+
+    return F.filter("outline", is_needed)
+
+
 def _zooms(grid: Grid) -> Column:
     return F.sequence(F.lit(0), F.lit(grid.base_zoom))
 

@@ -39,12 +39,15 @@ def look_up(points: DataFrame, granules: DataFrame, grid: Grid, around: bool = F
         yield Columns(heights, gx=block.west + columns, gy=block.north + rows)
 
     placed = points.withColumns(cell_of(grid))
-    wanted = placed.groupBy(div("gx", side).alias("x"), div("gy", side).alias("y")).agg(
-        F.expr(f"collect_set(gy % {side} * {side} + gx % {side}) as cells")
+    counts = placed.groupBy(*CELL).count()
+    # Using the counts, under keys that are never null, lets this share its shuffle with the salts.
+    x, y = (F.coalesce(div(name, side), F.lit(-1)) for name in CELL)
+    wanted = counts.where("count > 0").groupBy(x.alias("x"), y.alias("y")).agg(
+        F.expr(f"collect_list(gy % {side} * {side} + gx % {side}) as cells")
     )
     schema = ", ".join(f"{name} int" for name in (*CELL, *steps))
     heights = Surface(granules, grid, halo=int(around)).map_with(wanted, read_cells, schema)
-    distinct, counts = placed.dropDuplicates(["point_id"]), placed.groupBy(*CELL).count()
+    distinct = placed.dropDuplicates(["point_id"])
     return salted_join(distinct, heights, CELL, "point_id", "left", counts=counts)
 
 

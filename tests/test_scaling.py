@@ -18,6 +18,7 @@ from hypsotile.queries.layers import restyle_map
 from hypsotile.queries.maps import build_map, update_map_incremental
 from hypsotile.queries.staging import void_fill
 from hypsotile.queries.workspace import file_granules
+from hypsotile.rasters.polygons import inside_spans
 from hypsotile.session import setting
 from hypsotile.sources.tables import HEIGHT_FILES
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
@@ -120,6 +121,27 @@ def test_two_passes_share_one_scan_and_shuffle(spark, sample_dir, capsys, operat
     assert plan.count("FileScan") == 1
 
 
+def test_a_lookup_finds_its_cells_and_its_hot_keys_in_one_scan(spark, sample_dir, capsys):
+    plan = final_plan(overlays.point_elevation_lookup(spark, sample_dir), capsys)
+    assert re.search(r"ReusedExchange \[gx#\d+, gy#\d+, count#", plan)
+
+
+def test_a_block_gets_only_the_corners_near_it_and_finds_the_same_cells(spark):
+    turns = np.linspace(0, 2 * np.pi, 2000, endpoint=False)
+    radii = 8 + np.random.default_rng(1).random(len(turns))
+    lats, lngs = radii * np.sin(2 * turns), radii * np.cos(turns)
+    schema = "area_id bigint, outline array<struct<lat double, lng double>>"
+    eight = spark.createDataFrame([(1, list(zip(lats.tolist(), lngs.tolist())))], schema)
+    side = surface.wide_side(GRID)
+    parts = areas.outlines_per_block(areas.boxed(eight, GRID), GRID, side).collect()
+    assert len(parts) > 30 and sum(len(part.lats) for part in parts) < 2 * len(turns)
+    for part in parts:
+        gx, gy = (side * first + np.arange(side) for first in (part.x, part.y))
+        centres = GRID.centre_lat(gy), GRID.centre_lng(gx)
+        found = inside_spans(np.array(part.lats), np.array(part.lngs), *centres)
+        assert np.array_equal(found, inside_spans(lats, lngs, *centres))
+
+
 def test_locating_files_does_not_read_their_content(spark, sample_dir, capsys):
     assert "struct<path:string>" in final_plan(steps.granule_locate(spark, sample_dir), capsys)
 
