@@ -15,7 +15,7 @@ from hypsotile.llm.capture_index import CAPTURE_SCHEMA, ENTRIES_PER_BLOCK, Captu
 from hypsotile.llm.joins import with_summary_where
 from hypsotile.llm.warc_records import digest_of, record_id, target_uri
 from hypsotile.operators.skew import salted_join
-from hypsotile.operators.tasks import Output, Record, map_groups, map_runs
+from hypsotile.operators.tasks import Output, Record, map_runs, spread
 from hypsotile.sources.files import FileTree
 from hypsotile.sources.parquet import save_interim
 
@@ -103,9 +103,10 @@ class Archive:
                     yield _read_record(stream.read_at(row.length, row.offset))
 
         stretch = F.expr(f"offset div {_STRETCH_BYTES}").alias("stretch")
-        wanted = captures.select("filename", "offset", "length", stretch)
+        keys = ["filename", "stretch"]
+        wanted = spread(captures.select("filename", "offset", "length", stretch), keys)
         schema = f"{_RECORD_SCHEMA}, payload binary" if payloads else _RECORD_SCHEMA
-        return map_groups(wanted, ["filename", "stretch"], read_stretch, schema, ["offset"])
+        return map_runs(wanted, keys, read_stretch, schema, ["offset"])
 
     def resolve(self, records: DataFrame) -> DataFrame:
         """Fill in the ``payload`` of revisits from the responses that they refer to."""

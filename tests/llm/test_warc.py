@@ -47,6 +47,12 @@ def test_every_page_comes_back_by_its_url(spark, folder):
     assert revisits == {**dict.fromkeys(range(100, 159), 159), 200: 201, None: 204}
 
 
+def test_reads_are_spread_over_tasks_although_captures_are_small(spark, folder):
+    records = Archive(spark, str(folder)).fetch(frame(spark, PAGES, SCHEMA), payloads=False)
+    tasks = set(records.selectExpr("spark_partition_id()").collect())
+    assert len(tasks) >= min(3, spark.sparkContext.defaultParallelism)
+
+
 def test_the_files_are_plain_warc(folder):
     records = []
     for file in (folder / "records").iterdir():
