@@ -1,10 +1,10 @@
-"""Queries that describe the land: its cells, bands, slopes and distribution of heights."""
+"""Queries that describe the land: its cells, bands, slopes, heights and lines of sight."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hypsotile.functions.keys import tile_key
-from hypsotile.operators import statistics, terrain
+from hypsotile.operators import statistics, terrain, viewsheds
 from hypsotile.queries.workspace import GRID, Workspace, file_granules, staged_granules
 
 REGION_ZOOM = 4
@@ -46,3 +46,10 @@ def approx_height_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def band_sample_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """An even-handed, repeatable sample of cells per band, as sites for checks on the ground."""
     return statistics.sample_bands(file_granules(spark, data_dir), GRID)
+
+
+def mast_viewsheds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write how many hilltop masts see each land cell, and tell what each of them covers alone."""
+    tiles = viewsheds.coverage_tiles(file_granules(spark, data_dir), GRID)
+    stored = Workspace(spark, out_dir).save_rasters(tiles, "coverage", "counts")
+    return viewsheds.mast_totals(stored)
