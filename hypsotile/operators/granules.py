@@ -49,7 +49,15 @@ def decode(files: DataFrame, grid: Grid) -> DataFrame:
 
 def from_files(files: DataFrame, grid: Grid) -> DataFrame:
     """The granules among a frame of files: those with a valid name and any content."""
-    return named(decode(files.where("content is not null"), grid))
+    return from_names(files.where("content is not null"), grid)
+
+
+def from_names(files: DataFrame, grid: Grid) -> DataFrame:
+    """Like `from_files`, but unreadable files stay, with null heights.
+
+    A surface passes those over, and can then count and place the files without reading any.
+    """
+    return named(decode(files, grid))
 
 
 def rejected_files(files: DataFrame) -> DataFrame:

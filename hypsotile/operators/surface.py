@@ -180,6 +180,7 @@ def map_merged(
     """Apply ``function(lat, lng, values)`` to each task's greatest values for each square.
 
     A square can come up in several tasks, so what follows must merge by greatest value again.
+    Rows with null heights are passed over.
     """
 
     def merge(copies: Iterator[Record]) -> tuple[int, int, np.ndarray]:
@@ -193,7 +194,8 @@ def map_merged(
         lat, lng, values = merge(copies)
         yield dict(lat=lat, lng=lng, heights=pack(values))
 
-    parts = split_hot_squares(granules.select(*SQUARE, "heights"), combine, _MERGED_SCHEMA)
+    rasters = granules.select(*SQUARE, "heights").where("heights is not null")
+    parts = split_hot_squares(rasters, combine, _MERGED_SCHEMA, names=granules)
     mapped = (map_runs(part, SQUARE, lambda rows: function(*merge(rows)), schema) for part in parts)
     return reduce(DataFrame.union, mapped)
 
@@ -216,16 +218,21 @@ def fold_squares(
 
 
 def split_hot_squares(
-    rows: DataFrame, combine: RowsFunction, schema: str, order: Sequence[Column] = ()
+    rows: DataFrame,
+    combine: RowsFunction,
+    schema: str,
+    order: Sequence[Column] = (),
+    names: DataFrame | None = None,
 ) -> list[DataFrame]:
     """Divide rows into frames in which no square lies in more than a few partitions.
 
-    Copies are counted without reading a raster, and the rows of ordinary squares stay where they
-    are. Those of hot squares are combined within each task and then spread over salts, for the
-    caller to combine once more. There are about as many salts as each of them gets rasters.
+    The rows of ordinary squares stay where they are. Those of hot squares are combined within each
+    task and then spread over salts, for the caller to combine once more. There are about as many
+    salts as each of them gets rasters. Copies are counted in ``names`` if that is cheaper to read.
+    It may have more rows, since a square that is wrongly taken for hot merges to the same result.
     """
     # At most one row for each square of the globe.
-    counts = rows.groupBy(*SQUARE).count().where(F.col("count") > HOT_COPIES).collect()
+    counts = (names or rows).groupBy(*SQUARE).count().where(F.col("count") > HOT_COPIES).collect()
     if not (copies := {(lat, lng): count for lat, lng, count in counts}):
         return [rows]
     salts = math.ceil(math.sqrt(max(copies.values()) / _COPIES_PER_TASK))

@@ -5,7 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from hypsotile.operators import mosaics, quality, terrain
 from hypsotile.operators.near_duplicates import similar_granules
 from hypsotile.plans.ingest import screen_files
-from hypsotile.queries.workspace import GRID, Workspace, file_granules, staged_granules
+from hypsotile.queries.workspace import (
+    GRID,
+    Workspace,
+    file_granules,
+    staged_granules,
+    surface_files,
+)
 from hypsotile.sources.tables import HEIGHT_FILES
 
 
@@ -39,20 +45,20 @@ def near_duplicate_granules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seam_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well adjacent squares agree on their common edge, to expose cut or scrambled files."""
-    return quality.seam_mismatches(file_granules(spark, data_dir), GRID)
+    return quality.seam_mismatches(surface_files(spark, data_dir), GRID)
 
 
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing squares that land runs into, and which should therefore be ordered."""
-    return quality.coverage_gaps(file_granules(spark, data_dir), GRID)
+    return quality.coverage_gaps(surface_files(spark, data_dir), GRID)
 
 
 def spike_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single cells that would draw as specks of snow or sea, each with a repaired height."""
-    return terrain.spikes(file_granules(spark, data_dir), GRID)
+    return terrain.spikes(surface_files(spark, data_dir), GRID)
 
 
 def elevation_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per base tile, where the delivered files lie above or below the older staged heights."""
-    old, new = staged_granules(spark, data_dir), file_granules(spark, data_dir)
+    old, new = staged_granules(spark, data_dir), surface_files(spark, data_dir)
     return mosaics.height_changes(old, new, GRID)

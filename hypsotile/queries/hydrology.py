@@ -3,41 +3,41 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hypsotile.operators import connectivity, distance, drainage
-from hypsotile.queries.workspace import GRID, Workspace, file_granules
+from hypsotile.queries.workspace import GRID, Workspace, surface_files
 
 
 def land_masses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The islands and continents, with their size, coast and highest point."""
-    return connectivity.land_masses(file_granules(spark, data_dir), GRID)
+    return connectivity.land_masses(surface_files(spark, data_dir), GRID)
 
 
 def sea_level_flood(spark: SparkSession, data_dir: str) -> DataFrame:
     """The land that a higher sea would reach, as against low land behind higher ground."""
-    return connectivity.floods(file_granules(spark, data_dir), GRID)
+    return connectivity.floods(surface_files(spark, data_dir), GRID)
 
 
 def depression_fill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write a surface whose hollows are filled to their spill level, and sum up the lakes."""
-    filled = connectivity.filled_tiles(file_granules(spark, data_dir), GRID)
+    filled = connectivity.filled_tiles(surface_files(spark, data_dir), GRID)
     return Workspace(spark, out_dir).save_rasters(filled, "filled", "heights").drop("heights")
 
 
 def drainage_basins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The land divided by the pit or sea cell at which its steepest descent ends."""
-    return drainage.basins(file_granules(spark, data_dir), GRID)
+    return drainage.basins(surface_files(spark, data_dir), GRID)
 
 
 def river_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """A river layer: the cells through which at least a hundred cells drain."""
-    return drainage.rivers(file_granules(spark, data_dir), GRID)
+    return drainage.rivers(surface_files(spark, data_dir), GRID)
 
 
 def distance_to_sea(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every land cell's distance from the sea, and sum the distances up per base tile."""
-    tiles = distance.distance_tiles(file_granules(spark, data_dir), GRID)
+    tiles = distance.distance_tiles(surface_files(spark, data_dir), GRID)
     return Workspace(spark, out_dir).save_rasters(tiles, "distances", "distances").drop("distances")
 
 
 def peak_prominence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mountains that stand out from their surroundings, as against bumps on a higher ridge."""
-    return connectivity.prominent_peaks(file_granules(spark, data_dir), GRID)
+    return connectivity.prominent_peaks(surface_files(spark, data_dir), GRID)

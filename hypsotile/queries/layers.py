@@ -18,9 +18,9 @@ from hypsotile.plans.maps import put_map
 from hypsotile.queries.workspace import (
     GRID,
     Workspace,
-    file_granules,
     staged_granules,
     stored_checksums,
+    surface_files,
 )
 from hypsotile.sources.palettes import palette_layers
 from hypsotile.sources.tables import PALETTES
@@ -31,7 +31,7 @@ _LAYERS_PER_PASS = 64
 def gradient_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a map whose colours blend smoothly within each altitude band."""
     store = Workspace(spark, out_dir).store()
-    put_map(file_granules(spark, data_dir), store, [GRADIENT])
+    put_map(surface_files(spark, data_dir), store, [GRADIENT])
     return stored_checksums(store, "tile_key", "z")
 
 
@@ -63,7 +63,7 @@ def height_encoded_tiles(
         return dict(max_elev=heights.max(), elev_sum=heights.sum(), rgb_md5=checksum(pixels))
 
     store = Workspace(spark, out_dir).store()
-    put_map(file_granules(spark, data_dir), store, [HEIGHTS])
+    put_map(surface_files(spark, data_dir), store, [HEIGHTS])
     schema = "max_elev int, elev_sum bigint, rgb_md5 string"
     return map_pixels(store.read().select("tile_key", "png"), GRID, describe, schema)
 
@@ -75,7 +75,7 @@ def hillshade_tiles(spark: SparkSession, data_dir: str, out_dir: str | None = No
         return dict(shade_sum=int(pixels[:, :, 0].sum()), rgb_md5=checksum(pixels))
 
     store = Workspace(spark, out_dir).store()
-    put_map(file_granules(spark, data_dir), store, [HILLSHADE])
+    put_map(surface_files(spark, data_dir), store, [HILLSHADE])
     tiles = store.read().select("tile_key", "png")
     return map_pixels(tiles, GRID, describe, "shade_sum bigint, rgb_md5 string")
 
@@ -83,20 +83,20 @@ def hillshade_tiles(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def web_mercator_tiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the terrain on the Web Mercator grid that ordinary web maps use."""
     store = Workspace(spark, out_dir).store()
-    store.create(mercator_map(file_granules(spark, data_dir), GRID))
+    store.create(mercator_map(surface_files(spark, data_dir), GRID))
     return stored_checksums(store, *ADDRESS)
 
 
 def prune_flat_tiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a sparse map without the one-colour tiles that a viewer can take from an ancestor."""
     store = Workspace(spark, out_dir).store("flat boolean, dropped_below bigint")
-    store.create(prune_flat(draw_map(file_granules(spark, data_dir), GRID), GRID))
+    store.create(prune_flat(draw_map(surface_files(spark, data_dir), GRID), GRID))
     return stored_checksums(store, "tile_key", "flat", "dropped_below")
 
 
 def contour_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write coastlines and band borders as segments, and sum them up per base tile and level."""
-    traced = contours.segments(file_granules(spark, data_dir), GRID)
+    traced = contours.segments(surface_files(spark, data_dir), GRID)
     segments = Workspace(spark, out_dir).save(traced, "segments")
     length = F.expr("hypot(end_gx - start_gx, end_gy - start_gy)")
     return segments.groupBy("x", "y", "level").agg(
@@ -108,7 +108,7 @@ def contour_vector_tiles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Write joined contour lines, simplified for each zoom, as vector tiles, and list the tiles."""
-    drawn = contours.vector_tiles(file_granules(spark, data_dir), GRID)
+    drawn = contours.vector_tiles(surface_files(spark, data_dir), GRID)
     tiles = Workspace(spark, out_dir).save(drawn.sortWithinPartitions(*ADDRESS), "vector_tiles")
     return tiles.selectExpr(
         *ADDRESS, "n_lines", "n_points", "octet_length(mvt) as size_bytes", "md5(mvt) as mvt_md5"
@@ -117,7 +117,7 @@ def contour_vector_tiles(
 
 def terrain_mesh_tiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write a pyramid of adaptive triangle meshes, and list their sizes and height errors."""
-    built = meshes.mesh_tiles(file_granules(spark, data_dir), GRID)
+    built = meshes.mesh_tiles(surface_files(spark, data_dir), GRID)
     tiles = Workspace(spark, out_dir).save(built.sortWithinPartitions(*ADDRESS), "meshes")
     return tiles.selectExpr(
         *ADDRESS,
@@ -132,4 +132,4 @@ def terrain_mesh_tiles(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def summit_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three highest summits of every tile at every zoom, as a label layer."""
-    return terrain.summits(file_granules(spark, data_dir), GRID)
+    return terrain.summits(surface_files(spark, data_dir), GRID)

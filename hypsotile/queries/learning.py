@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hypsotile.models import ground, terrain_types, void_heights
 from hypsotile.operators.points import mapped_points
 from hypsotile.operators.statistics import height_classes
-from hypsotile.queries.workspace import GRID, file_granules
+from hypsotile.queries.workspace import GRID, surface_files
 from hypsotile.sources.tables import SURVEY_POINTS
 
 # Whole tracks are held out, because neighbouring points of one track would give each other away.
@@ -15,12 +15,12 @@ HOLD_OUT_EVERY = 5
 
 def learned_band_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five altitude bands that fit the actual terrain, in place of the fixed ones."""
-    return height_classes(file_granules(spark, data_dir), GRID)
+    return height_classes(surface_files(spark, data_dir), GRID)
 
 
 def terrain_type_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base tiles grouped into types such as open sea, coast, plain and high mountains."""
-    return terrain_types.cluster_tiles(file_granules(spark, data_dir), GRID)
+    return terrain_types.cluster_tiles(surface_files(spark, data_dir), GRID)
 
 
 def ground_cover_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,10 +37,10 @@ def height_correction_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def void_height_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heights for single-cell voids that beat plain averaging, and test cells to prove it."""
-    return void_heights.predict_voids(file_granules(spark, data_dir), GRID)
+    return void_heights.predict_voids(surface_files(spark, data_dir), GRID)
 
 
 def _points(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
     held_out = (F.col("track_id") % HOLD_OUT_EVERY == 0).alias("held_out")
     points = SURVEY_POINTS.read(spark, data_dir).select("point_id", "lat", "lng", held_out, target)
-    return mapped_points(points, file_granules(spark, data_dir), GRID, around=True)
+    return mapped_points(points, surface_files(spark, data_dir), GRID, around=True)

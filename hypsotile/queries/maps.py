@@ -16,6 +16,7 @@ from hypsotile.queries.workspace import (
     Workspace,
     file_granules,
     stored_checksums,
+    surface_files,
     with_action,
 )
 from hypsotile.sources.tables import HEIGHT_FILES, IMAGE_TILES, STAGED_GRANULES, TILE_PUTS
@@ -35,7 +36,7 @@ def build_map_resume(
 ) -> DataFrame:
     """Build a map in two runs, the second from the store alone, and tell which stored each tile."""
     workspace = Workspace(spark, out_dir)
-    maps.build_by_zoom(file_granules(spark, data_dir), workspace.store(), min_zoom=pause_after_zoom)
+    maps.build_by_zoom(surface_files(spark, data_dir), workspace.store(), min_zoom=pause_after_zoom)
     store = workspace.store()
     run = f"if(commit <= {store.version()}, 1, 2) as stored_by_run"
     maps.finish_pyramid(store)
@@ -69,7 +70,7 @@ def rerun_map_over_store(
     store = Workspace(spark, out_dir).store()
     restore_from_log(TILE_PUTS.read(spark, data_dir), store)
     before = store.read()
-    maps.put_map(file_granules(spark, data_dir), store)
+    maps.put_map(surface_files(spark, data_dir), store)
     after = stored_checksums(store, "tile_key", "commit")
     return with_action(after, before, "tile_key").select("tile_key", "action", "rgb_md5")
 

@@ -9,13 +9,13 @@ from hypsotile.operators import areas, points, tracks
 from hypsotile.operators.puts import images_as_tiles
 from hypsotile.operators.pyramid import with_ancestors
 from hypsotile.plans import exports
-from hypsotile.queries.workspace import GRID, Workspace, file_granules, logged_tiles
+from hypsotile.queries.workspace import GRID, Workspace, logged_tiles, surface_files
 from hypsotile.sources.tables import IMAGE_TILES, MAP_AREAS, SURVEY_POINTS
 
 
 def point_elevation_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tile address and the terrain height, plain and interpolated, of every position."""
-    positions, granules = SURVEY_POINTS.read(spark, data_dir), file_granules(spark, data_dir)
+    positions, granules = SURVEY_POINTS.read(spark, data_dir), surface_files(spark, data_dir)
     found = points.look_up(positions, granules, GRID, around=True).withColumns(tile_of(GRID))
     status = F.when(F.isnull("gx"), "bad_position").when(F.isnull("elev"), "uncovered")
     return found.select(
@@ -32,18 +32,18 @@ def point_elevation_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def survey_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map's vertical accuracy in each band, against heights measured on the ground."""
     measured = SURVEY_POINTS.read(spark, data_dir)
-    return points.accuracy_by_band(measured, file_granules(spark, data_dir), GRID)
+    return points.accuracy_by_band(measured, surface_files(spark, data_dir), GRID)
 
 
 def track_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length, climb and descent of each track over the terrain."""
     positions = SURVEY_POINTS.read(spark, data_dir)
-    return tracks.profiles(points.mapped_points(positions, file_granules(spark, data_dir), GRID))
+    return tracks.profiles(points.mapped_points(positions, surface_files(spark, data_dir), GRID))
 
 
 def area_elevation_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land cover and heights inside each user-drawn polygon."""
-    return areas.height_stats(MAP_AREAS.read(spark, data_dir), file_granules(spark, data_dir), GRID)
+    return areas.height_stats(MAP_AREAS.read(spark, data_dir), surface_files(spark, data_dir), GRID)
 
 
 def area_tile_packs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,14 @@ from hypsotile.operators import granules, mosaics, voids
 from hypsotile.operators.skew import latest
 from hypsotile.operators.tasks import Output, Record, map_rows
 from hypsotile.plans import ingest
-from hypsotile.queries.workspace import GRID, Workspace, file_granules, staged_granules, with_action
+from hypsotile.queries.workspace import (
+    GRID,
+    Workspace,
+    file_granules,
+    staged_granules,
+    surface_files,
+    with_action,
+)
 from hypsotile.sources.parquet import small_batches
 from hypsotile.sources.tables import FINE_HEIGHT_FILES, HEIGHT_FILES, STAGED_GRANULES
 
@@ -79,16 +86,16 @@ def fine_to_coarse_granules(
 ) -> DataFrame:
     """Stage the full-size files on the coarse grid, and compare them with the coarse files."""
     staging = Workspace(spark, out_dir).staging()
-    fine = granules.from_files(FINE_HEIGHT_FILES.read(spark, data_dir), FULL_GRID)
+    fine = granules.from_names(FINE_HEIGHT_FILES.read(spark, data_dir), FULL_GRID)
     with small_batches(spark, FULL_GRID.granule_bytes):
         staging.create(mosaics.coarsen(fine, FULL_GRID, GRID))
     reduced = staging.read()
-    gaps = mosaics.compare_squares(reduced, file_granules(spark, data_dir), GRID)
+    gaps = mosaics.compare_squares(reduced, surface_files(spark, data_dir), GRID)
     return reduced.selectExpr("lat", "lng", ELEV_MD5).join(gaps, granules.SQUARE, "left")
 
 
 def void_fill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stage each square with its holes filled from their rims, and list the former holes."""
     staging = Workspace(spark, out_dir).staging(voids.FILL_COLUMNS)
-    staging.create(voids.filled_granules(file_granules(spark, data_dir), GRID))
+    staging.create(voids.filled_granules(surface_files(spark, data_dir), GRID))
     return voids.list_holes(staging.read(), GRID).withColumnRenamed("step", "fill_round")

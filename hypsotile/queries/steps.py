@@ -21,6 +21,7 @@ from hypsotile.queries.workspace import (
     file_granules,
     staged_granules,
     stored_checksums,
+    surface_files,
 )
 from hypsotile.rasters.block import Block
 from hypsotile.sources.staging import read_staged
@@ -121,7 +122,7 @@ def tile_resample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tile_render(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checksum of each base tile's image."""
-    tiles = draw_base(file_granules(spark, data_dir), GRID)
+    tiles = draw_base(surface_files(spark, data_dir), GRID)
     return with_checksum(tiles.drop("layer"), GRID)
 
 
@@ -133,7 +134,7 @@ def pyramid_step(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pyramid_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checksum of every tile in the map of the delivered files, without storing any."""
-    return with_checksum(draw_map(file_granules(spark, data_dir), GRID).drop("layer"), GRID)
+    return with_checksum(draw_map(surface_files(spark, data_dir), GRID).drop("layer"), GRID)
 
 
 def tile_encode_png(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,5 +164,5 @@ def tile_parent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _legend(spark: SparkSession, data_dir: str) -> DataFrame:
-    heights = height_histogram(file_granules(spark, data_dir), GRID)
+    heights = height_histogram(surface_files(spark, data_dir), GRID)
     return heights.withColumn("band", band_of("elev"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hypsotile.functions.keys import tile_key
 from hypsotile.operators import statistics, terrain, viewsheds
-from hypsotile.queries.workspace import GRID, Workspace, file_granules, staged_granules
+from hypsotile.queries.workspace import GRID, Workspace, staged_granules, surface_files
 
 REGION_ZOOM = 4
 
@@ -18,38 +18,38 @@ def land_cell_table(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def tile_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cells of each base tile lie in each altitude band."""
-    tiles = terrain.band_histograms(file_granules(spark, data_dir), GRID)
+    tiles = terrain.band_histograms(surface_files(spark, data_dir), GRID)
     key = tile_key(GRID.base_zoom).alias("tile_key")
     return tiles.select(key, F.posexplode("counts").alias("band", "cells")).where("cells > 0")
 
 
 def band_area_by_latitude(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ground area of each band per degree of latitude, undoing the stretch of the grid."""
-    return terrain.band_areas(file_granules(spark, data_dir), GRID)
+    return terrain.band_areas(surface_files(spark, data_dir), GRID)
 
 
 def tile_height_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land cover and height range of every tile of every zoom, for legends, search and culling."""
-    return terrain.height_summaries(file_granules(spark, data_dir), GRID)
+    return terrain.height_summaries(surface_files(spark, data_dir), GRID)
 
 
 def slope_aspect_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How steep the land of each base tile is, by the way it faces."""
-    return terrain.slope_stats(file_granules(spark, data_dir), GRID)
+    return terrain.slope_stats(surface_files(spark, data_dir), GRID)
 
 
 def approx_height_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of land height per region, to stretch colour bands to the local terrain."""
-    return statistics.height_quantiles(file_granules(spark, data_dir), GRID, REGION_ZOOM)
+    return statistics.height_quantiles(surface_files(spark, data_dir), GRID, REGION_ZOOM)
 
 
 def band_sample_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """An even-handed, repeatable sample of cells per band, as sites for checks on the ground."""
-    return statistics.sample_bands(file_granules(spark, data_dir), GRID)
+    return statistics.sample_bands(surface_files(spark, data_dir), GRID)
 
 
 def mast_viewsheds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write how many hilltop masts see each land cell, and tell what each of them covers alone."""
-    tiles = viewsheds.coverage_tiles(file_granules(spark, data_dir), GRID)
+    tiles = viewsheds.coverage_tiles(surface_files(spark, data_dir), GRID)
     stored = Workspace(spark, out_dir).save_rasters(tiles, "coverage", "counts")
     return viewsheds.mast_totals(stored)

@@ -49,6 +49,11 @@ def file_granules(spark: SparkSession, data_dir: str) -> DataFrame:
     return granules.from_files(HEIGHT_FILES.read(spark, data_dir), GRID)
 
 
+def surface_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like `file_granules`, for work on their merged surface alone, which this spares a scan."""
+    return granules.from_names(HEIGHT_FILES.read(spark, data_dir), GRID)
+
+
 def staged_granules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The granules that earlier runs staged."""
     return granules.from_arrays(STAGED_GRANULES.read(spark, data_dir))

@@ -146,6 +146,21 @@ def test_locating_files_does_not_read_their_content(spark, sample_dir, capsys):
     assert "struct<path:string>" in final_plan(steps.granule_locate(spark, sample_dir), capsys)
 
 
+def test_finding_hot_squares_reads_no_content(spark, tmp_path):
+    # Made up so that any attempt to read the content fails: it is a number.
+    files = spark.range(100).selectExpr("concat(id, '/N00E000.hgt') as path", "id as content")
+    files.write.parquet(HEIGHT_FILES.path(str(tmp_path)))
+    planned = terrain.tile_band_counts(spark, str(tmp_path))
+    with pytest.raises(Exception, match="PARQUET_COLUMN_DATA_TYPE_MISMATCH"):
+        planned.collect()
+
+
+def test_area_statistics_read_the_rasters_once(spark, sample_dir, capsys):
+    with setting(spark, "spark.sql.maxMetadataStringLength", 1000):
+        plan = final_plan(overlays.area_elevation_stats(spark, sample_dir), capsys)
+    assert plan.count("content:binary") == 1
+
+
 @pytest.mark.parametrize(
     "query",
     [
