@@ -1,4 +1,8 @@
-"""Hand texts to Python in slices of bounded size, however large the session's batches are."""
+"""Hand texts to Python in slices of bounded size, and keep the memory outside the heap small.
+
+A session that sets no size for Arrow batches is given a small one, since each batch is buffered
+several times on its way. Workers outlive their tasks, so each task hands back what it has freed.
+"""
 
 from collections.abc import Callable, Iterator, Mapping
 
@@ -12,6 +16,8 @@ from pyspark.sql.types import StructType
 from hypsotile.session import ship_package
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def plain_text(column: Column | str = "text") -> Column:
@@ -35,11 +41,12 @@ def column_function(
     slice_bytes: int = SLICE_BYTES,
 ) -> Callable[[Column | str], Column]:
     """Make a column function of a kernel that gives one result for each value of an array."""
-    ship_package(spark)
+    _prepare(spark)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(kernel, slices(batch, slice_bytes))
+        _release_memory()
 
     return F.arrow_udf(run, result_type)
 
@@ -51,7 +58,7 @@ def map_slices(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Apply a kernel that turns a slice of rows into any number of rows, given as columns."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(struct)
 
@@ -59,6 +66,7 @@ def map_slices(
         for batch in batches:
             for part in slices(batch, slice_bytes):
                 yield pa.RecordBatch.from_pydict(kernel(part), arrow_schema)
+        _release_memory()
 
     return rows.mapInArrow(run, struct)
 
@@ -77,3 +85,15 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """The values between each offset and the next, as an array of lists."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def _prepare(spark: SparkSession) -> None:
+    ship_package(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+def _release_memory() -> None:
+    """Trim both Arrow's allocator and that of the system, which NumPy uses."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
