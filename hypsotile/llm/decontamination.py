@@ -1,7 +1,7 @@
 """Find benchmark items in training documents, also where they were edited or paraphrased.
 
-Word n-grams that are rare in the corpus serve as seeds that join passages to items. Each such
-passage is then aligned with its item by Smith-Waterman over words, ignoring case and punctuation.
+Shared word n-grams serve as seeds that join passages to items. Each such passage that has enough of
+its item's words in order is then aligned with it by Smith-Waterman, ignoring case and punctuation.
 The benchmark may have any size: it is joined, and only a bitmap of fixed size is broadcast.
 """
 
@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,19 +31,14 @@ _PASSAGE_WORDS = 16
 class Criteria:
     """Which n-grams are seeds, and which alignments count as copies.
 
-    An n-gram of ``seed_words`` is common if the corpus has it more than ``rare_count`` times and
-    more than ``rare_share`` times per document. At most ``max_common_share`` of an item's n-grams,
-    the commonest, are set aside for that. So however often an item has leaked, every passage that
-    keeps more than this share of its n-grams, or a single rare one, is aligned.
+    Every n-gram of ``seed_words`` in an item is a seed, however common: a leak that is repeated
+    makes its own n-grams common. So what is found in a document never depends on the others.
 
     A copy reaches ``min_similarity`` of the item's own score, or the score of ``sure_words`` equal
     words. It needs at least the score of ``min_words``, or all words of an item shorter than that.
     """
 
     seed_words: int = 3
-    rare_count: int = 10
-    rare_share: float = 1e-4
-    max_common_share: float = 0.25
     min_similarity: float = 0.5
     min_words: int = 8
     sure_words: int = 13
@@ -67,11 +62,9 @@ def find_copies(docs: DataFrame, items: DataFrame, criteria: Criteria = Criteria
     items = save_interim(items.withColumn("item", F.xxhash64("item_id", "item_text")))
     grams = save_interim(_item_grams(items, criteria.seed_words))
     hits = save_interim(_passage_grams(texts, grams, criteria.seed_words))
-    counts = hits.groupBy("gram").count()
-    seeds = _seeds(grams, counts, docs.count(), criteria)
 
     # Each seed tells roughly where in the document its item would begin.
-    seeded = salted_join(hits, seeds, ["gram"], "doc", counts=counts)
+    seeded = salted_join(hits, grams, ["gram"], "doc")
     anchor = F.col("passage") - F.floor(F.col("offset") / _PASSAGE_WORDS)
     pairs = seeded.groupBy("doc", "item").agg(F.sort_array(F.collect_set(anchor)).alias("anchors"))
     pairs = save_interim(pairs)
@@ -131,6 +124,21 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
     return -best[0], best[1], best[2]
 
 
+def score_ceiling(item: np.ndarray, passage: np.ndarray) -> int:
+    """A score that no alignment exceeds: that of the longest common subsequence, gaps being free.
+
+    A row of that matrix is kept as the bits of one integer, which is far cheaper than aligning.
+    """
+    places: dict[int, int] = {}
+    for place, word in enumerate(item.tolist()):
+        places[word] = places.get(word, 0) | 1 << place
+    row = full = (1 << len(item)) - 1
+    for equal in filter(None, map(places.get, passage.tolist())):
+        matched = row & equal
+        row = ((row + matched) | (row - matched)) & full
+    return MATCH * (len(item) - row.bit_count())
+
+
 def _item_grams(items: DataFrame, seed_words: int) -> DataFrame:
     def list_grams(rows: pa.RecordBatch) -> dict:
         words = Words(rows["item_text"])
@@ -167,16 +175,6 @@ def _passage_grams(texts: DataFrame, wanted: DataFrame, seed_words: int) -> Data
     return map_slices(texts, list_grams, schema)
 
 
-def _seeds(grams: DataFrame, counts: DataFrame, n_docs: int, criteria: Criteria) -> DataFrame:
-    per_item = Window.partitionBy("item")
-    rank = F.row_number().over(per_item.orderBy(F.desc("count"), "offset"))
-    counted = salted_join(grams, counts, ["gram"], "item", "left")
-    ranked = counted.withColumn("commonest_share", rank / F.count("*").over(per_item))
-    rare = F.col("count") <= max(criteria.rare_count, criteria.rare_share * n_docs)
-    needed = F.col("commonest_share") > criteria.max_common_share
-    return ranked.where(F.isnotnull("count") & (rare | needed)).select("gram", "item", "offset")
-
-
 def _align_suspects(rows: pa.RecordBatch, criteria: Criteria) -> dict:
     suspects = rows["suspects"].flatten()
     owners = np.repeat(np.arange(len(rows)), rows["suspects"].value_lengths())
@@ -210,6 +208,8 @@ def _copies(
     for near in np.split(places, np.flatnonzero(np.diff(places) > len(item) + 2 * margin) + 1):
         origin = max(0, near[0] - margin)
         passage = words[origin : near[-1] + len(item) + margin]
+        if score_ceiling(item, passage) < needed:
+            continue
         score, end, item_end = smith_waterman(item, passage)
         if score >= needed:
             # Read backwards from its end, the same alignment ends where it began.

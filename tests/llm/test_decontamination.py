@@ -12,6 +12,7 @@ from hypsotile.llm.decontamination import (
     Criteria,
     drop_contaminated,
     flag_contaminated,
+    score_ceiling,
     smith_waterman,
 )
 from tests.llm.support import assert_keeps_other_columns, documents, frame, given_rows, prose, words
@@ -71,6 +72,28 @@ def test_alignment_scores_match_the_full_matrix(item, passage):
     assert smith_waterman(np.array(item), np.array(passage))[0] == full_matrix(item, passage)
 
 
+@settings(deadline=None)
+@given(*[st.lists(st.integers(0, 5), max_size=80)] * 2)
+def test_no_alignment_exceeds_the_ceiling(item, passage):
+    ceiling = score_ceiling(np.array(item), np.array(passage))
+    assert full_matrix(item, passage) <= ceiling <= 2 * sum(word in passage for word in item)
+
+
+@pytest.mark.parametrize(("item_words", "length", "kept_run"), [(59, 13, 13), (200, 23, 3)])
+def test_an_excerpt_is_found_however_often_it_is_repeated(spark, item_words, length, kept_run):
+    # A made-up item, and an excerpt of it that is verbatim or has every fourth word replaced.
+    item = [f"word{n}" for n in range(item_words)]
+    excerpt = (w if n % (kept_run + 1) else "x" for n, w in enumerate(item[20 : 20 + length], 1))
+    leak = " ".join(excerpt)
+    docs = [(n, f"{prose(n % 30, 40)} {leak} {prose('end', 20)}") for n in range(50)]
+    items = frame(spark, [(1, " ".join(item))], "item_id bigint, text string")
+    rows = flag_contaminated(documents(spark, docs), items).collect()
+    assert sum(row.contaminated for row in rows) == len(docs)
+    for row in rows:
+        [copy], text = row.copies, docs[row.doc_id][1]
+        assert (copy.score, text[copy.start : copy.end]) == (full_matrix(item, split(text)), leak)
+
+
 def test_edited_and_widespread_copies_are_found_and_located(spark, items):
     rows = flag_contaminated(documents(spark, DOCS + ODD_DOCS), items).collect()
     assert len(rows) == len(DOCS + ODD_DOCS)
