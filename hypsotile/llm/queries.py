@@ -74,11 +74,20 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds copies of benchmark items, and where its best one lies."""
+    """Whether each document holds copies of benchmark items, and where its best one lies.
+
+    ``copies`` lists them all by item, as ``item_id:start:end:score``. A null id is left empty.
+    """
     flagged = flag_contaminated(DOCUMENTS.read(spark, data_dir), BENCHMARK.read(spark, data_dir))
     best = F.get("copies", F.expr("int(array_position(copies.score, array_max(copies.score))) - 1"))
+
+    def spelled(copy: Column) -> Column:
+        item_id = F.coalesce(copy["item_id"].cast("string"), F.lit(""))
+        return F.concat_ws(":", item_id, copy["start"], copy["end"], copy["score"])
+
+    listed = F.array_join(F.transform("copies", spelled), ",").alias("copies")
     return flagged.withColumn("best", best).select(
-        "doc_id", "contaminated", F.size("copies").alias("n_items"), "best.*"
+        "doc_id", "contaminated", F.size("copies").alias("n_items"), "best.*", listed
     )
 
 

@@ -124,6 +124,21 @@ def test_short_items_must_match_in_full():
     assert [Criteria().needed_score(n) for n in (4, 8, 12, 20, 26, 500)] == [8, 16, 16, 20, 26, 26]
 
 
+def test_query_lists_every_item_that_a_document_holds(spark, tmp_path):
+    first, second, third = " ".join(ITEM[:20]), " ".join(HOT_ITEM), " ".join(words("unnamed", 15))
+    text = f"{second} {first} {third}"
+    items = frame(spark, [(1, first), (2, second), (None, third)], "item_id bigint, text string")
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    documents(spark, [(1, text), (2, "clean")]).write.parquet(f"{tmp_path}/documents.parquet")
+    leaked, clean = queries.benchmark_leaks(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert leaked.copies.split(",") == [
+        f"{item_id}:{text.index(item)}:{text.index(item) + len(item)}:{score}"
+        for item_id, item, score in [("", third, 30), (1, first, 40), (2, second, 60)]
+    ]
+    assert (leaked.n_items, leaked.item_id, leaked.score) == (3, 2, 60)
+    assert (clean.n_items, clean.item_id, clean.copies) == (0, None, "")
+
+
 def test_query_flags_the_documents_with_long_runs_of_an_item(spark, given_dir):
     def runs(text: str | None, length: int) -> set[tuple]:
         found = split(text or "")
