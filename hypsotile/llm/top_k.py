@@ -20,9 +20,8 @@ from hypsotile.sources.parquet import save_interim
 
 _QUERIES_PER_SEARCH = 256
 _ENTRIES_PER_STEP = 8192
-_NO_SCORE = np.iinfo(np.int64).min
-# With this limit on length times largest square, all scores and bounds fit in 64 bits.
-_MAX_ENERGY = 2.0**61
+# Scores beyond 64 bits are held at these two ends, which keeps their order to all other scores.
+_NO_SCORE, _TOP_SCORE = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
 
 class Hits(NamedTuple):
@@ -41,7 +40,7 @@ class SortedLists:
         self._vectors = vectors
         self._rising = np.argsort(vectors, axis=0).astype(np.int32)
         self._falling = self._rising[::-1]
-        self._largest = int(np.abs(vectors).max())
+        self._largest = max(float(vectors.max()), -float(vectors.min()))
 
     def search(self, queries: np.ndarray, excluded: np.ndarray, k: int) -> Hits:
         """The k best rows of each query other than its ``excluded`` one, ties to the earlier row.
@@ -78,19 +77,39 @@ class SortedLists:
         """The most that a row can score if it lies deeper than this in all lists of a query."""
         each = np.arange(weights.shape[1])
         top, bottom = (self._vectors[rows[depth], each] for rows in (self._falling, self._rising))
-        return (weights * np.where(weights >= 0, top, bottom)).sum(axis=1)
+        reached = np.where(weights >= 0, top, bottom)
+        if self._magnitude(weights) < 2**62:
+            return (weights * reached).sum(axis=1)
+        return np.array(list(map(_wide_product, weights, reached)), np.int64)
 
     def _products(self, weights: np.ndarray, vectors: np.ndarray) -> np.ndarray:
         """Doubles multiply far faster than integers, and are as exact below 2^53."""
-        exact = int(np.abs(weights).sum(axis=1).max()) * self._largest < 2**53
-        kind = np.float64 if exact else np.int64
-        return (weights.astype(kind) @ vectors.T.astype(kind)).astype(np.int64)
+        left, right = weights.astype(np.float64), vectors.T.astype(np.float64)
+        if self._magnitude(weights) < 2**53:
+            return (left @ right).astype(np.int64)
+        products = weights @ vectors.T
+        for query, row in np.argwhere(np.abs(left) @ np.abs(right) >= 2**62):
+            products[query, row] = _wide_product(weights[query], vectors[row])
+        return products
+
+    def _magnitude(self, weights: np.ndarray) -> float:
+        """How far from zero any score or bound of these queries can lie, up to rounding."""
+        return np.abs(weights.astype(np.float64)).sum(axis=1).max() * self._largest
 
 
 def quantize(vector: Column | str, scale: int = 256) -> Column:
-    """``floor(scale * x)`` of each component, or null if any is null, NaN or infinite."""
+    """``floor(scale * x)`` of each component, or null if any is null, NaN or infinite.
+
+    A finite component that does not fit in 64 bits once scaled is an error.
+    """
+
+    def scaled(x: Column) -> Column:
+        value = x.cast("double") * scale
+        refusal = F.raise_error(F.format_string("component %s does not fit in 64 bits", x))
+        return F.when(F.abs(value) < 2.0**63, F.floor(value)).otherwise(refusal)
+
     finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    return F.when(finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
+    return F.when(finite, F.transform(vector, scaled))
 
 
 def top_k(
@@ -107,9 +126,10 @@ def top_k(
     smaller id, and a query with fewer than k candidates gets them all. ``exclude_own`` keeps a
     query from finding its own id. ``components_per_task`` sizes shards and blocks.
 
-    Rows with a null id, vector or component take no part, nor do vectors so large that scores
-    could overflow 64 bits. Rows that share an id count once, with the greatest of their vectors.
-    Shorter vectors are read as padded with zeros. An empty side gives an empty result.
+    Rows with a null id, vector or component take no part. Rows that share an id count once, with
+    the greatest of their vectors. Shorter vectors are read as padded with zeros. An empty side
+    gives an empty result. Vectors of any magnitude are scored exactly, and it is an error only if
+    a score in the result reaches either end of the 64-bit range.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -140,14 +160,19 @@ def top_k(
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = hits.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    message = F.format_string("score of %d with %d does not fit in 64 bits", "query_id", "vec_id")
+    checked = F.when(F.col("score").isin(_NO_SCORE, _TOP_SCORE), F.raise_error(message))
+    return ranked.where(F.col("rank") <= k).withColumn("score", checked.otherwise(F.col("score")))
+
+
+def _wide_product(first: np.ndarray, second: np.ndarray) -> int:
+    """An inner product in integers that cannot overflow, held within the range of scores."""
+    return min(max(first.astype(object) @ second.astype(object), _NO_SCORE), _TOP_SCORE)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
     rows = rows.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-    largest = F.zeroifnull(F.array_max(F.transform("vector", lambda x: F.pow(x, 2))))
-    fits = F.forall("vector", F.isnotnull) & (largest * F.size("vector") < _MAX_ENERGY)
-    valid = rows.where(F.isnotnull("vec_id") & fits)
+    valid = rows.where(F.isnotnull("vec_id") & F.forall("vector", F.isnotnull))
     return save_interim(valid.groupBy("vec_id").agg(F.max("vector").alias("vector")))
 
 

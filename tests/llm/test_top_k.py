@@ -1,9 +1,11 @@
 """Threshold search against scoring every pair."""
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
+from pyspark.errors import PySparkException
 
 from hypsotile.llm import queries, queries_sql
 from hypsotile.llm.top_k import SortedLists, quantize, top_k
@@ -45,14 +47,33 @@ def test_the_bound_stops_a_search_early():
 def test_shards_and_blocks_change_nothing(spark):
     vectors = dict(enumerate(np.random.default_rng(2).integers(-9, 9, (200, 6)).tolist()))
     vectors |= dict.fromkeys(range(200, 300), [8] * 6)
-    vectors |= {300: [], 301: [5], 302: [1] * 9, 303: [0] * 6}
-    ignored = [(None, [9] * 6), (400, None), (401, [1, None]), (402, [2**40] * 6), (7, [-99] * 6)]
+    vectors |= {300: [], 301: [5], 302: [1] * 9, 303: [0] * 6, 402: [2**40] * 6}
+    ignored = [(None, [9] * 6), (400, None), (401, [1, None]), (7, [-99] * 6)]
     rows = frame(spark, [*vectors.items(), *ignored, (8, vectors[8])], SCHEMA)
     rows = rows.selectExpr("*", "1 as shard", "2 as block", "3 as score")
     found = top_k(rows, rows, 4, components_per_task=1000)
     assert sorted(map(tuple, found.collect())) == brute_force(vectors, vectors, 4)
 
 
+def test_large_vectors_are_scored_exactly_if_the_result_fits(spark):
+    corpus = {1: [2**62, 3 - 2**62], 2: [1, 1], 3: [2**50 + 1, 0], 4: [-(2**63)] * 2, 5: [0, -1]}
+    wanted = {8: [4, 4], 9: [1, 0]}
+    found = top_k(frame(spark, corpus.items(), SCHEMA), frame(spark, wanted.items(), SCHEMA), 4)
+    assert sorted(map(tuple, found.collect())) == brute_force(corpus, wanted, 4)
+
+
+@pytest.mark.parametrize("sign", [1, -1])
+def test_a_result_beyond_64_bits_is_an_error(spark, sign):
+    rows = frame(spark, [(1, [2**40]), (2, [sign * 2**40])], SCHEMA)
+    with pytest.raises(PySparkException, match="score of 1 with 2 does not fit"):
+        top_k(rows, rows.where("vec_id = 1"), 1).collect()
+
+
+def test_a_component_beyond_64_bits_is_an_error(spark):
+    with pytest.raises(PySparkException, match="does not fit"):
+        frame(spark, [([1e30],)], "x array<float>").select(quantize("x")).collect()
+
+
 def test_few_or_no_candidates(spark):
     rows = frame(spark, [(1, [2, 1]), (2, [1, 1])], SCHEMA)
     found = top_k(rows, rows.where("vec_id = 2"), 5, exclude_own=False)
