@@ -91,17 +91,19 @@ def learn_languages(
 ) -> LanguageModel:
     """Learn the probabilities of a byte-level vocabulary from the ``text`` and ``lang`` of rows.
 
-    A language with more than ``max_examples`` rows is learned from a repeatable sample of about
-    that many whole texts; None takes them all. Rows without a language or without a letter are
-    ignored, and a repeated text counts once for its language.
+    A language with more than ``max_examples`` distinct texts is learned from a repeatable sample of
+    about that many whole texts; None takes them all. Rows without a language or without a letter
+    are ignored. A repeated text counts once for its language's pieces; the priors count rows.
     """
     trie = PieceTrie(sorted({*filter(None, pieces), *(bytes([value]) for value in range(256))}))
     usable = examples.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
     usable = usable.select(F.col("lang").cast("string"), plain_text().alias("text"))
-    counted = dict(sorted(usable.groupBy("lang").count().take(MAX_LANGUAGES + 1)))
+    tally = usable.groupBy("lang").agg(F.count("*"), F.count_distinct(F.xxhash64("text")))
+    counted = sorted(tally.take(MAX_LANGUAGES + 1))
     if len(counted) > MAX_LANGUAGES:
         raise ValueError(f"lang has over {MAX_LANGUAGES} values, too many for one model")
-    languages, sizes = tuple(counted), np.array(list(counted.values()), float)
+    languages = tuple(row.lang for row in counted)
+    sizes, n_texts = np.array([row[1:] for row in counted], float).reshape(-1, 2).T
     log_probs = _normalised(np.zeros((len(languages), trie.size)))
     if not languages:
         return LanguageModel(trie, languages, sizes, log_probs)
@@ -109,7 +111,7 @@ def learn_languages(
     language = (F.array_position(F.lit(list(languages)), F.col("lang")) - 1).cast("int")
     sample = usable.select(language.alias("language"), "text")
     if max_examples is not None:
-        winning = F.lit((_LOTS * max_examples / sizes).tolist())[F.col("language")]
+        winning = F.lit((_LOTS * max_examples / n_texts).tolist())[F.col("language")]
         sample = sample.where(F.pmod(F.xxhash64("text"), F.lit(_LOTS)) < winning)
     sample = save_interim(sample.distinct().sortWithinPartitions("language"))
     for _ in range(iterations):

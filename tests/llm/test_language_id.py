@@ -65,6 +65,17 @@ def test_languages_are_told_apart_among_odd_rows(spark):
     assert model.identify(documents(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize("max_examples", [10, 40])
+def test_copies_of_a_text_do_not_shrink_the_sample(spark, max_examples):
+    texts = [(prose(n, 20, LANGUAGES["first"]), "first") for n in range(30)]
+    plain, copied = (
+        learn_languages(frame(spark, rows, EXAMPLES), PIECES, max_examples, iterations=1)
+        for rows in (texts, texts + texts[:1] * 5000)
+    )
+    assert np.ptp(plain.log_probs) > 0
+    assert copied.log_probs == pytest.approx(plain.log_probs)
+
+
 def test_without_examples_every_language_is_undetermined(spark):
     model = learn_languages(frame(spark, [], EXAMPLES), PIECES)
     assert model.identify(documents(spark, [(1, "some words")])).first().lang_pred == "und"
