@@ -23,9 +23,9 @@ def save(
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def save_interim(rows: DataFrame) -> DataFrame:
+def save_interim(rows: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
     """Like `materialize`, but as a scratch table, which suits many small rows far better."""
-    return save(rows, scratch_path(rows.sparkSession, "interim"))
+    return save(rows, scratch_path(rows.sparkSession, "interim"), options=options)
 
 
 def raster_options(column: str, row_bytes: int) -> dict[str, object]:
