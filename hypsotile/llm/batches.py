@@ -82,6 +82,11 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], counts) + np.arange(offsets[-1])
 
 
+def run_sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The sums of consecutive runs of whole numbers. An empty run gives 0."""
+    return np.diff(offsets_of(values)[offsets_of(counts)])
+
+
 def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """The values between each offset and the next, as an array of lists."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

@@ -3,14 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hypsotile.llm.bottom_k import Similarity
 from hypsotile.llm.bpe import Tokenizer
 from hypsotile.llm.decontamination import flag_contaminated
+from hypsotile.llm.divergence import profile_sources
 from hypsotile.llm.language_id import learn_languages
 from hypsotile.llm.line_dedup import dedup_lines
+from hypsotile.llm.minhash import group_similar
 from hypsotile.llm.quality import learn_filter
 from hypsotile.llm.secrets import BASE_RULES, OWNED_RULE, scan_secrets
 from hypsotile.llm.simhash import group_near_duplicates
 from hypsotile.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
+from hypsotile.llm.token_alignment import AlignedCorpus
+from hypsotile.llm.tokenizer_pair import TokenizerPair
 from hypsotile.llm.top_k import quantize, top_k
 from hypsotile.llm.vocabulary import read_ranks
 from hypsotile.llm.warc import Archive
@@ -113,6 +118,30 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def minhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that share 85 percent of their three-word shingles."""
+    return group_similar(DOCUMENTS.read(spark, data_dir), Similarity(shingle_words=3, percent=85))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's wording lies from every other's, and the terms that set it apart."""
+    profiles = profile_sources(DOCUMENTS.read(spark, data_dir), min_documents=30, smoothing=5)
+    pairs = profiles.distances().selectExpr(
+        "lang", "source", "'pair' as part", "peer as item", "distance as value", "rank"
+    )
+    terms = profiles.distinctive_terms(top=50).selectExpr(
+        "lang", "source", "'term' as part", "term as item", "excess as value", "rank"
+    )
+    return pairs.union(terms)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens line up under two tokenizers, and how usual its links are."""
+    aligned = AlignedCorpus(DOCUMENTS.read(spark, data_dir), TokenizerPair()).documents()
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality labels, without the fifth that is held out to measure the filter."""
     labels = LABELS.read(spark, data_dir).where(~_in_fold(0, of=5))

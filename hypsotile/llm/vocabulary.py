@@ -7,13 +7,18 @@ from pathlib import Path
 MULTILINGUAL = "byte_bpe_multi_50k.tiktoken"
 
 
+def vocabulary_file(path: str | None, default_name: str) -> Path:
+    """The given file, or else the one of that name in the folder that ``TOKENIZER_DIR`` names."""
+    return Path(path) if path else Path(os.environ["TOKENIZER_DIR"], default_name)
+
+
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
     """Read a file whose lines hold a token in base64 and its rank, which is also its id.
 
     Only the submitting machine needs the file. The default is the multilingual vocabulary in the
     folder that ``TOKENIZER_DIR`` names.
     """
-    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], MULTILINGUAL)
+    file = vocabulary_file(path, MULTILINGUAL)
     lines = (line.split() for line in file.read_bytes().splitlines() if line)
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     if any(bytes([value]) not in ranks for value in range(256)):
