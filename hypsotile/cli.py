@@ -81,6 +81,11 @@ def _create_store(spark: SparkSession, options: Options) -> None:
         maintenance.create_store(spark, options.store, _grid(options))
 
 
+def _upsert(spark: SparkSession, options: Options) -> None:
+    """Merge a table of rendered images into a tile store. The latest version of a tile wins."""
+    maintenance.upsert_images(IMAGE_TILES.read_path(spark, options.images), _store(spark, options))
+
+
 def _repair(spark: SparkSession, options: Options) -> None:
     """Rebuild the upper zooms of a tile store from its base tiles."""
     for layer in _layers(options):
@@ -95,7 +100,7 @@ def _roll_back(spark: SparkSession, options: Options) -> None:
 
 
 def _compact(spark: SparkSession, options: Options) -> None:
-    """Rewrite a tile store as one commit and print the folders that it no longer needs."""
+    """Rewrite a tile store as a new generation and print the folders that it no longer needs."""
     store = _store(spark, options)
     store.compact()
     print(*store.superseded_folders(), sep="\n")
@@ -174,6 +179,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_withdraw, "paths staging store", sizes, drawing)
     create = command(_create_store, "store", sizes)
     create.add_argument("--images", help="a table of rendered images to load")
+    command(_upsert, "images store", sizes)
     command(_repair, "store", sizes, drawing)
     command(_roll_back, "log store moment", sizes)
     command(_compact, "store", sizes)

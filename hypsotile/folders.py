@@ -1,5 +1,6 @@
 """Folder bookkeeping through Hadoop, so that any location Spark can reach will do."""
 
+import copy
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -37,6 +38,35 @@ class Folder:
         scheme = self.uri.partition(":")[0]
         return [path.rpartition("/")[2] for path in joined.split(f",{scheme}:/") if path]
 
+    def child(self, name: str) -> "Folder":
+        """A subfolder, which need not exist yet."""
+        child = copy.copy(self)
+        child._path, child.uri = self._path.suffix(f"/{name}"), f"{self.uri}/{name}"
+        return child
+
+    def numbered(self, key: str) -> Iterator["Folder"]:
+        """The subfolders named ``key=N``, from the highest `number` down."""
+        values = (name.removeprefix(f"{key}=") for name in self.names() if "=" in name)
+        numbers = sorted((int(value) for value in values if value.isdecimal()), reverse=True)
+        return (self.child(f"{key}={number}") for number in numbers)
+
+    @property
+    def number(self) -> int:
+        """The N of a folder named ``key=N``."""
+        return int(self.uri.rpartition("=")[2])
+
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def read_file(self, name: str) -> bytes:
+        """The content of a small file."""
+        stream = self._files.open(self._path.suffix(f"/{name}"))
+        try:
+            return stream.readAllBytes()
+        finally:
+            stream.close()
+
     def create(self) -> None:
         """Make the folder and its parents."""
         self._files.mkdirs(self._path)
@@ -65,7 +95,7 @@ class Folder:
             self._files.delete(child._path, True)
 
     def _new_child(self, prefix: str) -> "Folder":
-        child = Folder(self._context, f"{self.uri}/{prefix}-{uuid.uuid4().hex}")
+        child = self.child(f"{prefix}-{uuid.uuid4().hex}")
         child.create()
         return child
 

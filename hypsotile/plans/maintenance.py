@@ -13,15 +13,17 @@ from hypsotile.operators import puts as put_ops
 from hypsotile.operators.pyramid import ancestors
 from hypsotile.operators.tiles import with_checksum
 from hypsotile.session import run_together
-from hypsotile.sources.commits import CommittedTable, Marks
 from hypsotile.sources.tables import IMAGE_TILES, TILE_PUTS
 from hypsotile.sources.tile_store import TileStore
+from hypsotile.sources.versioned import VersionedTable, Marks
 
 
 def create_store(spark: SparkSession, path: str, grid: Grid = FULL_GRID) -> TileStore:
     """Drop the store at a location if there is one, with its quarantines, and create it empty."""
     store = TileStore(spark, path, grid)
-    store.clear_side_tables()
+    for table in (rejected_puts(store), rejected_images(store), skipped_paths(store)):
+        if table.version():
+            table.create()
     store.create()
     return store
 
@@ -48,16 +50,21 @@ def compact_log(puts: DataFrame, store: TileStore) -> None:
     )
 
 
-def rejected_puts(store: TileStore) -> CommittedTable:
+def rejected_puts(store: TileStore) -> VersionedTable:
     """A store's quarantine for puts with an invalid key."""
     return store.side_table("rejected_puts", TILE_PUTS.schema, ["put_id"])
 
 
-def rejected_images(store: TileStore) -> CommittedTable:
+def rejected_images(store: TileStore) -> VersionedTable:
     """A store's quarantine for images with a bad address or size."""
     return store.side_table("rejected_images", f"{IMAGE_TILES.schema}, fault string", ["render_id"])
 
 
+def skipped_paths(store: TileStore) -> VersionedTable:
+    """The staged paths that a store's build left out for their bad names."""
+    return store.side_table("skipped", "path string", ["path"])
+
+
 def upsert_images(images: DataFrame, store: TileStore) -> None:
     """Offer the current ones of some rendered images to a store, and quarantine faulty rows."""
     faulty = images.withColumn("fault", put_ops.image_fault(store.grid)).where("fault is not null")
@@ -72,9 +79,9 @@ def upsert_unless_older(
     offered: DataFrame, store: TileStore, order: Sequence[str], marks: Marks | None = None
 ) -> None:
     """Put terrain tiles into a store, except where it holds a version later in ``order``."""
-    version = F.struct(*order)
-    held = store.tiles().select(F.struct(*ADDRESS).alias("tile"), version.alias("version"))
-    outdated = (F.struct(*ADDRESS) == F.col("tile")) & (version < F.col("version"))
+    rank = F.struct(*order)
+    held = store.tiles().select(F.struct(*ADDRESS).alias("tile"), rank.alias("held_rank"))
+    outdated = (F.struct(*ADDRESS) == F.col("tile")) & (rank < F.col("held_rank"))
     store.upsert(offered.join(held, outdated, "left_anti"), marks)
 
 

@@ -14,16 +14,17 @@ from hypsotile.operators import granules as granule_ops
 from hypsotile.operators.pyramid import ancestors, draw_map, redraw
 from hypsotile.operators.tiles import draw_base
 from hypsotile.plans.ingest import ingest, ingest_changes, merge_granules
+from hypsotile.plans.maintenance import skipped_paths
 from hypsotile.plans.squares import read_surface
 from hypsotile.session import run_together
-from hypsotile.sources.commits import Marks
 from hypsotile.sources.staging import Staging, read_staged
 from hypsotile.sources.tile_store import TileStore
+from hypsotile.sources.versioned import Marks
 
 log = logging.getLogger(__name__)
 
-# Commit marks. The store is complete down to this zoom; it shows this version of this source
-# table; it has the layers with this checksum.
+# A store's marks. It is complete down to this zoom; it shows this version of this source table;
+# it has the layers with this checksum.
 _ZOOM = "zoom"
 _STAGED = "staged"
 _SOURCE = "source"
@@ -59,9 +60,9 @@ def build_map(
     # A plain table has no identity of its own, and is known by its paths and their times.
     contents = F.sum(F.hash("path", "version_at"))
     granules_read, checksum = staged.agg(F.count("lat"), F.zeroifnull(contents)).first()
-    source = staging.identity() or checksum
+    source = staging.marks().get("table", checksum)
     resuming = _shows(store, source, layers)
-    skipped = store.side_table("skipped", "path string", ["path"])
+    skipped = skipped_paths(store)
 
     def build() -> None:
         if not resuming:
@@ -103,7 +104,7 @@ def build_by_zoom(
     zooms_per_commit: int = 1,
 ) -> None:
     """Store the map of some granules zoom by zoom, passing over zooms that are stored already."""
-    if store.progress(_ZOOM) is None:
+    if store.marks().get(_ZOOM) is None:
         store_base(draw_base(granules, store.grid, layers), store)
     finish_pyramid(store, layers, min_zoom, zooms_per_commit)
 
@@ -126,7 +127,7 @@ def finish_pyramid(
     Every zoom is stored before the next one begins, and is a point to restart from. A higher
     ``zooms_per_commit`` trades such points for fewer jobs.
     """
-    complete = store.progress(_ZOOM)
+    complete = store.marks().get(_ZOOM)
     if complete is None:
         raise ValueError("the store has no complete base zoom to build on")
     for zoom in range(complete, min_zoom, -zooms_per_commit):
@@ -180,12 +181,12 @@ def refresh_map(staging: Staging, store: TileStore, layers: Sequence[Layer] = (T
     drawn, and a refresh that failed is made up for by the next one. An empty store is drawn in
     full, as is one whose staging table was created anew. See `check_store` for what is refused.
     """
-    shown = store.progress(_STAGED) if _shows(store, staging.identity(), layers) else 0
-    history = staging.history()
-    if not history or history[-1].number == shown:
+    source = staging.marks()
+    shown = store.marks()[_STAGED] if _shows(store, source.get("table"), layers) else 0
+    if not source or source["version"] == shown:
         return
-    marks = {**_marks(staging.identity() or 0, history[-1].number, layers), _ZOOM: 0}
-    if shown < history[0].number:
+    marks = {**_marks(source["table"], source["version"], layers), _ZOOM: 0}
+    if shown < source["created"]:
         store.create(draw_map(read_surface(staging), store.grid, layers), marks)
         return
 
@@ -202,15 +203,16 @@ def refresh_map(staging: Staging, store: TileStore, layers: Sequence[Layer] = (T
 
 def check_store(staging: Staging, store: TileStore, layers: Sequence[Layer]) -> None:
     """Refuse a store whose tiles were not drawn from this staging table with just these layers."""
-    _shows(store, staging.identity(), layers)
+    _shows(store, staging.marks().get("table"), layers)
 
 
 def _shows(store: TileStore, source: int | None, layers: Sequence[Layer]) -> bool:
     """True if the store was drawn from a source, False if it is empty, and else an error."""
-    same_source = store.progress(_SOURCE) == (source or 0)
-    if same_source and store.progress(_LAYERS) == _checksum(layers):
+    marks = store.marks()
+    same_source = marks.get(_SOURCE) == (source or 0)
+    if same_source and marks.get(_LAYERS) == _checksum(layers):
         return True
-    if not store.version() or store.read().isEmpty():
+    if not marks or store.read().isEmpty():
         return False
     if not same_source:
         raise ValueError(_OTHER_TILES)

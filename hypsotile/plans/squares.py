@@ -1,8 +1,8 @@
 """Read the surface of staged squares at a cost that does not grow with their redeliveries.
 
-A side table of staging holds one merged raster for each crowded square, with the commit up to which
-it took in copies and their number. It stays valid while staging has as many copies from those
-commits. Replacing, withdrawing or compacting one changes that count, and the square is merged anew.
+A side table of staging holds one merged raster for each crowded square, with the version up to
+which it took in copies and their number. It stays valid while staging has as many copies of those
+versions. Replacing or withdrawing one changes that count, and the square is merged anew.
 """
 
 from collections.abc import Collection
@@ -24,7 +24,7 @@ def read_surface(staging: Staging, squares: Collection[Square] | None = None) ->
     known = copies.join(F.broadcast(merged.select(*SQUARE, "through", "n_copies")), SQUARE, "left")
     # At most one row for each square of the globe, and computed without reading a raster.
     tallies = known.groupBy(*SQUARE, "through", "n_copies").agg(
-        F.count("*").alias("total"), F.count_if(F.col("commit") <= F.col("through")).alias("old")
+        F.count("*").alias("total"), F.count_if(F.col("version") <= F.col("through")).alias("old")
     )
     valid, crowded = {}, []
     for lat, lng, through, n_copies, total, old in tallies.collect():
@@ -36,7 +36,7 @@ def read_surface(staging: Staging, squares: Collection[Square] | None = None) ->
     granules = copies.select(*SQUARE, "heights")
     if valid:
         # The first condition spares the scan whole files, and the second is exact.
-        later = (F.col("commit") > min(valid.values())) & (F.col("commit") > F.col("through"))
+        later = (F.col("version") > min(valid.values())) & (F.col("version") > F.col("through"))
         parts = known.where(is_among(valid) & later), merged.where(is_among(valid))
         granules = granules.where(~is_among(valid))
         for part in parts:
@@ -47,6 +47,5 @@ def read_surface(staging: Staging, squares: Collection[Square] | None = None) ->
     counts = F.broadcast(tallies.select(*SQUARE, F.col("total").alias("n_copies")))
     renewed = merged_squares(granules.where(is_among(crowded)), staging.grid).join(counts, SQUARE)
     staging.merged.upsert(renewed.withColumn("through", F.lit(staging.version())))
-    staging.merged.compact_if_fragmented()
     fresh = staging.merged.read().where(is_among(crowded)).select(granules.columns)
     return granules.where(~is_among(crowded)).union(fresh)

@@ -38,7 +38,7 @@ def build_map_resume(
     workspace = Workspace(spark, out_dir)
     maps.build_by_zoom(surface_files(spark, data_dir), workspace.store(), min_zoom=pause_after_zoom)
     store = workspace.store()
-    run = f"if(commit <= {store.version()}, 1, 2) as stored_by_run"
+    run = f"if(version <= {store.version()}, 1, 2) as stored_by_run"
     maps.finish_pyramid(store)
     return stored_checksums(store, "tile_key", "z", run)
 
@@ -71,7 +71,7 @@ def rerun_map_over_store(
     restore_from_log(TILE_PUTS.read(spark, data_dir), store)
     before = store.read()
     maps.put_map(surface_files(spark, data_dir), store)
-    after = stored_checksums(store, "tile_key", "commit")
+    after = stored_checksums(store, "tile_key", "version")
     return with_action(after, before, "tile_key").select("tile_key", "action", "rgb_md5")
 
 
@@ -86,8 +86,8 @@ def update_map_incremental(
     before = store.read()
     maps.add_delivery(granules.where(F.col("version_at") >= since), staging, store)
     action = (
-        F.when(F.isnull("old_commit"), "added")
-        .when(F.expr("old_commit = new_commit"), "untouched")
+        F.when(F.isnull("old_version"), "added")
+        .when(F.expr("old_version = new_version"), "untouched")
         .when(F.expr("old_md5 = new_md5"), "same")
         .otherwise("changed")
     )
@@ -119,9 +119,9 @@ def pyramid_repair(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     before = store.read().where(upper)
     repair_pyramid(store)
     action = (
-        F.when(F.isnull("old_commit"), "added")
-        .when(F.isnull("new_commit"), "deleted")
-        .when(F.expr("old_commit = new_commit"), "kept")
+        F.when(F.isnull("old_version"), "added")
+        .when(F.isnull("new_version"), "deleted")
+        .when(F.expr("old_version = new_version"), "kept")
         .otherwise("rewritten")
     )
     tiles = _side_by_side(before, store.read().where(upper))
@@ -129,10 +129,10 @@ def pyramid_repair(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def _side_by_side(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per key in either of two reads of a store, the old and new tile's commit and checksum."""
+    """Per key in either of two reads of a store, the old and new tile's version and checksum."""
     old, new = (
-        with_checksum(tiles.select("tile_key", "commit", "png"), GRID).withColumnsRenamed(
-            {"commit": f"{age}_commit", "rgb_md5": f"{age}_md5"}
+        with_checksum(tiles.select("tile_key", "version", "png"), GRID).withColumnsRenamed(
+            {"version": f"{age}_version", "rgb_md5": f"{age}_md5"}
         )
         for age, tiles in (("old", before), ("new", after))
     )

@@ -40,7 +40,7 @@ def tile_store_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     maintenance.restore_from_log(TILE_PUTS.read(spark, data_dir), store)
     before = store.read()
     maintenance.upsert_images(IMAGE_TILES.read(spark, data_dir), store)
-    after = stored_checksums(store, "tile_key", "commit", "put_at")
+    after = stored_checksums(store, "tile_key", "version", "put_at")
     return with_action(after, before, "tile_key").select("tile_key", "action", "put_at", "rgb_md5")
 
 

@@ -71,6 +71,6 @@ def stored_checksums(store: TileStore, *expressions: str) -> DataFrame:
 
 def with_action(after: DataFrame, before: DataFrame, key: str) -> DataFrame:
     """Mark the rows of a table as ``inserted``, ``replaced`` or ``kept`` since an earlier read."""
-    earlier = before.selectExpr(key, "commit as earlier")
-    action = "case when earlier is null then 'inserted' when earlier < commit then 'replaced'"
+    earlier = before.selectExpr(key, "version as earlier")
+    action = "case when earlier is null then 'inserted' when earlier < version then 'replaced'"
     return after.join(earlier, key, "left").selectExpr("*", f"{action} else 'kept' end as action")

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hypsotile.grid import Grid
 from hypsotile.operators import granules
-from hypsotile.sources.commits import CommittedTable
 from hypsotile.sources.parquet import raster_options
 from hypsotile.sources.tables import STAGED_GRANULES
+from hypsotile.sources.versioned import VersionedTable
 
 
-class Staging(CommittedTable):
+class Staging(VersionedTable):
     """Granules by path, in the form that `hypsotile.operators.granules` describes.
 
     ``extra`` declares further columns that a job wants to keep with each granule.
@@ -25,7 +25,7 @@ class Staging(CommittedTable):
         self.grid = grid
 
     @cached_property
-    def quarantine(self) -> CommittedTable:
+    def quarantine(self) -> VersionedTable:
         """The paths that were turned away, each with its reason."""
         return self.side_table("quarantine", "path string, reason string", ["path"])
 
@@ -33,7 +33,7 @@ class Staging(CommittedTable):
     def merged(self) -> "Staging":
         """One raster for each crowded square, which `hypsotile.plans.squares` keeps."""
         extra = "through int, n_copies bigint"
-        return Staging(self.spark, f"{self._root.uri}/merged", self.grid, extra)
+        return Staging(self.spark, f"{self.path}/merged", self.grid, extra)
 
     def _cluster(self, rows: DataFrame) -> DataFrame:
         order = [*granules.SQUARE, "path"]
@@ -47,5 +47,5 @@ def read_staged(spark: SparkSession, path: str, grid: Grid) -> DataFrame:
     """
     staging = Staging(spark, path, grid)
     if staging.version():
-        return staging.read().drop("commit")
+        return staging.read().drop("version")
     return granules.locate_arrays(STAGED_GRANULES.read_path(spark, path))

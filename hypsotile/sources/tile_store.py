@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from hypsotile.functions.keys import ADDRESS, tile_key
 from hypsotile.grid import Grid
 from hypsotile.layers import TERRAIN, Layer
-from hypsotile.sources.commits import CommittedTable
 from hypsotile.sources.parquet import raster_options
+from hypsotile.sources.versioned import VersionedTable
 
 _SCHEMA = (
     "layer string, z int, x int, y int, tile_key string, position_path string, "
@@ -18,7 +18,7 @@ _SCHEMA = (
 _FILE_ORDER = ["z", "layer", "x", "y"]
 
 
-class TileStore(CommittedTable):
+class TileStore(VersionedTable):
     """Tiles in one folder per zoom and sorted by address, so that range reads skip the rest.
 
     Writers give ``z``, ``x``, ``y`` and ``png``. Unless they give more, the layer is the terrain,

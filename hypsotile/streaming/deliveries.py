@@ -18,9 +18,9 @@ from hypsotile.operators.granules import SQUARE
 from hypsotile.operators.mosaics import merged_squares
 from hypsotile.plans.maps import check_store, refresh_map
 from hypsotile.session import run_together
-from hypsotile.sources.commits import CommittedTable
 from hypsotile.sources.staging import Staging
 from hypsotile.sources.tile_store import TileStore
+from hypsotile.sources.versioned import VersionedTable
 from hypsotile.streaming.runner import Batch, Runner
 
 _DAILY_SCHEMA = (
@@ -32,10 +32,9 @@ _DAILY_SCHEMA = (
 def stage_files(files: DataFrame, staging: Staging, runner: Runner) -> StreamingQuery:
     """Append each granule to staging and each other file to the quarantine, exactly once."""
 
-    def append(batch: Batch, table: CommittedTable, rows: DataFrame) -> None:
+    def append(batch: Batch, table: VersionedTable, rows: DataFrame) -> None:
         if not batch.is_in(table):
             table.append(rows, batch.marks)
-        table.compact_if_fragmented()
 
     def handle(batch: Batch) -> None:
         run_together(
@@ -64,22 +63,20 @@ def keep_map_current(
     def handle(batch: Batch) -> None:
         if not batch.is_in(squares):
             arrived = granules.from_files(batch.rows, squares.grid)
-            known = granules.in_squares(squares.read(), arrived).drop("commit")
+            known = granules.in_squares(squares.read(), arrived).drop("version")
             squares.upsert(merged_squares(known.unionByName(arrived), squares.grid), batch.marks)
         refresh_map(squares, store, layers)
-        squares.compact_if_fragmented()
-        store.compact_if_fragmented()
 
     return runner.start(files, handle)
 
 
-def daily_counts_table(spark: SparkSession, path: str) -> CommittedTable:
+def daily_counts_table(spark: SparkSession, path: str) -> VersionedTable:
     """The table that `count_daily` keeps."""
-    return CommittedTable(spark, path, _DAILY_SCHEMA, ["day"])
+    return VersionedTable(spark, path, _DAILY_SCHEMA, ["day"])
 
 
 def count_daily(
-    files: DataFrame, grid: Grid, counts: CommittedTable, runner: Runner
+    files: DataFrame, grid: Grid, counts: VersionedTable, runner: Runner
 ) -> StreamingQuery:
     """Keep counts of files, rejects, squares and bytes for each UTC day of modification."""
     size = F.octet_length("content")
@@ -99,13 +96,13 @@ def count_daily(
     return _mirror(days, counts, runner)
 
 
-def seen_squares_table(spark: SparkSession, path: str) -> CommittedTable:
+def seen_squares_table(spark: SparkSession, path: str) -> VersionedTable:
     """The table that `track_squares` keeps."""
-    return CommittedTable(spark, path, "lat int, lng int, seen_at timestamp", SQUARE)
+    return VersionedTable(spark, path, "lat int, lng int, seen_at timestamp", SQUARE)
 
 
 def track_squares(
-    files: DataFrame, grid: Grid, seen: CommittedTable, runner: Runner
+    files: DataFrame, grid: Grid, seen: VersionedTable, runner: Runner
 ) -> StreamingQuery:
     """Keep the time of each square's earliest granule, from which `tile_readiness` follows."""
     arrived = granules.from_files(files, grid)
@@ -129,11 +126,10 @@ def tile_readiness(seen: DataFrame, grid: Grid) -> DataFrame:
     )
 
 
-def _mirror(aggregate: DataFrame, table: CommittedTable, runner: Runner) -> StreamingQuery:
+def _mirror(aggregate: DataFrame, table: VersionedTable, runner: Runner) -> StreamingQuery:
     """Upsert the changed rows of an aggregate. They are totals, so a replay writes the same."""
 
     def handle(batch: Batch) -> None:
         table.upsert(batch.rows)
-        table.compact_if_fragmented()
 
     return runner.start(aggregate, handle, output_mode="update")

@@ -10,17 +10,17 @@ from hypsotile.operators.granules import in_squares
 from hypsotile.operators.points import mapped_points
 from hypsotile.operators.tracks import STRETCH_SCHEMA, merge_stretches, stretch_pieces
 from hypsotile.session import materialize
-from hypsotile.sources.commits import CommittedTable
+from hypsotile.sources.versioned import VersionedTable
 from hypsotile.streaming.runner import Batch, Runner
 
 
-def stretches_table(spark: SparkSession, path: str) -> CommittedTable:
+def stretches_table(spark: SparkSession, path: str) -> VersionedTable:
     """The table that `track_stretches` keeps. A track's stretches are replaced together."""
-    return CommittedTable(spark, path, STRETCH_SCHEMA, ["track_id"])
+    return VersionedTable(spark, path, STRETCH_SCHEMA, ["track_id"])
 
 
 def track_stretches(
-    points: DataFrame, granules: DataFrame, grid: Grid, stretches: CommittedTable, runner: Runner
+    points: DataFrame, granules: DataFrame, grid: Grid, stretches: VersionedTable, runner: Runner
 ) -> StreamingQuery:
     """Look up each new point's height and merge it into the stretches of its track.
 
@@ -39,9 +39,8 @@ def track_stretches(
         squares = fresh.select((90 - row).alias("lat"), (column - 180).alias("lng"))
         pieces = stretch_pieces(mapped_points(fresh, in_squares(granules, squares), grid))
         tracks = fresh.select("track_id").distinct()
-        earlier = stretches.read().join(tracks, "track_id", "left_semi").drop("commit")
+        earlier = stretches.read().join(tracks, "track_id", "left_semi").drop("version")
         stretches.upsert(merge_stretches(earlier.unionByName(pieces)), batch.marks)
-        stretches.compact_if_fragmented()
 
     placed = points.where(is_position()).select("point_id", "track_id", "recorded_at", "lat", "lng")
     return runner.start(placed.dropDuplicates(["point_id"]), handle)

@@ -19,13 +19,11 @@ def replicate(puts: DataFrame, copy: TileStore, runner: Runner) -> StreamingQuer
     def apply(batch: Batch) -> None:
         if not batch.is_in(copy):
             upsert_unless_older(current_puts(batch.rows, copy.grid), copy, PUT_ORDER, batch.marks)
-            copy.compact_if_fragmented()
 
     def quarantine(batch: Batch) -> None:
         rejected = rejected_puts(copy)
         if not batch.is_in(rejected):
             rejected.upsert(invalid_puts(batch.rows, copy.grid), batch.marks)
-            rejected.compact_if_fragmented()
 
     def handle(batch: Batch) -> None:
         run_together(copy.spark, lambda: apply(batch), lambda: quarantine(batch))

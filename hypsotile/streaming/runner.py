@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hypsotile.session import SHUFFLE_SETTING, setting, ship_package
-from hypsotile.sources.commits import CommittedTable, Marks
+from hypsotile.sources.versioned import VersionedTable, Marks
 
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -27,9 +27,9 @@ class Batch:
         """What a table commits with this batch, to remember it by."""
         return {self.stream_id: self.number}
 
-    def is_in(self, table: CommittedTable) -> bool:
+    def is_in(self, table: VersionedTable) -> bool:
         """Whether an earlier attempt has committed this batch to a table."""
-        committed = table.progress(self.stream_id)
+        committed = table.marks().get(self.stream_id)
         return committed is not None and committed >= self.number
 
 

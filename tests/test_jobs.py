@@ -49,7 +49,7 @@ def assert_shows(store: TileStore, squares, layers=(TERRAIN,)) -> None:
 
 
 def last_written(table, *columns):
-    return table.read().where(f"commit = {table.version()}").select(*columns)
+    return table.read().where(f"version = {table.version()}").select(*columns)
 
 
 @pytest.fixture
@@ -105,8 +105,8 @@ def test_a_stopped_build_is_finished_from_the_store_alone(spark, store, tmp_path
     maps.build_by_zoom(granules, store, min_zoom=6, zooms_per_commit=zooms_per_commit)
     finished = rows_of(store.read())
     # Made up: the files of a zoom whose job died before its commit.
-    torn = store.read().where("z = 6").limit(1).drop("z", "commit")
-    torn.write.parquet(str(tmp_path / f"store/commit={store.version() + 1}/z=5"))
+    torn = store.read().where("z = 6").limit(1).drop("z", "version")
+    torn.write.parquet(f"{store.location()}/write={store.version() + 1}/z=5")
 
     unreadable = granules.where("raise_error('the heights must not be read') is null")
     maps.build_by_zoom(unreadable, store, zooms_per_commit=zooms_per_commit)
@@ -206,6 +206,23 @@ def test_a_new_store_has_empty_quarantines(spark, tmp_path, logged_store):
     assert created.read().isEmpty() and maintenance.rejected_puts(created).read().isEmpty()
 
 
+def test_any_parquet_reader_finds_just_the_new_tiles(spark, sample_dir, logged_store):
+    images = IMAGE_TILES.read(spark, sample_dir)
+    loaded = maintenance.bulk_load(spark, images, logged_store.path, COARSE_GRID)
+    expected = [(stores.key_of(tile),) for tile in stores.current_images(sample_dir)]
+    assert_rows(spark.read.parquet(loaded.location()).select("tile_key"), expected)
+    assert_rows(pq.read_table(loaded.location(), columns=["tile_key"]), expected)
+
+
+def test_batch_updates_compact_staging_and_the_store(spark, staging, store, monkeypatch):
+    monkeypatch.setattr("hypsotile.sources.versioned.MIN_WRITES_TO_COMPACT", 1)
+    maps.add_delivery(granules_of(spark, SQUARES[:2]), staging, store)
+    maps.add_delivery(granules_of(spark, SQUARES[2:3], folder="new"), staging, store)
+    maps.withdraw(staging.read().where("path like 'lot-0/%'"), staging, store)
+    assert staging.superseded_folders() and store.superseded_folders()
+    assert_shows(store, SQUARES[1:3])
+
+
 def test_deliveries_and_withdrawals_keep_all_layers_equal_to_a_full_build(spark, staging, store):
     layers = (TERRAIN, HILLSHADE)
     delivery = [(0, 0, np.full((13, 13), 700)), (40, 40, np.full((13, 13), 5))]
@@ -241,9 +258,10 @@ def test_compaction_quarantines_each_put_with_a_bad_key_once(sample_dir, logged_
 def test_upserting_images_twice_leaves_the_same_store(spark, sample_dir, logged_store):
     images = IMAGE_TILES.read(spark, sample_dir)
     maintenance.upsert_images(images, logged_store)
-    once = rows_of(logged_store.read().drop("commit"))
-    maintenance.upsert_images(images, logged_store)
-    assert_rows(logged_store.read().drop("commit"), once)
+    once = rows_of(logged_store.read().drop("version"))
+    sizes = ["--granule-side", "121", "--image-side", "32"]
+    cli.main(["upsert", IMAGE_TILES.path(sample_dir), logged_store.path, *sizes])
+    assert_rows(logged_store.read().drop("version"), once)
     faults = maintenance.rejected_images(logged_store).read().groupBy("fault").count()
     assert_rows(faults, [("bad_address", 3), ("bad_size", 2)])
 
@@ -349,7 +367,7 @@ def test_stream_and_batch_stage_the_same_hidden_and_empty_files(spark, tmp_path,
     batch = ingest.ingest(spark, str(tmp_path / "in"), str(tmp_path / "batch"), TINY)
     assert batch.read().count() == 4
     for streamed, ingested in ((staging, batch), (staging.quarantine, batch.quarantine)):
-        assert_rows(streamed.read().drop("commit"), rows_of(ingested.read().drop("commit")))
+        assert_rows(streamed.read().drop("version"), rows_of(ingested.read().drop("version")))
 
 
 def test_the_command_line_draws_over_a_store_and_bundles_it(tmp_path, store):

@@ -1,4 +1,4 @@
-"""Committed tables, the tile store, and plain files."""
+"""Versioned tables, the tile store, and plain files."""
 
 from pathlib import Path
 
@@ -8,27 +8,27 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from hypsotile.folders import Folder
 from hypsotile.grid import FULL_GRID
 from hypsotile.operators.pyramid import draw_map
 from hypsotile.operators.tiles import with_pixels
 from hypsotile.plans.exports import export_xyz
-from hypsotile.sources.commits import CommittedTable
+from hypsotile.sources import versioned
 from hypsotile.sources.files import FileTree, write_files
 from hypsotile.sources.landing import list_files, read_folder, with_contents
 from hypsotile.sources.staging import Staging
 from hypsotile.sources.tile_store import TileStore
+from hypsotile.sources.versioned import VersionedTable
 from tests.support.compare import assert_rows
 from tests.support.frames import TINY, granules_of, squares_of
 from tests.support.sample_world import hills
 
 
 @pytest.fixture
-def table(spark, tmp_path) -> CommittedTable:
-    return CommittedTable(spark, str(tmp_path / "a table"), "name string, value int", ["name"])
+def table(spark, tmp_path) -> VersionedTable:
+    return VersionedTable(spark, str(tmp_path / "a table"), "name string, value int", ["name"])
 
 
-def rows(table: CommittedTable, **values: int):
+def rows(table: VersionedTable, **values: int):
     pairs = ", ".join(f"('{name}', {value})" for name, value in values.items())
     return table.spark.sql(f"select * from values {pairs} as t(name, value)")
 
@@ -42,6 +42,7 @@ def content(frame) -> dict:
 @pytest.mark.parametrize("most_broadcast", [0, 100], ids=["shuffled", "broadcast"])
 def test_an_upsert_replaces_its_keys_and_keeps_the_others(table, monkeypatch, most_broadcast):
     monkeypatch.setattr("hypsotile.operators.skew.MAX_BROADCAST_ROWS", most_broadcast)
+    monkeypatch.setattr(versioned, "_SMALL_BYTES", 0)
     table.create(rows(table, a=1, b=1))
     before = table.read()
     table.upsert(rows(table, b=2, c=2))
@@ -61,19 +62,33 @@ def test_a_deleted_key_can_come_back(table):
 def test_a_table_is_readable_before_it_exists_and_empty_once_recreated(table):
     assert table.version() == 0 and content(table.read()) == {}
     table.create(rows(table, a=1), {"load": 4})
-    assert table.progress("load") == 4
+    assert table.marks().get("load") == 4
     table.create()
-    assert table.progress("load") is None and content(table.read()) == {}
+    assert table.marks().get("load") is None and content(table.read()) == {}
 
 
-def test_a_failed_write_leaves_the_table_as_it_was(table):
+@pytest.mark.parametrize("write", [VersionedTable.upsert, VersionedTable.create])
+def test_a_failed_write_leaves_the_table_as_it_was(table, write):
     table.create(rows(table, a=1))
     failing = table.spark.range(4).selectExpr("'a' as name", "int(1 div (id - 3)) as value")
     with pytest.raises(PySparkException):
-        table.upsert(failing)
+        write(table, failing)
     assert content(table.read()) == {"a": 1}
     table.upsert(rows(table, b=2))
     assert content(table.read()) == {"a": 1, "b": 2}
+    table.compact()
+    assert content(table.read()) == {"a": 1, "b": 2}
+
+
+@pytest.mark.parametrize("write", [VersionedTable.upsert, VersionedTable.create])
+def test_rows_and_marks_count_only_once_spark_has_committed_them(table, write):
+    table.create(rows(table, a=1), {"feed": 1})
+    write(table, rows(table, a=2), {"feed": 2})
+    # Made up: a job that died after its last task and before its commit.
+    next(Path(table.location()).glob("write=2/_SUCCESS")).unlink()
+    assert (content(table.read()), table.marks()["feed"]) == ({"a": 1}, 1)
+    write(table, rows(table, a=3), {"feed": 2})
+    assert (content(table.read()), table.marks()["feed"], table.version()) == ({"a": 3}, 2, 3)
 
 
 def test_compaction_keeps_rows_and_progress_and_removes_no_file(table, tmp_path):
@@ -81,44 +96,45 @@ def test_compaction_keeps_rows_and_progress_and_removes_no_file(table, tmp_path)
     table.upsert(rows(table, b=2), {"feed": 7, "other": 1})
     files = set(tmp_path.rglob("*"))
     table.compact()
-    assert content(table.read()) == {"a": 1, "b": 2} and table.progress("feed") == 7
-    assert [Path(folder).name for folder in table.superseded_folders()] == ["commit=1", "commit=2"]
+    assert content(table.read()) == {"a": 1, "b": 2} and table.marks().get("feed") == 7
+    assert [Path(folder).name for folder in table.superseded_folders()] == ["generation=1"]
     assert files < set(tmp_path.rglob("*"))
 
 
-def test_recent_commits_are_merged_in_tiers_and_the_first_is_left_alone(table, monkeypatch):
-    monkeypatch.setattr("hypsotile.sources.commits._TIER_SIZE", 2)
+def test_writes_compact_the_table_and_its_changes_stay_known(table, monkeypatch):
+    monkeypatch.setattr(versioned, "MIN_WRITES_TO_COMPACT", 2)
     table.create(rows(table, a=1, b=1, c=1, d=1))
-    changes = [
-        (table.append, {"e": 2}),
-        (table.append, {"f": 3}),
-        (table.delete, {"a": 0, "b": 0}),
-        (table.upsert, {"c": 5, "e": 5}),
-        (table.append, {"a": 6}),
-    ]
-    for write, values in changes:
-        write(rows(table, **values))
-        table.compact_if_fragmented()
-    assert content(table.read()) == {"a": 6, "c": 5, "d": 1, "e": 5, "f": 3}
-    read = {Path(file).parent.name for file in table.read().inputFiles()}
-    assert len(read) == 3 and "commit=1" in read
-    assert table.changed_keys(since=1).count() == 7
-
-
-def test_a_running_writer_never_lists_its_history_again(spark, tmp_path, monkeypatch):
-    staging = Staging(spark, str(tmp_path), TINY)
-    paths = spark.sql("select 'a' as path")
-    staging.create()
-    staging.quarantine.create()
-    monkeypatch.setattr(Folder, "names", lambda folder: pytest.fail(f"{folder.uri} was listed"))
-    for table in (staging, staging.quarantine):
-        table.upsert(paths, {"feed": 7})
-        table.compact_if_fragmented()
-        assert (table.version(), table.progress("feed"), table.read().count()) == (2, 7, 1)
-
-
-def test_a_handle_sees_later_commits_also_after_a_failed_one(spark, table, tmp_path):
-    other = CommittedTable(spark, str(tmp_path / "a table"), "name string, value int", ["name"])
+    table.append(rows(table, e=2))
+    table.delete(rows(table, a=0, b=0))
+    table.upsert(rows(table, c=4, e=4))
+    table.append(rows(table, a=6))
+    assert content(table.read()) == {"a": 6, "c": 4, "d": 1, "e": 4}
+    assert table.read().where("value != version").isEmpty()
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"write=5", "write=6"}
+    assert {name for (name,) in table.changed_keys(since=1).collect()} == set("abce")
+
+
+def test_small_writes_do_not_rewrite_a_large_table(table, monkeypatch):
+    monkeypatch.setattr(versioned, "MIN_WRITES_TO_COMPACT", 1)
+    monkeypatch.setattr(versioned, "_SMALL_BYTES", 1000)
+    table.create(table.spark.range(10_000).selectExpr("md5(string(id)) as name"))
+    for value in range(3):
+        table.upsert(rows(table, a=value))
+    assert not table.superseded_folders()
+
+
+def test_reading_after_a_small_upsert_starts_no_job(spark, table):
+    table.create(rows(table, a=1))
+    table.upsert(rows(table, a=2))
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    spark.sparkContext.setJobGroup("reading", "")
+    table.read()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not jobs("reading")
+
+
+def test_a_handle_sees_later_writes_also_after_a_failed_one(spark, table, tmp_path):
+    other = VersionedTable(spark, str(tmp_path / "a table"), "name string, value int", ["name"])
     table.create(rows(table, a=1))
     assert content(other.read()) == {"a": 1}
     with pytest.raises(PySparkException):

@@ -110,7 +110,7 @@ def test_late_files_count_for_their_own_day(spark, tmp_path, workspace, stream):
     data_dir = folder_with(tmp_path, height_files=files)
     stream(HEIGHT_FILES, data_dir, deliveries.count_daily, GRID, counts)
     expected = {30: (3, 1, 1, 1, 29292), 1: (2, 1, 1, 1, 7), 2: (1, 1, 0, 0, 0)}
-    assert_rows(counts.read().drop("commit"), [(day(n).date(), *c) for n, c in expected.items()])
+    assert_rows(counts.read().drop("version"), [(day(n).date(), *c) for n, c in expected.items()])
 
 
 def test_a_tile_is_ready_when_its_last_square_first_arrived(spark, tmp_path, workspace, stream):
@@ -143,6 +143,6 @@ def test_late_points_join_stretches_and_copies_count_once(spark, tmp_path, works
     assert list((tmp_path / "progress/state").rglob("*.sst")), "the ids belong in RocksDB"
     expected = [(1, 0, 180, 7, 0), (1, 211, 211, 1, 9), (2, 5, 5, 1, 0)]
     assert_rows(
-        stretches.read().drop("commit"),
+        stretches.read().drop("version"),
         [(track, minute(first), minute(last), n, h, h) for track, first, last, n, h in expected],
     )
