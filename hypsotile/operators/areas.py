@@ -80,13 +80,13 @@ def height_stats(areas: DataFrame, granules: DataFrame, grid: Grid) -> DataFrame
     covered = cover(granules, grid, side=side).select(*BLOCK).distinct()
     covered = broadcast_if_small(covered, grid.block_count(side))
     visits = outlines_per_block(valid, grid, side).join(covered, BLOCK, "left_semi")
-    fragments = Surface(granules, grid).fragments
-    visits, fragments = add_salts(visits, fragments, BLOCK, "area_id", AREAS_PER_SALT)
+    surface = Surface(granules, grid)
+    visits, fragments = add_salts(visits, surface.fragments, BLOCK, "area_id", AREAS_PER_SALT)
     schema = (
         "area_id bigint, covered_cells bigint, land_cells bigint, elev_sum bigint, "
         "min_elev int, max_elev int"
     )
-    parts = map_visited(fragments, side, visits, measure, schema, [*BLOCK, "salt"])
+    parts = map_visited(fragments, side, visits, measure, schema, surface.lanes, [*BLOCK, "salt"])
     nothing = valid.selectExpr("area_id", "0L as covered_cells", "0L as land_cells")
     has_land = F.sum("land_cells") > 0
     return (

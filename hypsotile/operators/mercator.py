@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from hypsotile.grid import Grid
 from hypsotile.layers import TERRAIN, Tinted
 from hypsotile.operators.granules import FRAGMENT_SCHEMA
+from hypsotile.operators.lanes import Lanes, Place, keep_greatest
 from hypsotile.operators.pyramid import with_ancestors
-from hypsotile.operators.surface import BLOCK, map_merged
-from hypsotile.operators.tasks import Output, Record, map_groups
+from hypsotile.operators.surface import BLOCK, FRAGMENT_PLACE, map_merged
+from hypsotile.operators.tasks import Output, Record
 from hypsotile.operators.tiles import TILE_SCHEMA
 from hypsotile.rasters import png
 from hypsotile.rasters.block import Block
-from hypsotile.rasters.heights import cut
+from hypsotile.rasters.heights import blocks_reached, cut
 
 
 def mercator_map(granules: DataFrame, grid: Grid, layer: Tinted = TERRAIN) -> DataFrame:
@@ -26,20 +27,30 @@ def mercator_map(granules: DataFrame, grid: Grid, layer: Tinted = TERRAIN) -> Da
     """
     zoom = grid.base_zoom + 1
 
-    def sample(lat: int, lng: int, values: np.ndarray) -> Output:
+    def pixels_over(lat: int, lng: int) -> tuple[int, int, np.ndarray, np.ndarray]:
+        """The first world pixel over a square, and the rows and columns that its pixels show."""
         gx, gy = _cells_under_pixels(grid, zoom)
         west, north = grid.gx(lng), grid.gy(lat)
         left, right = np.searchsorted(gx, [west, west + grid.granule_side]).tolist()
         top, bottom = np.searchsorted(gy, [north, north + grid.granule_side]).tolist()
-        samples = values[np.ix_(gy[top:bottom] - north, gx[left:right] - west)]
-        return cut(samples, left, top, grid.image_side)
+        return left, top, gy[top:bottom] - north, gx[left:right] - west
+
+    def sample(lat: int, lng: int, values: np.ndarray) -> Output:
+        left, top, rows, columns = pixels_over(lat, lng)
+        return cut(values[np.ix_(rows, columns)], left, top, grid.image_side)
+
+    def tiles_over(lat: int, lng: int) -> Iterator[Place]:
+        left, top, rows, columns = pixels_over(lat, lng)
+        return blocks_reached((len(rows), len(columns)), left, top, grid.image_side)
 
     def draw(fragments: Iterator[Record]) -> Output:
         tile = Block.merge(fragments, grid.image_side)
         image = png.encode(layer.colour(tile.heights))
         yield dict(layer=layer.name, z=zoom, x=tile.x, y=tile.y, png=image)
 
-    base = map_groups(map_merged(granules, grid, sample, FRAGMENT_SCHEMA), BLOCK, draw, TILE_SCHEMA)
+    samples = map_merged(granules, grid, sample, FRAGMENT_SCHEMA)
+    lanes = Lanes.of_squares(granules).reaching(tiles_over)
+    base = lanes.map_groups(samples, BLOCK, keep_greatest(*FRAGMENT_PLACE), draw, TILE_SCHEMA)
     return with_ancestors(base, grid, [layer], zoom)
 
 

@@ -129,8 +129,8 @@ def compare_squares(granules: DataFrame, others: DataFrame, grid: Grid) -> DataF
         yield dict(square_of_block(square), differing_cells=differing, max_gap=gaps.max())
 
     own, rival = (Surface(rows, grid, side) for rows in (granules, in_squares(others, granules)))
-    schema = "lat int, lng int, differing_cells int, max_gap int"
-    return map_visited(own.fragments, side, rival.fragments, compare, schema)
+    schema, lanes = "lat int, lng int, differing_cells int, max_gap int", own.lanes | rival.lanes
+    return map_visited(own.fragments, side, rival.fragments, compare, schema, lanes)
 
 
 def height_changes(
@@ -161,6 +161,6 @@ def height_changes(
         "x int, y int, compared_cells int, raised_cells int, lowered_cells int, "
         "net_change bigint, band_changes int"
     )
-    earlier = Surface(old, grid)
-    visitors = Surface(new, grid).fragments
-    return map_visited(earlier.fragments, earlier.side, visitors, compare, schema)
+    first, second = Surface(old, grid), Surface(new, grid)
+    lanes = first.lanes | second.lanes
+    return map_visited(first.fragments, first.side, second.fragments, compare, schema, lanes)

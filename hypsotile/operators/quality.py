@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from hypsotile.functions.names import on_globe, square_of
 from hypsotile.grid import HIGHEST_GROUND, LOWEST_GROUND, MAX_HEIGHT, VOID, Grid
 from hypsotile.operators.granules import SQUARE, decode, in_squares, locate, with_value_range
+from hypsotile.operators.lanes import Lanes, keep_greatest
 from hypsotile.operators.skew import with_group_summary
 from hypsotile.operators.surface import fold_squares, map_merged
-from hypsotile.operators.tasks import Output, Record, map_groups, map_rows
+from hypsotile.operators.tasks import Output, Record, map_rows
 from hypsotile.rasters.heights import pack, unpack
 from hypsotile.session import materialize
 
@@ -134,20 +135,24 @@ def _seams(granules: DataFrame, grid: Grid) -> DataFrame:
     """
 
     def edges(lat: int, lng: int, values: np.ndarray) -> Output:
-        yield dict(lat=lat, lng=lng, side="east", near=True, line=pack(values[:, -1]))
-        yield dict(lat=lat, lng=lng, side="south", near=True, line=pack(values[-1]))
-        yield dict(lat=lat, lng=lng - 1, side="east", near=False, line=pack(values[:, 0]))
-        yield dict(lat=lat + 1, lng=lng, side="south", near=False, line=pack(values[0]))
+        yield dict(lat=lat, lng=lng, side="east", near=True, heights=pack(values[:, -1]))
+        yield dict(lat=lat, lng=lng, side="south", near=True, heights=pack(values[-1]))
+        yield dict(lat=lat, lng=lng - 1, side="east", near=False, heights=pack(values[:, 0]))
+        yield dict(lat=lat + 1, lng=lng, side="south", near=False, heights=pack(values[0]))
 
     def compare(rows: Iterator[Record]) -> Output:
         lines = {}
         for row in rows:
-            lines[row.near] = np.maximum(lines.get(row.near, 0), unpack(row.line, 1))
+            lines[row.near] = np.maximum(lines.get(row.near, 0), unpack(row.heights, 1))
         gaps = abs(lines.get(True, 0) - lines.get(False, 0))
         stats = dict(differing_cells=np.count_nonzero(gaps), max_gap=gaps.max(), gap_sum=gaps.sum())
         yield dict(row._asdict() | stats, has_near=True in lines, has_far=False in lines)
 
     seam = "lat int, lng int, side string"
-    lines = map_merged(granules, grid, edges, f"{seam}, near boolean, line binary")
+    lines = map_merged(granules, grid, edges, f"{seam}, near boolean, heights binary")
     stats = "differing_cells int, max_gap int, gap_sum bigint, has_near boolean, has_far boolean"
-    return map_groups(lines, [*SQUARE, "side"], compare, f"{seam}, {stats}")
+    lanes = Lanes.of_squares(granules).reaching(
+        lambda lat, lng: [(lat, lng), (lat, lng - 1), (lat + 1, lng)]
+    )
+    keys = [*SQUARE, "side"]
+    return lanes.map_groups(lines, keys, keep_greatest("near"), compare, f"{seam}, {stats}")

@@ -1,45 +1,33 @@
 """The surface: granules merged by greatest height and re-cut into square blocks.
 
-This is the one shuffle that rasters go through, but for those of hot squares. Before it, each task
-merges its copies of a square and crops the result to the blocks it reaches, so neither padding nor
-repeated deliveries travel. After it, a task folds a block's fragments one at a time and hands the
-block to the caller's function. A halo makes neighbourhood work seamless without a second shuffle.
+This is the one scan and the one shuffle that rasters go through. Before it, each task merges its
+copies of a square and crops the result to the blocks it reaches, so neither padding nor repeated
+deliveries travel. After it, a task folds a block's fragments one at a time and hands the block to
+the caller's function. Blocks under a hot square are first folded in several `Lanes`. A halo makes
+neighbourhood work seamless without a second shuffle.
 """
 
-import math
-from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cached_property, reduce
 from itertools import chain, groupby
 from operator import attrgetter
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from hypsotile.grid import Grid
-from hypsotile.operators.granules import FRAGMENT_SCHEMA, SQUARE, is_among
+from hypsotile.operators.granules import FRAGMENT_SCHEMA, SQUARE
+from hypsotile.operators.lanes import Lanes, Place, keep_greatest
 from hypsotile.operators.skew import broadcast_if_small
-from hypsotile.operators.tasks import (
-    Output,
-    Record,
-    RowsFunction,
-    map_groups,
-    map_partitions,
-    map_runs,
-    spread,
-)
+from hypsotile.operators.tasks import Output, Record, RowsFunction, map_partitions, map_runs
 from hypsotile.rasters.block import Block
-from hypsotile.rasters.heights import cut, granule_values, pack
+from hypsotile.rasters.heights import blocks_reached, cut, granule_values
 from hypsotile.session import busy_width, shuffle_width
 
 BLOCK = ["x", "y"]
 WIDE_BLOCK_CELLS = 512
-
-# A square with more copies than this is hot.
-HOT_COPIES = 64
-
-_COPIES_PER_TASK = 64
-_MERGED_SCHEMA = "lat int, lng int, heights binary"
+# Within a block, the fragments of one square share these.
+FRAGMENT_PLACE = ("top", "left")
 
 
 class Surface:
@@ -65,8 +53,12 @@ class Surface:
         def crop(lat: int, lng: int, values: np.ndarray) -> Output:
             return cut(values, grid.gx(lng), grid.gy(lat), side, halo)
 
+        def blocks(lat: int, lng: int) -> Iterable[Place]:
+            return blocks_reached((grid.granule_side,) * 2, grid.gx(lng), grid.gy(lat), side, halo)
+
         self.side, self.halo, self._cpu_bound = side, halo, cpu_bound
         self._tile_side = grid.tile_side
+        self.lanes = Lanes.of_squares(granules).reaching(blocks)
         self.fragments = map_merged(granules, grid, crop, FRAGMENT_SCHEMA)
         if only is not None:
             wanted = broadcast_if_small(only.select(*BLOCK), grid.block_count(side))
@@ -97,7 +89,8 @@ class Surface:
             groups = groupby(rows, attrgetter(*BLOCK))
             return function(Block.merge(group, side, halo) for _, group in groups)
 
-        return map_partitions(self._shuffled().sortWithinPartitions(*BLOCK), run, schema)
+        parts = (part.sortWithinPartitions(*BLOCK) for part in self.gathered)
+        return reduce(DataFrame.union, (map_partitions(part, run, schema) for part in parts))
 
     def map_with(
         self,
@@ -118,14 +111,18 @@ class Surface:
             if (block := Block.merge(chain([first], rows), side, halo)).exists:
                 yield from function(block, first)
 
-        return map_runs(self._shuffled().join(notes.hint("merge"), BLOCK, how), BLOCK, run, schema)
+        notes, keys = self.lanes.joinable(notes, BLOCK), self.lanes.exchange_keys(BLOCK)
+        parts = (part.join(notes.hint("merge"), keys, how) for part in self.gathered)
+        return reduce(DataFrame.union, (map_runs(part, BLOCK, run, schema) for part in parts))
 
-    def _shuffled(self) -> DataFrame:
+    @cached_property
+    def gathered(self) -> list[DataFrame]:
+        """The fragments, partitioned by block: those of ordinary blocks, and of hot ones if any."""
         spark = self.fragments.sparkSession
         # The join in map_with would shuffle again what has fewer partitions than it wants.
-        if self._cpu_bound and busy_width(spark) >= shuffle_width(spark):
-            return spread(self.fragments, BLOCK)
-        return self.fragments.repartition(*BLOCK)
+        wide = self._cpu_bound and busy_width(spark) >= shuffle_width(spark)
+        merge = keep_greatest(*FRAGMENT_PLACE)
+        return self.lanes.gather(self.fragments, BLOCK, merge, cpu_bound=wide)
 
 
 def wide_zoom(grid: Grid) -> int:
@@ -150,11 +147,13 @@ def map_visited(
     visitors: DataFrame,
     function: Callable[[Block, Iterator[Record]], Output],
     schema: str,
+    lanes: Lanes,
     keys: Sequence[str] = BLOCK,
 ) -> DataFrame:
     """Apply a function to each block that has visitors: any number of rows that share its keys.
 
-    The block is merged first, and then its visitors stream past it.
+    The block is merged first, and then its visitors stream past it. If those are fragments too,
+    ``lanes`` should be those of both surfaces.
     """
 
     def run(rows: Iterator[Record]) -> Output:
@@ -168,7 +167,8 @@ def map_visited(
     # The fragments get a null mark, which sorts first.
     marked = visitors.selectExpr("*", "true as visiting")
     both = fragments.unionByName(marked, allowMissingColumns=True)
-    return map_groups(both, keys, run, schema, order=["visiting"])
+    merge = keep_greatest("visiting", *FRAGMENT_PLACE)
+    return lanes.map_groups(both, keys, merge, run, schema, order=["visiting"])
 
 
 def map_merged(
@@ -190,14 +190,8 @@ def map_merged(
             np.maximum(values, granule_values(copy.heights, grid.granule_side), out=values)
         return first.lat, first.lng, values
 
-    def combine(copies: Iterator[Record]) -> Output:
-        lat, lng, values = merge(copies)
-        yield dict(lat=lat, lng=lng, heights=pack(values))
-
     rasters = granules.select(*SQUARE, "heights").where("heights is not null")
-    parts = split_hot_squares(rasters, combine, _MERGED_SCHEMA, names=granules)
-    mapped = (map_runs(part, SQUARE, lambda rows: function(*merge(rows)), schema) for part in parts)
-    return reduce(DataFrame.union, mapped)
+    return map_runs(rasters, SQUARE, lambda copies: function(*merge(copies)), schema)
 
 
 def fold_squares(
@@ -211,31 +205,5 @@ def fold_squares(
 
     ``combine`` yields rows of the schema it reads. Both see a square's rows in the given order.
     """
-    partial_schema = rows.schema.toDDL()
-    parts = split_hot_squares(rows, combine, partial_schema, order)
-    thinned = (map_runs(part, SQUARE, combine, partial_schema, order) for part in parts)
-    return map_groups(reduce(DataFrame.union, thinned), SQUARE, finish, schema, order)
-
-
-def split_hot_squares(
-    rows: DataFrame,
-    combine: RowsFunction,
-    schema: str,
-    order: Sequence[Column] = (),
-    names: DataFrame | None = None,
-) -> list[DataFrame]:
-    """Divide rows into frames in which no square lies in more than a few partitions.
-
-    The rows of ordinary squares stay where they are. Those of hot squares are combined within each
-    task and then spread over salts, for the caller to combine once more. There are about as many
-    salts as each of them gets rasters. Copies are counted in ``names`` if that is cheaper to read.
-    It may have more rows, since a square that is wrongly taken for hot merges to the same result.
-    """
-    # At most one row for each square of the globe.
-    counts = (names or rows).groupBy(*SQUARE).count().where(F.col("count") > HOT_COPIES).collect()
-    if not (copies := {(lat, lng): count for lat, lng, count in counts}):
-        return [rows]
-    salts = math.ceil(math.sqrt(max(copies.values()) / _COPIES_PER_TASK))
-    partial = map_runs(rows.where(is_among(copies)), SQUARE, combine, schema, order)
-    salted = partial.withColumn("salt", F.spark_partition_id() % salts)
-    return [rows.where(~is_among(copies)), salted.repartition(*SQUARE, "salt").drop("salt")]
+    thinned = map_runs(rows, SQUARE, combine, rows.schema.toDDL(), order)
+    return Lanes.of_squares(rows).map_groups(thinned, SQUARE, combine, finish, schema, order)

@@ -1,6 +1,7 @@
 """Height grids: their packed form in tables, and cutting them along block borders."""
 
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 
@@ -49,6 +50,14 @@ def cut(values: np.ndarray, west: int, north: int, side: int, halo: int = 0) ->
             yield dict(x=x, y=y, top=top, left=left, width=piece.shape[1], heights=pack(piece))
 
 
+def blocks_reached(
+    shape: tuple[int, int], west: int, north: int, side: int, halo: int = 0
+) -> Iterator[tuple[int, int]]:
+    """``x`` and ``y`` of the fragments that `cut` makes of a grid of this shape."""
+    columns, rows = _overlaps(west, shape[1], side, halo), _overlaps(north, shape[0], side, halo)
+    return product([x for x, _, _ in columns], [y for y, _, _ in rows])
+
+
 def _overlaps(start: int, length: int, side: int, halo: int) -> Iterator[tuple[int, int, slice]]:
     """Along one axis: each block reached, the offset in that block, and the part that goes in."""
     for block in range((start - halo) // side, (start + length - 1 + halo) // side + 1):

@@ -5,22 +5,24 @@ from collections import Counter
 from contextlib import ExitStack
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from hypsotile.grid import COARSE_GRID as GRID
-from hypsotile.operators import areas, granules, mosaics, quality, skew, surface
+from hypsotile.operators import areas, granules, lanes, mosaics, quality, skew, surface
 from hypsotile.operators.connectivity import land_masses
 from hypsotile.operators.distance import distance_tiles
 from hypsotile.operators.drainage import rivers
-from hypsotile.queries import learning, overlays, overlays_sql, steps, terrain
+from hypsotile.operators.mercator import mercator_map
+from hypsotile.queries import learning, overlays, overlays_sql, staging_sql, steps, terrain
 from hypsotile.queries.layers import restyle_map
 from hypsotile.queries.maps import build_map, update_map_incremental
-from hypsotile.queries.staging import void_fill
-from hypsotile.queries.workspace import file_granules
+from hypsotile.queries.staging import tile_mosaic, void_fill
+from hypsotile.queries.workspace import file_granules, staged_granules
 from hypsotile.rasters.polygons import inside_spans
 from hypsotile.session import setting
-from hypsotile.sources.tables import HEIGHT_FILES
+from hypsotile.sources.tables import HEIGHT_FILES, STAGED_GRANULES
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 
 
@@ -36,14 +38,20 @@ def final_plan(frame, capsys) -> str:
         lambda files: mosaics.height_tiles(granules.from_files(files, GRID), GRID),
         lambda files: quality.redelivery_conflicts(granules.from_files(files, GRID), GRID),
         lambda files: mosaics.newest_values(files, GRID),
+        lambda files: quality.seam_mismatches(granules.from_files(files, GRID), GRID),
+        lambda files: mercator_map(granules.from_files(files, GRID), GRID),
+        lambda files: rivers(granules.from_files(files, GRID), GRID),
+        lambda files: mosaics.height_changes(
+            *(granules.from_files(files.where(f"hash(path) {c} 0"), GRID) for c in "<>"), GRID
+        ),
     ],
-    ids=["greatest", "conflicts", "newest"],
+    ids=["greatest", "conflicts", "newest", "seams", "mercator", "two passes", "two surfaces"],
 )
 def test_salted_merges_give_the_same_rasters(spark, given_dir, monkeypatch, merge):
     files = HEIGHT_FILES.read(spark, given_dir)
     expected = rows_of(merge(files))
-    monkeypatch.setattr(surface, "HOT_COPIES", 2)
-    monkeypatch.setattr(surface, "_COPIES_PER_TASK", 1)
+    monkeypatch.setattr(lanes, "HOT_COPIES", 2)
+    monkeypatch.setattr(lanes, "_COPIES_PER_TASK", 1)
     assert_rows(merge(files.repartition(12, "path")), expected)
 
 
@@ -54,10 +62,27 @@ def test_only_a_hot_square_is_merged_beforehand(spark, capsys, tasks, partitions
     copies = spark.range(0, 1000, 1, tasks).select(path, F.now().alias("modified_at"), content)
     with setting(spark, "spark.sql.shuffle.partitions", partitions):
         rows = granules.from_files(copies, GRID)
-        fragments = surface.Surface(rows, GRID, GRID.tile_side).fragments
-        assert max(Counter(fragments.select("x", "y").collect()).values()) <= 4
-        cold, _ = surface.split_hot_squares(rows, iter, rows.schema.toDDL())
-        assert cold.count() == 3 and "Exchange" not in final_plan(cold, capsys)
+        cold, hot = surface.Surface(rows, GRID, GRID.granule_side).gathered
+        assert max(Counter(hot.select("x", "y").collect()).values()) <= 4
+        assert_rows(cold.select("x", "y"), [(230, 40)])
+        assert len(re.findall(r"\bExchange ", final_plan(cold, capsys))) == 1
+
+
+def test_a_mosaic_with_a_hot_square_scans_the_rasters_once(spark, sample_dir, tmp_path, capsys):
+    # Made-up redeliveries of one square, each higher in some cells and lower in others.
+    copies = spark.range(0, 200, 1, 8).selectExpr(
+        "concat(id, '/N01E001.hgt') as path", "now()", "array(smallint(id), smallint(200 - id))"
+    )
+    staged = STAGED_GRANULES.read(spark, sample_dir).union(copies)
+    pq.write_table(staged.toArrow(), STAGED_GRANULES.path(str(tmp_path)), row_group_size=20)
+    with (
+        setting(spark, "spark.sql.maxMetadataStringLength", 1000),
+        setting(spark, "spark.sql.files.maxPartitionBytes", "4k"),
+    ):
+        plan = final_plan(mosaics.height_tiles(staged_granules(spark, str(tmp_path)), GRID), capsys)
+        tiles = tile_mosaic(spark, str(tmp_path))
+    assert plan.count("elev:array") == 1 and re.search(r"ReusedExchange .*heights#.*lane#", plan)
+    assert_matches_sql(tiles, staging_sql.TILE_MOSAIC, str(tmp_path))
 
 
 def test_salting_splits_hot_keys_and_changes_no_row(spark):
@@ -71,6 +96,7 @@ def test_salting_splits_hot_keys_and_changes_no_row(spark):
 
 def test_areas_give_the_same_results_when_salted_and_not_broadcast(spark, sample_dir, monkeypatch):
     monkeypatch.setattr(areas, "AREAS_PER_SALT", 2)
+    monkeypatch.setattr(lanes, "HOT_COPIES", 1)
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
         stats = overlays.area_elevation_stats(spark, sample_dir)
@@ -79,7 +105,8 @@ def test_areas_give_the_same_results_when_salted_and_not_broadcast(spark, sample
         assert_matches_sql(packs, overlays_sql.AREA_TILE_PACKS, sample_dir)
 
 
-def test_adaptive_skew_handling_never_tears_a_block_apart(spark, given_dir):
+@pytest.mark.parametrize("hot_from", [1, 64])
+def test_adaptive_skew_handling_never_tears_a_block_apart(spark, given_dir, monkeypatch, hot_from):
     eager_to_split = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1,
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 0.5,
@@ -88,6 +115,7 @@ def test_adaptive_skew_handling_never_tears_a_block_apart(spark, given_dir):
     }
     scattered = file_granules(spark, given_dir).repartition(6, "path")
     expected = rows_of(rivers(scattered, GRID))
+    monkeypatch.setattr(lanes, "HOT_COPIES", hot_from)
     with ExitStack() as stack:
         for name, value in eager_to_split.items():
             stack.enter_context(setting(spark, name, value))
@@ -121,6 +149,16 @@ def test_two_passes_share_one_scan_and_shuffle(spark, sample_dir, capsys, operat
     assert plan.count("FileScan") == 1
 
 
+@pytest.mark.parametrize("operator", [rivers, distance_tiles])
+def test_two_passes_share_both_shuffles_of_hot_squares(
+    spark, sample_dir, capsys, monkeypatch, operator
+):
+    monkeypatch.setattr(lanes, "HOT_COPIES", 1)
+    plan = final_plan(operator(file_granules(spark, sample_dir), GRID), capsys)
+    assert plan.count("FileScan") == 1
+    assert len(re.findall(r"- Exchange hashpartitioning.*lane.*REPARTITION", plan)) == 2
+
+
 def test_a_lookup_finds_its_cells_and_its_hot_keys_in_one_scan(spark, sample_dir, capsys):
     plan = final_plan(overlays.point_elevation_lookup(spark, sample_dir), capsys)
     assert re.search(r"ReusedExchange \[gx#\d+, gy#\d+, count#", plan)
