@@ -163,6 +163,17 @@ def in_squares(granules: DataFrame, squares: DataFrame) -> DataFrame:
     return granules.join(F.broadcast(wanted), SQUARE, "left_semi")
 
 
+def by_square(granules: DataFrame) -> DataFrame:
+    """Sort granules over tasks and within them, so that `is_among` can skip most of their files."""
+    order = [*SQUARE, "path"]
+    return granules.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def distinct_squares(located: DataFrame) -> list[Square]:
+    """The squares that some rows name, which are at most the 65,160 of the globe."""
+    return [*map(tuple, located.select(*SQUARE).where(on_globe(*SQUARE)).distinct().collect())]
+
+
 def is_among(squares: Iterable[Square]) -> Column:
     """Whether ``lat`` and ``lng`` are one of some squares, as a filter that reaches the scan."""
     by_lat = defaultdict(list)

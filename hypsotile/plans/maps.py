@@ -194,10 +194,9 @@ def refresh_map(staging: Staging, store: TileStore, layers: Sequence[Layer] = (T
     changed = granule_ops.locate(staging.changed_keys(since=shown))
     halo = widest_halo(layers)
     tiles = granule_ops.cover(changed, store.grid, halo)
-    # At most the squares of the globe.
-    near = granule_ops.squares_under(tiles, store.grid, halo).select(*granule_ops.SQUARE).distinct()
-    if squares := near.collect():
-        redrawn = redraw(changed, read_surface(staging, squares), store.read(), store.grid, layers)
+    if squares := granule_ops.distinct_squares(granule_ops.squares_under(tiles, store.grid, halo)):
+        surface, stored = read_surface(staging, squares), store.around(squares)
+        redrawn = redraw(changed, surface, stored, store.grid, layers)
         store.upsert(redrawn.withColumn("deleted", F.isnull("png")), marks)
 
 

@@ -28,15 +28,16 @@ def save_interim(rows: DataFrame, options: Mapping[str, object] | None = None) -
     return save(rows, scratch_path(rows.sparkSession, "interim"), options=options)
 
 
-def raster_options(column: str, row_bytes: int) -> dict[str, object]:
+def raster_options(column: str, row_bytes: int, most_rows: int = 1 << 20) -> dict[str, object]:
     """Writer options for a column that holds a raster in each row.
 
     Parquet sizes row groups by their compressed bytes, and Spark decodes thousands of rows at a
     time. Flat sea compresses a thousandfold, so without a row limit one batch could fill an
-    executor. Dictionaries and statistics are useless on rasters and only cost copies.
+    executor. Dictionaries and statistics are useless on rasters and only cost copies. Fewer
+    ``most_rows`` in a row group let a filter skip more of a sorted table.
     """
     return {
-        "parquet.block.row.count.limit": _rows_per_batch(row_bytes),
+        "parquet.block.row.count.limit": min(_rows_per_batch(row_bytes), most_rows),
         "parquet.page.size.row.check.min": 1,
         f"parquet.enable.dictionary#{column}": False,
         f"parquet.column.statistics.enabled#{column}": False,

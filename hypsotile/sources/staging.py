@@ -10,6 +10,9 @@ from hypsotile.sources.parquet import raster_options
 from hypsotile.sources.tables import STAGED_GRANULES
 from hypsotile.sources.versioned import VersionedTable
 
+# Reading one square of a sorted table decodes at most this many rasters of others per write.
+GRANULES_PER_ROW_GROUP = 32
+
 
 class Staging(VersionedTable):
     """Granules by path, in the form that `hypsotile.operators.granules` describes.
@@ -19,7 +22,7 @@ class Staging(VersionedTable):
 
     def __init__(self, spark: SparkSession, path: str, grid: Grid, extra: str = "") -> None:
         schema = f"{granules.SCHEMA}, {extra}" if extra else granules.SCHEMA
-        options = raster_options("heights", grid.granule_bytes)
+        options = raster_options("heights", grid.granule_bytes, GRANULES_PER_ROW_GROUP)
         sizes = {"granule_side": grid.granule_side}
         super().__init__(spark, path, schema, key=["path"], options=options, sizes=sizes)
         self.grid = grid
@@ -36,8 +39,7 @@ class Staging(VersionedTable):
         return Staging(self.spark, f"{self.path}/merged", self.grid, extra)
 
     def _cluster(self, rows: DataFrame) -> DataFrame:
-        order = [*granules.SQUARE, "path"]
-        return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        return granules.by_square(rows)
 
 
 def read_staged(spark: SparkSession, path: str, grid: Grid) -> DataFrame:

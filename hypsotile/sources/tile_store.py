@@ -1,5 +1,6 @@
 """The tile store: PNG tiles by layer and ``z/x/y``."""
 
+from collections.abc import Collection
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from hypsotile.functions.keys import ADDRESS, tile_key
 from hypsotile.grid import Grid
 from hypsotile.layers import TERRAIN, Layer
+from hypsotile.operators.granules import Square
 from hypsotile.sources.parquet import raster_options
 from hypsotile.sources.versioned import VersionedTable
 
@@ -51,6 +53,22 @@ class TileStore(VersionedTable):
                 wanted &= F.col(name).between(*bounds)
         return self.read().where(wanted)
 
+    def around(self, squares: Collection[Square]) -> DataFrame:
+        """At least the tiles over some squares and their siblings, by a filter on the scan."""
+        grid = self.grid
+
+        def indexes(firsts: set[int], span: int) -> str:
+            ends = ((first // span, (first + grid.granule_side - 1) // span) for first in firsts)
+            listed = {index for low, high in ends for index in range(low & ~1, (high | 1) + 1)}
+            return ", ".join(map(str, sorted(listed)))
+
+        wests, norths = {grid.gx(lng) for _, lng in squares}, {grid.gy(lat) for lat, _ in squares}
+        zooms = (
+            f"z = {z} and x in ({indexes(wests, span)}) and y in ({indexes(norths, span)})"
+            for z, span in enumerate(map(grid.span, range(grid.base_zoom + 1)))
+        )
+        return self.read().where(" or ".join(zooms) if squares else "false")
+
     def _complete(self, rows: DataFrame) -> DataFrame:
         key, given = tile_key(), rows.columns
         defaults = {

@@ -55,16 +55,17 @@ def keep_map_current(
 ) -> StreamingQuery:
     """Merge each batch into a table of ``squares``, and redraw the tiles that it touches.
 
-    That table holds one merged granule per square and not every file. So the work for a batch does
-    not grow with the number of times that its squares have been delivered before.
+    That table holds one merged granule per square and not every file, and is sorted by square. So
+    the rasters that a batch reads grow neither with earlier deliveries nor with the other squares.
     """
     check_store(squares, store, layers)
 
     def handle(batch: Batch) -> None:
         if not batch.is_in(squares):
             arrived = granules.from_files(batch.rows, squares.grid)
-            known = granules.in_squares(squares.read(), arrived).drop("version")
-            squares.upsert(merged_squares(known.unionByName(arrived), squares.grid), batch.marks)
+            known = squares.read().where(granules.is_among(granules.distinct_squares(arrived)))
+            merged = merged_squares(known.drop("version").unionByName(arrived), squares.grid)
+            squares.upsert(granules.by_square(merged), batch.marks)
         refresh_map(squares, store, layers)
 
     return runner.start(files, handle)

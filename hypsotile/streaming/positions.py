@@ -1,33 +1,58 @@
 """A live feed of positions, summed up as unbroken stretches of tracks."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hypsotile.functions.cells import cell_of, is_position
 from hypsotile.functions.columns import div
 from hypsotile.grid import Grid
-from hypsotile.operators.granules import in_squares
+from hypsotile.operators.granules import distinct_squares, is_among
 from hypsotile.operators.points import mapped_points
 from hypsotile.operators.tracks import STRETCH_SCHEMA, merge_stretches, stretch_pieces
 from hypsotile.session import materialize
 from hypsotile.sources.versioned import VersionedTable
 from hypsotile.streaming.runner import Batch, Runner
 
+_TRACK_BUCKETS = 4096
 
-def stretches_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The table that `track_stretches` keeps. A track's stretches are replaced together."""
-    return VersionedTable(spark, path, STRETCH_SCHEMA, ["track_id"])
+
+class Stretches(VersionedTable):
+    """The table that `track_stretches` keeps. A track's stretches are replaced together.
+
+    Rows are sorted by the ``bucket`` of their track, so that reading a few tracks skips the rest.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, f"{STRETCH_SCHEMA}, bucket int", ["bucket", "track_id"])
+
+    def of_tracks(self, tracks: DataFrame | None = None) -> DataFrame:
+        """The stretches of the ``track_id`` values in a frame, by default those of all tracks."""
+        rows = self.read()
+        if tracks is not None:
+            buckets = [row.bucket for row in tracks.select(_bucket()).distinct().collect()]
+            wanted = tracks.select("track_id").distinct()
+            listed = ", ".join(map(str, buckets)) or "null"
+            rows = rows.where(f"bucket in ({listed})").join(wanted, "track_id", "left_semi")
+        return rows.drop("bucket", "version")
+
+    def _complete(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", _bucket()).sortWithinPartitions(*self.key)
+
+    def _cluster(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(*self.key, "started_at")
 
 
 def track_stretches(
-    points: DataFrame, granules: DataFrame, grid: Grid, stretches: VersionedTable, runner: Runner
+    points: DataFrame, granules: DataFrame, grid: Grid, stretches: Stretches, runner: Runner
 ) -> StreamingQuery:
     """Look up each new point's height and merge it into the stretches of its track.
 
     Session windows would need a watermark and would gather a busy track in one task. Here a point
     counts however late it is and can join two stretches, and only summaries are brought together.
-    The price is that every point id stays in the state store, on disk. Each batch reads
-    ``granules``; pass merged squares to make that cheap.
+    The price is that every point id stays in the state store, on disk. Each batch filters
+    ``granules`` to the squares under its points, which is cheap for merged squares that were
+    staged in the order of `by_square`.
     """
 
     def handle(batch: Batch) -> None:
@@ -37,10 +62,14 @@ def track_stretches(
             return
         column, row = (div(index, grid.granule_side) for index in cell_of(grid).values())
         squares = fresh.select((90 - row).alias("lat"), (column - 180).alias("lng"))
-        pieces = stretch_pieces(mapped_points(fresh, in_squares(granules, squares), grid))
-        tracks = fresh.select("track_id").distinct()
-        earlier = stretches.read().join(tracks, "track_id", "left_semi").drop("version")
-        stretches.upsert(merge_stretches(earlier.unionByName(pieces)), batch.marks)
+        ground = granules.where(is_among(distinct_squares(squares)))
+        pieces = stretch_pieces(mapped_points(fresh, ground, grid))
+        merged = merge_stretches(stretches.of_tracks(fresh).unionByName(pieces))
+        stretches.upsert(merged, batch.marks)
 
     placed = points.where(is_position()).select("point_id", "track_id", "recorded_at", "lat", "lng")
     return runner.start(placed.dropDuplicates(["point_id"]), handle)
+
+
+def _bucket() -> Column:
+    return F.pmod(F.hash("track_id"), F.lit(_TRACK_BUCKETS)).alias("bucket")

@@ -4,6 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,12 +15,14 @@ from hypsotile.operators.pyramid import draw_map
 from hypsotile.plans.maintenance import rejected_puts
 from hypsotile.queries.workspace import Workspace, file_granules, logged_tiles
 from hypsotile.sources.landing import follow_folder, watch_folder
+from hypsotile.sources.staging import GRANULES_PER_ROW_GROUP, Staging
 from hypsotile.sources.tables import HEIGHT_FILES, SURVEY_POINTS, TILE_PUTS, InputTable
 from hypsotile.streaming import deliveries, positions, replica
 from hypsotile.streaming.runner import Runner
 from tests.support import sample_world
 from tests.support.compare import assert_rows, rows_of
-from tests.support.sample_world import day, file_row
+from tests.support.frames import TINY, file_rows, granules_of, squares_of
+from tests.support.sample_world import day, file_row, hills
 
 
 @dataclass(frozen=True)
@@ -65,6 +68,52 @@ def folder_with(tmp_path: Path, **tables: list[tuple]) -> str:
     return sample_world.write(tmp_path / "tables", tables)
 
 
+def spoil_rasters_away_from(squares: Staging, lat: int) -> int:
+    """Made-up damage to all row groups that hold no square near a latitude. Counts the rest."""
+    intact = 0
+    for file in Path(squares.path).rglob("*.parquet"):
+        content, footer = bytearray(file.read_bytes()), pq.read_metadata(file)
+        for group in map(footer.row_group, range(footer.num_row_groups)):
+            lats, rasters = (group.column(footer.schema.names.index(n)) for n in ("lat", "heights"))
+            if lats.statistics.min - 1 <= lat <= lats.statistics.max + 1:
+                intact += group.num_rows
+            else:
+                content[rasters.data_page_offset : rasters.data_page_offset + 32] = bytes(32)
+        file.write_bytes(content)
+        file.with_name(f".{file.name}.crc").unlink()
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        squares.read().collect()
+    return intact
+
+
+def feed_once(workspace: Workspace, table: InputTable, rows: list[tuple], start: Callable) -> None:
+    feed = Path(workspace.path(table.name))
+    feed.mkdir(exist_ok=True)
+    pq.write_table(sample_world.table(table.name, rows), feed / f"{len(rows)}.parquet")
+    source = table.read_stream(workspace.store().spark, str(feed), 1)
+    start(source, Runner(f"{feed}-progress")).awaitTermination()
+
+
+@pytest.mark.parametrize("degrees", [20, 60])
+def test_a_batch_reads_as_few_rasters_however_many_squares_are_stored(spark, workspace, degrees):
+    squares, store = workspace.staging(grid=TINY), workspace.store(grid=TINY)
+    stretches = positions.Stretches(spark, workspace.path("stretches"))
+
+    def refresh(files, runner):
+        return deliveries.keep_map_current(files, squares, store, runner)
+
+    def follow(points, runner):
+        return positions.track_stretches(points, squares.read(), TINY, stretches, runner)
+
+    land, higher = squares_of(hills(2, 13 * degrees, 13 * 16), 5, 0), np.full((13, 13), 8000)
+    feed_once(workspace, HEIGHT_FILES, file_rows(land), refresh)
+    assert spoil_rasters_away_from(squares, lat=1) <= 3 * 16 + 2 * GRANULES_PER_ROW_GROUP
+    feed_once(workspace, HEIGHT_FILES, file_rows([(1, 7, higher)]), refresh)
+    assert_same(store, draw_map(granules_of(spark, [*land, (1, 7, higher)]), TINY))
+    feed_once(workspace, SURVEY_POINTS, [(1, 1, day(1), 0.5, 7.5, None, None)], follow)
+    assert_rows(stretches.of_tracks().select("max_elev"), [(8000,)])
+
+
 def test_each_file_is_staged_or_quarantined_exactly_once(spark, sample_dir, workspace, stream):
     staging = workspace.staging()
     stream(HEIGHT_FILES, sample_dir, deliveries.stage_files, staging)
@@ -137,12 +186,12 @@ def test_late_points_join_stretches_and_copies_count_once(spark, tmp_path, works
     others = [point(7, 1, 211, 0.9), point(10, 2, 5), *unmapped]
     files = [file_row("N01E000.hgt", 1, b"\0\11" * 121 * 30)]
     data_dir = folder_with(tmp_path, height_files=files, survey_points=chain + others + chain)
-    stretches = positions.stretches_table(spark, workspace.path("stretches"))
+    stretches = positions.Stretches(spark, workspace.path("stretches"))
     surface = file_granules(spark, data_dir)
     stream(SURVEY_POINTS, data_dir, positions.track_stretches, surface, GRID, stretches)
     assert list((tmp_path / "progress/state").rglob("*.sst")), "the ids belong in RocksDB"
     expected = [(1, 0, 180, 7, 0), (1, 211, 211, 1, 9), (2, 5, 5, 1, 0)]
     assert_rows(
-        stretches.read().drop("version"),
+        stretches.of_tracks(),
         [(track, minute(first), minute(last), n, h, h) for track, first, last, n, h in expected],
     )
