@@ -15,21 +15,42 @@ from hypsotile.operators.savings import image_owners
 from hypsotile.operators.skew import salted_join
 from hypsotile.operators.tasks import Output, Record, map_runs
 from hypsotile.session import materialize
-from hypsotile.sources.files import FileTree, write_files
-from hypsotile.sources.parquet import save
+from hypsotile.sources.files import DRAFTS, FileTree, write_files
+from hypsotile.sources.landing import read_folder
+from hypsotile.sources.parquet import save, save_interim
 
 BUNDLE_SIDE = 16
 
 _BUNDLE_SUFFIX = ".bundle"
 
 
+def export_files(files: DataFrame, folder: str) -> None:
+    """Write each ``content`` to its ``path`` below an empty folder, or finish such an export.
+
+    A folder that holds anything but some of these very files is refused.
+    """
+    spark, digest = files.sparkSession, F.sha2("content", 256).alias("digest")
+    if not Folder(spark.sparkContext, folder).names():
+        return write_files(files, folder)
+    found = read_folder(spark, folder).where(~F.col("path").startswith(DRAFTS))
+    done = save_interim(found.select("path", digest))
+    if not done.subtract(files.select("path", digest)).isEmpty():
+        raise FileExistsError(f"{folder} holds files that are no part of this export")
+    write_files(files.join(done, "path", "left_anti"), folder, beside_others=True)
+
+
+def export_height_files(granules: DataFrame, folder: str) -> None:
+    """Write packed granules as height files under their ``path``, as ingest reads them."""
+    export_files(granules.select("path", F.col("heights").alias("content")), folder)
+
+
 def export_xyz(tiles: DataFrame, folder: str) -> None:
     """Write the tiles of one layer to ``z/x/y.png`` below an empty folder, bytes unchanged.
 
     The paths are made from the numeric address, so no key can lead out of the folder.
     """
     path = F.concat(tile_key(), F.lit(".png")).alias("path")
-    write_files(tiles.where(has_png()).select(path, F.col("png").alias("content")), folder)
+    export_files(tiles.where(has_png()).select(path, F.col("png").alias("content")), folder)
 
 
 def export_bundles(
@@ -48,7 +69,7 @@ def export_bundles(
     )
     content = F.expr("listagg(png) within group (order by byte_offset)").alias("content")
     bundles = placed.groupBy(F.concat("bundle", F.lit(_BUNDLE_SUFFIX)).alias("path")).agg(content)
-    write_files(bundles, folder)
+    export_files(bundles, folder)
     return save(placed.withColumn("size_bytes", size).drop("png"), index_path)
 
 
@@ -95,5 +116,5 @@ def export_packs(areas: DataFrame, tiles: DataFrame, grid: Grid, folder: str) ->
 def export_snapshots(areas: DataFrame, tiles: DataFrame, grid: Grid, folder: str) -> DataFrame:
     """Write a preview ``<area_id>.png`` of each area from a map's tiles, and describe them."""
     pictures = materialize(area_ops.snapshots(areas, tiles, grid))
-    write_files(pictures.selectExpr("concat(area_id, '.png') as path", "png as content"), folder)
+    export_files(pictures.selectExpr("concat(area_id, '.png') as path", "png as content"), folder)
     return pictures.drop("png")

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame
 from hypsotile.folders import Folder
 from hypsotile.operators.tasks import Output, Record, map_partitions
 
+# How the folder for unfinished files begins its name.
+DRAFTS = "_drafts"
+
 # Hadoop's names for file systems that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # Stores on which a file shows while it is being written.
@@ -77,14 +80,14 @@ class FileTree:
         return f"{self._root}/{path}"
 
 
-def write_files(files: DataFrame, folder: str) -> None:
-    """Write each row's ``content`` to its ``path`` below a folder, which must be new or empty."""
+def write_files(files: DataFrame, folder: str, beside_others: bool = False) -> None:
+    """Write each row's ``content`` to its ``path`` below a folder, by default an empty one."""
     root = Folder(files.sparkSession.sparkContext, folder)
-    if root.names():
+    if not beside_others and root.names():
         raise FileExistsError(f"{folder} is not empty")
 
     # A lost executor leaves its unfinished file among the drafts, and not in the result.
-    with root.temporary_child("_drafts") as drafts_folder:
+    with root.temporary_child(DRAFTS) as drafts_folder:
         uris = root.uri, drafts_folder.uri
 
         def write(rows: Iterator[Record]) -> Output:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hypsotile.grid import FULL_GRID
 from hypsotile.operators.pyramid import draw_map
 from hypsotile.operators.tiles import with_pixels
-from hypsotile.plans.exports import export_xyz
+from hypsotile.plans.exports import export_files, export_xyz
 from hypsotile.sources import versioned
 from hypsotile.sources.files import FileTree, write_files
 from hypsotile.sources.landing import list_files, read_folder, with_contents
@@ -221,6 +221,15 @@ def test_files_are_not_written_into_a_folder_that_holds_anything(spark, tmp_path
     assert (tmp_path / "precious").read_text() == "keep"
 
 
+def test_an_export_that_stopped_is_finished_and_a_different_one_refused(spark, tmp_path):
+    files = spark.range(4).selectExpr("concat('a/', id) as path", "binary(string(id)) as content")
+    export_files(files.limit(2), str(tmp_path))
+    with pytest.raises(FileExistsError):
+        export_files(files.withColumn("content", F.lit(b"other")), str(tmp_path))
+    export_files(files, str(tmp_path))
+    assert [file.read_text() for file in sorted(tmp_path.glob("*/*"))] == list("0123")
+
+
 @pytest.mark.parametrize("path", ["../outside", "/outside", "a/../../outside", ""])
 def test_no_path_leads_out_of_the_folder(tmp_path, path):
     tree = FileTree(f"file:{tmp_path}/inside")
