@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from hypsotile.functions.keys import ADDRESS
 from hypsotile.grid import FULL_GRID
-from hypsotile.operators import granules, mosaics, voids
+from hypsotile.operators import granules, gridding, mosaics, voids
 from hypsotile.operators.skew import latest
 from hypsotile.operators.tasks import Output, Record, map_rows
-from hypsotile.plans import ingest
+from hypsotile.plans import exports, ingest
 from hypsotile.queries.workspace import (
     GRID,
     Workspace,
@@ -17,8 +17,9 @@ from hypsotile.queries.workspace import (
     surface_files,
     with_action,
 )
+from hypsotile.sources.landing import read_folder
 from hypsotile.sources.parquet import small_batches
-from hypsotile.sources.tables import FINE_HEIGHT_FILES, HEIGHT_FILES, STAGED_GRANULES
+from hypsotile.sources.tables import FINE_HEIGHT_FILES, HEIGHT_FILES, STAGED_GRANULES, SURVEY_POINTS
 
 ELEV_MD5 = "md5(heights) as elev_md5"
 
@@ -99,3 +100,18 @@ def void_fill(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     staging = Workspace(spark, out_dir).staging(voids.FILL_COLUMNS)
     staging.create(voids.filled_granules(surface_files(spark, data_dir), GRID))
     return voids.list_holes(staging.read(), GRID).withColumnRenamed("step", "fill_round")
+
+
+def points_to_height_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Grid the ground measurements into height files for ingest, and describe them as read back."""
+    workspace = Workspace(spark, out_dir)
+    gridded, folder = workspace.staging("n_points bigint"), workspace.path("height_files")
+    gridded.create(gridding.grid_points(SURVEY_POINTS.read(spark, data_dir), GRID))
+    exports.export_height_files(gridded.read(), folder)
+    files = granules.from_files(read_folder(spark, folder), GRID)
+    described = granules.with_value_range(files.selectExpr("path", ELEV_MD5, "heights"), GRID)
+    return described.join(gridded.read().select("path", "n_points"), "path").selectExpr(
+        "path as file_name", "n_points", "void_cells", "elev_md5"
+    )

@@ -1,6 +1,7 @@
 """What the queries in `staging` return, as DuckDB SQL."""
 
 from hypsotile.queries.common_sql import (
+    POINTS,
     STAGED,
     SURFACE,
     at_all_zooms,
@@ -74,3 +75,26 @@ SELECT lat, lng, {elev_md5("mean", "r, c")} AS elev_md5,
 FROM reduced LEFT JOIN {SURFACE} USING (lat, lng, r, c)
 GROUP BY ALL
 """
+
+POINTS_TO_HEIGHT_FILES = f"""
+WITH reached AS (
+    SELECT point_id, gx + dx AS cx, gy + dy AS cy, 25 - dx * dx - dy * dy AS weight,
+        floor((floor(2 * measured_elev) + 1) / 2)::BIGINT AS metres
+    FROM {POINTS}, range(-4, 5) AS eastward(dx), range(-4, 5) AS southward(dy)
+    WHERE valid AND measured_elev >= -500 AND measured_elev < 9000 AND weight > 0
+        AND cx BETWEEN 0 AND 360 * 121 - 1 AND cy BETWEEN 0 AND 181 * 121 - 1),
+means AS (
+    SELECT cx, cy, sum(weight * (2 * (metres + 500) + 1)) // (2 * sum(weight)) - 500 AS v
+    FROM reached GROUP BY ALL),
+squares AS (
+    SELECT 90 - cy // 121 AS lat, cx // 121 - 180 AS lng, count(DISTINCT point_id) AS n_points
+    FROM reached GROUP BY ALL),
+places AS (
+    SELECT *, (180 + lng) * 121 + i % 121 AS cx, (90 - lat) * 121 + i // 121 AS cy
+    FROM (SELECT *, unnest(range(121 * 121)) AS i FROM squares))
+SELECT printf('%s%02d%s%03d.hgt', if(lat < 0, 'S', 'N'), abs(lat), if(lng < 0, 'W', 'E'), abs(lng))
+        AS file_name,
+    n_points, count_if(v IS NULL)::INT AS void_cells,
+    {elev_md5("coalesce(v, -32768)::INT", "i")} AS elev_md5
+FROM places LEFT JOIN means USING (cx, cy) GROUP BY lat, lng, n_points
+"""

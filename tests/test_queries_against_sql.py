@@ -29,6 +29,7 @@ STATEMENTS = {
     staging.tile_mosaic: staging_sql.TILE_MOSAIC,
     staging.newest_value_mosaic: staging_sql.NEWEST_VALUE_MOSAIC,
     staging.fine_to_coarse_granules: staging_sql.FINE_TO_COARSE_GRANULES,
+    staging.points_to_height_files: staging_sql.POINTS_TO_HEIGHT_FILES,
     maps.build_map: maps_sql.BUILD_MAP,
     maps.build_map_resume: maps_sql.BUILD_MAP_RESUME,
     maps.pyramid_from_images: maps_sql.PYRAMID_FROM_IMAGES,
