@@ -8,7 +8,6 @@ delivered a million times costs no more than a million rows.
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,13 +21,13 @@ from hypsotile.rasters.hashing import mix
 from hypsotile.rasters.heights import granule_values
 from hypsotile.session import materialize
 
-# A pair with similarity s shares a bucket with chance 1 - (1 - s ** 5) ** 24: 99.99% at 0.8.
-_BUCKETS = 24
-_HASHES_PER_BUCKET = 5
+# A pair with similarity s shares a bucket with chance 1 - (1 - s ** 16) ** 256. That is 99.9% at
+# 0.8, 7% at 0.6 and 0.4% at 0.5.
+_BUCKETS = 256
+_HASHES_PER_BUCKET = 16
 # A sketch of this many hashes estimates similarity with a standard error below 0.02.
 _SKETCH_HASHES = 1024
 _SKETCH_MARGIN = 0.07
-_NO_MEMBER = np.iinfo(np.uint64).max
 _RASTER_BYTES_PER_SALT = 256 << 20
 _COPIES_PER_SALT = 1000
 _PAIR = ["model_a", "salts_a", "model_b", "salts_b"]
@@ -38,7 +37,7 @@ def similar_granules(
     granules: DataFrame, grid: Grid, threshold: float = 0.8, min_land_cells: int = 100
 ) -> DataFrame:
     """``path_a``, ``path_b`` and the exact Jaccard ``similarity`` of pairs in different squares."""
-    signed = materialize(_signatures(granules, grid, min_land_cells))
+    signed = materialize(_signatures(granules, grid, threshold, min_land_cells))
     # One file, the model, stands for all files of its square that show the same land.
     summary = F.min("path").alias("model"), F.ceil(F.count("*") / _COPIES_PER_SALT).alias("salts")
     files = materialize(with_group_summary(signed, ["square", "digest"], "path", *summary))
@@ -57,19 +56,19 @@ def similar_granules(
     )
 
 
-def _signatures(granules: DataFrame, grid: Grid, min_land_cells: int) -> DataFrame:
-    """Deal the cells into strata, and name a bucket by the least hashes of each stratum's land."""
+def _signatures(
+    granules: DataFrame, grid: Grid, threshold: float, min_land_cells: int
+) -> DataFrame:
+    """A digest of each granule's land, its buckets, its number of cells and their least hashes."""
 
     def sign(values: np.ndarray) -> dict:
-        land = np.append(np.maximum(values, 0), np.int16(0))
-        if np.count_nonzero(land) < min_land_cells:
+        land = np.maximum(values, 0).ravel()
+        if len(cells := np.flatnonzero(land)) < max(min_land_cells, 1):
             return {}
-        cells = _strata(values.size)
-        heights = land[cells]
-        hashes = np.where(heights > 0, mix(cells << 16 | heights), _NO_MEMBER)
-        least = np.partition(hashes, _HASHES_PER_BUCKET - 1)[:, :_HASHES_PER_BUCKET]
-        buckets = mix(least[least.min(axis=1) != _NO_MEMBER]).sum(axis=1)
-        members = hashes[heights > 0]
+        members = mix(cells << 16 | land[cells])
+        # A partner with less land may have fewer arcs.
+        arcs = {_arcs(len(members)), _arcs(threshold * len(members))}
+        buckets = np.unique([_buckets(members, count) for count in arcs])
         kept = min(_SKETCH_HASHES, len(members))
         return dict(
             digest=hashlib.sha256(land).digest(),
@@ -84,12 +83,22 @@ def _signatures(granules: DataFrame, grid: Grid, min_land_cells: int) -> DataFra
     return signed.withColumn("square", F.struct(*SQUARE)).drop(*SQUARE)
 
 
-@lru_cache
-def _strata(cells: int) -> np.ndarray:
-    """Cell numbers in a fixed random order, one row per bucket, padded with ``cells``."""
-    width = max(-(-cells // _BUCKETS), _HASHES_PER_BUCKET)
-    order = np.argsort(mix(np.arange(_BUCKETS * width)))
-    return np.minimum(order, cells).reshape(_BUCKETS, width)
+def _arcs(members: float) -> int:
+    """How many buckets one hash function can name without their members overlapping."""
+    roomy = (arcs for arcs in (4, 16, 64, _BUCKETS) if members >= 2 * _HASHES_PER_BUCKET * arcs)
+    return max(roomy, default=1)
+
+
+def _buckets(members: np.ndarray, arcs: int) -> np.ndarray:
+    """Hash the members onto circles of some arcs, and name a bucket by the first ones of each arc.
+
+    Little land takes many circles and much land only one, so hashing costs about the same for all.
+    """
+    circles = np.sort(mix(members + np.arange(_BUCKETS // arcs, dtype=np.uint64)[:, None]))
+    origins = np.arange(arcs, dtype=np.uint64)[:, None] * (np.iinfo(np.uint64).max // arcs)
+    steps = np.arange(_HASHES_PER_BUCKET)
+    runs = [circle.take(circle.searchsorted(origins) + steps, mode="wrap") for circle in circles]
+    return np.concatenate(runs).sum(axis=1)
 
 
 def _candidates(models: DataFrame, threshold: float) -> DataFrame:

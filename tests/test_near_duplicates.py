@@ -50,3 +50,15 @@ def test_rasters_of_look_alikes_are_not_compared(spark, monkeypatch):
     squares = [(0, lng, look_alike(lng)) for lng in range(1, 101)]
     assert near_duplicates.similar_granules(granules_of(spark, squares, GRID), GRID).isEmpty()
     assert measured == [0]
+
+
+@pytest.mark.parametrize("cells", [500, 14_641])
+def test_few_look_alikes_become_candidates(spark, cells):
+    def look_alike(seed: int) -> np.ndarray:
+        shared = np.arange(121 * 121).reshape(121, 121) < 0.65 * cells
+        return np.where(shared, island(0, cells), island(seed, cells))
+
+    squares = [(lng % 2, lng // 2, look_alike(lng)) for lng in range(1, 201)]
+    signed = near_duplicates._signatures(granules_of(spark, squares, GRID), GRID, 0.8, 100)
+    models = signed.selectExpr("*", "path as model", "1 as salts")
+    assert near_duplicates._candidates(models, 0.8).count() < 3 * len(squares)
