@@ -10,7 +10,6 @@ of sources and shards of terms, and Spark adds up the shards.
 """
 
 from dataclasses import dataclass
-from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -18,19 +17,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hypsotile.llm.batches import offsets_of, ranges
-from hypsotile.llm.joins import in_groups_having, with_summary
+from hypsotile.llm.batches import map_slices, offsets_of, plain_text, ranges
+from hypsotile.llm.joins import with_summary
 from hypsotile.operators.skew import salted_join
 from hypsotile.operators.tasks import Columns, Output, map_cogroups
 from hypsotile.sources.parquet import save_interim
 
-# A term is a run of ASCII letters and of characters beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 SCALE = 1_000_000_000
 
 SOURCES_PER_BLOCK = 256
-POSTINGS_PER_SHARD = 250_000
+POSTINGS_PER_SHARD = 32_768
 
+# A term is a run of ASCII letters and of characters beyond ASCII. This blanks all other bytes.
+_TERM_BYTES = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
+_SLICE_BYTES = 3 << 20
 _GROUP = ["lang", "source"]
 _TILE = ["lang", "shard", "row_block", "peer_block"]
 
@@ -78,7 +78,7 @@ def profile_sources(docs: DataFrame, min_documents: int = 30, smoothing: int = 5
     a share is ``1 + floor(SCALE * (count + smoothing) / (N + smoothing * V))``, computed exactly.
     A null text, language or source is read as empty, and a group without terms still has its
     baseline. Repeated rows count each time, other columns are ignored, and an empty table has no
-    groups. The terms of a very long text are held at once, at about 100 bytes each.
+    groups. A very long text is counted at once, in about 12 bytes of memory per character.
     """
     if smoothing < 1:
         raise ValueError("without smoothing, a source that uses no kept term has no distribution")
@@ -88,9 +88,9 @@ def profile_sources(docs: DataFrame, min_documents: int = 30, smoothing: int = 5
         scaled = f"cast({count} + {smoothing} as decimal(20)) * {SCALE}"
         return F.expr(f"1 + {scaled} div greatest({total} + {smoothing} * vocabulary, 1)")
 
-    counts = save_interim(_term_counts(docs))
-    kept = save_interim(_in_vocabulary(counts, min_documents))
-    groups = save_interim(_groups(counts, kept).withColumn("baseline", share("0", "total")))
+    counts = save_interim(_in_vocabulary(_term_counts(docs), min_documents))
+    groups = save_interim(_groups(counts).withColumn("baseline", share("0", "total")))
+    kept = counts.where("term != ''")
     sizes = groups.select(*_GROUP, F.col("n_terms").alias("count"))
     postings = salted_join(kept, groups, _GROUP, "term", counts=sizes).select(
         *_GROUP,
@@ -104,43 +104,60 @@ def profile_sources(docs: DataFrame, min_documents: int = 30, smoothing: int = 5
 
 
 def _term_counts(docs: DataFrame) -> DataFrame:
-    """Each group's ``uses`` of a term, and its ``documents`` with it. No terms give a null one."""
-    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
-    rows = docs.select(
-        *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in _GROUP),
-        F.regexp_extract_all(lowered, F.lit(TERM), 0).alias("terms"),
-    )
-    # Every use is listed, and then every distinct term once more to stand for the document.
-    listed = rows.withColumn("n_uses", F.size("terms")).select(
-        *_GROUP,
-        "n_uses",
-        F.posexplode_outer(F.concat("terms", F.array_distinct("terms"))).alias("place", "term"),
-    )
-    is_use = F.col("place") < F.col("n_uses")
-    return listed.groupBy(*_GROUP, "term").agg(
-        F.count_if(is_use).alias("uses"), F.count_if(~is_use).alias("documents")
-    )
+    """Each group's ``uses`` of a term, and its ``documents`` with it."""
+    names = (*_GROUP, "text")
+    rows = docs.select(*(plain_text(F.col(name).cast("string")).alias(name) for name in names))
+    schema = "lang string, source string, term string, uses bigint, documents bigint"
+    partial = map_slices(rows, _count_terms, schema, _SLICE_BYTES).groupBy(*_GROUP, "term")
+    return partial.agg(F.sum("uses").alias("uses"), F.sum("documents").alias("documents"))
+
+
+def _count_terms(rows: pa.RecordBatch) -> dict:
+    """A text without terms still gives the empty one, which keeps its group from vanishing."""
+    texts = pc.ascii_lower(rows["text"])
+    *layout, content = texts.buffers()
+    blanked = [*layout, pa.py_buffer(content.to_pybytes().translate(_TERM_BYTES))]
+    split = pc.ascii_split_whitespace(pa.Array.from_buffers(texts.type, len(rows), blanked))
+    terms = split.flatten().dictionary_encode()
+    n_terms = len(terms.dictionary)
+    held = pc.list_parent_indices(split).to_numpy() * n_terms + terms.indices.to_numpy()
+    held, uses = np.unique(held, return_counts=True)
+
+    langs, sources = (rows[name].dictionary_encode().indices for name in _GROUP)
+    _, firsts, groups = np.unique([langs, sources], axis=1, return_index=True, return_inverse=True)
+    keys = pa.array(firsts[groups][held // n_terms] * n_terms + held % n_terms).dictionary_encode()
+    first_rows, codes = np.divmod(keys.dictionary.to_numpy(), n_terms)
+    return {
+        **{name: rows[name].take(first_rows) for name in _GROUP},
+        "term": terms.dictionary.take(codes),
+        "uses": np.bincount(keys.indices, uses).astype(np.int64),
+        "documents": np.bincount(keys.indices),
+    }
 
 
 def _in_vocabulary(counts: DataFrame, min_documents: int) -> DataFrame:
-    """The counts of the kept terms, each with its ``lang_uses`` and its first user."""
-    entries = counts.where("term is not null").select(
-        F.struct("lang", "term").alias("entry"), "source", "uses", "documents"
+    """The counts of the empty term and of the kept ones, with their ``lang_uses``.
+
+    A term has at most one row per source, of which exactly one ``is_first``.
+    """
+    same_term = Window.partitionBy("lang", "term")
+    marked = counts.select(
+        "*",
+        F.sum("uses").over(same_term).alias("lang_uses"),
+        (F.min("source").over(same_term) == F.col("source")).alias("is_first"),
+        (F.sum("documents").over(same_term) >= min_documents).alias("is_kept"),
     )
-    common = F.sum("documents") >= min_documents
-    summary = F.sum("uses").alias("lang_uses"), F.min("source").alias("first_user")
-    kept = in_groups_having(entries, "entry", "source", common, *summary)
-    return kept.select("entry.*", "source", "uses", "lang_uses", "first_user")
+    return marked.where("is_kept or term = ''").drop("documents", "is_kept")
 
 
-def _groups(counts: DataFrame, kept: DataFrame) -> DataFrame:
+def _groups(counts: DataFrame) -> DataFrame:
     """Every group with its totals, those of its language, and how that is cut into tiles."""
-    totals = kept.groupBy(*_GROUP).agg(
-        F.sum("uses").alias("total"),
-        F.count("*").alias("n_terms"),
-        F.count_if(F.col("source") == F.col("first_user")).alias("n_firsts"),
+    is_term = F.col("term") != ""
+    groups = counts.groupBy(*_GROUP).agg(
+        F.sum(F.when(is_term, F.col("uses")).otherwise(0)).alias("total"),
+        F.count_if(is_term).alias("n_terms"),
+        F.count_if(is_term & F.col("is_first")).alias("n_firsts"),
     )
-    groups = counts.select(*_GROUP).distinct().join(totals, _GROUP, "left").fillna(0)
     blocks = F.ceil(F.count("*") / SOURCES_PER_BLOCK)
     largest_block = F.sum("n_terms") / blocks + F.max("n_terms")
     return with_summary(
