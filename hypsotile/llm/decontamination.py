@@ -1,8 +1,9 @@
 """Find benchmark items in training documents, also where they were edited or paraphrased.
 
-Shared word n-grams serve as seeds that join passages to items. Each such passage that has enough of
-its item's words in order is then aligned with it by Smith-Waterman, ignoring case and punctuation.
-The benchmark may have any size: it is joined, and only a bitmap of fixed size is broadcast.
+Rare word n-grams serve as seeds that join passages to items. Only passages with enough seeds are
+cut out of their texts, and each is aligned with its item by Smith-Waterman, ignoring case and
+punctuation. What is found in a document never depends on the other documents. The benchmark may
+have any size: it is joined, and only a bitmap of fixed size is broadcast.
 """
 
 from collections.abc import Iterator
@@ -15,33 +16,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hypsotile.llm.batches import map_slices, plain_text
-from hypsotile.llm.joins import SIEVE_BITS, document_key, sieve, sieve_words
-from hypsotile.llm.words import Words
+from hypsotile.llm.joins import document_key, sieve
+from hypsotile.llm.seeds import SeedRule, seeded_passages
+from hypsotile.llm.words import Words, windows
 from hypsotile.operators.skew import salted_join
+from hypsotile.operators.tasks import Output, Record, map_groups
 from hypsotile.sources.parquet import save_interim
 
 # What an equal word earns in an alignment, and what a replaced or skipped word costs.
 MATCH, MISMATCH, GAP = 2, 1, 1
 
-# Seeds are located only to a passage of this many words, which folds repeats together.
-_PASSAGE_WORDS = 16
+_ALIGNMENTS_PER_SALT = 10_000
 
 
 @dataclass(frozen=True)
 class Criteria:
-    """Which n-grams are seeds, and which alignments count as copies.
-
-    Every n-gram of ``seed_words`` in an item is a seed, however common: a leak that is repeated
-    makes its own n-grams common. So what is found in a document never depends on the others.
+    """Which alignments count as copies, and which copies contaminate a document.
 
     A copy reaches ``min_similarity`` of the item's own score, or the score of ``sure_words`` equal
     words. It needs at least the score of ``min_words``, or all words of an item shorter than that.
+    A copy of an item with fewer than ``min_item_words``, such as "None of the above", is listed
+    but proves no leak. Set that to 1 to let every copy contaminate.
     """
 
-    seed_words: int = 3
+    seeds: SeedRule = SeedRule()
     min_similarity: float = 0.5
     min_words: int = 8
     sure_words: int = 13
+    min_item_words: int = 8
 
     def needed_score(self, item_words: int) -> float:
         """The score from which an alignment with an item of this length is a copy."""
@@ -53,30 +55,27 @@ def find_copies(docs: DataFrame, items: DataFrame, criteria: Criteria = Criteria
     """The best copy of each item, given by ``item_id`` and ``text``, in each document.
 
     A row has the ``doc`` key, the ``item_id``, the alignment's ``score``, its ``similarity`` as a
-    share of the item's own score, and its ``start`` and exclusive ``end`` in code points of the
-    document. Of equally good copies the first is given. Texts that are null or shorter than a
-    seed match nothing. Rows equal in id and text count once, and ids may be null.
+    share of the item's own score, its ``start`` and exclusive ``end`` in code points of the
+    document, and whether it ``contaminates``. Of equally good copies the first is given. Texts that
+    are null or have no word match nothing, and if either table is empty there are no copies. Rows
+    equal in id and text count once, and ids may be null. A very long document is read in windows,
+    and takes about 16 bytes of memory per word.
     """
     texts = docs.select(document_key().alias("doc"), plain_text().alias("text"))
-    items = items.select("item_id", plain_text().alias("item_text")).distinct()
-    items = save_interim(items.withColumn("item", F.xxhash64("item_id", "item_text")))
-    grams = save_interim(_item_grams(items, criteria.seed_words))
-    hits = save_interim(_passage_grams(texts, grams, criteria.seed_words))
-
-    # Each seed tells roughly where in the document its item would begin.
-    seeded = salted_join(hits, grams, ["gram"], "doc")
-    anchor = F.col("passage") - F.floor(F.col("offset") / _PASSAGE_WORDS)
-    pairs = seeded.groupBy("doc", "item").agg(F.sort_array(F.collect_set(anchor)).alias("anchors"))
-    pairs = save_interim(pairs)
-    suspect = F.struct("item_id", "item_text", "anchors")
-    suspects = salted_join(pairs, items, ["item"], "doc").groupBy("doc")
-    possible, _ = sieve(texts, "doc", pairs, "doc")
-    work = possible.dropDuplicates(["doc"]).join(
-        suspects.agg(F.collect_list(suspect).alias("suspects")), "doc"
-    )
-    measures = StructType.fromDDL("score int, similarity double, start int, end int")
-    schema = StructType([texts.schema["doc"], items.schema["item_id"], *measures])
-    return map_slices(work, lambda rows: _align_suspects(rows, criteria), schema)
+    named = items.select("item_id", plain_text().alias("item_text")).distinct()
+    named = save_interim(named.withColumn("item", F.xxhash64("item_text")))
+    distinct = named.select("item", "item_text").distinct()
+    places = save_interim(seeded_passages(texts, distinct, criteria.seeds))
+    by_item = {"keys": ["item"], "spread_by": "doc", "counts": places.groupBy("item").count()}
+
+    passages = _cut_out(texts, places)
+    pairs = salted_join(passages, distinct, **by_item, rows_per_salt=_ALIGNMENTS_PER_SALT)
+    measures = "score int, similarity double, start int, end int, contaminates boolean"
+    schema = StructType([texts.schema["doc"], *StructType.fromDDL(f"item bigint, {measures}")])
+    aligned = map_slices(pairs, lambda rows: _align(rows, criteria), schema)
+    best = F.max_by(F.struct(*schema.names[2:]), F.struct("score", -F.col("end"), "start"))
+    copies = aligned.groupBy("doc", "item").agg(best.alias("copy"))
+    return salted_join(copies, named, **by_item).select("doc", "item_id", "copy.*")
 
 
 def flag_contaminated(
@@ -87,12 +86,12 @@ def flag_contaminated(
     The copies are those of `find_copies`, ordered by item.
     """
     copy = F.struct("item_id", "score", "similarity", "start", "end")
-    copies = find_copies(docs, items, criteria).groupBy("doc")
-    listed = save_interim(copies.agg(F.sort_array(F.collect_list(copy)).alias("copies")))
+    summary = F.sort_array(F.collect_list(copy)).alias("copies"), F.max("contaminates").alias("any")
+    listed = save_interim(find_copies(docs, items, criteria).groupBy("doc").agg(*summary))
     rows = docs.select(document_key().alias("doc")).join(listed, "doc", "left")
     return rows.select(
         "doc.doc_id",
-        F.isnotnull("copies").alias("contaminated"),
+        F.col("any").eqNullSafe(True).alias("contaminated"),
         F.coalesce("copies", F.array()).alias("copies"),
     )
 
@@ -100,8 +99,9 @@ def flag_contaminated(
 def drop_contaminated(
     docs: DataFrame, items: DataFrame, criteria: Criteria = Criteria()
 ) -> DataFrame:
-    """The rows in which `find_copies` finds nothing, unchanged."""
-    flagged = save_interim(find_copies(docs, items, criteria).select("doc").distinct())
+    """The rows that `flag_contaminated` leaves unflagged, unchanged."""
+    leaks = find_copies(docs, items, criteria).where("contaminates")
+    flagged = save_interim(leaks.select("doc").distinct())
     affected, clean = sieve(docs, document_key(), flagged, "doc")
     packed = affected.select(document_key().alias("doc"), F.struct("*").alias("row"))
     return clean.union(packed.join(flagged, "doc", "left_anti").select("row.*"))
@@ -139,79 +139,58 @@ def score_ceiling(item: np.ndarray, passage: np.ndarray) -> int:
     return MATCH * (len(item) - row.bit_count())
 
 
-def _item_grams(items: DataFrame, seed_words: int) -> DataFrame:
-    def list_grams(rows: pa.RecordBatch) -> dict:
-        words = Words(rows["item_text"])
-        firsts, grams = words.ngrams(seed_words)
-        owners = words.owners[firsts]
-        offsets = firsts - words.offsets[owners]
-        return {"item": rows["item"].take(owners), "offset": offsets, "gram": grams.view(np.int64)}
-
-    return map_slices(items, list_grams, "item bigint, offset bigint, gram bigint")
-
-
-def _passage_grams(texts: DataFrame, wanted: DataFrame, seed_words: int) -> DataFrame:
-    """The n-grams of each passage that pass a sieve of the wanted ones, set by two hashes each."""
-    halves = wanted.select(F.explode(F.array("gram", F.shiftright("gram", 32))).alias("half"))
-    filled = sieve_words(halves, F.col("half")).toArrow()
-    bitmap = np.zeros(SIEVE_BITS // 64, np.int64)
-    bitmap[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    shared = texts.sparkSession.sparkContext.broadcast(bitmap)
-
-    def list_grams(rows: pa.RecordBatch) -> dict:
-        words = Words(rows["text"])
-        firsts, grams = words.ngrams(seed_words)
-        grams = grams.view(np.int64)
-        for shift in (0, 32):
-            slots = (grams >> shift) & (SIEVE_BITS - 1)
-            passing = np.flatnonzero((shared.value[slots >> 6] >> (slots & 63)) & 1)
-            firsts, grams = firsts[passing], grams[passing]
-        owners = words.owners[firsts]
-        passages = (firsts - words.offsets[owners]) // _PASSAGE_WORDS
-        owners, passages, grams = np.unique(np.stack((owners, passages, grams)), axis=1)
-        return {"doc": rows["doc"].take(owners), "passage": passages, "gram": grams}
-
-    schema = StructType([texts.schema["doc"], *StructType.fromDDL("passage bigint, gram bigint")])
-    return map_slices(texts, list_grams, schema)
-
-
-def _align_suspects(rows: pa.RecordBatch, criteria: Criteria) -> dict:
-    suspects = rows["suspects"].flatten()
-    owners = np.repeat(np.arange(len(rows)), rows["suspects"].value_lengths())
-    docs, items = Words(rows["text"]), Words(suspects.field("item_text"))
-    copies = []
-    for index, (owner, anchors) in enumerate(zip(owners, suspects.field("anchors").to_pylist())):
-        item = items.hashes[items.offsets[index] : items.offsets[index + 1]]
-        first, origin = docs.offsets[owner], docs.origins[owner]
-        words = docs.hashes[first : docs.offsets[owner + 1]]
-        if found := list(_copies(item, words, anchors, criteria.needed_score(len(item)))):
-            score, start, end = max(found, key=lambda copy: copy[0])
-            span = docs.starts[first + start] - origin, docs.ends[first + end - 1] - origin
-            copies.append((index, score, len(item), *span))
+def _cut_out(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """Each place's ``passage`` and its ``origin`` in the text. Places stream past their text."""
+
+    def cut(rows: Iterator[Record]) -> Output:
+        text, bounds = next(rows).text, None
+        for place in rows:
+            starts, ends = bounds = bounds or _word_bounds(text)
+            origin, end = starts[place.first], ends[: place.end][-1]
+            yield dict(doc=place.doc, item=place.item, origin=origin, passage=text[origin:end])
+
+    wanted, _ = sieve(texts, "doc", places, "doc")
+    both = wanted.dropDuplicates(["doc"]).unionByName(places, allowMissingColumns=True)
+    schema = f"{places.select('doc', 'item').schema.toDDL()}, origin int, passage string"
+    return map_groups(both, ["doc"], cut, schema, order=["first"])
+
+
+def _word_bounds(text: str) -> tuple[np.ndarray, ...]:
+    parts = (
+        (np.stack((part.words.starts, part.words.ends))[:, : part.n_words] + part.first_char)
+        for part in windows(pa.array([text]))
+    )
+    return tuple(np.hstack([part.astype(np.int32) for part in parts]))
+
+
+def _align(rows: pa.RecordBatch, criteria: Criteria) -> dict:
+    passages, items = Words(rows["passage"].to_pylist()), Words(rows["item_text"].to_pylist())
+    shifts, copies = rows["origin"].to_numpy() - passages.origins[:-1], []
+    for row, first in enumerate(passages.offsets[:-1]):
+        item = items.hashes[items.offsets[row] : items.offsets[row + 1]]
+        passage = passages.hashes[first : passages.offsets[row + 1]]
+        if found := _best_copy(item, passage, criteria.needed_score(len(item))):
+            score, start, end = found
+            span = np.array([passages.starts[first + start], passages.ends[first + end - 1]])
+            copies.append((row, score, len(item), *(span + shifts[row])))
     chosen, scores, sizes, starts, ends = np.array(copies, np.int32).reshape(-1, 5).T
     return {
-        "doc": rows["doc"].take(owners[chosen]),
-        "item_id": suspects.field("item_id").take(chosen),
+        **{name: rows[name].take(chosen) for name in ("doc", "item")},
         "score": scores,
         "similarity": scores / (MATCH * sizes),
         "start": starts,
         "end": ends,
+        "contaminates": sizes >= criteria.min_item_words,
     }
 
 
-def _copies(
-    item: np.ndarray, words: np.ndarray, anchors: list[int], needed: float
-) -> Iterator[tuple[int, int, int]]:
-    """The score and word range of the best copy in each stretch around neighbouring anchors."""
-    margin = len(item) + 2 * _PASSAGE_WORDS
-    places = _PASSAGE_WORDS * np.array(anchors)
-    for near in np.split(places, np.flatnonzero(np.diff(places) > len(item) + 2 * margin) + 1):
-        origin = max(0, near[0] - margin)
-        passage = words[origin : near[-1] + len(item) + margin]
-        if score_ceiling(item, passage) < needed:
-            continue
-        score, end, item_end = smith_waterman(item, passage)
-        if score >= needed:
-            # Read backwards from its end, the same alignment ends where it began.
-            _, length, _ = smith_waterman(item[:item_end][::-1], passage[:end][::-1])
-            yield score, origin + end - length, origin + end
+def _best_copy(item: np.ndarray, passage: np.ndarray, needed: float) -> tuple[int, int, int] | None:
+    """The score and the range of words of the best alignment, if that is a copy."""
+    if score_ceiling(item, passage) < needed:
+        return None
+    score, end, item_end = smith_waterman(item, passage)
+    if score < needed:
+        return None
+    # Read backwards from its end, the same alignment ends where it began.
+    _, length, _ = smith_waterman(item[:item_end][::-1], passage[:end][::-1])
+    return score, end - length, end

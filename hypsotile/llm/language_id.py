@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from hypsotile.llm.batches import column_function, map_slices, plain_text
 from hypsotile.llm.lattice import Lattice, PieceTrie
-from hypsotile.llm.words import LETTERS, Words, members
+from hypsotile.llm.words import LETTERS, Window, members, windows
 from hypsotile.sources.parquet import save_interim
 
 UNDETERMINED = "und"
@@ -47,6 +47,8 @@ class LanguageModel:
 
         ``score`` is its posterior probability, and ties go to the first language. A text that is
         null or has no letter is ``und`` with score 0, as is any text if no language was learned.
+        An empty table stays empty. A very long text is read in windows of bounded memory, but a
+        single word is never divided, and an unbroken megabyte of letters takes about half a minute.
         """
         model = docs.sparkSession.sparkContext.broadcast(self)
         predict = column_function(
@@ -58,12 +60,12 @@ class LanguageModel:
         verdict = predict(plain_text())
         return docs.withColumns({"lang_pred": verdict["lang_pred"], "score": verdict["score"]})
 
-    def log_likelihoods(self, words: Words) -> np.ndarray:
-        """The log probability of each text, in rows, under each language, in columns."""
-        count = len(words.origins) - 1
+    def log_likelihoods(self, window: Window) -> np.ndarray:
+        """The log probability of each text's words, in rows, under each language, in columns."""
+        count = len(window.words.origins) - 1
         sums = np.zeros((count, len(self.languages)))
-        for lattice, uses, used in _lattices(self.trie, words):
-            owners = words.owners[uses]
+        for lattice, uses, used in _lattices(self.trie, window):
+            owners = window.words.owners[uses]
             for language, log_probs in enumerate(self.log_probs):
                 each = lattice.log_likelihoods(log_probs)[used]
                 sums[:, language] += np.bincount(owners, each, count)
@@ -73,10 +75,12 @@ class LanguageModel:
         """The likeliest language of each text of a slice, and its posterior probability."""
         best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
-            words = Words(texts, LETTERS)
-            letters = members(r"\p{L}").take(words.points)
-            lettered = np.logical_or.reduceat(letters, words.origins[:-1])
-            joint = self.log_likelihoods(words)[lettered] + self.log_priors
+            joint, lettered = self.log_priors, np.zeros(len(texts), bool)
+            for window in windows(texts, LETTERS):
+                letters = members(r"\p{L}").take(window.words.points)
+                lettered |= np.logical_or.reduceat(letters, window.words.origins[:-1])
+                joint = joint + self.log_likelihoods(window)
+            joint = joint[lettered]
             best[lettered] = joint.argmax(axis=1)
             scores[lettered] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
@@ -128,9 +132,10 @@ def _expected_counts(sample: DataFrame, trie: PieceTrie, log_probs: np.ndarray)
         present = rows["language"].unique().to_numpy()
         counts = np.zeros((len(present), trie.size))
         for row, language in enumerate(present):
-            words = Words(rows["text"].filter(pc.equal(rows["language"], language)), LETTERS)
-            for lattice, _, used in _lattices(trie, words):
-                counts[row] += lattice.expected_counts(log_probs[language], np.bincount(used))
+            texts = rows["text"].filter(pc.equal(rows["language"], language))
+            for window in windows(texts, LETTERS):
+                for lattice, _, used in _lattices(trie, window):
+                    counts[row] += lattice.expected_counts(log_probs[language], np.bincount(used))
         row, piece = np.nonzero(counts)
         return {"language": present[row], "piece": piece, "uses": counts[row, piece]}
 
@@ -149,9 +154,10 @@ def _normalised(counts: np.ndarray) -> np.ndarray:
     return np.log(smoothed / smoothed.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
-def _lattices(trie: PieceTrie, words: Words) -> Iterator[tuple[Lattice, np.ndarray, np.ndarray]]:
+def _lattices(trie: PieceTrie, window: Window) -> Iterator[tuple[Lattice, np.ndarray, np.ndarray]]:
     """Lattices of the distinct words, each with its occurrences and the word that each one is."""
-    order = np.argsort(words.hashes)
+    words = window.words
+    order = np.argsort(words.hashes[: window.n_words])
     _, firsts, times = np.unique(words.hashes[order], return_index=True, return_counts=True)
     for start in range(0, len(firsts), _WORDS_PER_LATTICE):
         part = slice(start, start + _WORDS_PER_LATTICE)

@@ -56,7 +56,8 @@ class QualityFilter:
         """Add a ``score`` from 0 to 1, and ``predicted``: 1 from the pass mark on, else 0.
 
         The score is the chance to be preferred to a rival so strong that the cut gets the pass
-        mark. It depends on the text alone, so ties pass or fail together.
+        mark. It depends on the text alone, so ties pass or fail together. An empty table stays
+        empty. A very long text is read in windows, and takes about 30 bytes of memory per word.
         """
         scored = docs.withColumn("score", self._score(docs.sparkSession))
         return scored.withColumn("predicted", (F.col("score") >= PASS_MARK).cast("int"))

@@ -10,26 +10,25 @@ fingerprint, crowded shards are cut into tiles, and tasks emit a forest in place
 """
 
 from collections.abc import Iterator
-from itertools import combinations, repeat
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hypsotile.llm.batches import column_function, offsets_of, plain_text, ranges
 from hypsotile.llm.components import component_roots, star_links
 from hypsotile.llm.joins import document_key, sieve, with_summary
+from hypsotile.llm.shingles import shingle_hashes
 from hypsotile.operators.skew import salted_join
-from hypsotile.session import ship_package
+from hypsotile.session import ship_package, shuffle_width
 from hypsotile.sources.parquet import save_interim
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 TILE_SIZE = 8192
 
-_SEED = 42
 _BYTES = 8
 _SHARD_BYTES = 3
 _MAX_TILED_SHARDS = 100_000
@@ -58,7 +57,8 @@ def group_near_duplicates(
 
     Fingerprints link if at most ``max_distance`` bits differ, and the component is the smallest id
     that links reach. Blank texts link like any other. Rows with a null id link too, and their
-    component is null only if they reach no id.
+    component is null only if they reach no id. An empty table stays empty, and a very long text is
+    read in windows of bounded memory.
     """
     rooted = _with_roots(docs, shingle_words, max_distance)
     grouped = with_summary(rooted, "root", "doc", F.min("doc.doc_id").alias("component_id"))
@@ -106,18 +106,19 @@ def link_fingerprints(
 
     ship_package(prints.sparkSession)
     leading = list(combinations(range(max_distance + shard_bytes), shard_bytes))
-    entries = _in_cells(prints.select("fingerprint").dropna().distinct(), leading, tile_size)
+    # Sized by their few bytes, tasks would each get millions of entries to sort.
+    spread = prints.select("fingerprint").dropna().distinct()
+    spread = spread.repartition(shuffle_width(prints.sparkSession), F.xxhash64("fingerprint"))
+    entries = _in_cells(spread, leading, tile_size)
     return entries.mapInArrow(link, "child bigint, parent bigint")
 
 
 def _simhash(text: bytes, shingle_words: int) -> bytes:
-    words = text.lower().split()
-    shifted = (words[shift:] for shift in range(min(shingle_words, len(words))))
-    shingles = map(b" ".join, zip(*shifted))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), "<u8")
-    placed = hashes.view(np.uint8).reshape(-1, _BYTES) + 256 * np.arange(_BYTES)
-    counts = np.bincount(placed.ravel(), minlength=256 * _BYTES).reshape(_BYTES, 256)
-    return np.packbits(2 * (counts @ _BITS_OF_BYTE) > len(hashes), bitorder="little").tobytes()
+    counts = np.zeros((_BYTES, 256), np.int64)
+    for hashes in shingle_hashes(text, shingle_words):
+        placed = hashes.view(np.uint8).reshape(-1, _BYTES) + 256 * np.arange(_BYTES)
+        counts += np.bincount(placed.ravel(), minlength=counts.size).reshape(counts.shape)
+    return np.packbits(2 * (counts @ _BITS_OF_BYTE) > counts[0].sum(), bitorder="little").tobytes()
 
 
 def _with_roots(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

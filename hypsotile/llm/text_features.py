@@ -5,7 +5,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-from hypsotile.llm.words import Words, members
+from hypsotile.llm.words import Window, members, windows
 
 # Kinds of characters. A later one overrides an earlier, and all the rest are symbols.
 _KINDS = (
@@ -31,45 +31,57 @@ def describe(texts: pa.Array) -> np.ndarray:
     The measures are sizes, the shares of kinds of characters, of short and of long words, and of
     repetition. Shares also come as square roots, so that a linear model can bend at small ones.
     """
-    words, count = Words(texts), len(texts)
-    n_chars, n_words = np.diff(words.origins), np.diff(words.offsets)
+    count, tallies, word_keys, trigram_keys = len(texts), 0, [], []
+    for window in windows(texts, lookahead=2):
+        words = window.words
+        firsts, trigrams = words.ngrams(3)
+        tallies += _tallies(window, count)
+        word_keys.append(_owned(words.owners, words.hashes)[: window.n_words])
+        trigram_keys.append(_owned(words.owners[firsts], trigrams)[firsts < window.n_words])
+    n_words, letters, forms, characters, wording = np.hsplit(tallies, [1, 2, 5, -WORD_BUCKETS])
     per_word = 1 / np.maximum(n_words, 1)
+    counted = np.hstack((forms, _repeats(word_keys, count), _repeats(trigram_keys, count)))
+    shares = np.hstack((characters / characters.sum(axis=1, keepdims=True), counted * per_word))
+    sizes = np.log1p(np.hstack((n_words, letters * per_word)))
+    return np.hstack((sizes, shares, np.sqrt(shares), np.sqrt(wording * per_word)))
 
-    def word_mean(values: np.ndarray) -> np.ndarray:
-        return np.bincount(words.owners, values, count) * per_word
+
+def _tallies(window: Window, count: int) -> np.ndarray:
+    """Per text: words, their letters, short, long and doubled ones, characters and word buckets."""
+    words, own = window.words, slice(window.n_words)
 
     def table(owners: np.ndarray, values: np.ndarray, width: int) -> np.ndarray:
         return np.bincount(owners * width + values, minlength=count * width).reshape(count, width)
 
     lengths = words.ends - words.starts
     doubled = np.zeros(len(lengths), bool)
-    doubled[1:] = (np.diff(words.hashes) == 0) & (np.diff(words.owners) == 0)
-    firsts, trigrams = words.ngrams(3)
-    kinds = _kinds().take(words.points)
-    characters = table(np.repeat(np.arange(count), n_chars), kinds, len(_KINDS) + 1)
-    shares = np.column_stack(
+    doubled[:-1] = (np.diff(words.hashes) == 0) & (np.diff(words.owners) == 0)
+    traits = lengths > 0, lengths, lengths <= _SHORT_WORD, lengths > _LONG_WORD, doubled
+    holders = np.repeat(np.arange(count), np.diff(words.origins))[: window.n_chars]
+    return np.column_stack(
         (
-            characters / n_chars[:, None],
-            word_mean(lengths <= _SHORT_WORD),
-            word_mean(lengths > _LONG_WORD),
-            word_mean(doubled),
-            *(_repeats(words.owners, words.hashes, count) * per_word),
-            *(_repeats(words.owners[firsts], trigrams, count) * per_word),
+            *(np.bincount(words.owners[own], trait[own], count) for trait in traits),
+            table(holders, _kinds().take(words.points[: window.n_chars]), len(_KINDS) + 1),
+            table(words.owners[own], (words.hashes[own] % WORD_BUCKETS).astype(int), WORD_BUCKETS),
         )
-    )
-    sizes = np.log1p(np.column_stack((n_words, word_mean(lengths))))
-    wording = table(words.owners, (words.hashes % WORD_BUCKETS).astype(int), WORD_BUCKETS)
-    return np.hstack((sizes, shares, np.sqrt(shares), np.sqrt(wording * per_word[:, None])))
+    ).astype(float)
+
+
+def _owned(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return owners << _OWNER_SHIFT | (hashes >> 64 - _OWNER_SHIFT).astype(np.int64)
 
 
-def _repeats(owners: np.ndarray, hashes: np.ndarray, count: int) -> np.ndarray:
-    """Per text, how often any hash comes again, and how often its commonest does."""
-    owned = owners << _OWNER_SHIFT | (hashes >> 64 - _OWNER_SHIFT).astype(np.int64)
-    distinct, times = np.unique(owned, return_counts=True)
+def _repeats(parts: list[np.ndarray], count: int) -> np.ndarray:
+    """Per text, how often any key comes again, and how often its commonest does. Empties a list."""
+    keys = np.concatenate(parts)
+    parts.clear()
+    keys.sort()
+    keys = keys[1:][keys[1:] == keys[:-1]]
+    distinct, times = np.unique(keys, return_counts=True)
     repeats = np.zeros((2, count), np.int64)
-    np.add.at(repeats[0], distinct >> _OWNER_SHIFT, times - 1)
-    np.maximum.at(repeats[1], distinct >> _OWNER_SHIFT, times - 1)
-    return repeats
+    np.add.at(repeats[0], distinct >> _OWNER_SHIFT, times)
+    np.maximum.at(repeats[1], distinct >> _OWNER_SHIFT, times)
+    return repeats.T
 
 
 @lru_cache

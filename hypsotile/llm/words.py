@@ -1,6 +1,8 @@
 """Find and hash the words of many texts at once, whatever their case and punctuation."""
 
 import sys
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import cached_property, lru_cache
 
 import numpy as np
@@ -11,6 +13,7 @@ from hypsotile.llm.batches import offsets_of, ranges
 
 LETTERS = r"[\p{L}\p{M}]"
 LETTERS_AND_DIGITS = r"[\p{L}\p{M}\p{N}]"
+WINDOW_CHARS = 500_000
 
 # Scripts that are written without spaces. Each of their characters counts as a word.
 _UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
@@ -27,10 +30,9 @@ class Words:
     ``owners[i]``. Text t has the words from ``offsets[t]`` up to ``offsets[t + 1]``.
     """
 
-    def __init__(self, texts: pa.Array, alphabet: str = LETTERS_AND_DIGITS) -> None:
-        strings = texts.to_pylist()
-        self.points = _code_points(" ".join([*strings, ""]))
-        self.origins = offsets_of([len(text) + 1 for text in strings])
+    def __init__(self, texts: Sequence[str], alphabet: str = LETTERS_AND_DIGITS) -> None:
+        self.points = _code_points(" ".join([*texts, ""]))
+        self.origins = offsets_of([len(text) + 1 for text in texts])
         self._folded = _folding(alphabet).take(self.points)
         inside = self._folded > 0
         joins = inside & ~members(_UNSPACED).take(self.points)
@@ -38,7 +40,7 @@ class Words:
         self.starts = np.flatnonzero(inside & ~joined[:-1])
         self.ends = np.flatnonzero(inside & ~joined[1:]) + 1
         self.offsets = np.searchsorted(self.starts, self.origins)
-        self.owners = np.repeat(np.arange(len(strings)), np.diff(self.offsets))
+        self.owners = np.repeat(np.arange(len(texts)), np.diff(self.offsets))
 
     @cached_property
     def hashes(self) -> np.ndarray:
@@ -47,14 +49,26 @@ class Words:
         sums = np.add.reduceat(self._folded * powers[: len(self.points)], self.starts)
         return mix(sums * inverses[self.starts])
 
-    def ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """The first word and the hash of each run of ``n`` words within one text."""
+    def ngrams(
+        self, n: int, among: np.ndarray | None = None, gap: int | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The first word and the hash of each run of ``n`` words within one text.
+
+        ``among`` limits the first words, and the word at place ``gap`` of a run does not count.
+        """
         count = max(0, len(self.starts) - n + 1)
-        grams = self.hashes[:count]
-        for shift in range(1, n):
-            grams = grams * np.uint64(_BASE) + self.hashes[shift : shift + count]
-        firsts = np.flatnonzero(self.owners[:count] == self.owners[n - 1 : n - 1 + count])
-        return firsts, mix(grams[firsts])
+        firsts = np.arange(count) if among is None else among[among < count]
+
+        def shifted(values: np.ndarray, shift: int) -> np.ndarray:
+            return values[shift : shift + count] if among is None else values[firsts + shift]
+
+        grams = np.zeros(len(firsts), np.uint64)
+        for shift in range(n):
+            grams *= np.uint64(_BASE)
+            if shift != gap:
+                grams += shifted(self.hashes, shift)
+        whole = shifted(self.owners, 0) == shifted(self.owners, n - 1)
+        return firsts[whole], mix(grams[whole])
 
     def spell(self, chosen: np.ndarray) -> str:
         """Some of the words in lower case, each after a space."""
@@ -64,6 +78,41 @@ class Words:
         return points.tobytes().decode("utf-32-le")
 
 
+@dataclass(frozen=True)
+class Window:
+    """Words that follow ``first_word`` words and ``first_char`` code points of their text.
+
+    Only the first ``n_words`` and ``n_chars`` are the window's own. The rest begin the next one.
+    """
+
+    words: Words
+    first_word: int
+    first_char: int
+    n_words: int
+    n_chars: int
+
+
+def windows(
+    texts: pa.Array, alphabet: str = LETTERS_AND_DIGITS, lookahead: int = 0
+) -> Iterator[Window]:
+    """The words of a slice at once, or in windows if the slice is a single long text.
+
+    A window shows ``lookahead`` whole words beyond its own. It grows only if that takes more than
+    `WINDOW_CHARS`, and needs about 50 bytes of memory per character.
+    """
+    strings, first_word, first_char, size = texts.to_pylist(), 0, 0, WINDOW_CHARS
+    while len(strings) == 1 and first_char + size < len(strings[0]):
+        words = Words([strings[0][first_char : first_char + size]], alphabet)
+        # The last word may be cut short.
+        n_words = max(0, len(words.starts) - lookahead - 1)
+        if n_chars := int(words.starts[n_words]) if len(words.starts) else size:
+            yield Window(words, first_word, first_char, n_words, n_chars)
+        first_word, first_char = first_word + n_words, first_char + n_chars
+        size = WINDOW_CHARS if n_chars else 2 * size
+    words = Words([text[first_char:] for text in strings], alphabet)
+    yield Window(words, first_word, first_char, len(words.starts), len(words.points))
+
+
 def mix(hashes: np.ndarray) -> np.ndarray:
     """Spread the information in unsigned 64-bit numbers over all their bits."""
     mixed = (hashes ^ (hashes >> 32)) * np.uint64(_MIXER)

@@ -1,5 +1,6 @@
 """Decontamination of planted copies, and against aligning whole texts. All of them are made up."""
 
+import random
 import re
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hypsotile.llm import queries
+from hypsotile.llm import queries, seeds
 from hypsotile.llm.decontamination import (
     Criteria,
     drop_contaminated,
@@ -15,6 +16,7 @@ from hypsotile.llm.decontamination import (
     score_ceiling,
     smith_waterman,
 )
+from hypsotile.llm.words import WINDOW_CHARS
 from tests.llm.support import assert_keeps_other_columns, documents, frame, given_rows, prose, words
 
 ITEM, HOT_ITEM = words("item", 40), words("hot", 30)
@@ -108,6 +110,73 @@ def test_edited_and_widespread_copies_are_found_and_located(spark, items):
     assert texts[1][copies[1][0].start : copies[1][0].end] == LEAKS[1]
 
 
+def test_short_items_are_listed_and_contaminate_only_if_asked(spark):
+    short = [(1, "Eureka"), (2, "too short"), (3, "None of the above")]
+    items = frame(spark, short, "item_id bigint, text string")
+    texts = [f"{prose(n, 30)} {text}!" for n, text in short] + ["short, too", "none of the rest"]
+    docs = documents(spark, enumerate(texts, 1))
+    rows = flag_contaminated(docs, items).orderBy("doc_id").collect()
+    assert [[copy.item_id for copy in row.copies] for row in rows] == [[1], [2], [3], [], []]
+    assert not any(row.contaminated for row in rows)
+    kept = drop_contaminated(docs, items, Criteria(min_item_words=2))
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 4, 5]
+
+
+def test_a_stock_phrase_joins_no_document_to_all_items(spark, monkeypatch):
+    joined, join = [], seeds.salted_join
+
+    def join_and_count(*arguments):
+        joined.append(join(*arguments).count())
+        return join(*arguments)
+
+    monkeypatch.setattr(seeds, "salted_join", join_and_count)
+    asked = [(n, f"{PHRASE} {prose(n, 8, 'vwxz')}") for n in range(400)]
+    instruction = prose("instruction", 13, "chjq")
+    told = [(n, f"{instruction} {prose(n, 30, 'vwxz')}") for n in range(400, 420)]
+    items = frame(spark, [*asked, *told, (420, asked[7][1])], "item_id bigint, text string")
+    docs = [(n, f"{prose(n, 20)} {PHRASE} {prose(-n, 20)}") for n in range(400)]
+    rows = flag_contaminated(documents(spark, [*docs, (-1, asked[7][1]), (-2, instruction)]), items)
+    found = {row.doc_id: [c.item_id for c in row.copies] for row in rows.collect() if row.copies}
+    assert found == {-1: [7, 420], -2: list(range(400, 420))}
+    assert joined[0] < len(docs)
+
+
+def test_randomly_edited_copies_are_found_as_by_aligning_all_pairs(spark):
+    chance = random.Random(4)
+    benchmark = [words(f"item {n}", chance.randint(12, 70)) for n in range(25)]
+
+    def edited(item: list[str], rate: float) -> list[str]:
+        def changed(word: str) -> list[str]:
+            return chance.choice([[], ["x"], [word, "um"]]) if chance.random() < rate else [word]
+
+        return [kept for word in item for kept in changed(word)]
+
+    copies = [edited(item, tenths / 10) for item in benchmark for tenths in range(1, 7)]
+    copies += [[w if n % 3 else "x" for n, w in enumerate(item)] for item in benchmark]
+    texts = [words(n, 20) + copy + words(-n, 20) for n, copy in enumerate(copies)]
+    expected = {
+        (doc_id, item_id, score)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(benchmark)
+        for score, _, _ in [smith_waterman(np.array(item), np.array(text))]
+        if score >= Criteria().needed_score(len(item))
+    }
+    items = frame(spark, enumerate(map(" ".join, benchmark)), "item_id bigint, text string")
+    rows = flag_contaminated(documents(spark, enumerate(map(" ".join, texts))), items).collect()
+    found = {(row.doc_id, copy.item_id, copy.score) for row in rows for copy in row.copies}
+    print(f"found {len(found)} of {len(expected)} copies")
+    assert found <= expected and len(found) >= 0.97 * len(expected) > 100
+
+
+def test_a_copy_is_located_across_the_windows_of_a_long_text(spark, items):
+    filler = prose(0, 200_000)
+    cuts = (filler.index(" ", WINDOW_CHARS - before) for before in (20, 120, 400))
+    texts = [f"{filler[:cut]} {LEAKS[7]}{filler[cut:]}" for cut in cuts]
+    for row in flag_contaminated(documents(spark, enumerate(texts)), items).collect():
+        [copy] = row.copies
+        assert texts[row.doc_id][copy.start : copy.end] == LEAKS[7]
+
+
 def test_only_contaminated_rows_are_dropped(spark, items):
     shared_id = (1, "a clean text under the id of a leak")
     rows = drop_contaminated(documents(spark, [*DOCS, *ODD_DOCS, shared_id]), items).collect()
