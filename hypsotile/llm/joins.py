@@ -67,6 +67,11 @@ def with_summary_where(
     return joined.unionByName(others.drop("salt"), allowMissingColumns=True)
 
 
+def varies(value: Column | str) -> Column:
+    """An aggregate that tells whether a group has different values."""
+    return F.min(value) != F.max(value)
+
+
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
     return rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)).cast("int"))
 

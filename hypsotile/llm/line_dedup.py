@@ -5,36 +5,37 @@ emit those variants as hashed keys, equal variants are joined, and the edit dist
 A variant also tells which of its deletions stand for a substitution. That makes all lines that
 reach it by as many deletions interchangeable, so each is joined to the earliest, not to all.
 
-A line has two variants per character, which would be dozens of times the corpus. So for one edit,
-whole windows are deleted first. If no other line has the same text around a window, none can share
-a variant from inside it, and those variants need not be made.
+Even for one edit a line has two variants per character, which would be dozens of times the corpus.
+So whole windows are deleted first, one for each edit, and then ever narrower ones. If no other line
+has the same text around some windows, none can share a variant from inside them, and those
+variants need not be made.
 """
 
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hypsotile.llm.joins import document_key, in_groups_having
+from hypsotile.llm.joins import document_key, in_groups_having, varies
 from hypsotile.sources.parquet import save_interim
 
-_WINDOW_CHARS = 32
-_MAX_PARTS = 32
+# About how many choices of narrower windows a step makes of one choice of windows.
+_FAN_OUT = 32
 
 
 def dedup_lines(
     docs: DataFrame,
     max_edits: int = 1,
-    min_fuzzy_chars: int = 10,
     removed_column: str | None = "removed_lines",
     drop_emptied: bool = False,
 ) -> DataFrame:
     """Take the lines of `find_repeated_lines` out of each ``text``, and keep the others in order.
 
     ``removed_column`` lists their numbers. ``drop_emptied`` drops documents that lose lines and
-    are left blank. Null and blank texts stay as they are.
+    are left blank. Null and blank texts stay as they are, and an empty table stays empty.
     """
-    repeated = find_repeated_lines(docs, max_edits, min_fuzzy_chars)
+    repeated = find_repeated_lines(docs, max_edits)
     removed = repeated.groupBy("doc").agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
     packed = docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
     rest = _without_lines(F.col("row.text"), F.col("removed"))
@@ -47,19 +48,16 @@ def dedup_lines(
     return cleaned.select("row.*")
 
 
-def find_repeated_lines(
-    docs: DataFrame, max_edits: int = 1, min_fuzzy_chars: int = 10
-) -> DataFrame:
+def find_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     """The ``doc`` key and ``line_no``, from 0, of each line that repeats any earlier line.
 
-    Lines end at a line feed, and blank ones never count. Lines repeat each other if they are
-    equal, or if both have ``min_fuzzy_chars`` and they differ by at most ``max_edits`` inserted,
-    deleted or replaced characters. Earlier means by ``doc_id``, nulls last, and then by position,
-    also within one document. Among equal ids a hash of the text decides, and rows equal in id and
-    text are one document.
+    Lines end at a line feed, and blank ones never count. Lines of any length repeat each other if
+    they differ by at most ``max_edits`` inserted, deleted or replaced characters. Earlier means by
+    ``doc_id``, nulls last, and then by position, also within one document. Among equal ids a hash
+    of the text decides, and rows equal in id and text are one document.
 
-    With one edit, lines may have any length. With more, a line of n characters has about
-    (2n)^k / k! variants, which suits short lines only.
+    A line that resembles no other emits 4 keys for one edit, 28 for two and 188 for three, however
+    long it is. Lines that do resemble another take steps by the logarithm of their length.
     """
     if max_edits < 0:
         raise ValueError("max_edits cannot be negative")
@@ -71,8 +69,8 @@ def find_repeated_lines(
     )
     places = _exact_repeats(lines)
     if max_edits:
-        fuzzy = lines.where(F.length("line") >= min_fuzzy_chars)
-        places = places.union(_near_repeats(_windows(fuzzy, max_edits), max_edits))
+        variants = (_variants(_windows(lines, edits), edits) for edits in range(1, max_edits + 1))
+        places = places.union(_near_repeats(reduce(DataFrame.union, variants), max_edits))
     return places.select("place.*")
 
 
@@ -100,53 +98,89 @@ def _exact_repeats(lines: DataFrame) -> DataFrame:
     return repeated.where("place != first").select("place")
 
 
-def _windows(lines: DataFrame, max_edits: int) -> DataFrame:
-    """The parts of distinct lines in which edits can lead to another line.
+def _windows(lines: DataFrame, edits: int) -> DataFrame:
+    """The narrow parts of distinct lines in which exactly so many edits can lead to another line.
+
+    The parts are joined by line feeds into one ``window``. ``context`` and ``check`` are
+    independent hashes of all that lies around them.
 
-    ``context`` and ``check`` are independent hashes of all that lies around the ``window``.
-    ``slack`` is 1 where a line stands as the longer of a pair, so that its window has a character
-    more than its partner's.
+    On the way, edit n lies in ``window_n``, and edits with an equal ``cell_n`` share that window.
+    ``slack_n`` is 1 if the edit deletes a character of this line, which its partner lacks.
     """
-    whole = lines.withColumnRenamed("line", "window").withColumns(
-        {"context": F.lit(0).cast("bigint"), "check": F.lit(1).cast("bigint"), "slack": F.lit(0)}
-    )
-    if max_edits > 1:
-        return save_interim(_first_copies(whole))
-    either = whole.withColumn("slack", F.explode(F.lit([0, 1])))
-    windows = save_interim(_first_copies(_shared(_cut(either, F.lit(2)))))
-    size = F.length("window") - F.col("slack")
-    narrow = [windows.where(size <= _WINDOW_CHARS)]
-    while not (wide := windows.where(size > _WINDOW_CHARS)).isEmpty():
-        parts = F.least(F.ceil(size / _WINDOW_CHARS), F.lit(_MAX_PARTS))
-        windows = save_interim(_shared(_cut(wide, parts)))
-        narrow.append(windows.where(size <= _WINDOW_CHARS))
-    return reduce(DataFrame.unionByName, narrow)
-
-
-def _cut(windows: DataFrame, parts: Column) -> DataFrame:
-    """Divide each window evenly, and move all but one part at a time into the context."""
-    size = (F.length("window") - F.col("slack")).cast("bigint")
-    sized = windows.withColumns({"size": size, "parts": parts.cast("int")})
-    start = F.expr("int(size * part div parts)")
-    end = F.expr("int(size * (part + 1) div parts) + slack")
-    before, after = F.substr("window", F.lit(1), start), F.substr("window", end + 1)
-    return sized.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+    whole = lines.withColumns({"context": F.xxhash64(F.lit(edits)), "check": F.lit(1).cast("long")})
+    for n in range(edits):
+        start = f"line as window_{n}", f"0L as cell_{n}", f"explode(array(0, 1)) as slack_{n}"
+        whole = whole.selectExpr("*", *start)
+    whole = whole.where(_size(0, edits) >= 0)
+    # With one part more than edits, some part is left as context.
+    windows = save_interim(_first_copies(_shared(_cut(whole, F.lit(edits + 1), edits), edits)))
+
+    limit = max(2, round(_FAN_OUT ** (1 / edits)))
+    width = F.array_max(F.array(*(_size(n, edits) for n in range(edits))))
+    narrow = [windows.where(width <= limit)]
+    while not (wide := windows.where(width > limit)).isEmpty():
+        parts = F.least(F.ceil(width / limit), F.lit(limit))
+        windows = save_interim(_shared(_cut(wide, parts, edits), edits))
+        narrow.append(windows.where(width <= limit))
+    later = (F.expr(f"if(cell_{n} > cell_{n - 1}, window_{n}, null)") for n in range(1, edits))
+    window = F.concat_ws("\n", "window_0", *later).alias("window")
+    found = reduce(DataFrame.unionByName, narrow)
+    return found.select("place", "line_hash", "context", "check", window)
+
+
+def _size(n: int, edits: int) -> Column:
+    """The characters of an edit's window that have a counterpart in the partner's."""
+    return (F.length(f"window_{n}") - _slack(n, edits, "true")).cast("long")
+
+
+def _slack(n: int, edits: int, condition: str) -> Column:
+    """The slack of the edits that share a window with edit n and meet a condition on ``{m}``."""
+    chosen = (f"cell_{m} = cell_{n} and {condition.format(m=m)}" for m in range(edits))
+    return F.expr(" + ".join(f"if({each}, slack_{m}, 0)" for m, each in enumerate(chosen)))
+
+
+def _cut(windows: DataFrame, parts: Column, edits: int) -> DataFrame:
+    """Divide the windows evenly, give each edit a part, and move all others into the context."""
+    windows = windows.withColumn("parts", parts.cast("int"))
+    for n in range(edits):
+        lowest = f"if(cell_{n} = cell_{n - 1}, part_{n - 1}, 0)" if n else "0"
+        windows = windows.withColumn(f"size_{n}", _size(n, edits))
+        windows = windows.withColumn(f"part_{n}", F.expr(f"explode(sequence({lowest}, parts - 1))"))
+
+    def border(n: int, part: str) -> Column:
+        shift = _slack(n, edits, "part_{m} < " + part)
+        return F.expr(f"int(size_{n} * ({part}) div parts)") + shift
+
+    narrowed, around = [], []
+    for n in range(edits):
+        text, start, end = f"window_{n}", border(n, f"part_{n}"), border(n, f"part_{n} + 1")
+        before, after = F.substr(text, F.lit(1), start), F.substr(text, end + 1)
+        if n:
+            taken = F.when(F.expr(f"cell_{n} = cell_{n - 1}"), border(n - 1, f"part_{n - 1} + 1"))
+            before = F.substr(before, taken.otherwise(0) + 1)
+        if n + 1 < edits:
+            after = F.when(F.expr(f"cell_{n} = cell_{n + 1}"), "").otherwise(after)
+        around += [f"size_{n}", f"part_{n}", before, after]
+        narrowed += [
+            F.substr(text, start + 1, end - start).alias(text),
+            F.expr(f"cell_{n} * parts + part_{n} as cell_{n}"),
+            f"slack_{n}",
+        ]
+    return windows.select(
         "place",
         "line_hash",
-        "slack",
-        F.xxhash64("context", "size", "part", before, after).alias("context"),
-        F.xxhash64("check", "size", "part", after, before).alias("check"),
-        F.substr("window", start + 1, end - start).alias("window"),
+        F.xxhash64("context", *around).alias("context"),
+        F.xxhash64("check", *reversed(around)).alias("check"),
+        *narrowed,
     )
 
 
-def _shared(windows: DataFrame) -> DataFrame:
-    """The windows whose context occurs in different lines, one of which stands as it is."""
-    return in_groups_having(windows, "context", "place", _lines_differ() & (F.min("slack") == 0))
-
-
-def _lines_differ() -> Column:
-    return F.min("line_hash") != F.max("line_hash")
+def _shared(windows: DataFrame, edits: int) -> DataFrame:
+    """The rows whose context occurs in lines that differ in every window, one of little slack."""
+    slack = sum(F.col(f"slack_{n}") for n in range(edits))
+    differing = (varies(F.xxhash64(f"window_{n}")) for n in range(edits))
+    promising = reduce(and_, differing, varies("line_hash") & (F.min(slack) <= edits // 2))
+    return in_groups_having(windows, "context", "place", promising)
 
 
 def _first_copies(windows: DataFrame) -> DataFrame:
@@ -154,21 +188,19 @@ def _first_copies(windows: DataFrame) -> DataFrame:
     return windows.groupBy(*others).agg(F.min("place").alias("place"))
 
 
-def _near_repeats(windows: DataFrame, max_edits: int) -> DataFrame:
+def _near_repeats(variants: DataFrame, max_edits: int) -> DataFrame:
     """Join each variant to the earliest line that reaches it by 0, 1 or more plain deletions."""
     member = F.struct("place", "check", "window")
     earliest = [F.min(F.when(F.col("deleted") == n, member)) for n in range(max_edits + 1)]
     joined = in_groups_having(
-        _variants(windows, max_edits),
-        "variant",
-        "place",
-        _lines_differ(),
-        F.array(*earliest).alias("earliest"),
+        variants, "variant", "place", varies("line_hash"), F.array(*earliest).alias("earliest")
     )
 
     def is_repeated(other: Column) -> Column:
         comparable = (other["place"] < F.col("place")) & (other["check"] == F.col("check"))
-        return comparable & (F.levenshtein(other["window"], "window") <= max_edits)
+        parts = F.split(other["window"], "\n"), F.split("window", "\n")
+        distances = F.zip_with(*parts, lambda theirs, own: F.levenshtein(theirs, own))
+        return comparable & (F.aggregate(distances, F.lit(0), lambda a, b: a + b) <= max_edits)
 
     return joined.where(F.exists("earliest", is_repeated)).select("place").distinct()
 
@@ -188,6 +220,7 @@ def _variants(windows: DataFrame, max_edits: int) -> DataFrame:
             levels[-1]
             .where(at <= F.length("rest"))
             .withColumn("at", F.explode(F.sequence(at, F.length("rest"))))
+            .where(F.substr("rest", at, F.lit(1)) != "\n")
             .withColumn("hole", F.explode(F.lit([False, True])))
         )
         levels.append(placed.withColumns(deletion).drop("hole"))

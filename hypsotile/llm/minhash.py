@@ -17,13 +17,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hypsotile.llm.batches import as_lists, column_function, offsets_of
 from hypsotile.llm.bottom_k import Similarity, SketchIndex
 from hypsotile.llm.components import component_roots
-from hypsotile.llm.joins import document_key, in_groups_having, sieve, with_summary
+from hypsotile.llm.joins import document_key, in_groups_having, sieve, varies, with_summary
 from hypsotile.llm.shingles import shingle_set
 from hypsotile.operators.skew import salted_join
 from hypsotile.operators.tasks import Columns, Output, Record, map_groups
@@ -165,7 +165,7 @@ def _home_cells(members: DataFrame) -> DataFrame:
 
 def _unsettled(members: DataFrame) -> DataFrame:
     """The nodes of lists that may hold a pair which is neither connected nor compared yet."""
-    open_list = _varies("component") & _varies("cell")
+    open_list = varies("component") & varies("cell")
     entries = in_groups_having(_per_value(members), "value", "node", open_list)
     nodes = entries.groupBy("node", "weight", "home", "component")
     return nodes.agg(F.collect_list("value").alias("values"))
@@ -182,7 +182,7 @@ def _block_pair_cells(unsettled: DataFrame) -> DataFrame:
     party = F.when(F.col("central"), F.bitwise_not("component")).otherwise(F.col("home"))
     entries = _per_value(save_interim(_in_blocks(sized.withColumn("party", party), "party")))
 
-    sole = F.when(~_varies("component"), F.min("component")).alias("sole_component")
+    sole = F.when(~varies("component"), F.min("component")).alias("sole_component")
     present = entries.groupBy("value", F.struct("party", "blocks").alias("other")).agg(sole)
     meetings = (
         salted_join(entries, present, ["value"], "node")
@@ -210,7 +210,3 @@ def _with_component(nodes: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _per_value(members: DataFrame) -> DataFrame:
     return members.withColumn("value", F.explode("values")).drop("values")
-
-
-def _varies(column: str) -> Column:
-    return F.min(column) != F.max(column)

@@ -5,7 +5,7 @@ from itertools import combinations, groupby
 
 import pytest
 
-from hypsotile.llm import queries
+from hypsotile.llm import line_dedup, queries
 from hypsotile.llm.line_dedup import dedup_lines
 from tests.llm.support import assert_keeps_other_columns, documents, given_rows, prose
 
@@ -18,13 +18,12 @@ def within(first: str, second: str, edits: int) -> bool:
     return at is None or any(within(first[at + i :], second[at + j :], edits - 1) for i, j in skips)
 
 
-def brute_force(docs: list[tuple], edits: int, min_fuzzy: int) -> list[tuple]:
+def brute_force(docs: list[tuple], edits: int) -> list[tuple]:
     seen, result = set(), []
     for doc_id, text in sorted(docs):
         kept, removed = [], []
         for number, line in enumerate(text.split("\n")):
-            allowed = (edits * (min(len(line), len(other)) >= min_fuzzy) for other in seen)
-            if line.strip() and any(map(within, [line] * len(seen), seen, allowed)):
+            if line.strip() and any(within(line, other, edits) for other in seen):
                 removed.append(number)
             else:
                 kept.append(line)
@@ -48,17 +47,36 @@ def edited_corpus(lengths: list[int], alphabet: str) -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    ("edits", "min_fuzzy", "lengths"),
-    [(0, 0, [3, 20]), (1, 0, [1, 2, 3, 9, 31, 63, 64, 65, 66, 300, 2500]), (2, 5, [3, 6, 11, 16])],
+    ("edits", "lengths"),
+    [
+        (0, [3, 20]),
+        (1, [1, 2, 3, 9, 31, 63, 64, 65, 66, 300, 2500]),
+        (2, [1, 3, 6, 11, 16, 18, 19, 37, 108, 110, 500]),
+        (3, [2, 7, 13, 30]),
+    ],
 )
-def test_exactly_the_lines_near_an_earlier_one_go(spark, edits, min_fuzzy, lengths):
+def test_exactly_the_lines_near_an_earlier_one_go(spark, edits, lengths):
     docs = edited_corpus(lengths, "ab é😀")
-    rows = dedup_lines(documents(spark, docs), edits, min_fuzzy).collect()
+    rows = dedup_lines(documents(spark, docs), edits).collect()
     found = sorted((row.doc_id, row.text, row.removed_lines) for row in rows)
-    assert found == brute_force(docs, edits, min_fuzzy)
+    assert found == brute_force(docs, edits)
     assert_keeps_other_columns(rows)
 
 
+def test_two_edits_emit_variants_only_around_the_differences(spark, monkeypatch):
+    emitted, join = [], line_dedup._near_repeats
+
+    def count_and_join(variants, max_edits):
+        emitted.append(variants.count())
+        return join(variants, max_edits)
+
+    monkeypatch.setattr(line_dedup, "_near_repeats", count_and_join)
+    lines = [prose(n, 40)[:200] for n in range(50)]
+    lines.append(f"{lines[0][:30]}#{lines[0][31:150]}{lines[0][151:]}")
+    repeated = line_dedup.find_repeated_lines(documents(spark, enumerate(lines)), max_edits=2)
+    assert [row.doc.doc_id for row in repeated.collect()] == [50] and emitted[0] < 2000
+
+
 def test_odd_and_very_long_documents(spark):
     long_line = prose(1, 100_000)
     many = "\n".join(f"{n}-{n}-{n}-{n} is a line" for n in range(100, 3100))
@@ -67,7 +85,7 @@ def test_odd_and_very_long_documents(spark):
         (1, None),
         (2, ""),
         *[(3, "a line that comes first\n\n \nNo.\n")] * 2,
-        (4, "\n \nGo.\nNo.\na line that comes first!"),
+        (4, "\n \nGo.\nYes.\nNo.\na line that comes first!"),
         (5, long_line),
         (6, f"{long_line[:400_000]}#{long_line[400_000:]}\nits own end"),
         (7, "\n".join([many] * 30)),
@@ -78,7 +96,7 @@ def test_odd_and_very_long_documents(spark):
     assert [tuple(row[:2]) for row in rows.orderBy("doc_id").collect()] == [
         (None, "only here"),
         *docs[1:5],
-        (4, "\n \nGo."),
+        (4, "\n \nYes."),
         (5, long_line),
         (6, "its own end"),
         (7, many),
@@ -99,8 +117,9 @@ def test_query_matches_a_comparison_of_all_lines(spark, given_dir):
             if line.strip() and firsts.setdefault(line, place) != place:
                 expected.add(place)
     # One edit cannot touch both ends of a line of ten characters.
+    groups = [[line for line in firsts if len(line) <= 10]]
     for end in (lambda line: line[:4], lambda line: line[-4:]):
-        for _, alike in groupby(sorted((line for line in firsts if len(line) >= 10), key=end), end):
-            near = (pair for pair in combinations(alike, 2) if within(*pair, 1))
-            expected |= {max(firsts[first], firsts[second]) for first, second in near}
+        groups += [list(alike) for _, alike in groupby(sorted(firsts, key=end), end)]
+    near = (pair for alike in groups for pair in combinations(alike, 2) if within(*pair, 1))
+    expected |= {max(firsts[first], firsts[second]) for first, second in near}
     assert removed == expected
