@@ -1,7 +1,6 @@
 """Hand texts to Python in slices of bounded size, and keep the memory outside the heap small.
 
-A session that sets no size for Arrow batches is given a small one, since each batch is buffered
-several times on its way. Workers outlive their tasks, so each task hands back what it has freed.
+Workers outlive their tasks, so each task hands back what it has freed.
 """
 
 from collections.abc import Callable, Iterator, Mapping
@@ -20,6 +19,15 @@ BATCH_BYTES = 4 << 20
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Give Arrow batches a small size unless the session has one, as each is buffered many times.
+
+    The ready-made jobs call this. Operators leave their caller's session alone.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def plain_text(column: Column | str = "text") -> Column:
     """A text that Python can read: empty for null, and with U+FFFD for broken UTF-8."""
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))
@@ -41,7 +49,7 @@ def column_function(
     slice_bytes: int = SLICE_BYTES,
 ) -> Callable[[Column | str], Column]:
     """Make a column function of a kernel that gives one result for each value of an array."""
-    _prepare(spark)
+    ship_package(spark)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -58,7 +66,7 @@ def map_slices(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Apply a kernel that turns a slice of rows into any number of rows, given as columns."""
-    _prepare(rows.sparkSession)
+    ship_package(rows.sparkSession)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(struct)
 
@@ -92,12 +100,6 @@ def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def _prepare(spark: SparkSession) -> None:
-    ship_package(spark)
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
-
-
 def _release_memory() -> None:
     """Trim both Arrow's allocator and that of the system, which NumPy uses."""
     pa.default_memory_pool().release_unused()

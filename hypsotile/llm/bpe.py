@@ -45,7 +45,9 @@ _STEP_BYTES = 128 << 10
 class Tokenizer:
     """Column functions for one vocabulary, which is broadcast once.
 
-    Texts are plain text throughout: the strings of special tokens get no special ids.
+    Texts are plain text throughout: the strings of special tokens get no special ids. Each row is
+    encoded on its own, so repeated rows agree and an empty table stays empty. A very long text
+    takes about 18 bytes of memory per character, and an unbroken megabyte of letters a minute.
     """
 
     def __init__(

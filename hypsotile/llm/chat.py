@@ -39,7 +39,8 @@ def format_conversations(
     spread over tasks and cut between turns, into parts whose numbers rise but have gaps.
 
     Every row is a turn, repeated ones too. They are ordered by ``turn``, nulls last, then by role
-    and text. A null role or text is empty, and rows with a null id form one conversation.
+    and text. A null role or text is empty, and rows with a null id form one conversation. An empty
+    table gives no rows. A very long turn stays whole, and takes a few times its size in memory.
     """
     rows = turns.select(
         "conv_id", "turn", plain_text("role").alias("role"), plain_text().alias("text")

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hypsotile.llm.batches import use_small_batches
 from hypsotile.llm.bottom_k import Similarity
 from hypsotile.llm.bpe import Tokenizer
+from hypsotile.llm.chat import audit_conversations, format_conversations
 from hypsotile.llm.decontamination import flag_contaminated
 from hypsotile.llm.divergence import profile_sources
 from hypsotile.llm.language_id import learn_languages
@@ -13,18 +15,19 @@ from hypsotile.llm.minhash import group_similar
 from hypsotile.llm.quality import learn_filter
 from hypsotile.llm.secrets import BASE_RULES, OWNED_RULE, scan_secrets
 from hypsotile.llm.simhash import group_near_duplicates
-from hypsotile.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
+from hypsotile.llm.tables import BENCHMARK, CONVERSATIONS, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from hypsotile.llm.token_alignment import AlignedCorpus
 from hypsotile.llm.tokenizer_pair import TokenizerPair
 from hypsotile.llm.top_k import quantize, top_k
 from hypsotile.llm.vocabulary import read_ranks
 from hypsotile.llm.warc import Archive
 from hypsotile.session import scratch_path
+from hypsotile.sources.tables import InputTable
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest integer inner products of every fiftieth embedding with all the others."""
-    vectors = EMBEDDINGS.read(spark, data_dir).withColumn("vector", quantize("embedding"))
+    vectors = _read(EMBEDDINGS, spark, data_dir).withColumn("vector", quantize("embedding"))
     return top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
 
 
@@ -33,7 +36,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A document's source stands for its owner, and each document for a repository.
     """
-    scanned = scan_secrets(DOCUMENTS.read(spark, data_dir), owner="source", repository="doc_id")
+    scanned = scan_secrets(_read(DOCUMENTS, spark, data_dir), owner="source", repository="doc_id")
 
     def count(field: str, value: str) -> Column:
         chosen = F.filter("findings", lambda finding: finding[field] == value)
@@ -56,7 +59,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, learned from the labels of four fifths of them."""
-    docs = DOCUMENTS.read(spark, data_dir).select("doc_id", "text")
+    docs = _read(DOCUMENTS, spark, data_dir).select("doc_id", "text")
     scored = learn_filter(docs, training_labels(spark, data_dir)).score(docs)
     return scored.select("doc_id", _in_fold(0, of=5).alias("held_out"), "score", "predicted")
 
@@ -65,7 +68,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     coded = Tokenizer(spark, read_ranks()).round_trip("text").alias("coded")
     ids = F.array_join(F.col("coded.ids").cast("array<string>"), ",")
-    return DOCUMENTS.read(spark, data_dir).select("doc_id", coded).select(
+    return _read(DOCUMENTS, spark, data_dir).select("doc_id", coded).select(
         "doc_id",
         F.size("coded.ids").cast("bigint").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"),
@@ -75,7 +78,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that are within one edit of an earlier line."""
-    return dedup_lines(DOCUMENTS.read(spark, data_dir).select("doc_id", "text"))
+    return dedup_lines(_read(DOCUMENTS, spark, data_dir).select("doc_id", "text"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +86,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``copies`` lists them all by item, as ``item_id:start:end:score``. A null id is left empty.
     """
-    flagged = flag_contaminated(DOCUMENTS.read(spark, data_dir), BENCHMARK.read(spark, data_dir))
+    flagged = flag_contaminated(_read(DOCUMENTS, spark, data_dir), BENCHMARK.read(spark, data_dir))
     best = F.get("copies", F.expr("int(array_position(copies.score, array_max(copies.score))) - 1"))
 
     def spelled(copy: Column) -> Column:
@@ -96,16 +99,25 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def formatted_conversations(
+    spark: SparkSession, data_dir: str, extra_turns: DataFrame | None = None
+) -> DataFrame:
+    """Format every conversation, and report what is parsed back from the formatted texts."""
+    turns = _read(CONVERSATIONS, spark, data_dir)
+    turns = turns.unionByName(extra_turns) if extra_turns else turns
+    return audit_conversations(format_conversations(turns))
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned from two thirds of them."""
-    docs = DOCUMENTS.read(spark, data_dir).withColumn("held_out", _in_fold(1, of=3))
+    docs = _read(DOCUMENTS, spark, data_dir).withColumn("held_out", _in_fold(1, of=3))
     model = learn_languages(docs.where("not held_out"), read_ranks())
     return model.identify(docs).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the pages as an indexed web archive, and fetch every one back by its URL."""
-    pages = PAGES.read(spark, data_dir)
+    pages = _read(PAGES, spark, data_dir)
     archive = Archive(spark, out_dir or scratch_path(spark, "archive"))
     archive.write(pages)
     records = archive.fetch(pages, payloads=False)
@@ -114,18 +126,18 @@ def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and the smallest id among the near duplicates that it reaches."""
-    groups = group_near_duplicates(DOCUMENTS.read(spark, data_dir))
+    groups = group_near_duplicates(_read(DOCUMENTS, spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def minhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that share 85 percent of their three-word shingles."""
-    return group_similar(DOCUMENTS.read(spark, data_dir), Similarity(shingle_words=3, percent=85))
+    return group_similar(_read(DOCUMENTS, spark, data_dir), Similarity(shingle_words=3, percent=85))
 
 
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each source's wording lies from every other's, and the terms that set it apart."""
-    profiles = profile_sources(DOCUMENTS.read(spark, data_dir), min_documents=30, smoothing=5)
+    profiles = profile_sources(_read(DOCUMENTS, spark, data_dir), min_documents=30, smoothing=5)
     pairs = profiles.distances().selectExpr(
         "lang", "source", "'pair' as part", "peer as item", "distance as value", "rank"
     )
@@ -137,7 +149,7 @@ def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each document's tokens line up under two tokenizers, and how usual its links are."""
-    aligned = AlignedCorpus(DOCUMENTS.read(spark, data_dir), TokenizerPair()).documents()
+    aligned = AlignedCorpus(_read(DOCUMENTS, spark, data_dir), TokenizerPair()).documents()
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
     return aligned.withColumn("groups_sha256", digest).drop("groups")
 
@@ -148,6 +160,11 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.select("doc_id", F.col("quality").alias("label"))
 
 
+def _read(table: InputTable, spark: SparkSession, data_dir: str) -> DataFrame:
+    use_small_batches(spark)
+    return table.read(spark, data_dir)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

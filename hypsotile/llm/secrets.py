@@ -80,7 +80,8 @@ def scan_secrets(
 
     All matches of the base rules are reported. Other tokens are added, as kind ``owned``, only if
     they are live. Null texts have no findings. A null owner or repository counts as one more, and
-    repeated rows add nothing to the counts.
+    repeated rows add nothing to the counts. An empty table stays empty. A very long text is
+    searched whole, and takes a few times its own size in memory.
     """
     arrow_type = to_arrow_type(DataType.fromDDL(_CANDIDATES))
     find = column_function(

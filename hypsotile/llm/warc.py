@@ -50,6 +50,7 @@ class Archive:
         is a response and the others revisit it. Null ids are the smallest, the URL breaks ties, and
         rows that are equal throughout get equal types. Null html or URLs are empty, and other
         columns are ignored. ``captured_at`` defaults to now. The folder must be new or empty.
+        An empty table gives an empty archive. A very long page is one record, held in memory whole.
         """
         if self._folder.names():
             raise FileExistsError(f"{self._folder.uri} is not empty")

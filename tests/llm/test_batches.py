@@ -3,7 +3,7 @@
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from hypsotile.llm.batches import BATCH_BYTES, BATCH_SETTING, column_function
+from hypsotile.llm.batches import BATCH_BYTES, BATCH_SETTING, column_function, use_small_batches
 
 
 def test_a_session_without_a_batch_size_gets_a_small_one(spark):
@@ -12,6 +12,8 @@ def test_a_session_without_a_batch_size_gets_a_small_one(spark):
     batch_bytes = column_function(
         plain, lambda texts: pa.array([texts.nbytes] * len(texts)), "bigint", slice_bytes=1 << 30
     )
+    assert plain.conf.get(BATCH_SETTING, None) is None, "operators leave the session alone"
+    use_small_batches(plain)
     text = F.lpad(F.col("id").cast("string"), text_bytes, "x")
     rows = plain.range(200, numPartitions=1).select(batch_bytes(text)).collect()
     assert len(rows) == 200 and max(size for (size,) in rows) < BATCH_BYTES + 2 * text_bytes
@@ -20,5 +22,5 @@ def test_a_session_without_a_batch_size_gets_a_small_one(spark):
 def test_a_chosen_batch_size_stays(spark):
     tuned = spark.newSession()
     tuned.conf.set(BATCH_SETTING, "32m")
-    column_function(tuned, lambda texts: texts, "string")
+    use_small_batches(tuned)
     assert tuned.conf.get(BATCH_SETTING) == "32m"

@@ -7,10 +7,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from hypsotile.llm import queries
 from hypsotile.llm.chat import audit_conversations, format_conversations, parse_conversations
 from hypsotile.llm.chat_template import INSTRUCT, Template, Turn
 from hypsotile.session import setting
-from tests.llm.support import frame
+from tests.llm.support import frame, given_rows
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
 # Its closing marker overlaps itself, so that a text can run into it.
@@ -92,3 +93,17 @@ def test_odd_and_long_conversations_come_back_whole(spark):
 
 def test_an_empty_table_has_no_conversations(spark):
     assert audit_conversations(format_conversations(frame(spark, [], SCHEMA))).collect() == []
+
+
+def test_query_reads_back_the_given_conversations_and_extra_ones(spark, given_dir):
+    extra = [(-2, *turn) for conv_id, *turn in ROWS if conv_id == 2]
+    given = [tuple(row.values()) for row in given_rows(given_dir, "conversations")]
+    expected = expected_turns(given + extra)
+    rows = queries.formatted_conversations(spark, given_dir, frame(spark, extra, SCHEMA)).collect()
+    assert sorted(row.conv_id for row in rows) == sorted(expected)
+    for row in rows:
+        turns = expected[row.conv_id]
+        listed = "".join(f"{role}\n{text}\n" for role, text in turns)
+        loss = "".join(text for role, text in turns if role == "assistant")
+        digests = [hashlib.sha256(text.encode()).hexdigest() for text in (listed, loss)]
+        assert row[1:5] == (len(turns), digests[0], len(loss), digests[1])

@@ -1,10 +1,14 @@
 """The forward algorithm against listing all segmentations, and held-out accuracy."""
 
 import math
+import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -47,6 +51,44 @@ def test_the_lattice_sums_over_all_segmentations(words):
     assert lattice.expected_counts(np.log(probs), weights) == pytest.approx(uses)
 
 
+def test_learning_and_scoring_equal_listing_all_segmentations(spark):
+    examples = [("Abab, ab!", "one"), ("aab é", "one"), ("Éa bab 1 b", "other")]
+    texts = ["ab", "É éa", "bab, aa. Abab"]
+
+    def ways(text: str, probs: np.ndarray) -> Iterator[list[tuple]]:
+        for word in re.findall(r"[^\W\d]+", text.lower()):
+            yield [(way, math.prod(probs[way])) for way in segmentations(f" {word}".encode())]
+
+    def joint(lang: str) -> list[float]:
+        own = [text for text, its in examples if its == lang]
+        probs = np.full(len(PIECES), 1 / len(PIECES))
+        for _ in range(2):
+            uses = np.full(len(PIECES), 0.05)
+            for listed in ways(" ".join(own), probs):
+                for way, chance in listed:
+                    np.add.at(uses, way, chance / sum(other for _, other in listed))
+            probs = uses / uses.sum()
+        sums = ((sum(p for _, p in listed) for listed in ways(text, probs)) for text in texts)
+        return [len(own) * math.prod(per_word) for per_word in sums]
+
+    expected = np.array([joint("one"), joint("other")])
+    model = learn_languages(frame(spark, examples, EXAMPLES), PIECES, iterations=2)
+    rows = model.identify(documents(spark, enumerate(texts))).collect()
+    assert [row.lang_pred for row in rows] == [model.languages[n] for n in expected.argmax(axis=0)]
+    assert [row.score for row in rows] == pytest.approx(expected.max(0) / expected.sum(0), 1e-4)
+
+
+def test_held_out_languages_change_no_prediction(spark, tmp_path):
+    held_out = [zlib.crc32(str(n).encode()) % 3 == 1 for n in range(30)]
+    langs, results = [*LANGUAGES] * 10, []
+    texts = [prose(n, 3, LANGUAGES[lang]) for n, lang in enumerate(langs)]
+    for labels in (langs, ["wrong" if held else lang for lang, held in zip(langs, held_out)]):
+        table = pa.table({"doc_id": range(30), "text": texts, "lang": labels})
+        pq.write_table(table, tmp_path / "documents.parquet")
+        results.append(sorted(queries.predicted_languages(spark, str(tmp_path)).collect()))
+    assert results[0] == results[1] and [row.held_out for row in results[0]] == held_out
+
+
 def test_languages_are_told_apart_among_odd_rows(spark):
     examples = [(prose(n, 40, LANGUAGES[lang]), lang) for lang in LANGUAGES for n in range(40)]
     examples += [(None, "first"), ("123", "digits"), (prose(0, 9), None), *[examples[0]] * 5]

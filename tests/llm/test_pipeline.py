@@ -1,10 +1,11 @@
 """The corpus pipeline on planted cases, stage by stage. All texts here are made up."""
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from hypsotile.llm.tables import BENCHMARK, DOCUMENTS, LABELS
-from tests.llm.support import frame, prose, words
+from tests.llm.support import assert_keeps_other_columns, documents, frame, prose, words
 
 FOOTER, ITEM, STORY = prose("footer", 60), prose("item", 30), prose("story", 4000)
 CLEAN = {n: prose(n, 80 + 20 * n) for n in range(60)}
@@ -44,6 +45,32 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert all(row.decodes_exactly and row.n_tokens == len(row.token_ids) > 0 for row in tokens)
 
 
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        ("quality_classifier", [300, 300, 301, 302]),
+        ("line_dedup", [300, 300, 301, 302]),
+        ("simhash_near_dedup", [300, 301]),
+        ("benchmark_decontamination", [300, 300, 301]),
+        ("byte_level_bpe", [300, 300, 301, 302]),
+    ],
+)
+def test_a_stage_takes_repeated_rows_clashing_columns_and_long_texts(spark, tmp_path, stage, kept):
+    labels = [(n, int(n in CLEAN), None) for n in CLEAN | JUNK]
+    write_tables(spark, str(tmp_path), {}, labels, [(1, ITEM)])
+    long_text = prose("long", 200_000)
+    odd = [*[(300, prose(300, 200))] * 2, (301, long_text), (302, f"{long_text} {ITEM}")]
+    docs = documents(spark, [*(CLEAN | JUNK).items(), *odd])
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, str(tmp_path))
+    rows = [row for row in result.collect() if row.doc_id >= 300]
+    assert sorted(row.doc_id for row in rows) == kept
+    if stage == "byte_level_bpe":
+        assert all(row.decodes_exactly for row in rows)
+    else:
+        assert result.columns == docs.columns and all(row[:2] in odd for row in rows)
+        assert_keeps_other_columns(rows)
+
+
 def test_empty_tables_give_no_tokens(spark, tmp_path):
     write_tables(spark, str(tmp_path), {}, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

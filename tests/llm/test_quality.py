@@ -1,9 +1,15 @@
-"""The Bradley-Terry filter, by its accuracy on held-out documents. All texts here are made up."""
+"""The Bradley-Terry filter, against plain descent and held-out labels. All texts are made up."""
 
+import zlib
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from hypsotile.llm import queries
 from hypsotile.llm.quality import cut_at_quantile, draw_preferences, fit_ranker, learn_filter
+from hypsotile.llm.text_features import WORD_BUCKETS, describe
 from tests.llm.support import assert_keeps_other_columns, documents, frame, given_rows, prose, words
 
 LABELS = "doc_id bigint, label int"
@@ -43,6 +49,38 @@ def test_preferences_alone_give_a_ranking_that_a_quantile_cuts(spark):
     assert len(kept) == 75 and set(range(65)) <= kept <= set(range(85))
 
 
+def test_the_filter_equals_plain_gradient_descent_and_a_sorted_quantile(spark):
+    texts = [junk(n) if n % 4 == 0 else prose(n, 20 + 3 * n) for n in range(40)]
+    pairs = [(n, n // 4 * 4) for n in range(40) if n % 4] + [(8, 1), (2, 3)]
+    features = describe(pa.array(texts))
+    spread = np.append(features.std(axis=0)[:-WORD_BUCKETS] + 0.05, np.ones(WORD_BUCKETS))
+    differences = np.array([features[winner] - features[loser] for winner, loser in pairs]) / spread
+    weights, step = np.zeros(len(spread)), 1 / (1 + np.linalg.norm(differences, 2) ** 2 / 4)
+    for _ in range(10_000):
+        weights -= step * (weights - differences.T @ (1 / (1 + np.exp(differences @ weights))))
+    expected = (features - features.mean(axis=0)) / spread @ weights
+
+    docs = documents(spark, enumerate(texts))
+    ranker = fit_ranker(docs, frame(spark, pairs, "winner_id bigint, loser_id bigint"))
+    strengths = [value for (value,) in docs.select(ranker.strength(spark)).collect()]
+    assert strengths == pytest.approx(expected, abs=1e-3)
+    kept = cut_at_quantile(docs, ranker, 0.25).keep(docs).collect()
+    assert {row.doc_id for row in kept} == set(np.argsort(expected)[10:])
+
+
+def test_held_out_labels_change_no_score(spark, tmp_path):
+    held_out = [zlib.crc32(str(n).encode()) % 5 == 0 for n in range(80)]
+    texts = [junk(n) if n % 4 == 0 else prose(n, 40) for n in range(80)]
+    pq.write_table(pa.table({"doc_id": range(80), "text": texts}), tmp_path / "documents.parquet")
+    results = []
+    for flipped in ([False] * 80, held_out):
+        quality = pa.array([int(n % 4 > 0) ^ flip for n, flip in enumerate(flipped)], pa.int32())
+        labels = pa.table({"doc_id": range(80), "quality": quality})
+        pq.write_table(labels, tmp_path / "labels.parquet")
+        results.append(sorted(queries.quality_scores(spark, str(tmp_path)).collect()))
+    assert results[0] == results[1] and [row.held_out for row in results[0]] == held_out
+
+
 def test_drawn_pairs_are_bounded_and_prefer_the_good(spark):
     labels = spark.range(5000).selectExpr("id as doc_id", "int(id % 3 > 0) as label")
     pairs = draw_preferences(labels, max_pairs=100).collect()
