@@ -1,7 +1,11 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode.
 
 Each stage takes the session, the documents that its predecessor kept, and the folder of tables.
-All but the last return the columns that they were given. Odd rows fare as the operators say.
+All but the last return the columns that they were given, whatever their names. Texts are processed
+whole however long they are, ids may be null, and an empty table stays empty.
+
+Line dedup comes before near dedup, and takes the shared lines out of a near copy. So SimHash is
+left with the copies whose lines were joined or broken differently, or edited all through.
 """
 
 import argparse
@@ -9,6 +13,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hypsotile.llm.batches import use_small_batches
 from hypsotile.llm.bpe import Tokenizer
 from hypsotile.llm.decontamination import drop_contaminated
 from hypsotile.llm.line_dedup import dedup_lines
@@ -17,17 +22,24 @@ from hypsotile.llm.queries import training_labels
 from hypsotile.llm.simhash import drop_near_duplicates
 from hypsotile.llm.tables import BENCHMARK, DOCUMENTS
 from hypsotile.llm.vocabulary import read_ranks
-from hypsotile.session import build_session, scratch_path
+from hypsotile.session import build_session, scratch_path, scratch_scope
 from hypsotile.sources.parquet import save
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a ranker learned from the labels rejects."""
+    """Drop the documents that a ranker learned from the labels rejects.
+
+    A null text is judged as an empty one, and rows with equal texts stay or go together.
+    """
+    use_small_batches(spark)
     return learn_filter(docs, training_labels(spark, sf_dir)).keep(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines within one edit of an earlier one, and documents that have no other lines."""
+    """Remove lines within one edit of an earlier one, and documents that have no other lines.
+
+    Null and blank texts stay. Repeated rows are one document, and all keep the same lines.
+    """
     cleaned = dedup_lines(docs, removed_column=None, drop_emptied=True)
     if "n_chars" not in docs.columns:
         return cleaned
@@ -35,17 +47,29 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    One of several repeated rows stays, and null and blank texts form one group.
+    """
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a copy of a benchmark item."""
+    """Drop the documents that hold a copy of a benchmark item.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
+    use_small_batches(spark)
     return drop_contaminated(docs, BENCHMARK.read(spark, sf_dir))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``token_ids``, their number, and whether they decode to its text."""
+    """Each document's ``token_ids``, their number, and whether they decode to its text.
+
+    Every row gives one row, and a null text has no tokens.
+    """
+    use_small_batches(spark)
     coded = Tokenizer(spark, read_ranks()).round_trip("text").alias("coded")
     source = F.coalesce("text", F.lit("")).cast("binary")
     return docs.select("doc_id", "text", coded).select(
@@ -70,7 +94,8 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     out_dir = out_dir or scratch_path(spark, "corpus")
     docs = DOCUMENTS.read(spark, sf_dir)
     for name, stage in STAGES:
-        docs = save(stage(spark, docs, sf_dir), f"{out_dir}/{name}")
+        with scratch_scope(spark):
+            docs = save(stage(spark, docs, sf_dir), f"{out_dir}/{name}")
     return docs
 
 

@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import lru_cache
 from pathlib import Path
 from typing import Any
@@ -32,6 +33,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -84,10 +87,21 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path in shared storage. What is written there is removed when the application ends."""
-    root = _scratch_root(spark.sparkContext, _shared_dir(spark))
+    root = _scope.get() or _scratch_root(spark.sparkContext, _shared_dir(spark))
     return f"{root.uri}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what is written to a `scratch_path` of a ``with`` block as soon as that block ends."""
+    with _scratch_root(spark.sparkContext, _shared_dir(spark)).temporary_child("scope") as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, once per application."""
     _ship_package(spark.sparkContext, _shared_dir(spark))

@@ -4,7 +4,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from hypsotile.session import CHECKPOINT_SETTING, run_together, scratch_path, setting
+from hypsotile.folders import Folder
+from hypsotile.session import CHECKPOINT_SETTING, run_together, scratch_path, scratch_scope, setting
 
 
 def test_scratch_paths_are_new_and_lie_in_the_shared_folder(spark):
@@ -13,6 +14,15 @@ def test_scratch_paths_are_new_and_lie_in_the_shared_folder(spark):
     assert first != second and shared.rstrip("/").rpartition(":")[2].lstrip("/") in first
 
 
+def test_a_scope_removes_only_the_scratch_paths_taken_in_it(spark):
+    kept = Folder(spark.sparkContext, scratch_path(spark, "kept"))
+    with scratch_scope(spark):
+        interim = Folder(spark.sparkContext, scratch_path(spark, "interim"))
+        kept.create()
+        interim.create()
+    assert kept.exists() and not interim.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
