@@ -1,5 +1,7 @@
 """The tile store's write log, and images that were rendered but not yet stored."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +46,18 @@ def current_images(images: DataFrame, grid: Grid) -> DataFrame:
     return latest(images.where(image_fault(grid).isNull()), ADDRESS, ["rendered_at", "render_id"])
 
 
-def images_as_tiles(images: DataFrame, grid: Grid) -> DataFrame:
-    """The current images as terrain tiles, whose ``put_at`` is the time they were drawn."""
+def unless_older(offered: DataFrame, held: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The offered rows, except those whose address is held in a version later in ``order``."""
+    rivals = held.select(*ADDRESS, F.struct(*order).alias("rival"))
+    compared = offered.join(rivals, ADDRESS, "left")
+    return compared.where(F.isnull("rival") | (F.struct(*order) >= F.col("rival"))).drop("rival")
+
+
+def images_as_tiles(images: DataFrame, grid: Grid, held: DataFrame | None = None) -> DataFrame:
+    """The current images as terrain tiles, whose ``put_at`` is the time they were drawn.
+
+    Images that are older than a ``held`` tile of their address are left out.
+    """
     layer, put_at = F.lit(TERRAIN.name).alias("layer"), F.col("rendered_at").alias("put_at")
-    return encode_images(current_images(images, grid).select(layer, *ADDRESS, put_at, "rgb"), grid)
+    current = current_images(images, grid).select(layer, *ADDRESS, put_at, "rgb")
+    return encode_images(unless_older(current, held, ["put_at"]) if held else current, grid)

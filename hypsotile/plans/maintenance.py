@@ -1,6 +1,5 @@
 """Jobs that load, merge, roll back and repair a tile store."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,7 @@ from hypsotile.operators.tiles import with_checksum
 from hypsotile.session import run_together
 from hypsotile.sources.tables import IMAGE_TILES, TILE_PUTS
 from hypsotile.sources.tile_store import TileStore
-from hypsotile.sources.versioned import VersionedTable, Marks
+from hypsotile.sources.versioned import VersionedTable
 
 
 def create_store(spark: SparkSession, path: str, grid: Grid = FULL_GRID) -> TileStore:
@@ -66,25 +65,21 @@ def skipped_paths(store: TileStore) -> VersionedTable:
 
 
 def upsert_images(images: DataFrame, store: TileStore) -> None:
-    """Offer the current ones of some rendered images to a store, and quarantine faulty rows."""
-    faulty = images.withColumn("fault", put_ops.image_fault(store.grid)).where("fault is not null")
+    """Offer the current ones of some rendered images to a store, and quarantine faulty rows.
+
+    An image replaces a tile that is no later than it. The images are shuffled once, and only those
+    that win are encoded and written. Of the store, just the keys and times of one zoom are read.
+    """
+    grid = store.grid
+    winners = put_ops.images_as_tiles(images, grid, held=store.tiles(z=grid.base_zoom))
+    faulty = images.withColumn("fault", put_ops.image_fault(grid)).where("fault is not null")
     run_together(
         store.spark,
-        lambda: upsert_unless_older(put_ops.images_as_tiles(images, store.grid), store, ["put_at"]),
+        lambda: store.upsert(winners),
         lambda: rejected_images(store).upsert(faulty.dropDuplicates(["render_id"])),
     )
 
 
-def upsert_unless_older(
-    offered: DataFrame, store: TileStore, order: Sequence[str], marks: Marks | None = None
-) -> None:
-    """Put terrain tiles into a store, except where it holds a version later in ``order``."""
-    rank = F.struct(*order)
-    held = store.tiles().select(F.struct(*ADDRESS).alias("tile"), rank.alias("held_rank"))
-    outdated = (F.struct(*ADDRESS) == F.col("tile")) & (rank < F.col("held_rank"))
-    store.upsert(offered.join(held, outdated, "left_anti"), marks)
-
-
 def roll_back(puts: DataFrame, store: TileStore, moment: datetime) -> None:
     """Undo every put made at or after a moment, restoring each key from the log or deleting it."""
     undone = store.tiles().where(F.col("put_at") >= moment).select("tile_key", *ADDRESS)

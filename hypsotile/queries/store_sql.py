@@ -1,6 +1,7 @@
 """What the queries in `store` return, as DuckDB SQL."""
 
 from hypsotile.queries.common_sql import (
+    CURRENT_IMAGES,
     IS_LAST_PUT,
     PARENT,
     STORE,
@@ -11,6 +12,20 @@ from hypsotile.queries.common_sql import (
 
 _IS_UNDONE = "put_at >= TIMESTAMPTZ '2024-03-15 00:00:00+00'"
 
+# SQL can neither encode nor decode a PNG, so these two leave out the column that would take that.
+LOADED_TILES = f"""
+SELECT concat_ws('/', z, x, y) AS tile_key, tile_key AS position_path, md5(rgb) AS rgb_md5
+FROM {CURRENT_IMAGES}
+"""
+
+UPSERT_OUTCOMES = f"""
+SELECT concat_ws('/', z, x, y) AS tile_key,
+    CASE WHEN put_id IS NULL THEN 'inserted' WHEN rendered_at >= held.put_at THEN 'replaced'
+        ELSE 'kept' END AS action,
+    greatest(rendered_at, held.put_at) AS put_at
+FROM {STORE} AS held FULL JOIN {CURRENT_IMAGES} USING (z, x, y)
+"""
+
 TILE_STORE_COMPACT = f"""
 SELECT tile_key, z, x, y, {PARENT}, put_id, md5(png) AS png_md5,
     count(*) OVER (PARTITION BY tile_key) AS n_versions,

@@ -8,7 +8,7 @@ newest complete one is current. No file is changed or removed. A table takes one
 
 import json
 import secrets
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import count
 
@@ -49,11 +49,7 @@ class VersionedTable:
 
     def marks(self) -> Marks:
         """The last value of each mark since the version ``created``. ``table`` is a random id."""
-        marks = self._last_marks()
-        for name, size in self.sizes.items():
-            if marks and (written := marks.get(name)) != size:
-                raise ValueError(f"{self.path} was written with {name} {written}, not {size}")
-        return marks
+        return self._checked(_last_marks(self._writes()))
 
     def version(self) -> int:
         """The number of the last write, 0 if the table does not exist."""
@@ -77,7 +73,7 @@ class VersionedTable:
 
     def create(self, rows: DataFrame | None = None, marks: Marks | None = None) -> None:
         """Drop whatever the table holds and start again, empty or with the given rows."""
-        identity = self._last_marks().get("table", secrets.randbits(48))
+        identity = _last_marks(self._writes()).get("table", secrets.randbits(48))
         marks = {**self.sizes, "table": identity, **(marks or {})}
         self._write((rows or self._scan([])).drop("version"), marks, ["generation", "created"])
 
@@ -122,7 +118,7 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, marks: Marks, stamped: list[str]) -> None:
         """Take the next free number, for the ``stamped`` marks and for rows without a version."""
-        for number in count(self._last_marks().get("version", 0) + 1):
+        for number in count(_last_marks(self._writes()).get("version", 0) + 1):
             marks = {**marks, **dict.fromkeys(["version", *stamped], number)}
             folder = self._root.child(f"generation={marks['generation']}/write={number}")
             if not folder.exists():
@@ -133,8 +129,8 @@ class VersionedTable:
         writer.parquet(folder.uri, mode="append")
 
     def _latest(self) -> DataFrame:
-        upserted, writes = self.marks().get("upserted", 0), list(self._writes())
-        rows = self._scan(writes)
+        writes = list(self._writes())
+        upserted, rows = self._checked(_last_marks(writes)).get("upserted", 0), self._scan(writes)
         if not (upserts := [write for write in writes[:-1] if write.number <= upserted]):
             return rows
         newer = self._scan(upserts).select(*self.key, "version")
@@ -156,8 +152,11 @@ class VersionedTable:
         types = {each.name: each.dataType.simpleString() for each in self._fields}
         return rows.selectExpr(*(f"cast({given.get(n, 'null')} as {types[n]}) {n}" for n in types))
 
-    def _last_marks(self) -> Marks:
-        return next((json.loads(write.read_file(_MARKS_FILE)) for write in self._writes()), {})
+    def _checked(self, marks: Marks) -> Marks:
+        for name, size in self.sizes.items():
+            if marks and (written := marks.get(name)) != size:
+                raise ValueError(f"{self.path} was written with {name} {written}, not {size}")
+        return marks
 
     def _writes(self) -> Iterator[Folder]:
         """The complete writes of the current generation, newest first."""
@@ -165,3 +164,7 @@ class VersionedTable:
             if generation.holds(f"write={generation.number}/_SUCCESS"):
                 return (each for each in generation.numbered("write") if each.holds("_SUCCESS"))
         return iter(())
+
+
+def _last_marks(writes: Iterable[Folder]) -> Marks:
+    return next((json.loads(write.read_file(_MARKS_FILE)) for write in writes), {})

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from hypsotile.operators.puts import PUT_ORDER, current_puts, invalid_puts
-from hypsotile.plans.maintenance import rejected_puts, upsert_unless_older
+from hypsotile.operators.puts import PUT_ORDER, current_puts, invalid_puts, unless_older
+from hypsotile.plans.maintenance import rejected_puts
 from hypsotile.session import run_together
 from hypsotile.sources.tile_store import TileStore
 from hypsotile.streaming.runner import Batch, Runner
@@ -18,7 +18,8 @@ def replicate(puts: DataFrame, copy: TileStore, runner: Runner) -> StreamingQuer
 
     def apply(batch: Batch) -> None:
         if not batch.is_in(copy):
-            upsert_unless_older(current_puts(batch.rows, copy.grid), copy, PUT_ORDER, batch.marks)
+            offered = current_puts(batch.rows, copy.grid)
+            copy.upsert(unless_older(offered, copy.tiles(), PUT_ORDER), batch.marks)
 
     def quarantine(batch: Batch) -> None:
         rejected = rejected_puts(copy)

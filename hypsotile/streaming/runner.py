@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hypsotile.session import SHUFFLE_SETTING, setting, ship_package
-from hypsotile.sources.versioned import VersionedTable, Marks
+from hypsotile.sources.versioned import Marks, VersionedTable
 
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hypsotile.grid import COARSE_GRID as GRID
-from hypsotile.operators import areas, granules, lanes, mosaics, quality, skew, surface
+from hypsotile.operators import areas, granules, lanes, mosaics, puts, quality, skew, surface
 from hypsotile.operators.connectivity import land_masses
 from hypsotile.operators.distance import distance_tiles
 from hypsotile.operators.drainage import rivers
@@ -19,10 +19,10 @@ from hypsotile.queries import learning, overlays, overlays_sql, staging_sql, ste
 from hypsotile.queries.layers import restyle_map
 from hypsotile.queries.maps import build_map, update_map_incremental
 from hypsotile.queries.staging import tile_mosaic, void_fill
-from hypsotile.queries.workspace import file_granules, staged_granules
+from hypsotile.queries.workspace import Workspace, file_granules, logged_tiles, staged_granules
 from hypsotile.rasters.polygons import inside_spans
 from hypsotile.session import setting
-from hypsotile.sources.tables import HEIGHT_FILES, STAGED_GRANULES
+from hypsotile.sources.tables import HEIGHT_FILES, IMAGE_TILES, STAGED_GRANULES
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 
 
@@ -159,6 +159,18 @@ def test_two_passes_share_both_shuffles_of_hot_squares(
     assert len(re.findall(r"- Exchange hashpartitioning.*lane.*REPARTITION", plan)) == 2
 
 
+def test_an_upsert_shuffles_images_once_and_reads_no_stored_png(spark, sample_dir, capsys):
+    store = Workspace(spark).store()
+    store.create(logged_tiles(spark, sample_dir))
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        setting(spark, "spark.sql.maxMetadataStringLength", 1000),
+    ):
+        winners = puts.images_as_tiles(IMAGE_TILES.read(spark, sample_dir), GRID, store.tiles(z=8))
+        plan = final_plan(winners, capsys)
+    assert len(re.findall(r"\bExchange ", plan)) == 2 and "png:binary" not in plan
+
+
 def test_a_lookup_finds_its_cells_and_its_hot_keys_in_one_scan(spark, sample_dir, capsys):
     plan = final_plan(overlays.point_elevation_lookup(spark, sample_dir), capsys)
     assert re.search(r"ReusedExchange \[gx#\d+, gy#\d+, count#", plan)

@@ -1,5 +1,6 @@
 """Versioned tables, the tile store, and plain files."""
 
+import random
 from pathlib import Path
 
 import numpy as np
@@ -114,6 +115,40 @@ def test_writes_compact_the_table_and_its_changes_stay_known(table, monkeypatch)
     assert {name for (name,) in table.changed_keys(since=1).collect()} == set("abce")
 
 
+def test_any_sequence_of_writes_and_failures_leaves_what_a_dict_holds(table, monkeypatch):
+    monkeypatch.setattr(versioned, "MIN_WRITES_TO_COMPACT", 3)
+    chance, expected = random.Random(8), {}
+    steps = ["upsert"] * 6 + ["delete", "append", "fail"] * 3 + ["compact", "create"]
+    for value, step in enumerate(chance.sample(steps, len(steps))):
+        offered = dict.fromkeys(chance.sample("abcdefgh", 3), value)
+        if step == "append":
+            offered = {name: value for name in [*offered, f"n{value}"] if name not in expected}
+        if step == "fail":
+            with pytest.raises(PySparkException):
+                chance.choice([table.upsert, table.create])(table.spark.sql("select map() value"))
+        elif step == "compact":
+            table.compact()
+        else:
+            getattr(table, step)(rows(table, **offered))
+            kept = {} if step == "create" else {n: expected[n] for n in expected.keys() - offered}
+            expected = kept if step == "delete" else kept | offered
+        assert content(table.read()) == expected
+
+
+def test_a_read_that_an_upsert_overtakes_sees_each_key_once(table, monkeypatch):
+    table.create(rows(table, a=1))
+    last_marks = versioned._last_marks
+
+    def upsert_meanwhile(writes):
+        marks = last_marks(writes)
+        monkeypatch.undo()
+        table.upsert(rows(table, a=2))
+        return marks
+
+    monkeypatch.setattr(versioned, "_last_marks", upsert_meanwhile)
+    assert content(table.read()) == {"a": 1}
+
+
 def test_small_writes_do_not_rewrite_a_large_table(table, monkeypatch):
     monkeypatch.setattr(versioned, "MIN_WRITES_TO_COMPACT", 1)
     monkeypatch.setattr(versioned, "_SMALL_BYTES", 1000)

@@ -6,9 +6,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow.parquet as pq
 
-from hypsotile.queries import maps, overlays, steps, steps_sql, store
+from hypsotile.queries import maps, overlays, steps, steps_sql, store, store_sql
 from tests.support import pngs, stores
-from tests.support.compare import assert_rows, rows_of, run_sql
+from tests.support.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.support.stores import key_of, md5
 
 
@@ -17,6 +17,7 @@ def test_create_leaves_only_the_current_images(spark, data_dir):
     images = stores.current_images(data_dir).items()
     expected = [(key_of(tile), key_of(tile), md5(image["pixels"]), True) for tile, image in images]
     assert_rows(result.withColumn("png_bytes", result.png_bytes > 0), expected)
+    assert_matches_sql(result.drop("png_bytes"), store_sql.LOADED_TILES, data_dir)
 
 
 def test_encoded_images_decode_to_their_pixels(spark, data_dir):
@@ -35,7 +36,9 @@ def test_upsert_keeps_the_later_version_of_each_key(spark, data_dir):
             action = "replaced" if tile in held else "inserted"
             held[tile] = action, image["rendered_at"], md5(image["pixels"])
     expected = [(key_of(tile), *state) for tile, state in held.items()]
-    assert_rows(store.tile_store_upsert(spark, data_dir), expected)
+    result = store.tile_store_upsert(spark, data_dir)
+    assert_rows(result, expected)
+    assert_matches_sql(result.drop("rgb_md5"), store_sql.UPSERT_OUTCOMES, data_dir)
 
 
 def test_rerun_replaces_drawn_keys_and_keeps_the_others(spark, data_dir):
