@@ -79,10 +79,10 @@ GROUP BY ALL
 POINTS_TO_HEIGHT_FILES = f"""
 WITH reached AS (
     SELECT point_id, gx + dx AS cx, gy + dy AS cy, 25 - dx * dx - dy * dy AS weight,
-        floor((floor(2 * measured_elev) + 1) / 2)::BIGINT AS metres
+        try_cast(floor((floor(2 * measured_elev) + 1) / 2) AS BIGINT) AS metres
     FROM {POINTS}, range(-4, 5) AS eastward(dx), range(-4, 5) AS southward(dy)
-    WHERE valid AND measured_elev >= -500 AND measured_elev < 9000 AND weight > 0
-        AND cx BETWEEN 0 AND 360 * 121 - 1 AND cy BETWEEN 0 AND 181 * 121 - 1),
+    WHERE valid AND measured_elev >= -500 AND measured_elev < 9000 AND metres IS NOT NULL
+        AND weight > 0 AND cx BETWEEN 0 AND 360 * 121 - 1 AND cy BETWEEN 0 AND 181 * 121 - 1),
 means AS (
     SELECT cx, cy, sum(weight * (2 * (metres + 500) + 1)) // (2 * sum(weight)) - 500 AS v
     FROM reached GROUP BY ALL),
