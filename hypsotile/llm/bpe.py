@@ -6,7 +6,8 @@ piece of n bytes costs O(n log n). A task encodes each distinct piece of a slice
 the trees of all pieces of similar length together. Nothing is shuffled.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,11 @@ _NONE = (1 << 30) - 1
 # Large slices repeat more pieces, while small steps stay in the processor's cache.
 _SLICE_BYTES = 6 << 20
 _STEP_BYTES = 128 << 10
+# So few pieces merge faster one by one than by a round of NumPy calls for each merge.
+_FEW_PIECES = 4
+
+# The numbers of several trees, or of one.
+Trees = np.ndarray | int
 
 
 class Tokenizer:
@@ -47,7 +53,7 @@ class Tokenizer:
 
     Texts are plain text throughout: the strings of special tokens get no special ids. Each row is
     encoded on its own, so repeated rows agree and an empty table stays empty. A very long text
-    takes about 18 bytes of memory per character, and an unbroken megabyte of letters a minute.
+    takes about 18 bytes of memory per character, and an unbroken megabyte of letters seconds.
     """
 
     def __init__(
@@ -89,6 +95,7 @@ class MinTrees:
             children = nodes[:, 2 * first : 4 * first]
             nodes[:, first : 2 * first] = np.minimum(children[:, ::2], children[:, 1::2])
         self._nodes = nodes.ravel()
+        self._cells = memoryview(self._nodes)
         self._levels = np.arange(self._width.bit_length())[:, None]
 
     def minimum(self, trees: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,6 +111,20 @@ class MinTrees:
         values[1:] = self._nodes[path[:-1] ^ 1]
         self._nodes[path] = np.minimum.accumulate(values)
 
+    def minimum_of_one(self, tree: int) -> tuple[int, int]:
+        """Like `minimum`, for a single tree."""
+        return divmod(self._nodes.item(2 * self._width * tree + 1), 1 << 32)
+
+    def update_one(self, tree: int, position: int, rank: int) -> None:
+        """Like `update`, for a single tree. It stops at the first ancestor that stays as it is."""
+        nodes = self._cells[2 * self._width * tree :]
+        node, value = self._width + position, rank << 32 | position
+        while node and nodes[node] != value:
+            nodes[node] = value
+            if (sibling := nodes[node ^ 1]) < value:
+                value = sibling
+            node >>= 1
+
 
 class Codec:
     """The tables of a vocabulary, and the work on one slice of texts or ids."""
@@ -189,18 +210,28 @@ class Codec:
         before, after = (np.roll(places, shift, axis=1).ravel() for shift in (1, -1))
         tokens = parts.ravel()
         trees = MinTrees(self._rank(tokens, tokens[after]).reshape(parts.shape))
-        rows = np.arange(count)
-        while len(rows := rows[trees.minimum(rows)[0] != _NONE]):
-            merged, position = trees.minimum(rows)
-            origin = rows * width
+
+        def step(
+            rows: Trees, lowest: tuple, ring: Sequence, rank: Callable, update: Callable
+        ) -> None:
+            (merged, position), (tokens, before, after), origin = lowest, ring, rows * width
             left = origin + position
             previous, right = before[left], after[left]
             following = after[right]
             tokens[left], tokens[right] = merged, _NONE
             after[left], before[following] = following, left
-            trees.update(rows, right - origin, _NONE)
-            trees.update(rows, position, self._rank(merged, tokens[following]))
-            trees.update(rows, previous - origin, self._rank(tokens[previous], merged))
+            update(rows, right - origin, _NONE)
+            update(rows, position, rank(merged, tokens[following]))
+            update(rows, previous - origin, rank(tokens[previous], merged))
+
+        rows, ring = np.arange(count), (tokens, before, after)
+        while len(rows := rows[trees.minimum(rows)[0] != _NONE]) > _FEW_PIECES:
+            step(rows, trees.minimum(rows), ring, self._rank, trees.update)
+        cells = [*map(memoryview, ring)]
+        rank_one = lru_cache(1 << 16)(lambda left, right: int(self._rank(left, right)))
+        for row in rows.tolist():
+            while (lowest := trees.minimum_of_one(row))[0] != _NONE:
+                step(row, lowest, cells, rank_one, trees.update_one)
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = left << 32 | right

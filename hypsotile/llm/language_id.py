@@ -48,7 +48,7 @@ class LanguageModel:
         ``score`` is its posterior probability, and ties go to the first language. A text that is
         null or has no letter is ``und`` with score 0, as is any text if no language was learned.
         An empty table stays empty. A very long text is read in windows of bounded memory, but a
-        single word is never divided, and an unbroken megabyte of letters takes about half a minute.
+        single word is never divided, and an unbroken megabyte of letters takes several seconds.
         """
         model = docs.sparkSession.sparkContext.broadcast(self)
         predict = column_function(

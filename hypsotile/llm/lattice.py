@@ -1,5 +1,6 @@
 """All ways to cut words into the pieces of a vocabulary, and sums of probability over them."""
 
+import math
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
@@ -7,6 +8,9 @@ import numpy as np
 
 from hypsotile.llm.batches import offsets_of
 
+# So few words are finished faster edge by edge than by a round of NumPy calls for each byte.
+_FEW_WORDS = 4
+
 
 class PieceTrie:
     """The prefixes of a vocabulary's pieces. Every single byte must be a piece."""
@@ -87,6 +91,9 @@ class _Sweep:
         self._node_steps = offsets_of(np.bincount(node_depths)[1:])
         self._nodes, self._firsts = targets[firsts], firsts - self._edge_steps[node_depths - 1]
         self._count = max(sources.max(), targets.max()) + 1
+        crowded = np.count_nonzero(np.diff(self._node_steps) > _FEW_WORDS)
+        self._edge_steps = self._edge_steps[: crowded + 1]
+        self._last_targets = targets[self._edge_steps[-1] :].copy()
 
     def run(self, log_probs: np.ndarray) -> np.ndarray:
         """The log of the summed probability of all paths that lead to each node."""
@@ -95,4 +102,11 @@ class _Sweep:
             edges, nodes = slice(*edges), slice(*nodes)
             paths = sums.take(self._sources[edges]) + weights[edges]
             sums[self._nodes[nodes]] = np.logaddexp.reduceat(paths, self._firsts[nodes])
+        rest, cells, last = slice(self._edge_steps[-1], None), memoryview(sums), None
+        deepest = self._sources[rest], self._last_targets, weights[rest]
+        for source, target, weight in zip(*map(memoryview, deepest)):
+            path = cells[source] + weight
+            if target == last:
+                path = max(path, cells[target]) + math.log1p(math.exp(-abs(path - cells[target])))
+            cells[target], last = path, target
         return sums

@@ -45,6 +45,11 @@ def test_ties_and_odd_ranks_are_merged_as_tiktoken_does(tokens, texts):
     assert Codec(ranks).encode(pa.array(texts)).to_pylist() == expected
 
 
+def test_many_pieces_and_one_long_run_are_merged_alike():
+    texts = [" ".join("".join(words(n, 3 + n % 9)) for n in range(200)), "a" * 100_001]
+    assert CODEC.encode(pa.array(texts)).to_pylist() == [*map(encode, texts)]
+
+
 def test_every_code_point_is_split_as_tiktoken_splits_it():
     points = (point for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000)
     # A contraction is a piece of its own after a letter or digit, but not after a symbol.

@@ -35,7 +35,7 @@ def segmentations(word: bytes) -> Iterator[list[int]]:
 
 
 @settings(deadline=None, max_examples=50)
-@given(st.lists(st.text("abé", min_size=1, max_size=6), min_size=1, max_size=4))
+@given(st.lists(st.text("abé", min_size=1, max_size=6), min_size=1, max_size=12))
 def test_the_lattice_sums_over_all_segmentations(words):
     probs = np.random.default_rng(1).uniform(0.01, 0.5, len(PIECES))
     weights = np.arange(1, len(words) + 1)
