@@ -5,7 +5,7 @@ All but the last return the columns that they were given, whatever their names.
 whole however long they are, ids may be null, and an empty table stays empty.
 
 Line dedup comes before near dedup, and takes the shared lines out of a near copy. So SimHash is
-left with the copies whose lines were joined or broken differently, or edited all through.
+left mainly with the copies whose lines were joined or broken differently.
 """
 
 import argparse
