@@ -25,6 +25,7 @@ from hypsotile.sources.parquet import save_interim
 # Up to this many pairs of ids are broadcast, at 17 bytes each. More are joined.
 MAX_BROADCAST_PAIRS = 4_000_000
 
+_TEXT_BYTES = 5 << 19
 _SLICE_BYTES = 2 << 20
 _ROW_GROUP_BYTES = 4 << 20
 _PAIR = ["a_id", "b_id"]
@@ -58,7 +59,7 @@ class AlignedCorpus:
 
         texts = docs.select("doc_id", plain_text().alias("text"))
         parts = StructType.fromDDL("parts array<struct<a: array<int>, b: array<int>>>")
-        encoded = map_slices(texts, encode, StructType([texts.schema[0], *parts]))
+        encoded = map_slices(texts, encode, StructType([texts.schema[0], *parts]), _TEXT_BYTES)
         numbered = encoded.withColumn("row", F.monotonically_increasing_id())
         self.tokens = save_interim(numbered, {"parquet.block.size": _ROW_GROUP_BYTES})
 

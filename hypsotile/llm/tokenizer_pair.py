@@ -1,13 +1,14 @@
 """Encode texts with two published tokenizers at once.
 
-Neither of them makes a token that runs from a visible character into a space or a line feed. So
-texts are cut into words there, and a worker hands the libraries only words that it has not seen.
+Texts are cut into words where no token of either can cross, before white space and punctuation. A
+worker hands the libraries only the few words that it has not seen lately.
 """
 
 import os
 import sys
+from collections.abc import Iterable
 from functools import cached_property, lru_cache
-from itertools import batched
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from hypsotile.llm.batches import SLICE_BYTES, as_lists, offsets_of, ranges, run_sums, slices
+from hypsotile.llm.batches import as_lists, offsets_of, ranges, run_sums, slices
 from hypsotile.llm.vocabulary import vocabulary_file
 
 BYTE_LEVEL = "byte_bpe_50k.json"
@@ -23,9 +24,12 @@ SENTENCE_PIECE = "piece_bpe_32k.model"
 SIDES = ("a", "b")
 
 WORDS_PER_PART = 1 << 15
-REMEMBERED_WORDS = 1 << 18
+REMEMBERED_BYTES = 40 << 20
 
 _WORDS_PER_CALL = 256
+_LOOKUP_BYTES = 4 << 20
+# A splits a text from one of these on in the same way, whatever visible character came before.
+_OPENERS = list(b" \n.,;:!?")
 # A text that shows whether a tokenizer alters case, accents or white space.
 _PROBE = "It's  12 cafés,\n\n\tno ﬁne \n one's\nat "
 
@@ -41,8 +45,10 @@ class TokenizerPair:
         self._a_file = vocabulary_file(a_path, BYTE_LEVEL).read_bytes()
         self._b_file = vocabulary_file(b_path, SENTENCE_PIECE).read_bytes()
         self._seen: pa.StructArray | None = None
+        self._recalls = np.zeros(0, np.int32)
         a, b = self._libraries
         self.spellings = {"a": _byte_level_spellings(a), "b": _piece_spellings(b)}
+        self._separable = _separable_bytes(self.spellings.values())
         self._check_word_borders()
 
     def __getstate__(self) -> dict:
@@ -56,8 +62,8 @@ class TokenizerPair:
         tokens of either side do not spell it.
         """
         spaced = pc.binary_join_element_wise(" ", texts.cast(pa.string()), "")
-        words, n_words = _cut_into_words(spaced)
-        coded = pa.concat_arrays([self._look_up(some) for some in slices(words, SLICE_BYTES)])
+        words, n_words = _cut_into_words(spaced, self._separable)
+        coded = pa.concat_arrays([self._look_up(some) for some in slices(words, _LOOKUP_BYTES)])
         misspelt = run_sums(coded.field("misspelt").to_numpy(zero_copy_only=False), n_words)
         usable = (misspelt == 0) & (pc.binary_length(spaced).to_numpy() > 1)
 
@@ -80,7 +86,7 @@ class TokenizerPair:
         return a, SentencePieceProcessor(model_proto=self._b_file)
 
     def _look_up(self, words: pa.Array) -> pa.StructArray:
-        """The ids of each word. When too many are remembered, only the latest ones stay."""
+        """The ids of each word. When too many are remembered, the less useful half is forgotten."""
         coded = words.dictionary_encode()
         seen = self._encode_words(words[:0]) if self._seen is None else self._seen
         # Probing with the remembered words keeps the hash table as small as the slice.
@@ -90,10 +96,15 @@ class TokenizerPair:
         new = np.flatnonzero(places < 0)
         places[new] = len(seen) + np.arange(len(new))
         seen = pa.concat_arrays([seen, self._encode_words(coded.dictionary.take(new))])
-        used = seen.take(places)
-        self._seen = seen if len(seen) <= REMEMBERED_WORDS else used
+        recalls = np.pad(self._recalls + (recalled >= 0), (0, len(new)))
+        if seen.nbytes > REMEMBERED_BYTES:
+            kept = np.argsort(-recalls, kind="stable")[: len(seen) // 2]
+            self._seen, self._recalls = seen.take(kept), recalls[kept] // 2
+        else:
+            self._seen, self._recalls = seen, recalls
         names = [*SIDES, "misspelt"]
-        return pa.StructArray.from_arrays([*map(used.field, names)], names).take(coded.indices)
+        used = pa.StructArray.from_arrays([*map(seen.field, names)], names).take(places)
+        return used.take(coded.indices)
 
     def _encode_words(self, words: pa.Array) -> pa.StructArray:
         a, b = self._libraries
@@ -113,19 +124,27 @@ class TokenizerPair:
     def _check_word_borders(self) -> None:
         a, b = self._libraries
         whole = {"a": a.encode(f" {_PROBE}", add_special_tokens=False).ids, "b": b.encode(_PROBE)}
-        tokens = pa.chunked_array(self.spellings.values())
-        spanning = pc.any(pc.match_substring_regex(tokens, r"[!-~][ \n]")).as_py()
-        if spanning or self.encode(pa.array([_PROBE])).to_pylist() != [[whole]]:
+        if self.encode(pa.array([_PROBE])).to_pylist() != [[whole]]:
             raise ValueError("both tokenizers must keep texts as they are, and end tokens at words")
 
 
-def _cut_into_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
-    """Cut before each space or line feed that follows no white space, and count per text."""
+def _separable_bytes(vocabularies: Iterable[pa.BinaryArray]) -> np.ndarray:
+    """For each two bytes, whether the second opens a word and no token has them side by side."""
+    tokens = (token for spellings in vocabularies for token in spellings.to_pylist())
+    separable = np.zeros((256, 256), bool)
+    separable[:, _OPENERS] = True
+    separable[*zip(*{pair for token in tokens for pair in pairwise(token)})] = False
+    return separable
+
+
+def _cut_into_words(texts: pa.Array, separable: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Cut between separable bytes, but never after white space, and count the words per text."""
     origins = offsets_of(pc.binary_length(texts).to_numpy())
     buffer = texts.buffers()[2]
     content = np.frombuffer(buffer, np.uint8, origins[-1])
-    is_cut = np.append((content == ord(" ")) | (content == ord("\n")), True)
-    cuts = np.flatnonzero(is_cut[:-1])
+    cuts = np.flatnonzero(content <= max(_OPENERS))
+    is_cut = np.zeros(len(content) + 1, bool)
+    is_cut[cuts] = separable[content[cuts - 1], content[cuts]]
     tails = np.zeros(len(cuts), np.int32)
     for size, spaces in enumerate(_white_space(), 1):
         tails |= content.take(cuts - size, mode="clip").astype(np.int32) << 8 * (size - 1)

@@ -21,7 +21,7 @@ from tests.support.compare import assert_rows
 
 # Made up to meet every kind of border between words, and text that B cannot spell.
 FRAGMENTS = [
-    *" \n\t\r\x0b\x1c\x85\xa0᠎  　\0aZ9.'é…日😀▁�",
+    *" \n\t\r\x0b\x1c\x85\xa0᠎  　\0aZ9.,;:!?)'é…日😀▁�",
     *["  ", "'s", "the", "<s>", "</s>", "<unk>", "<0x41>", "<|endoftext|>"],
 ]
 DOCS = [
@@ -97,7 +97,7 @@ def test_spellings_are_the_bytes_of_the_tokens():
     assert [spellings("b")[b.piece_to_id(t)] for t in ("▁the", "<0xF0>")] == [b" the", b"\xf0"]
 
 
-@settings(deadline=None, max_examples=300)
+@settings(deadline=None, max_examples=1000)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1))
 def test_encoding_word_by_word_equals_encoding_whole_texts(texts):
     for text, parts in zip(texts, pair().encode(pa.array(texts)).to_pylist()):
@@ -106,7 +106,7 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(texts):
 
 
 def test_forgetting_words_changes_no_id(monkeypatch):
-    monkeypatch.setattr(tokenizer_pair, "REMEMBERED_WORDS", 150)
+    monkeypatch.setattr(tokenizer_pair, "REMEMBERED_BYTES", 5000)
     for text in (prose(seed % 4, 100) for seed in range(8)):
         [[part]] = pair().encode(pa.array([text])).to_pylist()
         assert (part["a"], part["b"]) == encode_whole(text)
