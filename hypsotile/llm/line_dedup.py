@@ -111,7 +111,6 @@ def _windows(lines: DataFrame, edits: int) -> DataFrame:
     for n in range(edits):
         start = f"line as window_{n}", f"0L as cell_{n}", f"explode(array(0, 1)) as slack_{n}"
         whole = whole.selectExpr("*", *start)
-    whole = whole.where(_size(0, edits) >= 0)
     # With one part more than edits, some part is left as context.
     windows = save_interim(_first_copies(_shared(_cut(whole, F.lit(edits + 1), edits), edits)))
 
@@ -144,7 +143,7 @@ def _cut(windows: DataFrame, parts: Column, edits: int) -> DataFrame:
     windows = windows.withColumn("parts", parts.cast("int"))
     for n in range(edits):
         lowest = f"if(cell_{n} = cell_{n - 1}, part_{n - 1}, 0)" if n else "0"
-        windows = windows.withColumn(f"size_{n}", _size(n, edits))
+        windows = windows.withColumn(f"size_{n}", F.greatest(_size(n, edits), F.lit(0)))
         windows = windows.withColumn(f"part_{n}", F.expr(f"explode(sequence({lowest}, parts - 1))"))
 
     def border(n: int, part: str) -> Column:
@@ -178,7 +177,8 @@ def _cut(windows: DataFrame, parts: Column, edits: int) -> DataFrame:
 def _shared(windows: DataFrame, edits: int) -> DataFrame:
     """The rows whose context occurs in lines that differ in every window, one of little slack."""
     slack = sum(F.col(f"slack_{n}") for n in range(edits))
-    differing = (varies(F.xxhash64(f"window_{n}")) for n in range(edits))
+    # A single window differs wherever the lines do, and its hash need not be shuffled.
+    differing = (varies(F.xxhash64(f"window_{n}")) for n in range(edits) if edits > 1)
     promising = reduce(and_, differing, varies("line_hash") & (F.min(slack) <= edits // 2))
     return in_groups_having(windows, "context", "place", promising)
 
