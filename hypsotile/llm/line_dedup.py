@@ -105,17 +105,20 @@ def _windows(lines: DataFrame, edits: int) -> DataFrame:
     independent hashes of all that lies around them.
 
     On the way, edit n lies in ``window_n``, and edits with an equal ``cell_n`` share that window.
-    ``slack_n`` is 1 if the edit deletes a character of this line, which its partner lacks.
+    ``slack_n`` is 1 if the edit deletes a character of this line, which its partner lacks, and
+    ``size_n`` counts the window's other characters.
     """
-    whole = lines.withColumns({"context": F.xxhash64(F.lit(edits)), "check": F.lit(1).cast("long")})
+    whole = lines.selectExpr("*", f"{edits}L as context", "0L as check", "length(line) as length")
     for n in range(edits):
         start = f"line as window_{n}", f"0L as cell_{n}", f"explode(array(0, 1)) as slack_{n}"
         whole = whole.selectExpr("*", *start)
+    size = F.greatest(F.col("length") - _slack(edits), F.lit(0)).cast("long")
+    whole = whole.withColumns({f"size_{n}": size for n in range(edits)})
     # With one part more than edits, some part is left as context.
     windows = save_interim(_first_copies(_shared(_cut(whole, F.lit(edits + 1), edits), edits)))
 
     limit = max(2, round(_FAN_OUT ** (1 / edits)))
-    width = F.array_max(F.array(*(_size(n, edits) for n in range(edits))))
+    width = F.array_max(F.array(*(f"size_{n}" for n in range(edits))))
     narrow = [windows.where(width <= limit)]
     while not (wide := windows.where(width > limit)).isEmpty():
         parts = F.least(F.ceil(width / limit), F.lit(limit))
@@ -127,15 +130,8 @@ def _windows(lines: DataFrame, edits: int) -> DataFrame:
     return found.select("place", "line_hash", "context", "check", window)
 
 
-def _size(n: int, edits: int) -> Column:
-    """The characters of an edit's window that have a counterpart in the partner's."""
-    return (F.length(f"window_{n}") - _slack(n, edits, "true")).cast("long")
-
-
-def _slack(n: int, edits: int, condition: str) -> Column:
-    """The slack of the edits that share a window with edit n and meet a condition on ``{m}``."""
-    chosen = (f"cell_{m} = cell_{n} and {condition.format(m=m)}" for m in range(edits))
-    return F.expr(" + ".join(f"if({each}, slack_{m}, 0)" for m, each in enumerate(chosen)))
+def _slack(edits: int) -> Column:
+    return sum(F.col(f"slack_{n}") for n in range(edits))
 
 
 def _cut(windows: DataFrame, parts: Column, edits: int) -> DataFrame:
@@ -143,28 +139,30 @@ def _cut(windows: DataFrame, parts: Column, edits: int) -> DataFrame:
     windows = windows.withColumn("parts", parts.cast("int"))
     for n in range(edits):
         lowest = f"if(cell_{n} = cell_{n - 1}, part_{n - 1}, 0)" if n else "0"
-        windows = windows.withColumn(f"size_{n}", F.greatest(_size(n, edits), F.lit(0)))
         windows = windows.withColumn(f"part_{n}", F.expr(f"explode(sequence({lowest}, parts - 1))"))
 
     def border(n: int, part: str) -> Column:
-        shift = _slack(n, edits, "part_{m} < " + part)
-        return F.expr(f"int(size_{n} * ({part}) div parts)") + shift
+        earlier = (f"int(cell_{m} = cell_{n} and part_{m} < {part})" for m in range(edits))
+        shifts = (f"slack_{m} * {is_earlier}" for m, is_earlier in enumerate(earlier))
+        return F.expr(" + ".join([f"int(size_{n} * ({part}) div parts)", *shifts]))
 
     narrowed, around = [], []
     for n in range(edits):
         text, start, end = f"window_{n}", border(n, f"part_{n}"), border(n, f"part_{n} + 1")
-        before, after = F.substr(text, F.lit(1), start), F.substr(text, end + 1)
+        before = F.substr(text, F.lit(1), start)
+        after = F.when(F.expr(f"part_{n} + 1 < parts"), F.substr(text, end + 1)).otherwise("")
+        narrowed += [
+            _between(F.col(text), before, after).alias(text),
+            F.expr(f"size_{n} * (part_{n} + 1) div parts - size_{n} * part_{n} div parts size_{n}"),
+            F.expr(f"cell_{n} * parts + part_{n} as cell_{n}"),
+            f"slack_{n}",
+        ]
         if n:
             taken = F.when(F.expr(f"cell_{n} = cell_{n - 1}"), border(n - 1, f"part_{n - 1} + 1"))
             before = F.substr(before, taken.otherwise(0) + 1)
         if n + 1 < edits:
             after = F.when(F.expr(f"cell_{n} = cell_{n + 1}"), "").otherwise(after)
         around += [f"size_{n}", f"part_{n}", before, after]
-        narrowed += [
-            F.substr(text, start + 1, end - start).alias(text),
-            F.expr(f"cell_{n} * parts + part_{n} as cell_{n}"),
-            f"slack_{n}",
-        ]
     return windows.select(
         "place",
         "line_hash",
@@ -174,12 +172,17 @@ def _cut(windows: DataFrame, parts: Column, edits: int) -> DataFrame:
     )
 
 
+def _between(text: Column, before: Column, after: Column) -> Column:
+    """A text without its two ends. Bytes are cut, since counting characters means a scan."""
+    first, last = F.octet_length(before), F.octet_length(text) - F.octet_length(after)
+    return F.substr(text.cast("binary"), first + 1, last - first).cast("string")
+
+
 def _shared(windows: DataFrame, edits: int) -> DataFrame:
     """The rows whose context occurs in lines that differ in every window, one of little slack."""
-    slack = sum(F.col(f"slack_{n}") for n in range(edits))
     # A single window differs wherever the lines do, and its hash need not be shuffled.
     differing = (varies(F.xxhash64(f"window_{n}")) for n in range(edits) if edits > 1)
-    promising = reduce(and_, differing, varies("line_hash") & (F.min(slack) <= edits // 2))
+    promising = reduce(and_, differing, varies("line_hash") & (F.min(_slack(edits)) <= edits // 2))
     return in_groups_having(windows, "context", "place", promising)
 
 
