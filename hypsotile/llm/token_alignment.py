@@ -9,6 +9,7 @@ ids are shuffled, and never texts or tokens.
 
 from collections.abc import Callable, Iterator, Mapping
 from functools import cached_property, lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hypsotile.llm.batches import as_lists, map_slices, offsets_of, plain_text, run_sums, slices
+from hypsotile.llm.batches import (
+    SLICE_BYTES,
+    as_lists,
+    map_slices,
+    offsets_of,
+    plain_text,
+    run_sums,
+    slices,
+)
 from hypsotile.llm.tokenizer_pair import SIDES, TokenizerPair
 from hypsotile.operators.skew import salted_join
 from hypsotile.sources.parquet import save_interim
@@ -26,7 +35,6 @@ from hypsotile.sources.parquet import save_interim
 MAX_BROADCAST_PAIRS = 4_000_000
 
 _TEXT_BYTES = 5 << 19
-_SLICE_BYTES = 2 << 20
 _ROW_GROUP_BYTES = 4 << 20
 _PAIR = ["a_id", "b_id"]
 _SIZES = ("n_a", "n_b", "n_groups", "n_links")
@@ -41,27 +49,28 @@ Scorer = Callable[[pa.Table], Mapping[str, np.ndarray]]
 class AlignedCorpus:
     """The whole texts of some documents, encoded once by both tokenizers.
 
-    ``tokens`` has each row's ``doc_id`` and the ``parts`` of `TokenizerPair.encode`. Texts that are
-    null or empty, or that either side does not spell exactly, have no tokens. Repeated rows count
-    each time, ids may be null, other columns are ignored, and an empty table gives empty results.
-    A very long text is aligned part by part, and takes about 20 bytes of memory per byte.
+    Texts that are null or empty, or that either side does not spell exactly, have no tokens.
+    Repeated rows count each time, ids may be null, other columns are ignored, and an empty table
+    gives empty results. A very long text is aligned part by part, and takes about 20 bytes of
+    memory per byte.
     """
 
     def __init__(self, docs: DataFrame, tokenizers: TokenizerPair) -> None:
-        self._lengths = {
+        self._lengths = lengths = {
             side: pc.binary_length(spellings).cast(pa.int64())
             for side, spellings in tokenizers.spellings.items()
         }
         shared = docs.sparkSession.sparkContext.broadcast(tokenizers)
 
         def encode(rows: pa.RecordBatch) -> dict:
-            return {"doc_id": rows["doc_id"], "parts": shared.value.encode(rows["text"])}
+            parts = shared.value.encode(rows["text"])
+            return {"doc_id": rows["doc_id"], "parts": _pack(parts, lengths)}
 
         texts = docs.select("doc_id", plain_text().alias("text"))
-        parts = StructType.fromDDL("parts array<struct<a: array<int>, b: array<int>>>")
+        parts = StructType.fromDDL("parts array<struct<a: binary, b: binary>>")
         encoded = map_slices(texts, encode, StructType([texts.schema[0], *parts]), _TEXT_BYTES)
         numbered = encoded.withColumn("row", F.monotonically_increasing_id())
-        self.tokens = save_interim(numbered, {"parquet.block.size": _ROW_GROUP_BYTES})
+        self._tokens = save_interim(numbered, {"parquet.block.size": _ROW_GROUP_BYTES})
 
     @cached_property
     def link_counts(self) -> DataFrame:
@@ -72,10 +81,10 @@ class AlignedCorpus:
         lengths = self._lengths
 
         def count(parts: pa.RecordBatch) -> dict:
-            return Alignment(parts, lengths).count_links(_PAIR)
+            return _align(parts, lengths).count_links(_PAIR)
 
         schema = "a_id int, b_id int, count_all bigint"
-        partial = map_slices(self.tokens.select(F.inline("parts")), count, schema, _SLICE_BYTES)
+        partial = map_slices(self._tokens.select(F.inline("parts")), count, schema)
         counts = partial.groupBy(*_PAIR).agg(F.sum("count_all").alias("count"))
         # A B id has at most as many partners as A has ids.
         highest = F.max("count").over(Window.partitionBy("b_id"))
@@ -98,8 +107,8 @@ class AlignedCorpus:
         lengths, totals = self._lengths, (*_SIZES, *(_SCORES if score else ()))
 
         def measure_parts(parts: pa.RecordBatch) -> Iterator[pa.Table]:
-            for some in slices(parts, _SLICE_BYTES):
-                aligned = Alignment(some, lengths)
+            for some in slices(parts, SLICE_BYTES):
+                aligned = _align(some, lengths)
                 scores = score(aligned.links) if score else {}
                 yield pa.table({**aligned.sizes(), **scores, "groups": aligned.spell()})
 
@@ -115,14 +124,14 @@ class AlignedCorpus:
                 "groups": pc.binary_join(spelled, ";"),
             }
 
-        added = ", ".join(f"{name} bigint" for name in ("row", *totals))
-        schema = StructType([self.tokens.schema[0], *StructType.fromDDL(f"{added}, groups string")])
-        return map_slices(self.tokens, measure, schema, _SLICE_BYTES)
+        added = ", ".join([*(f"{name} bigint" for name in ("row", *totals)), "groups string"])
+        schema = StructType([self._tokens.schema["doc_id"], *StructType.fromDDL(added)])
+        return map_slices(self._tokens, measure, schema)
 
     def _broadcast_scorer(self) -> Scorer:
         counts = self.link_counts.toArrow().sort_by([(name, "ascending") for name in _PAIR])
         columns = _pair_keys(counts), counts["best"], counts["count"]
-        shared = self.tokens.sparkSession.sparkContext.broadcast([c.to_numpy() for c in columns])
+        shared = self._tokens.sparkSession.sparkContext.broadcast([c.to_numpy() for c in columns])
 
         def score(links: pa.Table) -> dict:
             keys, *values = shared.value
@@ -140,11 +149,11 @@ class AlignedCorpus:
         lengths = self._lengths
 
         def count(parts: pa.RecordBatch) -> dict:
-            counted = Alignment(parts, lengths).count_links(["document", *_PAIR])
+            counted = _align(parts, lengths).count_links(["document", *_PAIR])
             return {**counted, "row": parts["row"].take(counted["document"])}
 
         schema = "row bigint, a_id int, b_id int, count_all bigint"
-        held = map_slices(self.tokens.select("row", F.inline("parts")), count, schema, _SLICE_BYTES)
+        held = map_slices(self._tokens.select("row", F.inline("parts")), count, schema)
         joined = salted_join(held, self.link_counts, _PAIR, "row", counts=self.link_counts)
         return joined.groupBy("row").agg(
             F.sum(F.when(F.col("best"), F.col("count_all"))).alias("n_best"),
@@ -157,18 +166,22 @@ class Alignment:
 
     def __init__(self, documents: pa.RecordBatch, lengths: Lengths) -> None:
         self._a, self._b = (_Tokens(documents[side], lengths[side]) for side in SIDES)
-        closing = self._a.ends("a").join(
-            self._b.ends("b"), ["document", "end"], join_type="inner", use_threads=False
-        )
-        self._a_closes, self._b_closes = self._a.mask(closing["a"]), self._b.mask(closing["b"])
+
+    @cached_property
+    def closers(self) -> tuple[np.ndarray, np.ndarray]:
+        """For either side, whether each token is the last of its group."""
+        a, b, keys = self._a, self._b, ["document", "end"]
+        closing = a.ends("a").join(b.ends("b"), keys, join_type="inner", use_threads=False)
+        return a.mask(closing["a"]), b.mask(closing["b"])
 
     @cached_property
     def links(self) -> pa.Table:
         """``document``, ``a_id`` and ``b_id`` of each link. An overlap ends where a token does."""
-        a, b, inner = self._a, self._b, pa.array(~self._b_closes)
-        at_a_ends = a.documents, a.ids, b.ids_at(a.last_bytes)
-        documents, last_bytes, ids = (c.filter(inner) for c in (b.documents, b.last_bytes, b.ids))
-        at_other_b_ends = documents, a.ids_at(last_bytes), ids
+        a, b = self._a, self._b
+        at_a_ends = a.documents, a.ids, b.ids.take(b.holders(a.last_bytes))
+        holders = a.holders(b.last_bytes)
+        inner = pc.not_equal(a.last_bytes.take(holders), b.last_bytes)
+        at_other_b_ends = (each.filter(inner) for each in (b.documents, a.ids.take(holders), b.ids))
         columns = map(pa.chunked_array, zip(at_a_ends, at_other_b_ends))
         return pa.table(list(columns), ["document", *_PAIR])
 
@@ -180,18 +193,18 @@ class Alignment:
     def sizes(self) -> dict[str, np.ndarray]:
         """Each document's tokens on either side, groups and links."""
         n_a, n_b = self._a.counts, self._b.counts
-        n_groups = run_sums(self._a_closes, n_a)
+        n_groups = run_sums(self.closers[0], n_a)
         return dict(zip(_SIZES, (n_a, n_b, n_groups, n_a + n_b - n_groups)))
 
     def spell(self) -> pa.StringArray:
         """Each document's groups as text."""
-        a, b = self._a, self._b
-        a_ends, b_ends = np.flatnonzero(self._a_closes) + 1, np.flatnonzero(self._b_closes) + 1
+        a, b, (a_closes, b_closes) = self._a, self._b, self.closers
+        a_ends, b_ends = np.flatnonzero(a_closes) + 1, np.flatnonzero(b_closes) + 1
         runs = np.diff(np.column_stack((a_ends, b_ends)), axis=0, prepend=0).ravel()
         from_a = np.tile([True, False], len(a_ends)).repeat(runs)
         codes = np.empty(len(from_a), np.int32)
-        codes[from_a] = len(_SEPARATORS) * a.ids.to_numpy() + self._a_closes
-        codes[~from_a] = len(_SEPARATORS) * b.ids.to_numpy() + 2 * self._b_closes
+        codes[np.flatnonzero(from_a)] = len(_SEPARATORS) * a.ids.to_numpy() + a_closes
+        codes[np.flatnonzero(~from_a)] = len(_SEPARATORS) * b.ids.to_numpy() + 2 * b_closes
         numerals = _numerals(max(a.vocabulary_size, b.vocabulary_size)).take(codes)
         texts = pc.binary_join(as_lists(numerals, offsets_of(a.counts + b.counts)), "")
         return pc.ascii_rtrim(texts, _SEPARATORS)
@@ -221,11 +234,36 @@ class _Tokens:
         chosen[numbers.to_numpy()] = True
         return chosen
 
-    def ids_at(self, places: pa.Array) -> pa.Array:
-        """The ids of the tokens that hold some bytes."""
+    def holders(self, places: pa.Array) -> pa.Array:
+        """The numbers of the tokens that hold some bytes."""
         content = pa.nulls(self._offsets[-1].as_py())
-        holders = pc.list_parent_indices(pa.LargeListArray.from_arrays(self._offsets, content))
-        return self.ids.take(holders.take(places))
+        tokens = pa.LargeListArray.from_arrays(self._offsets, content)
+        return pc.list_parent_indices(tokens).take(places)
+
+
+def _pack(parts: pa.ListArray, lengths: Lengths) -> pa.ListArray:
+    """Turn lists of ids into bytes, which Spark moves as a block and not number by number."""
+
+    def packed(ids: pa.ListArray) -> pa.Array:
+        flat = ids.flatten().to_numpy().astype(_id_type(lengths))
+        offsets = offsets_of(ids.value_lengths().to_numpy()).tolist()
+        return pa.array([flat[slice(*ends)].tobytes() for ends in pairwise(offsets)], pa.binary())
+
+    sides = pa.StructArray.from_arrays([packed(parts.values.field(side)) for side in SIDES], SIDES)
+    return as_lists(sides, parts.offsets)
+
+
+def _align(parts: pa.RecordBatch, lengths: Lengths) -> Alignment:
+    def unpacked(packed: pa.Array) -> pa.ListArray:
+        ids = np.frombuffer(b"".join(packed.to_pylist()), _id_type(lengths))
+        sizes = pc.binary_length(packed).to_numpy() // ids.itemsize
+        return as_lists(ids.astype(np.int32), offsets_of(sizes))
+
+    return Alignment(pa.record_batch({side: unpacked(parts[side]) for side in SIDES}), lengths)
+
+
+def _id_type(lengths: Lengths) -> np.dtype:
+    return np.min_scalar_type(max(map(len, lengths.values()))).newbyteorder("<")
 
 
 def _pair_keys(pairs: pa.Table) -> pa.ChunkedArray:
