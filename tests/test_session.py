@@ -23,6 +23,13 @@ def test_a_scope_removes_only_the_scratch_paths_taken_in_it(spark):
     assert kept.exists() and not interim.exists()
 
 
+def test_a_scope_covers_actions_that_run_together(spark):
+    with scratch_scope(spark):
+        (path,) = run_together(spark, lambda: scratch_path(spark, "interim"))
+        Folder(spark.sparkContext, path).create()
+    assert not Folder(spark.sparkContext, path).exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
