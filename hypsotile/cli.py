@@ -76,14 +76,19 @@ def _create_store(spark: SparkSession, options: Options) -> None:
     """Drop a tile store and create it anew, empty or loaded with rendered images."""
     if options.images:
         images = IMAGE_TILES.read_path(spark, options.images)
-        maintenance.bulk_load(spark, images, options.store, _grid(options))
+        store = maintenance.bulk_load(spark, images, options.store, _grid(options))
     else:
-        maintenance.create_store(spark, options.store, _grid(options))
+        store = maintenance.create_store(spark, options.store, _grid(options))
+    if options.parents:
+        maps.refresh_parents(store)
 
 
 def _upsert(spark: SparkSession, options: Options) -> None:
     """Merge a table of rendered images into a tile store. The latest version of a tile wins."""
-    maintenance.upsert_images(IMAGE_TILES.read_path(spark, options.images), _store(spark, options))
+    store = _store(spark, options)
+    maintenance.upsert_images(IMAGE_TILES.read_path(spark, options.images), store)
+    if options.parents:
+        maps.refresh_parents(store)
 
 
 def _repair(spark: SparkSession, options: Options) -> None:
@@ -144,14 +149,15 @@ def _query(spark: SparkSession, options: Options) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    groups = (argparse.ArgumentParser(add_help=False) for _ in range(5))
-    sizes, decoding, drawing, streaming, naming = groups
+    groups = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    sizes, decoding, drawing, loading, streaming, naming = groups
     sizes.add_argument("--granule-side", type=int, default=FULL_GRID.granule_side)
     sizes.add_argument("--image-side", type=int, default=FULL_GRID.image_side)
     sizes.add_argument("--base-zoom", type=int, default=FULL_GRID.base_zoom)
     decoding.add_argument("--clamp", action="store_true", help="bring heights into 0..255")
     decoding.add_argument("--strict", action="store_true", help="turn away wrong-sized files")
     drawing.add_argument("--layers", nargs="+", choices=STANDARD_LAYERS, default=[TERRAIN.name])
+    loading.add_argument("--parents", action="store_true", help="redraw the zooms above new tiles")
     streaming.add_argument("--interval", help="keep running, for example '1 minute' apart")
     streaming.add_argument("--files-per-batch", type=int, default=1000)
     naming.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
@@ -177,9 +183,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_files_to_map, "landing staging store", sizes, drawing)
     command(_update, "landing staging store", sizes, decoding, drawing)
     command(_withdraw, "paths staging store", sizes, drawing)
-    create = command(_create_store, "store", sizes)
+    create = command(_create_store, "store", sizes, loading)
     create.add_argument("--images", help="a table of rendered images to load")
-    command(_upsert, "images store", sizes)
+    command(_upsert, "images store", sizes, loading)
     command(_repair, "store", sizes, drawing)
     command(_roll_back, "log store moment", sizes)
     command(_compact, "store", sizes)

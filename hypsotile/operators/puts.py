@@ -46,18 +46,26 @@ def current_images(images: DataFrame, grid: Grid) -> DataFrame:
     return latest(images.where(image_fault(grid).isNull()), ADDRESS, ["rendered_at", "render_id"])
 
 
-def unless_older(offered: DataFrame, held: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The offered rows, except those whose address is held in a version later in ``order``."""
-    rivals = held.select(*ADDRESS, F.struct(*order).alias("rival"))
+def unless_held(
+    offered: DataFrame, held: DataFrame, order: Sequence[str], identity: str
+) -> DataFrame:
+    """The offered rows, except those whose address is held in the same version or a later one.
+
+    Of two versions that tie in ``order`` but differ in ``identity``, the offered one wins.
+    """
+    own, rival = F.struct(*order), F.col("rival")
+    rivals = held.select(*ADDRESS, own.alias("rival"), F.col(identity).alias("rival_id"))
+    needless = (own < rival) | ((own == rival) & (F.col(identity) == F.col("rival_id")))
     compared = offered.join(rivals, ADDRESS, "left")
-    return compared.where(F.isnull("rival") | (F.struct(*order) >= F.col("rival"))).drop("rival")
+    return compared.where(~needless.eqNullSafe(True)).drop("rival", "rival_id")
 
 
 def images_as_tiles(images: DataFrame, grid: Grid, held: DataFrame | None = None) -> DataFrame:
     """The current images as terrain tiles, whose ``put_at`` is the time they were drawn.
 
-    Images that are older than a ``held`` tile of their address are left out.
+    Images that a ``held`` tile shows already, or that are older than it, are left out.
     """
     layer, put_at = F.lit(TERRAIN.name).alias("layer"), F.col("rendered_at").alias("put_at")
-    current = current_images(images, grid).select(layer, *ADDRESS, put_at, "rgb")
-    return encode_images(unless_older(current, held, ["put_at"]) if held else current, grid)
+    current = current_images(images, grid).select(layer, *ADDRESS, put_at, "render_id", "rgb")
+    wanted = unless_held(current, held, ["put_at"], "render_id") if held else current
+    return encode_images(wanted, grid)

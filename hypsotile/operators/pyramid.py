@@ -88,10 +88,24 @@ def redraw(
     erased = touched.withColumn("layer", F.explode(F.lit([layer.name for layer in layers])))
     drawn = draw_base(granules, grid, layers, only=touched)
     base = _marked(drawn.unionByName(erased, allowMissingColumns=True), wanted=True)
-    siblings = _marked(_siblings(covered, stored, grid), wanted=False)
+    siblings = _marked(_stored_at(_siblings(covered), stored, 4 * grid.tile_count), wanted=False)
     return _grow_images(base.union(siblings), grid, layers, grid.base_zoom, 0)
 
 
+def redraw_ancestors(
+    changed: DataFrame, n_changed: int, stored: DataFrame, grid: Grid, layer: Layer = TERRAIN
+) -> DataFrame:
+    """Exactly the ancestors of so many base addresses, with a null ``png`` for those that are gone.
+
+    Of a layer's stored tiles, only those at the addresses and their siblings at each zoom move.
+    """
+    addresses = changed.select(*ADDRESS)
+    most_rows = 4 * grid.base_zoom * n_changed
+    children = _stored_at(addresses.union(_siblings(addresses)), stored, most_rows)
+    erased = addresses.withColumn("layer", F.lit(layer.name))
+    return ancestors(children.unionByName(erased, allowMissingColumns=True), grid, [layer])
+
+
 def _marked(tiles: DataFrame, wanted: bool) -> DataFrame:
     return tiles.selectExpr(*TILE_COLUMNS, f"{wanted} as wanted")
 
@@ -193,11 +207,15 @@ def lineage(tiles: DataFrame) -> DataFrame:
     return repeated.withColumns(ancestor("levels"))
 
 
-def _siblings(changed: DataFrame, stored: DataFrame, grid: Grid) -> DataFrame:
-    """The other stored tiles that share a parent with a changed tile or one of its ancestors."""
+def _siblings(changed: DataFrame) -> DataFrame:
+    """The other addresses that share a parent with a changed tile or one of its ancestors."""
     line = lineage(changed.select(*ADDRESS)).where("z > 0")
     family = line.withColumn("step", F.explode(F.lit([0, 1, 2, 3]))).selectExpr(
         "z", "x ^ (step & 1) as x", "y ^ (step >> 1) as y", "step = 0 as redrawn"
     )
     others = family.groupBy(*ADDRESS).agg(F.max("redrawn").alias("redrawn")).where("not redrawn")
-    return stored.join(broadcast_if_small(others, 4 * grid.tile_count), ADDRESS, "left_semi")
+    return others.select(*ADDRESS)
+
+
+def _stored_at(addresses: DataFrame, stored: DataFrame, most_rows: int) -> DataFrame:
+    return stored.join(broadcast_if_small(addresses, most_rows), ADDRESS, "left_semi")

@@ -68,16 +68,14 @@ def upsert_images(images: DataFrame, store: TileStore) -> None:
     """Offer the current ones of some rendered images to a store, and quarantine faulty rows.
 
     An image replaces a tile that is no later than it. The images are shuffled once, and only those
-    that win are encoded and written. Of the store, just the keys and times of one zoom are read.
+    that win are encoded and written, so a second run writes no row. Of the store, just the keys,
+    times and render ids of one zoom are read. Parents are left to `plans.maps.refresh_parents`.
     """
-    grid = store.grid
+    grid, rejected = store.grid, rejected_images(store)
     winners = put_ops.images_as_tiles(images, grid, held=store.tiles(z=grid.base_zoom))
     faulty = images.withColumn("fault", put_ops.image_fault(grid)).where("fault is not null")
-    run_together(
-        store.spark,
-        lambda: store.upsert(winners),
-        lambda: rejected_images(store).upsert(faulty.dropDuplicates(["render_id"])),
-    )
+    unseen = faulty.dropDuplicates(rejected.key).join(rejected.read(), rejected.key, "left_anti")
+    run_together(store.spark, lambda: store.upsert(winners), lambda: rejected.upsert(unseen))
 
 
 def roll_back(puts: DataFrame, store: TileStore, moment: datetime) -> None:

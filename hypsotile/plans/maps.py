@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hypsotile.grid import FULL_GRID, Grid
 from hypsotile.layers import TERRAIN, Layer, widest_halo
 from hypsotile.operators import granules as granule_ops
-from hypsotile.operators.pyramid import ancestors, draw_map, redraw
+from hypsotile.operators.pyramid import ancestors, draw_map, redraw, redraw_ancestors
 from hypsotile.operators.tiles import draw_base
 from hypsotile.plans.ingest import ingest, ingest_changes, merge_granules
 from hypsotile.plans.maintenance import skipped_paths
@@ -24,11 +24,12 @@ from hypsotile.sources.versioned import Marks
 log = logging.getLogger(__name__)
 
 # A store's marks. It is complete down to this zoom; it shows this version of this source table;
-# it has the layers with this checksum.
+# it has the layers with this checksum; a layer's parents show its base tiles as of this version.
 _ZOOM = "zoom"
 _STAGED = "staged"
 _SOURCE = "source"
 _LAYERS = "layers"
+_PARENTS = "parents of {layer}"
 
 _OTHER_TILES = "the store holds other tiles; create it anew or put the map over them"
 
@@ -200,6 +201,27 @@ def refresh_map(staging: Staging, store: TileStore, layers: Sequence[Layer] = (T
         store.upsert(redrawn.withColumn("deleted", F.isnull("png")), marks)
 
 
+def refresh_parents(store: TileStore, layer: Layer = TERRAIN) -> None:
+    """Redraw the ancestors of the base tiles that were put or deleted since the last refresh.
+
+    The first refresh covers all writes since the store was created, and one that failed is made up
+    for by the next. A parent that is left without children goes. All other parents are taken to be
+    right; `plans.maintenance.repair_pyramid` checks them too.
+    """
+    marks, mark, grid = store.marks(), _PARENTS.format(layer=layer.name), store.grid
+    if marks.get(_ZOOM):
+        raise ValueError("the store's pyramid is unfinished; resume its build first")
+    written = store.changed_keys(since=marks.get(mark, marks.get("created", 0)))
+    base = written.where((F.col("layer") == layer.name) & (F.col("z") == grid.base_zoom)).distinct()
+    # At most one number for each column and each row of the base zoom.
+    n_changed, columns, rows = base.agg(F.count("*"), *map(F.collect_set, "xy")).first()
+    if n_changed:
+        stored = store.around_tiles(columns, rows).where(F.col("layer") == layer.name)
+        redrawn = redraw_ancestors(base, n_changed, stored, grid, layer)
+        store.upsert(redrawn.withColumn("deleted", F.isnull("png")), {mark: marks["version"]})
+        log.info("redrew the ancestors of %d base tiles", n_changed)
+
+
 def check_store(staging: Staging, store: TileStore, layers: Sequence[Layer]) -> None:
     """Refuse a store whose tiles were not drawn from this staging table with just these layers."""
     _shows(store, staging.marks().get("table"), layers)

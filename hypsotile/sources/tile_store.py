@@ -15,7 +15,7 @@ from hypsotile.sources.versioned import VersionedTable
 
 _SCHEMA = (
     "layer string, z int, x int, y int, tile_key string, position_path string, "
-    "put_id bigint, put_at timestamp, png binary"
+    "put_id bigint, render_id bigint, put_at timestamp, png binary"
 )
 _FILE_ORDER = ["z", "layer", "x", "y"]
 
@@ -24,7 +24,8 @@ class TileStore(VersionedTable):
     """Tiles in one folder per zoom and sorted by address, so that range reads skip the rest.
 
     Writers give ``z``, ``x``, ``y`` and ``png``. Unless they give more, the layer is the terrain,
-    the position path repeats the key, and the time is that of the write. ``extra`` declares
+    the position path repeats the key, and the time is that of the write. A ``put_id`` or
+    ``render_id`` tells which logged put or rendered image a tile came from. ``extra`` declares
     further columns that a job wants to keep with each tile.
     """
 
@@ -57,17 +58,26 @@ class TileStore(VersionedTable):
         """At least the tiles over some squares and their siblings, by a filter on the scan."""
         grid = self.grid
 
-        def indexes(firsts: set[int], span: int) -> str:
-            ends = ((first // span, (first + grid.granule_side - 1) // span) for first in firsts)
-            listed = {index for low, high in ends for index in range(low & ~1, (high | 1) + 1)}
-            return ", ".join(map(str, sorted(listed)))
+        def reached(firsts: set[int]) -> set[int]:
+            side = grid.tile_side
+            ends = ((first // side, (first + grid.granule_side - 1) // side) for first in firsts)
+            return {index for low, high in ends for index in range(low, high + 1)}
 
         wests, norths = {grid.gx(lng) for _, lng in squares}, {grid.gy(lat) for lat, _ in squares}
+        return self.around_tiles(reached(wests), reached(norths))
+
+    def around_tiles(self, columns: Collection[int], rows: Collection[int]) -> DataFrame:
+        """The base tiles in some columns and rows, their ancestors, and the siblings of both."""
+
+        def indexes(base: Collection[int], z: int) -> str:
+            above = {index >> (self.grid.base_zoom - z) for index in base}
+            return ", ".join(map(str, sorted(above | {index ^ 1 for index in above})))
+
         zooms = (
-            f"z = {z} and x in ({indexes(wests, span)}) and y in ({indexes(norths, span)})"
-            for z, span in enumerate(map(grid.span, range(grid.base_zoom + 1)))
+            f"z = {z} and x in ({indexes(columns, z)}) and y in ({indexes(rows, z)})"
+            for z in range(self.grid.base_zoom + 1)
         )
-        return self.read().where(" or ".join(zooms) if squares else "false")
+        return self.read().where(" or ".join(zooms) if columns and rows else "false")
 
     def _complete(self, rows: DataFrame) -> DataFrame:
         key, given = tile_key(), rows.columns

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from hypsotile.operators.puts import PUT_ORDER, current_puts, invalid_puts, unless_older
+from hypsotile.operators.puts import PUT_ORDER, current_puts, invalid_puts, unless_held
 from hypsotile.plans.maintenance import rejected_puts
 from hypsotile.session import run_together
 from hypsotile.sources.tile_store import TileStore
@@ -11,7 +11,7 @@ from hypsotile.streaming.runner import Batch, Runner
 
 
 def replicate(puts: DataFrame, copy: TileStore, runner: Runner) -> StreamingQuery:
-    """Apply each batch's last put per key unless the copy holds a later one.
+    """Apply each batch's last put per key unless the copy holds that one or a later one.
 
     The copy itself is the only state, so no put is ever too late to be compared.
     """
@@ -19,7 +19,7 @@ def replicate(puts: DataFrame, copy: TileStore, runner: Runner) -> StreamingQuer
     def apply(batch: Batch) -> None:
         if not batch.is_in(copy):
             offered = current_puts(batch.rows, copy.grid)
-            copy.upsert(unless_older(offered, copy.tiles(), PUT_ORDER), batch.marks)
+            copy.upsert(unless_held(offered, copy.tiles(), PUT_ORDER, "put_id"), batch.marks)
 
     def quarantine(batch: Batch) -> None:
         rejected = rejected_puts(copy)

@@ -258,10 +258,10 @@ def test_compaction_quarantines_each_put_with_a_bad_key_once(sample_dir, logged_
 def test_upserting_images_twice_leaves_the_same_store(spark, sample_dir, logged_store):
     images = IMAGE_TILES.read(spark, sample_dir)
     maintenance.upsert_images(images, logged_store)
-    once = rows_of(logged_store.read().drop("version"))
+    once = rows_of(logged_store.read())
     sizes = ["--granule-side", "121", "--image-side", "32"]
     cli.main(["upsert", IMAGE_TILES.path(sample_dir), logged_store.path, *sizes])
-    assert_rows(logged_store.read().drop("version"), once)
+    assert_rows(logged_store.read(), once)
     faults = maintenance.rejected_images(logged_store).read().groupBy("fault").count()
     assert_rows(faults, [("bad_address", 3), ("bad_size", 2)])
 

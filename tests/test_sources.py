@@ -1,6 +1,7 @@
 """Versioned tables, the tile store, and plain files."""
 
 import random
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -199,6 +200,15 @@ def test_tiles_are_read_by_zoom_and_range_with_pushed_filters(spark, tmp_path, c
     assert "PartitionFilters: [isnotnull(z" in plan and "GreaterThanOrEqual(x,1)" in plan
 
 
+def test_the_tiles_around_a_base_tile_are_chosen_by_the_scan(spark, tmp_path, capsys):
+    store = TileStore(spark, str(tmp_path), TINY)
+    store.create(spark.range(128).selectExpr("7 + id div 64 z", "id % 8 x", "id div 8 % 8 y"))
+    chosen = store.around_tiles([5], [2]).select("z", "x", "y")
+    assert_rows(chosen, [*product([8], [4, 5], [2, 3]), *product([7], [2, 3], [0, 1])])
+    chosen.explain("formatted")
+    assert "In(x, [4,5])" in capsys.readouterr().out
+
+
 def test_a_store_is_refused_under_another_grid_until_it_is_recreated(spark, tmp_path):
     TileStore(spark, str(tmp_path), TINY).create()
     mistaken = TileStore(spark, str(tmp_path), FULL_GRID)
