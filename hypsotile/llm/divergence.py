@@ -113,8 +113,8 @@ def _term_counts(docs: DataFrame) -> DataFrame:
 
 
 def _count_terms(rows: pa.RecordBatch) -> dict:
-    """A text without terms still gives the empty one, which keeps its group from vanishing."""
-    texts = pc.ascii_lower(rows["text"])
+    """A leading space gives every text the empty term, which keeps its group from vanishing."""
+    texts = pc.ascii_lower(pc.binary_replace_slice(rows["text"], 0, 0, " "))
     *layout, content = texts.buffers()
     blanked = [*layout, pa.py_buffer(content.to_pybytes().translate(_TERM_BYTES))]
     split = pc.ascii_split_whitespace(pa.Array.from_buffers(texts.type, len(rows), blanked))
