@@ -6,7 +6,8 @@ kept sparse: a posting for each term that the source uses, and one baseline for
 The distances between all sources are a sparse matrix product, computed row by row as Gustavson
 (1978) does. A source scatters its terms through a term-major index into a dense accumulator with
 one slot per peer, so no pair of postings is ever emitted. The matrix is cut into tiles by blocks
-of sources and shards of terms, and Spark adds up the shards.
+of sources and shards of terms, and Spark adds up the shards. Each pair of blocks has as many shards
+as its own size calls for, so a huge source is split without splitting all the others.
 """
 
 from dataclasses import dataclass
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from hypsotile.llm.batches import map_slices, offsets_of, plain_text, ranges
 from hypsotile.llm.joins import with_summary
-from hypsotile.operators.skew import salted_join
+from hypsotile.operators.skew import broadcast_if_small, salted_join
 from hypsotile.operators.tasks import Columns, Output, map_cogroups
 from hypsotile.sources.parquet import save_interim
 
@@ -52,9 +53,11 @@ class SourceProfiles:
 
         Ties go to the smaller name. All distances are 0 in a language without a vocabulary.
         """
-        own_shard = F.pmod(F.xxhash64("term"), "shards")
-        groups = _in_tiles(self.groups, _each_below("shards"))
-        postings = _in_tiles(self.postings, own_shard).select(*_TILE, "source", "term", "share")
+        layout = save_interim(_tile_layout(self.groups))
+        layout = broadcast_if_small(layout, layout.count())
+        groups = _in_tiles(self.groups, layout, _each_below("shards"))
+        postings = _in_tiles(self.postings, layout, F.pmod(F.xxhash64("term"), "shards"))
+        postings = postings.select(*_TILE, "source", "term", "share")
         schema = "lang string, one string, other string, distance bigint"
         parts = map_cogroups(groups, postings, _TILE, _tile_distances, schema)
         pairs = parts.groupBy("lang", "one", "other").agg(F.sum("distance").alias("distance"))
@@ -97,8 +100,7 @@ def profile_sources(docs: DataFrame, min_documents: int = 30, smoothing: int = 5
         "term",
         share("uses", "total").alias("share"),
         share("lang_uses", "lang_total").alias("lang_share"),
-        "blocks",
-        "shards",
+        "block",
     )
     return SourceProfiles(groups, save_interim(postings))
 
@@ -151,30 +153,37 @@ def _in_vocabulary(counts: DataFrame, min_documents: int) -> DataFrame:
 
 
 def _groups(counts: DataFrame) -> DataFrame:
-    """Every group with its totals, those of its language, and how that is cut into tiles."""
+    """Every group with its totals, those of its language, and its ``block`` of sources."""
     is_term = F.col("term") != ""
     groups = counts.groupBy(*_GROUP).agg(
         F.sum(F.when(is_term, F.col("uses")).otherwise(0)).alias("total"),
         F.count_if(is_term).alias("n_terms"),
         F.count_if(is_term & F.col("is_first")).alias("n_firsts"),
     )
-    blocks = F.ceil(F.count("*") / SOURCES_PER_BLOCK)
-    largest_block = F.sum("n_terms") / blocks + F.max("n_terms")
-    return with_summary(
+    summed = with_summary(
         groups,
         "lang",
         "source",
         F.sum("n_firsts").alias("vocabulary"),
         F.sum("total").alias("lang_total"),
-        blocks.alias("blocks"),
-        (F.floor(largest_block / POSTINGS_PER_SHARD) + 1).alias("shards"),
+        F.ceil(F.count("*") / SOURCES_PER_BLOCK).alias("blocks"),
     )
+    return summed.withColumn("block", F.pmod(F.xxhash64("source"), "blocks"))
 
 
-def _in_tiles(rows: DataFrame, shard: Column) -> DataFrame:
+def _tile_layout(groups: DataFrame) -> DataFrame:
+    """For each ``block`` and ``partner`` block, the ``shards`` that the larger of them needs."""
+    needed = (F.floor(F.sum("n_terms") / POSTINGS_PER_SHARD) + 1).alias("needed")
+    blocks = groups.groupBy("lang", "blocks", "block").agg(needed)
+    both = Window.partitionBy("lang", F.least("block", "partner"), F.greatest("block", "partner"))
+    paired = blocks.withColumn("partner", _each_below("blocks"))
+    return paired.select("lang", "block", "partner", F.max("needed").over(both).alias("shards"))
+
+
+def _in_tiles(rows: DataFrame, layout: DataFrame, shard: Column) -> DataFrame:
     """Repeat each row for the tiles that pair its source's ``block`` with each block."""
-    placed = rows.withColumn("shard", shard).withColumn("partner", _each_below("blocks"))
-    return placed.withColumn("block", F.pmod(F.xxhash64("source"), "blocks")).withColumns(
+    placed = rows.join(layout, ["lang", "block"]).withColumn("shard", shard)
+    return placed.withColumns(
         {"row_block": F.least("block", "partner"), "peer_block": F.greatest("block", "partner")}
     )
 

@@ -75,6 +75,23 @@ def test_sparse_tiles_equal_dense_distributions(spark, monkeypatch, sources, pos
     assert_rows(profiles.distinctive_terms(TOP), terms)
 
 
+def test_a_huge_source_splits_only_the_tiles_of_its_own_block(spark, monkeypatch):
+    monkeypatch.setattr(divergence, "SOURCES_PER_BLOCK", 4)
+    monkeypatch.setattr(divergence, "POSTINGS_PER_SHARD", 50)
+    partial_sums, map_cogroups = [], divergence.map_cogroups
+
+    def recorded(*arguments):
+        partial_sums.append(map_cogroups(*arguments))
+        return partial_sums[-1]
+
+    monkeypatch.setattr(divergence, "map_cogroups", recorded)
+    docs = [(" ".join(words(n, 2 if n else 1500)), "en", f"s{n}") for n in range(60)]
+    pairs, _ = brute_force(docs, 1)
+    assert_rows(divergence.profile_sources(frame(spark, docs, SCHEMA), 1).distances(), pairs)
+    # The huge source needs over 20 shards, and each unordered pair is listed twice.
+    assert partial_sums[0].count() < 5 * len(pairs) / 2
+
+
 def test_shares_stay_exact_with_trillions_of_uses(spark, monkeypatch):
     times, count = 10**12 + 1, divergence._term_counts
     more = {"uses": F.col("uses") * times}
