@@ -25,6 +25,7 @@ SIDES = ("a", "b")
 
 WORDS_PER_PART = 1 << 15
 REMEMBERED_BYTES = 40 << 20
+WINDOW_BYTES = 1 << 20
 
 _WORDS_PER_CALL = 256
 _LOOKUP_BYTES = 4 << 20
@@ -38,7 +39,8 @@ class TokenizerPair:
     """A byte-level BPE of the ``tokenizers`` library, A, and a SentencePiece model, B.
 
     Only the submitting machine needs the files. By default they lie in the folder that
-    ``TOKENIZER_DIR`` names. ``spellings`` holds the bytes of each side's tokens by id.
+    ``TOKENIZER_DIR`` names. ``spellings`` holds the bytes of each side's tokens by id. Ids come in
+    the narrowest ``id_type`` that holds them all.
     """
 
     def __init__(self, a_path: str | None = None, b_path: str | None = None) -> None:
@@ -48,6 +50,7 @@ class TokenizerPair:
         self._recalls = np.zeros(0, np.int32)
         a, b = self._libraries
         self.spellings = {"a": _byte_level_spellings(a), "b": _piece_spellings(b)}
+        self.id_type = np.min_scalar_type(max(map(len, self.spellings.values())))
         self._separable = _separable_bytes(self.spellings.values())
         self._check_word_borders()
 
@@ -63,16 +66,15 @@ class TokenizerPair:
         """
         spaced = pc.binary_join_element_wise(" ", texts.cast(pa.string()), "")
         words, n_words = _cut_into_words(spaced, self._separable)
-        coded = pa.concat_arrays([self._look_up(some) for some in slices(words, _LOOKUP_BYTES)])
-        misspelt = run_sums(coded.field("misspelt").to_numpy(zero_copy_only=False), n_words)
-        usable = (misspelt == 0) & (pc.binary_length(spaced).to_numpy() > 1)
-
         n_parts = -(-n_words // WORDS_PER_PART)
         within = WORDS_PER_PART * ranges(np.zeros_like(n_parts), n_parts)
         borders = np.append(offsets_of(n_words)[:-1].repeat(n_parts) + within, len(words))
-        sides = (coded.field(side) for side in SIDES)
-        ids = [as_lists(side.values, side.offsets.to_numpy()[borders]) for side in sides]
-        parts = pa.StructArray.from_arrays(ids, SIDES)
+        sliced = slices(as_lists(words, borders), _LOOKUP_BYTES)
+        coded = pa.concat_arrays([*map(self._encode_parts, sliced)])
+
+        misspelt = run_sums(coded.field("misspelt").to_numpy(), n_parts)
+        usable = (misspelt == 0) & (pc.binary_length(spaced).to_numpy() > 1)
+        parts = pa.StructArray.from_arrays([*map(coded.field, SIDES)], SIDES)
         if not usable.all():
             parts = parts.filter(usable.repeat(n_parts))
         return as_lists(parts, offsets_of(n_parts * usable))
@@ -85,6 +87,14 @@ class TokenizerPair:
         a.encode_special_tokens = True
         return a, SentencePieceProcessor(model_proto=self._b_file)
 
+    def _encode_parts(self, parts: pa.ListArray) -> pa.StructArray:
+        """The ids of each list of words, and how many of its words are ``misspelt``."""
+        coded, n_words = self._look_up(parts.flatten()), parts.value_lengths().to_numpy()
+        borders, sides = offsets_of(n_words), map(coded.field, SIDES)
+        ids = [as_lists(side.values, side.offsets.to_numpy()[borders]) for side in sides]
+        misspelt = run_sums(coded.field("misspelt").to_numpy(zero_copy_only=False), n_words)
+        return pa.StructArray.from_arrays([*ids, misspelt], [*SIDES, "misspelt"])
+
     def _look_up(self, words: pa.Array) -> pa.StructArray:
         """The ids of each word. When too many are remembered, the less useful half is forgotten."""
         coded = words.dictionary_encode()
@@ -113,7 +123,8 @@ class TokenizerPair:
             ids["a"] += [coded.ids for coded in a.encode_batch_fast(some, add_special_tokens=False)]
             # B puts a space before a text. A line feed keeps that off the word, and both are cut.
             ids["b"] += [coded[2:] for coded in b.encode([f"\n{w}" for w in some], num_threads=1)]
-        lists = {side: pa.array(ids[side], pa.list_(pa.int32())) for side in SIDES}
+        list_type = pa.list_(pa.from_numpy_dtype(self.id_type))
+        lists = {side: pa.array(ids[side], list_type) for side in SIDES}
         wrong = (pc.not_equal(self._spell(side, lists[side]), words) for side in SIDES)
         fields = {"word": words, **lists, "misspelt": pc.or_(*wrong)}
         return pa.StructArray.from_arrays(fields.values(), list(fields))
@@ -142,17 +153,26 @@ def _cut_into_words(texts: pa.Array, separable: np.ndarray) -> tuple[pa.Array, n
     origins = offsets_of(pc.binary_length(texts).to_numpy())
     buffer = texts.buffers()[2]
     content = np.frombuffer(buffer, np.uint8, origins[-1])
-    cuts = np.flatnonzero(content <= max(_OPENERS))
-    is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[cuts] = separable[content[cuts - 1], content[cuts]]
+    windows = range(0, len(content), WINDOW_BYTES)
+    starts = (_word_starts(content, window, origins, separable) for window in windows)
+    borders = np.concatenate([*starts, origins[-1:]], dtype=np.int32)
+    words = pa.StringArray.from_buffers(len(borders) - 1, pa.py_buffer(borders), buffer)
+    return words, np.diff(np.searchsorted(borders, origins.astype(np.int32)))
+
+
+def _word_starts(
+    content: np.ndarray, start: int, origins: np.ndarray, separable: np.ndarray
+) -> np.ndarray:
+    """Where words start in one window of some texts, each of which begins with a space."""
+    end = min(start + WINDOW_BYTES, len(content))
+    cuts = start + np.flatnonzero(content[start:end] <= max(_OPENERS))
+    is_cut = separable[content[cuts - 1], content[cuts]]
     tails = np.zeros(len(cuts), np.int32)
     for size, spaces in enumerate(_white_space(), 1):
         tails |= content.take(cuts - size, mode="clip").astype(np.int32) << 8 * (size - 1)
-        is_cut[cuts[np.isin(tails, spaces, kind="table")]] = False
-    is_cut[origins] = True
-    borders = np.flatnonzero(is_cut).astype(np.int32)
-    words = pa.StringArray.from_buffers(len(borders) - 1, pa.py_buffer(borders), buffer)
-    return words, np.diff(np.searchsorted(borders, origins))
+        is_cut &= ~np.isin(tails, spaces, kind="table")
+    is_cut[np.searchsorted(cuts, origins[(start <= origins) & (origins < end)])] = True
+    return cuts[is_cut].astype(np.int32)
 
 
 @lru_cache

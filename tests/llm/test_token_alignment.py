@@ -1,6 +1,7 @@
 """Token alignment against both libraries on whole texts and a plain walk over the bytes."""
 
 import hashlib
+import tracemalloc
 from collections import Counter
 from functools import cache
 from itertools import accumulate
@@ -112,6 +113,29 @@ def test_forgetting_words_changes_no_id(monkeypatch):
         assert (part["a"], part["b"]) == encode_whole(text)
 
 
+@pytest.mark.parametrize("window", [1, 7])
+def test_windows_and_parts_change_no_id(monkeypatch, window):
+    tokenizers, texts = pair(), [text or "" for _, text in DOCS[:-2]] + [prose(1, 300)]
+    monkeypatch.setattr(tokenizer_pair, "WINDOW_BYTES", window)
+    monkeypatch.setattr(tokenizer_pair, "WORDS_PER_PART", 5)
+    monkeypatch.setattr(tokenizer_pair, "_LOOKUP_BYTES", 200)
+    for text, parts in zip(texts, tokenizers.encode(pa.array(texts)).to_pylist()):
+        joined = tuple([n for part in parts for n in part[side]] for side in SIDES)
+        assert joined == encode_whole(text)
+
+
+def test_cutting_a_long_text_takes_under_two_bytes_per_character(monkeypatch):
+    tokenizers, text = pair(), " ".join([prose(1, 2000)] * 300)
+    monkeypatch.setattr(tokenizer_pair, "WINDOW_BYTES", 20_000)
+    monkeypatch.setattr(tokenizer_pair, "_LOOKUP_BYTES", 20_000)
+    tracemalloc.start()
+    try:
+        tokenizers.encode(pa.array([text]))
+        assert tracemalloc.get_traced_memory()[1] < 2 * len(text)
+    finally:
+        tracemalloc.stop()
+
+
 def test_odd_documents_align_alike_with_broadcast_and_joined_counts(spark, monkeypatch):
     corpus = AlignedCorpus(documents(spark, DOCS), pair())
     rows, counts = brute_force(DOCS)
