@@ -3,7 +3,8 @@
 A task function reads rows as named tuples, in which arrays appear as NumPy arrays. It yields
 either dicts, one per output row, or `Columns`, each of which stands for many rows. A dict may
 lack columns, which become null, or have more than the schema asks for. Input and output are
-streamed, so a task never holds more than a batch of either.
+streamed. Input batches are as large as the session makes them (see `use_small_batches`), and only
+a slice of one is turned into Python objects at a time.
 """
 
 import gc
@@ -27,6 +28,7 @@ Output = Iterable[dict]
 RowsFunction = Callable[[Iterator[Record]], Output]
 
 _BATCH_BYTES = 8 << 20
+_SLICE_BYTES = 1 << 20
 
 
 class Columns(dict):
@@ -105,8 +107,12 @@ def map_cogroups(
 def records(batch: pa.RecordBatch | pa.Table) -> Iterator[Record]:
     """The rows of a batch or table as named tuples."""
     for part in batch.to_batches() if isinstance(batch, pa.Table) else [batch]:
-        record = _record_type(tuple(part.schema.names))
-        yield from map(record, *map(_values, part.columns))
+        if len(part) > 1 and part.nbytes > _SLICE_BYTES:
+            yield from records(part[: len(part) // 2])
+            yield from records(part[len(part) // 2 :])
+        elif len(part):
+            record = _record_type(tuple(part.schema.names))
+            yield from map(record, *map(_values, part.columns))
 
 
 def _prepare(frame: DataFrame, schema: str) -> tuple[StructType, pa.Schema]:
@@ -132,9 +138,11 @@ def _values(values: pa.Array) -> list:
         return values.to_numpy().tolist()
     if not pa.types.is_list(values.type):
         return values.to_pylist()
-    items = values.values.fill_null(0) if values.values.null_count else values.values
-    flat = items.to_numpy()
-    return [flat[start:end] for start, end in pairwise(values.offsets.to_pylist())]
+    # The items of a sliced column are still those of its whole batch.
+    offsets = values.offsets.to_numpy()
+    items = values.values[offsets[0] : offsets[-1]]
+    flat = (items.fill_null(0) if items.null_count else items).to_numpy()
+    return [flat[start:end] for start, end in pairwise((offsets - offsets[0]).tolist())]
 
 
 def _to_batches(output: Output, schema: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -19,6 +19,7 @@ from hypsotile.queries.workspace import (
     surface_files,
     with_action,
 )
+from hypsotile.session import use_small_batches
 from hypsotile.sources.tables import HEIGHT_FILES, IMAGE_TILES, STAGED_GRANULES, TILE_PUTS
 
 DELIVERY_START = datetime(2024, 3, 25, tzinfo=UTC)
@@ -26,6 +27,7 @@ DELIVERY_START = datetime(2024, 3, 25, tzinfo=UTC)
 
 def build_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Draw the staged granules into a tile store, zoom by zoom, and list the stored tiles."""
+    use_small_batches(spark)
     store_path = Workspace(spark, out_dir).path("store")
     report = maps.build_map(spark, STAGED_GRANULES.path(data_dir), store_path, GRID)
     return stored_checksums(report.store, "tile_key", *ADDRESS)

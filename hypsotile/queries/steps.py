@@ -24,6 +24,7 @@ from hypsotile.queries.workspace import (
     surface_files,
 )
 from hypsotile.rasters.block import Block
+from hypsotile.session import use_small_batches
 from hypsotile.sources.staging import read_staged
 from hypsotile.sources.tables import HEIGHT_FILES, IMAGE_TILES, STAGED_GRANULES, TILE_PUTS
 
@@ -48,6 +49,7 @@ def stage_write(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def stage_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged version of a path, as the render job reads it."""
+    use_small_batches(spark)
     staged = granules.named(read_staged(spark, STAGED_GRANULES.path(data_dir), GRID))
     return granules.packed(staged, GRID).selectExpr("path", "version_at", ELEV_MD5).distinct()
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hypsotile.folders import Folder
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
@@ -28,7 +29,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Rasters are large rows. Small batches let the JVM and Python work at the same time.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    BATCH_SETTING: "2m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -46,6 +47,16 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Give a session the Arrow batch size of `build_session`, unless it has chosen one.
+
+    Spark's own is 64 MB, and each Python worker needs several times that. The setting stays, since
+    Spark reads it only when a frame is computed. Operators leave their caller's session alone.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, DEFAULT_SETTINGS[BATCH_SETTING])
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle, before any coalescing."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hypsotile.session import use_small_batches
+
 # Left to itself, a file stream ignores files that are a week older than the newest it has seen.
 NEVER_TOO_OLD = "36500d"
 
@@ -34,17 +36,26 @@ class InputTable:
         return reader.parquet(folder, recursiveFileLookup=True)
 
 
+class RasterTable(InputTable):
+    """An input table with a raster in each row, of which Python should get few at a time."""
+
+    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Read the table from a data folder, and make the session `use_small_batches`."""
+        use_small_batches(spark)
+        return super().read(spark, data_dir)
+
+
 FILES_SCHEMA = "path string, file_name string, modified_at timestamp, length bigint, content binary"
 
-HEIGHT_FILES = InputTable("height_files", FILES_SCHEMA)
-FINE_HEIGHT_FILES = InputTable("fine_height_files", FILES_SCHEMA)
-STAGED_GRANULES = InputTable(
+HEIGHT_FILES = RasterTable("height_files", FILES_SCHEMA)
+FINE_HEIGHT_FILES = RasterTable("fine_height_files", FILES_SCHEMA)
+STAGED_GRANULES = RasterTable(
     "staged_granules", "path string, staged_at timestamp, elev array<smallint>"
 )
-IMAGE_TILES = InputTable(
+IMAGE_TILES = RasterTable(
     "image_tiles", "render_id bigint, z int, x int, y int, rendered_at timestamp, rgb binary"
 )
-TILE_PUTS = InputTable(
+TILE_PUTS = RasterTable(
     "tile_puts",
     "put_id bigint, tile_key string, position_path string, put_at timestamp, png binary",
 )
