@@ -44,6 +44,11 @@ class RasterTable(InputTable):
         use_small_batches(spark)
         return super().read(spark, data_dir)
 
+    def read_stream(self, spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+        """Follow a folder tree of arriving files, and make the session `use_small_batches`."""
+        use_small_batches(spark)
+        return super().read_stream(spark, folder, files_per_batch)
+
 
 FILES_SCHEMA = "path string, file_name string, modified_at timestamp, length bigint, content binary"
 

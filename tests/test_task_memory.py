@@ -9,9 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from hypsotile.grid import COARSE_GRID as GRID
+from hypsotile.operators.pyramid import draw_map
 from hypsotile.operators.tasks import records
 from hypsotile.queries import terrain
+from hypsotile.queries.workspace import Workspace, file_granules
 from hypsotile.sources.tables import HEIGHT_FILES
+from hypsotile.streaming.deliveries import keep_map_current
+from hypsotile.streaming.runner import Runner
 from tests.support import sample_world
 from tests.support.compare import assert_rows, rows_of
 from tests.support.frames import file_rows
@@ -96,3 +100,14 @@ def test_viewsheds_are_traced_from_small_batches(plain, roomy, hills_dir, large_
     assert masts and large_batches.value == 0
     assert_rows(terrain.mast_viewsheds(roomy, hills_dir), masts)
     assert large_batches.value > 0
+
+
+def test_a_map_is_kept_current_from_small_batches(plain, roomy, hills_dir, large_batches):
+    workspace = Workspace(plain)
+    files, store = HEIGHT_FILES.read_stream(plain, hills_dir, 1), workspace.store()
+    runner = Runner(workspace.path("progress"))
+    keep_map_current(files, workspace.staging(), store, runner).awaitTermination()
+    assert large_batches.value == 0
+    expected = draw_map(file_granules(roomy, hills_dir), GRID)
+    assert_rows(store.read().select(expected.columns), rows_of(expected))
+    assert large_batches.value > 0
