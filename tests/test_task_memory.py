@@ -11,7 +11,7 @@ import pytest
 from hypsotile.grid import COARSE_GRID as GRID
 from hypsotile.operators.pyramid import draw_map
 from hypsotile.operators.tasks import records
-from hypsotile.queries import terrain
+from hypsotile.queries import hydrology, terrain
 from hypsotile.queries.workspace import Workspace, file_granules
 from hypsotile.sources.tables import HEIGHT_FILES
 from hypsotile.streaming.deliveries import keep_map_current
@@ -111,3 +111,10 @@ def test_a_map_is_kept_current_from_small_batches(plain, roomy, hills_dir, large
     expected = draw_map(file_granules(roomy, hills_dir), GRID)
     assert_rows(store.read().select(expected.columns), rows_of(expected))
     assert large_batches.value > 0
+
+
+def test_rivers_are_traced_from_small_batches(plain, roomy, hills_dir, large_batches):
+    rivers = rows_of(hydrology.river_cells(plain, hills_dir))
+    assert rivers and large_batches.value == 0
+    assert_rows(hydrology.river_cells(roomy, hills_dir), rivers)
+    assert large_batches.value > 0
