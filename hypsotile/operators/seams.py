@@ -96,8 +96,11 @@ def in_groups(parts: DataFrame, members_per_side: int) -> DataFrame:
 
 
 def read_graph(rows: Iterable[Record], width: int) -> np.ndarray:
-    """The ``graph`` of some rows as one array."""
-    return np.frombuffer(b"".join(row.graph or b"" for row in rows), np.int64).reshape(-1, width)
+    """The ``graph`` of some rows as one array. No row is kept once it has been read."""
+    joined = bytearray()
+    for row in rows:
+        joined += row.graph or b""
+    return np.frombuffer(joined, np.int64).reshape(-1, width)
 
 
 def _answers(parts: DataFrame, problem: SeamProblem, sides: list[int]) -> DataFrame:
@@ -111,10 +114,10 @@ def _answers(parts: DataFrame, problem: SeamProblem, sides: list[int]) -> DataFr
         return _condensed(problem, read_graph(members, problem.width), x, y, group_side)
 
     def settle(rows: Iterator[Record]) -> Output:
-        known = list(rows)
-        settled = problem.settle(read_graph(known, problem.width))
+        first = next(rows)
+        settled = problem.settle(read_graph(chain([first], rows), problem.width))
         for (x, y), border in _by_part(settled, part_side, problem.overlap):
-            if (x // per_side, y // per_side) == (known[0].group_x, known[0].group_y):
+            if (x // per_side, y // per_side) == (first.group_x, first.group_y):
                 yield dict(x=x, y=y, graph=border.tobytes())
 
     def settle_within(members: pa.Table, outside: pa.Table) -> Output:

@@ -4,7 +4,7 @@ A task function reads rows as named tuples, in which arrays appear as NumPy arra
 either dicts, one per output row, or `Columns`, each of which stands for many rows. A dict may
 lack columns, which become null, or have more than the schema asks for. Input and output are
 streamed. Input batches are as large as the session makes them (see `use_small_batches`), and only
-a slice of one is turned into Python objects at a time.
+a slice of one is turned into Python objects at a time. Output leaves in slices of the same size.
 """
 
 import gc
@@ -27,7 +27,6 @@ Record = Any
 Output = Iterable[dict]
 RowsFunction = Callable[[Iterator[Record]], Output]
 
-_BATCH_BYTES = 8 << 20
 _SLICE_BYTES = 1 << 20
 
 
@@ -150,7 +149,7 @@ def _to_batches(output: Output, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     for item in output:
         waiting.append(item)
         size += sum(map(_size, item.values()))
-        if size >= _BATCH_BYTES:
+        if size >= _SLICE_BYTES:
             yield _to_batch(waiting, schema)
             waiting, size = [], 0
     if waiting:

@@ -50,12 +50,12 @@ def steepest_descent(block: Block) -> np.ndarray:
 
 def run(network: np.ndarray) -> Flows:
     """Send all flow to its end. Each pass doubles the distance that it has travelled."""
-    nodes, indexes = np.unique(network[:, :2], return_inverse=True)
-    here, there = indexes.reshape(-1, 2).T
+    nodes = _distinct(network[:, :2])
     links = network[:, 2] > 0
+    here, there = nodes.searchsorted(network[:, 0]), nodes.searchsorted(network[links, 1])
     following = np.arange(len(nodes))
     steps, cells, longest = np.zeros((3, len(nodes)), np.int64)
-    following[here[links]], steps[here[links]] = there[links], network[links, 2]
+    following[here[links]], steps[here[links]] = there, network[links, 2]
     np.add.at(cells, here, network[:, 3])
     np.maximum.at(longest, here, network[:, 4])
 
@@ -86,9 +86,23 @@ def condense(network: np.ndarray, box: Box) -> np.ndarray:
 
 
 def inflows(network: np.ndarray) -> np.ndarray:
-    """For each node in order that any flow reaches, a row that lets all that flow enter there."""
+    """For each node in order that any flow reaches, a row that lets all that flow enter there.
+
+    The network is joined from results of `condense`, in which flow enters at the end of every link.
+    So nothing ever reaches a node at which none enters, and most links need not be followed.
+    """
+    entries = _distinct(network[network[:, 3] > 0, 0])
+    entered = entries.searchsorted(network[:, 0]) < entries.searchsorted(network[:, 0], "right")
+    network = network[entered]
     flows = run(network)
-    return _network(flows.nodes, flows.nodes, 0, flows.cells, flows.longest)[flows.cells > 0]
+    return _network(flows.nodes, flows.nodes, 0, flows.cells, flows.longest)
+
+
+def _distinct(nodes: np.ndarray) -> np.ndarray:
+    """Each node once and in order. `np.unique` needs several times the memory for that."""
+    # Each column is nearly in order already, which the stable sort makes use of.
+    ordered = np.sort(nodes.T, axis=None, kind="stable")
+    return np.append(ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]])
 
 
 def _network(*columns: np.ndarray | int) -> np.ndarray:

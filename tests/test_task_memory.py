@@ -10,13 +10,15 @@ import pytest
 
 from hypsotile.grid import COARSE_GRID as GRID
 from hypsotile.operators.pyramid import draw_map
+from hypsotile.operators.seams import read_graph
 from hypsotile.operators.tasks import records
 from hypsotile.queries import hydrology, terrain
 from hypsotile.queries.workspace import Workspace, file_granules
+from hypsotile.rasters import flow
 from hypsotile.sources.tables import HEIGHT_FILES
 from hypsotile.streaming.deliveries import keep_map_current
 from hypsotile.streaming.runner import Runner
-from tests.support import sample_world
+from tests.support import brute_force, sample_world
 from tests.support.compare import assert_rows, rows_of
 from tests.support.frames import file_rows
 
@@ -118,3 +120,57 @@ def test_rivers_are_traced_from_small_batches(plain, roomy, hills_dir, large_bat
     assert rivers and large_batches.value == 0
     assert_rows(hydrology.river_cells(roomy, hills_dir), rivers)
     assert large_batches.value > 0
+
+
+def test_rivers_are_traced_without_piling_up_output(spark, tmp_path, monkeypatch):
+    # One made-up valley, and 5 MB of open sea that the same task has to cut into blocks.
+    rows, columns = np.indices((GRID.granule_side,) * 2)
+    valley = (1, 1, 10 + 3 * abs(columns - 60) + rows)
+    sea = [(lat, lng, 0 * rows) for lat, lng in product(range(2, 15), repeat=2)]
+    files = sample_world.table("height_files", file_rows([valley, *sea]))
+    pq.write_table(files, HEIGHT_FILES.path(str(tmp_path)))
+
+    large, limit = spark.sparkContext.accumulator(0), FEW_MEGABYTES
+    frame_type = type(spark.range(0))
+    map_in_arrow = frame_type.mapInArrow
+
+    def counted(batch):
+        large.add(int(batch.nbytes > limit))
+        return batch
+
+    def watched(frame, function, schema):
+        return map_in_arrow(frame, lambda batches: map(counted, function(batches)), schema)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", watched)
+    expected = list(brute_force.rivers(brute_force.land_of(brute_force.merge([valley])), 100))
+    assert_rows(hydrology.river_cells(spark, str(tmp_path)), expected)
+    assert expected and large.value == 0
+
+
+def test_the_borders_of_a_group_are_not_held_twice():
+    graphs = np.arange(200 * 2500 * flow.WIDTH).reshape(200, -1, flow.WIDTH)
+    batch = pa.record_batch({"graph": [None, *(graph.tobytes() for graph in graphs)]})
+    joined, peak = with_peak_bytes(lambda: read_graph(records(batch), flow.WIDTH))
+    assert np.array_equal(joined, np.vstack(graphs))
+    assert peak < 1.5 * graphs.nbytes
+
+
+def test_settling_borders_follows_only_the_links_that_flow_enters():
+    # Each link carries three cells over a border. Only the first is entered from outside, by seven.
+    count = 50_000
+    links = [(node, count + node, 2, 0, 0) for node in range(count)]
+    loads = [(count + node, count + node, 0, 3, 2) for node in range(count)]
+    network = np.array([*links, *loads, (0, 0, 0, 7, 4)])
+    settled, peak = with_peak_bytes(lambda: flow.inflows(network))
+    assert np.array_equal(settled, [(0, 0, 0, 7, 4), (count, count, 0, 10, 6), *loads[1:]])
+    assert peak < 2.5 * network.nbytes
+    assert flow.inflows(network[:0]).shape == (0, flow.WIDTH)
+
+
+def with_peak_bytes(function):
+    """A function's result, and the most memory that it had allocated at once."""
+    tracemalloc.start()
+    try:
+        return function(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
